@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tillhouse.operators.slices import plan_slices
 from tillhouse.session import broadcast_limit
+from tillhouse.sources.schemas import quoted
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
 _SALT = "_salt"
@@ -36,7 +37,8 @@ def lookup(
 
     The dimension is measured and broadcast if it is within the session's limit. Beyond that, both sides are
     shuffled: the facts of each hot key are salted over several tasks, and only that key's dimension row is
-    copied to them. The salt is a hash of the fact's values, so a retried task sends each row the same way.
+    copied to them. The salt hashes the fact's values with the number of its partition, which spreads exact
+    copies too, while a retried task still sends each row the same way.
 
     ``estimate_from`` names rows with about the same keys as ``facts`` that are cheaper to sample.
     """
@@ -46,7 +48,7 @@ def lookup(
     if not slices.has_hot_keys:
         return join_on(facts, dimension, keys, "left", nulls_match)
     ways = slices.slices_of_key()
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), ways))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), ways))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_on(salted, copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
 
@@ -59,5 +61,5 @@ def fits_broadcast(rows: DataFrame) -> bool:
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            row_bytes += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

@@ -6,8 +6,9 @@ divided: any cut points give the same results, and every row is processed.
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,43 +24,55 @@ _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_POSITION = "_position"
 
 
-@dataclass(frozen=True, eq=False)
+class Cut(NamedTuple):
+    """Where a slice of a hot key starts: the ``position`` of a sampled row as JSON, and its ``place`` in the key."""
+
+    key_hash: int
+    place: int
+    position: str
+
+
+@dataclass(frozen=True)
 class Slices:
     """How the rows of each key, sorted ascending by ``order``, are divided among tasks.
 
-    ``cuts`` is a sorted literal array of (key hash, order values). Its length is bounded by the number of
-    shuffle partitions, not by the data. ``cuts_per_key`` counts them for each hot key's hash.
+    The number of sorted ``cuts`` is bounded by the number of shuffle partitions, not by the data.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column
-    cuts_per_key: Mapping[int, int]
+    cuts: Sequence[Cut] = ()
 
     @property
     def has_hot_keys(self) -> bool:
-        return bool(self.cuts_per_key)
+        return bool(self.cuts)
 
     def is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(list(self.cuts_per_key)) if self.keys else F.lit(True)
-
-    def slice_number(self) -> Column:
-        """A number that never falls along a key's order, and is 0 throughout for a key that is not hot."""
-        position = _position(self.keys, self.order)
-        bits = max(sum(self.cuts_per_key.values()).bit_length(), 1)
-        steps = F.lit([1 << bit for bit in reversed(range(bits))])
+        return _key_hash(self.keys).isin(list(self._cuts_per_key)) if self.keys else F.lit(True)
 
-        def bisect(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a slice number that never falls along a key's order, and is 0 for a key that is not hot.
 
-        return F.when(self.is_hot(), F.aggregate(steps, F.lit(0), bisect)).otherwise(0)
+        It is the number of cuts at or before the row, found by a binary search with one projection per
+        step. Unlike a loop in a higher-order function, that stays inside whole-stage code generation.
+        """
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(0))
+        rows = rows.withColumns({name: F.lit(0), _POSITION: F.when(self.is_hot(), _position(self.keys, self.order))})
+        layout = ArrayType(rows.schema[_POSITION].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(cut.position for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), layout, _EXACT_TIMES), F.col(name))
+            rows = rows.withColumn(name, 2 * F.col(name) + F.when(midpoint <= F.col(_POSITION), 1).otherwise(0))
+        return rows.drop(_POSITION)
 
     def slices_of_key(self) -> Column:
         """The number of slices that the row's key is cut into."""
-        hashes = F.lit(list(self.cuts_per_key)).cast("array<bigint>")
-        counts = F.lit(list(self.cuts_per_key.values())).cast("array<int>")
+        hashes = F.lit(list(self._cuts_per_key)).cast("array<bigint>")
+        counts = F.lit(list(self._cuts_per_key.values())).cast("array<int>")
         return F.when(self.is_hot(), F.map_from_arrays(hashes, counts)[_key_hash(self.keys)] + 1).otherwise(1)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
@@ -69,6 +82,10 @@ class Slices:
         """
         return rows if self.has_hot_keys else rows.repartition(*self.keys)
 
+    @property
+    def _cuts_per_key(self) -> Counter:
+        return Counter(cut.key_hash for cut in self.cuts)
+
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
     """Plan slices from a count and a sample of the key and order columns. No keys mean one global order.
@@ -76,26 +93,24 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     The plan also fits rows derived from these, so plan on a plain table scan where there is one.
     """
     spark = rows.sparkSession
-    positions = rows.select(_position(keys, order).alias("position"))
     total = rows.count()
     slice_rows = max(min_slice_rows(spark), math.ceil(total / _SLICES_PER_PARTITION / shuffle_partitions(spark)))
-    picked = _pick_cuts(positions, slice_rows) if total > slice_rows else []
-    text = "[" + ",".join(row["cut"] for row in picked) + "]"
-    cuts = F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType), _EXACT_TIMES)
-    return Slices(tuple(keys), tuple(order), F.sort_array(cuts), Counter(row["key_hash"] for row in picked))
+    if total <= slice_rows:
+        return Slices(keys, order)
+    return Slices(keys, order, _pick_cuts(rows.select(_position(keys, order).alias(_POSITION)), slice_rows))
 
 
-def _pick_cuts(positions: DataFrame, slice_rows: int) -> list:
+def _pick_cuts(positions: DataFrame, slice_rows: int) -> list[Cut]:
     """Every so many sampled rows of a key make a cut; an ordinary key has too few to get one."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    place = F.row_number().over(Window.partitionBy("position.key_hash").orderBy("position"))
-    return (
+    key_hash = F.col(_POSITION)["key_hash"]
+    picked = (
         positions.sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(Window.partitionBy(key_hash).orderBy(_POSITION)))
         .where(F.col("place") % stride == 0)
-        .select("position.key_hash", F.to_json("position", _EXACT_TIMES).alias("cut"))
-        .collect()
+        .select(key_hash, "place", F.to_json(_POSITION, _EXACT_TIMES))
     )
+    return sorted(Cut(*row) for row in picked.collect())
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

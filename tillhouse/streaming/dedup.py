@@ -1,42 +1,30 @@
 """Drop re-delivered rows from a stream, however much later they come."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.columns import having
+from tillhouse.operators.joins import join_on
 from tillhouse.retail import ORDERS
-from tillhouse.session import using_settings
-from tillhouse.sources.versioned_table import VersionedTable
+from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
-# Lateness has no bound, so the state only grows and must live on disk instead of the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+def stream_distinct(output: VersionedTable, rows: DataFrame, key: str, runner: StreamRunner) -> StreamingQuery:
+    """Append each distinct row with a ``key`` to ``output`` once, in the batch that first brings it.
 
-def stream_distinct(output: VersionedTable, rows: DataFrame, runner: StreamRunner) -> StreamingQuery:
-    """Append each distinct row to ``output`` once, in the batch that first brings it.
-
-    Streaming ``dropDuplicates`` shuffles every copy, so a row that is re-sent endlessly would swamp one
-    task. An aggregate merges copies before the shuffle. It keeps the first and last batch time of each row,
-    and a row is new exactly when the two are the same.
+    Lateness has no bound, so streaming ``dropDuplicates`` would keep a second copy of the whole output in its
+    state store, and it would shuffle all copies of a row to one task. Here copies merge before the shuffle,
+    and the output itself is the memory: a batch is compared with the stored rows that share its keys.
     """
-    first_sightings = (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-    with using_settings(rows.sparkSession, _STATE_ON_DISK):
-        return runner.each_batch(first_sightings, lambda new, batch: output.append(new, batch=batch), "update")
+
+    def append_new(arrived: DataFrame, batch: Batch) -> None:
+        earlier = output.read_or_empty(arrived.schema).join(arrived.select(key).distinct(), key, "semi")
+        output.append(join_on(arrived.distinct(), earlier, arrived.columns, "anti", nulls_match=True), batch=batch)
+
+    return runner.each_batch(having(rows, key), append_new)
 
 
 def stream_order_contents(output: VersionedTable, orders: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Pass on each order and each real correction once; a re-send under a new stamp is dropped."""
-    return stream_distinct(output, having(orders, ORDERS.key).select(ORDERS.key, *ORDERS.values), runner)
+    return stream_distinct(output, orders.select(ORDERS.key, *ORDERS.values), ORDERS.key, runner)
