@@ -143,7 +143,7 @@ class OrderedRows:
 
 def ordered(rows: DataFrame, slices: Slices) -> OrderedRows:
     """Start a chain of window functions over the keys and order that ``slices`` was planned for."""
-    return OrderedRows(rows.withColumn(_SLICE, slices.slice_number()), slices)
+    return OrderedRows(slices.numbered(rows, _SLICE), slices)
 
 
 def _neighbour(value: Column, offset: Callable, edge: Callable) -> WindowFunction:
