@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Short English month names. Picking one is far cheaper than formatting a date for every row.
+_MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
 
 def moment(value: date) -> Column:
     """A date (its midnight) or datetime as a literal without a zone; ``lit`` would attach the machine's."""
@@ -32,5 +35,5 @@ def calendar_columns(timestamp: Column) -> dict[str, Column]:
         "year": F.year(day),
         "month": F.month(day),
         "quarter": F.quarter(day),
-        "month_name": F.monthname(day),
+        "month_name": F.get(F.lit(_MONTH_NAMES), F.month(day) - 1),
     }

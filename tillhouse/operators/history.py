@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.slices import plan_slices
+from tillhouse.operators.slices import Slices, plan_slices
 from tillhouse.operators.windows import OrderedRows, following, ordered, previous, row_number
 
 
@@ -28,18 +28,22 @@ class History:
         """The one state that counts per key and sequence value."""
         return latest_per_key(self._placed(rows), [self.key, self.sequence], self.tie_breakers)
 
+    def plan(self, rows: DataFrame) -> Slices:
+        """Slices for the history of these rows, or of any part of them."""
+        return plan_slices(self._placed(rows), [self.key], [self.sequence])
+
     def changes(self, rows: DataFrame) -> DataFrame:
         """The states that differ from the one before, whose tracked values are in the struct ``before``."""
-        return self._version_starts(rows).result().where(F.col("before").isNotNull())
+        return self._version_starts(rows, self.plan(rows)).result().where(F.col("before").isNotNull())
 
-    def versions(self, rows: DataFrame) -> DataFrame:
+    def versions(self, rows: DataFrame, slices: Slices | None = None) -> DataFrame:
         """One row per version: key, ``version_no``, values, ``valid_from``, ``valid_to``, ``is_current``.
 
         A version holds from ``valid_from``, inclusive, to ``valid_to``, exclusive; the last has no end.
         """
         start = F.col(self.sequence)
         return (
-            self._version_starts(rows)
+            self._version_starts(rows, slices or self.plan(rows))
             .add(version_no=row_number(), valid_to=following(start))
             .result()
             .select(
@@ -56,12 +60,10 @@ class History:
         columns = rows.select(self.key, self.sequence, *self.tie_breakers, *self.tracked)
         return columns.where(F.col(self.key).isNotNull() & F.col(self.sequence).isNotNull())
 
-    def _version_starts(self, rows: DataFrame) -> OrderedRows:
-        placed = self._placed(rows)
-        slices = plan_slices(placed, [self.key], [self.sequence])
+    def _version_starts(self, rows: DataFrame, slices: Slices) -> OrderedRows:
         values = F.struct(*self.tracked)
         return (
-            ordered(self.states(slices.colocate(placed)), slices)
+            ordered(self.states(slices.colocate(self._placed(rows))), slices)
             .add(before=previous(values))
             .where(~values.eqNullSafe(F.col("before")))
         )

@@ -4,19 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
+from tillhouse.operators.sizes import is_broadcast_sized
 from tillhouse.operators.slices import plan_slices
-from tillhouse.session import broadcast_limit
 from tillhouse.sources.schemas import quoted
+from tillhouse.sources.scratch import Scratch
 
-_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType, VariantType)
 _SALT = "_salt"
 
 
-def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
-) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
     """An inner, left, semi or anti join that keeps each key column once and may match null with null."""
     if not nulls_match:
         return left.join(right, list(keys), how)
@@ -35,31 +32,36 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``facts`` to a ``dimension`` that has one row per key.
 
-    The dimension is measured and broadcast if it is within the session's limit. Beyond that, both sides are
-    shuffled: the facts of each hot key are salted over several tasks, and only that key's dimension row is
-    copied to them. The salt hashes the fact's values with the number of its partition, which spreads exact
-    copies too, while a retried task still sends each row the same way.
+    Spark broadcasts a dimension that is within the session's limit. Beyond that, both sides are shuffled:
+    the facts of each hot key are salted over several tasks, and only that key's dimension row is copied to
+    them. The salt hashes the fact's values with the number of its partition, which spreads exact copies
+    too, while a retried task still sends each row the same way.
 
     ``estimate_from`` names rows with about the same keys as ``facts`` that are cheaper to sample.
     """
-    if fits_broadcast(dimension):
-        return join_on(facts, F.broadcast(dimension), keys, "left", nulls_match)
-    slices = plan_slices(facts if estimate_from is None else estimate_from, keys)
-    if not slices.has_hot_keys:
-        return join_on(facts, dimension, keys, "left", nulls_match)
-    ways = slices.slices_of_key()
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), ways))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(salted, copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
+    if not is_broadcast_sized(dimension):
+        slices = plan_slices(facts if estimate_from is None else estimate_from, keys)
+        if slices.has_hot_keys:
+            ways = slices.slices_of_key()
+            salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), ways)
+            copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+            return join_on(facts.withColumn(_SALT, salt), copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
+    return join_on(facts, dimension, keys, "left", nulls_match)
+
 
+def with_known_key(
+    facts: DataFrame, members: DataFrame, key: str, name: str, scratch: Scratch, source: DataFrame | None = None
+) -> DataFrame:
+    """Add column ``name``: the fact's ``key`` if ``members``, which has one row per key, holds it, else null.
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, at their measured uncompressed size, are within the session's broadcast limit."""
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = F.lit(8 * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    Members too many to broadcast are compared with the distinct keys of the facts. The keys that they lack
+    are usually few, and looking up those leaves the facts unshuffled. ``source`` names rows that hold at
+    least all keys of ``facts`` and are cheaper to read.
+    """
+    members = members.select(key, F.col(key).alias(name))
+    if is_broadcast_sized(members):
+        return facts.join(members, key, "left")
+    used = (facts if source is None else source).select(key).distinct()
+    strangers = scratch.store(used.join(members, key, "anti")).withColumn(name, F.col(key))
+    marked = lookup(facts, strangers, [key], estimate_from=source)
+    return marked.withColumn(name, F.when(F.isnull(name), F.col(key)))

@@ -6,31 +6,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.sizes import is_broadcast_sized
 from tillhouse.sources.schemas import quoted
+from tillhouse.sources.scratch import Scratch
 
-STORED = "_stored"
+_STORED = "_stored"
 
 
-def with_stored(
-    incoming: DataFrame, target: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+def sharing_keys(target: DataFrame, load: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The rows of a large ``target`` that share a key with a load; they are only shuffled if very many do."""
+    wanted = load.select(*keys).distinct()
+    if not is_broadcast_sized(wanted):
+        wanted = scratch.store(wanted.join(target, list(keys), "semi"))
+    return target.join(wanted, list(keys), "semi")
+
+
+def with_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each incoming row with the target's row of the same key, to be read through ``stored``.
 
     Both sides have one row per key. The target is first cut down to the incoming keys, so that a small
     load is matched during the scan of a large table and never shuffles it.
     """
-    matching = join_on(target, incoming.select(*keys), keys, "semi", nulls_match)
-    return join_on(incoming, matching.select(*keys, F.struct("*").alias(STORED)), keys, "left", nulls_match)
+    if is_broadcast_sized(incoming.select(*keys)) and not is_broadcast_sized(target):
+        target = target.join(incoming, list(keys), "semi")
+    return incoming.join(target.select(*keys, F.struct("*").alias(_STORED)), list(keys), "left")
 
 
 def stored(name: str) -> Column:
     """A column of the stored row that ``with_stored`` attached; null if the key is new."""
-    return F.col(STORED)[name]
+    return F.col(_STORED)[name]
 
 
 def is_new() -> Column:
-    return F.col(STORED).isNull()
+    return F.col(_STORED).isNull()
 
 
 def differs_from_stored(columns: Sequence[str]) -> Column:

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.operators.sizes import planned_bytes
 from tillhouse.session import min_slice_rows, shuffle_partitions
 
 # Slices are smaller than shuffle partitions, so two that hash to the same task do little harm.
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 7
+# Files with less than this for each row of the smallest slice are not even worth the job that counts them.
+_BYTES_PER_ROW = 8
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -93,6 +96,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     The plan also fits rows derived from these, so plan on a plain table scan where there is one.
     """
     spark = rows.sparkSession
+    if planned_bytes(rows.select(*keys, *order)) <= _BYTES_PER_ROW * min_slice_rows(spark):
+        return Slices(keys, order)
     total = rows.count()
     slice_rows = max(min_slice_rows(spark), math.ceil(total / _SLICES_PER_PARTITION / shuffle_partitions(spark)))
     if total <= slice_rows:

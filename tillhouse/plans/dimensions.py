@@ -11,6 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import is_new, stored, unseen, with_stored
 from tillhouse.session import concurrently
+from tillhouse.sources.backlog import Backlog, backlog
 from tillhouse.sources.schemas import align, quoted, widen
 from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
@@ -43,10 +44,11 @@ class Type1Dimension:
     def add_unseen(self, incoming: DataFrame) -> None:
         """Insert the members that the dimension lacks and leave the others as they are."""
         known = self.table.read_or_empty(incoming.schema)
-        newcomers = unseen(incoming, known, [self.natural_key])
         with temporary_scratch(self.table.spark) as scratch:
-            newcomers, highest = concurrently(self.table.spark, lambda: scratch.store(newcomers), self.highest_key)
-            keyed = assign_keys(newcomers, self.surrogate_key, [self.natural_key], highest)
+            newcomers = scratch.store(unseen(incoming, known, [self.natural_key]))
+            if self.table.exists() and newcomers.isEmpty():
+                return
+            keyed = assign_keys(newcomers, self.surrogate_key, [self.natural_key], self.highest_key())
             self.table.append(keyed.select(self.surrogate_key, *newcomers.columns))
 
     def merge(
@@ -76,11 +78,13 @@ class Type1Dimension:
             changes, highest = concurrently(self.table.spark, lambda: scratch.store(changes), self.highest_key)
             unkeyed = F.isnull(self.surrogate_key)
             inserts = assign_keys(changes.where(unkeyed), self.surrogate_key, [self.natural_key], highest)
-            rows = changes.where(~unkeyed).unionByName(inserts)
+            updates = changes.where(~unkeyed)
+            rows = updates.unionByName(inserts)
             if replace:
                 self.table.overwrite(rows, replace_schema=True, notes={_RESERVED_KEYS: highest})
             else:
-                self.table.upsert(rows, [self.natural_key], batch=batch)
+                with self.table.matching(updates, [self.natural_key]) as outdated:
+                    self.table.replace(outdated, rows, batch=batch)
 
     def _changes(
         self,
@@ -120,38 +124,28 @@ class Type2Dimension:
 
     def merge(self, incoming: DataFrame, batch: Batch | None = None) -> None:
         """Apply new states. Per key, only the versions from the earliest new state on are rebuilt."""
-        if self.table.version().includes(batch):
-            return
-        keys = [self.history.key, "valid_from"]
-        if not self.table.exists():
-            self.states.append(self.history.states(incoming), batch=batch)
-            self.table.upsert(self._versions(self.states.read()), keys, batch=batch)
-            return
+        self.states.append(self.history.states(incoming), batch=batch)
+        states = backlog(self.states, self.table)
+        if states is None:
+            self.table.register()
+        elif self.table.exists():
+            self._rebuild(states)
+        else:
+            self.table.create(self.history.versions(states.pending).drop("version_no"), states.notes)
+
+    def _rebuild(self, states: Backlog) -> None:
+        key, sequence, start = self.history.key, F.col(self.history.sequence), F.col("_start")
+        earliest = states.pending.groupBy(key).agg(F.min(sequence).alias("_start"))
         with temporary_scratch(self.table.spark) as scratch:
-            arrived = scratch.store(self.history.states(incoming))
-            _, starts = concurrently(
-                self.table.spark,
-                lambda: self.states.append(arrived, batch=batch),
-                lambda: scratch.store(self._rebuild_starts(arrived)),
+            # A version that ends just as a new state starts is outdated too: that state may prolong it.
+            outdated = scratch.store(
+                lookup(self.table.read().select(key, "valid_from", "valid_to"), earliest, [key])
+                .where(start.isNotNull() & (F.isnull("valid_to") | (F.col("valid_to") >= start)))
+                .select(key, "valid_from")
             )
-            rebuilt = self._versions(self._from_start(self.states.read(), self.history.sequence, starts))
-            outdated = self._from_start(self.table.read().select(*keys), "valid_from", starts)
-            self.table.upsert(rebuilt, keys, delete=outdated, batch=batch)
-
-    def _versions(self, states: DataFrame) -> DataFrame:
-        return self.history.versions(states).drop("version_no")
-
-    def _rebuild_starts(self, arrived: DataFrame) -> DataFrame:
-        """Per key, the start of the last version before its earliest new state, else that state's time."""
-        key = self.history.key
-        earliest = arrived.groupBy(key).agg(F.min(self.history.sequence).alias("_start"))
-        interrupted = (
-            lookup(self.table.read().select(key, "valid_from"), earliest, [key])
-            .where(F.col("valid_from") < F.col("_start"))
-            .groupBy(key)
-            .agg(F.max("valid_from").alias("_start"))
-        )
-        return earliest.unionByName(interrupted).groupBy(key).agg(F.min("_start").alias("_start"))
-
-    def _from_start(self, rows: DataFrame, time: str, starts: DataFrame) -> DataFrame:
-        return lookup(rows, starts, [self.history.key]).where(F.col(time) >= F.col("_start")).drop("_start")
+            starts = earliest.union(outdated).groupBy(key).agg(F.min(start).alias("_start"))
+            logged = self.states.read()
+            replayed = lookup(logged, starts, [key]).where(sequence >= start)
+            rebuilt = self.history.versions(replayed, self.history.plan(logged)).drop("version_no")
+            with self.table.matching(outdated, outdated.columns) as match:
+                self.table.replace(match, rebuilt, notes=states.notes)

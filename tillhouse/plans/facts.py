@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import compare, differs_from_stored, is_new, stored, with_stored
+from tillhouse.operators.joins import lookup, with_known_key
+from tillhouse.operators.merge import compare, differs_from_stored, is_new, with_stored
 from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
 from tillhouse.plans.dimensions import Type1Dimension
 from tillhouse.plans.products import product_dimension
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import ORDERS, current_orders, current_regions
 from tillhouse.sources.schemas import no_rows
+from tillhouse.sources.scratch import Scratch, temporary_scratch
 from tillhouse.sources.versioned_table import VersionedTable
 
 PRODUCT_KEY = "dim_product_key"
@@ -41,18 +42,18 @@ def with_category_key(orders: DataFrame, categories: DataFrame) -> DataFrame:
     return lookup(_with_known_category(orders), categories, ["order_category"])
 
 
-def build_fact(orders: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def build_fact(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame, scratch: Scratch
+) -> DataFrame:
     """One row per silver order as last delivered, with dimension keys in place of ids and labels.
 
     A key is null if its dimension has no match. A product's key is its id, which all its versions share;
     only the open version is joined, so versions never multiply orders.
     """
-    customer_keys = customers.select("customer_id", CUSTOMER_KEY)
-    product_keys = products.where("is_current").select("product_id", F.col("product_id").alias(PRODUCT_KEY))
     measures = [name for name in orders.columns if name != ORDERS.key and name not in _NOT_IN_FACT]
     fact = current_orders(orders, "customer_id", "product_id", "order_category", *measures)
-    fact = lookup(fact, customer_keys, ["customer_id"], estimate_from=orders)
-    fact = lookup(fact, product_keys, ["product_id"], estimate_from=orders)
+    fact = lookup(fact, customers.select("customer_id", CUSTOMER_KEY), ["customer_id"], estimate_from=orders)
+    fact = with_known_key(fact, products.where("is_current"), "product_id", PRODUCT_KEY, scratch, source=orders)
     return with_category_key(fact, categories).select(ORDERS.key, CUSTOMER_KEY, PRODUCT_KEY, CATEGORY_KEY, *measures)
 
 
@@ -73,7 +74,9 @@ def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadRepo
     customers = dimension(customer_dimension(warehouse).table, "customer_id", f"{CUSTOMER_KEY} bigint")
     products = dimension(product_dimension(warehouse).table, "product_id", "is_current boolean")
     fact = fact_table(warehouse)
-    fact.upsert(build_fact(orders, customers, products, load_categories(warehouse, orders)), [ORDERS.key])
+    categories = load_categories(warehouse, orders)
+    with temporary_scratch(warehouse.spark) as scratch, fact.matching(current_orders(orders), [ORDERS.key]) as outdated:
+        fact.replace(outdated, build_fact(orders, customers, products, categories, scratch))
     return report_load("fact_orders", fact)
 
 
@@ -107,9 +110,9 @@ def upsert_order_load(fact: VersionedTable, delivered: DataFrame, load_no: int)
     """Upsert one load's own rows, noting the ``first_load`` and ``last_load`` that brought each order."""
     orders = current_orders(delivered, *ORDERS.values)
     rows = orders.withColumns({"first_load": F.lit(load_no), "last_load": F.lit(load_no)})
-    matched = with_stored(rows, fact.read_or_empty(rows.schema).select(ORDERS.key, "first_load"), [ORDERS.key])
-    first_load = F.coalesce(stored("first_load"), F.col("first_load"))
-    fact.upsert(matched.withColumn("first_load", first_load).select(*rows.columns), [ORDERS.key])
+    with fact.matching(rows, [ORDERS.key]) as known:
+        matched = rows.join(known.rows.select(ORDERS.key, F.col("first_load").alias("_first")), ORDERS.key, "left")
+        fact.replace(known, matched.withColumn("first_load", F.coalesce("_first", "first_load")).drop("_first"))
 
 
 def backfill_year(fact: VersionedTable, orders: DataFrame, year: int) -> None:

@@ -19,7 +19,8 @@ LOAD_TIME = "loaded_at"
 def product_dimension(warehouse: Warehouse, by_load_time: bool = False) -> Type2Dimension:
     """Versions start when the source saved a change or, with ``by_load_time``, when a load first saw it."""
     history = replace(PRODUCT_HISTORY, sequence=LOAD_TIME, tie_breakers=BY_SAVE) if by_load_time else PRODUCT_HISTORY
-    versions = warehouse.gold("dim_products", warehouse.by_key(PRODUCTS.key))
+    # Divided by when versions end, so a load leaves the past alone unless a late state reaches into it.
+    versions = warehouse.gold("dim_products", warehouse.by_period("valid_to"))
     return Type2Dimension(versions, warehouse.state("product_states"), history)
 
 

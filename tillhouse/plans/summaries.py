@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents, sum_or_zero, to_cents
-from tillhouse.operators.merge import STORED, is_after_stored, is_new, stored, with_stored
+from tillhouse.operators.columns import having
+from tillhouse.operators.merge import sharing_keys
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.retail import ORDERS, current_orders
+from tillhouse.sources.backlog import backlog
 from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 
@@ -21,8 +23,8 @@ _TOTALS = ("order_count", "units", "revenue_cents")
 class SalesSummary:
     """Order count, units and revenue per group, where each order counts with its last delivered values.
 
-    ``groups`` are expressions on the order columns listed in ``inputs``. The ``counted`` table holds each
-    order as the summary has it, so that a correction can take the old values back out.
+    ``groups`` are expressions on the order columns listed in ``inputs``. The ``counted`` table logs the
+    orders of each load, so that a correction can take the old values back out. It is never rewritten.
     """
 
     table: VersionedTable
@@ -36,31 +38,41 @@ class SalesSummary:
         return self.table.read().select(*self.groups, "order_count", "units", revenue, "changed_load")
 
     def apply(self, delivered: DataFrame, batch: Batch) -> None:
-        """Take in one load, in any order of arrival. Only the groups whose totals it changes are written.
-
-        The summary is committed before ``counted``. If the job fails in between, the repeated batch finds
-        the same changes, the summary skips them and ``counted`` catches up.
-        """
-        if self.counted.version().includes(batch):
+        """Take in one load, in any order of arrival. Only the groups whose totals it changes are replaced."""
+        states = current_orders(delivered, *ORDERS.order, *self.inputs, "quantity", "total_amount")
+        self.counted.append(states, batch=batch)
+        orders = backlog(self.counted, self.table)
+        if orders is None:
+            self.table.register()
             return
         with temporary_scratch(self.table.spark) as scratch:
-            orders = scratch.store(current_orders(delivered, *ORDERS.order, *self.inputs, "quantity", "total_amount"))
-            matched = with_stored(orders, self.counted.read_or_empty(orders.schema), [ORDERS.key])
-            changes = scratch.store(matched.where(is_new() | is_after_stored(ORDERS.order)))
-            totals = scratch.store(self._new_totals(self._differences(changes), batch))
-            emptied = F.col("order_count") == 0
-            self.table.upsert(
-                totals.where(~emptied), list(self.groups), delete=totals.where(emptied), nulls_match=True, batch=batch
-            )
-            self.counted.upsert(changes.drop(STORED), [ORDERS.key], batch=batch)
-
-    def _differences(self, changes: DataFrame) -> DataFrame:
-        """Per group, the changed orders' new values minus their old ones, where that is not nothing."""
-        added = changes.drop(STORED).withColumn("_sign", F.lit(1).cast("bigint"))
-        taken_back = changes.where(~is_new()).select(f"{STORED}.*", F.lit(-1).cast("bigint").alias("_sign"))
-        sign = F.col("_sign")
+            earlier = sharing_keys(orders.applied, orders.pending, [ORDERS.key], scratch)
+            differences = scratch.store(self._differences(orders.pending, earlier))
+            with self.table.matching(differences, list(self.groups), nulls_match=True) as changed:
+                totals = (
+                    differences.unionByName(changed.rows.select(*differences.columns))
+                    .groupBy(*self.groups)
+                    .agg(*[F.sum(name).alias(name) for name in _TOTALS])
+                    .where(F.col("order_count") > 0)
+                    .withColumn("changed_load", F.lit(batch.number).cast("int"))
+                )
+                self.table.replace(changed, totals, notes=orders.notes)
+
+    def _differences(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Per group, what the arrived orders count for now minus what they counted for, unless that is nothing."""
+        state = F.struct(*ORDERS.order, *self.inputs, "quantity", "total_amount")
+        states = arrived.select(ORDERS.key, state.alias("now")).unionByName(
+            earlier.select(ORDERS.key, state.alias("now"), state.alias("before")), allowMissingColumns=True
+        )
+        entries = (
+            states.groupBy(ORDERS.key)
+            .agg(F.array(F.max("now"), F.max("before")).alias("states"))
+            .select(F.posexplode("states").alias("taken_back", "state"))
+        )
+        sign = (1 - 2 * F.col("taken_back")).cast("bigint")
         return (
-            added.unionByName(taken_back)
+            having(entries, "state")
+            .select("taken_back", "state.*")
             .groupBy(*[value.alias(name) for name, value in self.groups.items()])
             .agg(
                 F.sum(sign).alias("order_count"),
@@ -70,19 +82,11 @@ class SalesSummary:
             .where(" OR ".join(f"{name} <> 0" for name in _TOTALS))
         )
 
-    def _new_totals(self, differences: DataFrame, batch: Batch) -> DataFrame:
-        summary = self.table.read_or_empty(differences.schema)
-        return with_stored(differences, summary, list(self.groups), nulls_match=True).select(
-            *self.groups,
-            *[(F.col(name) + F.coalesce(stored(name), F.lit(0))).alias(name) for name in _TOTALS],
-            F.lit(batch.number).cast("int").alias("changed_load"),
-        )
-
 
 def product_month_sales(warehouse: Warehouse) -> SalesSummary:
     return SalesSummary(
         table=warehouse.gold("product_month_sales", warehouse.by_period("month_start")),
-        counted=warehouse.state("product_month_orders", warehouse.by_period()),
+        counted=warehouse.state("product_month_orders"),
         groups={"product_id": F.col("product_id"), "month_start": month_start(F.col("order_date"))},
         inputs=("product_id", "order_date"),
     )
@@ -91,7 +95,7 @@ def product_month_sales(warehouse: Warehouse) -> SalesSummary:
 def daily_region_sales(warehouse: Warehouse) -> SalesSummary:
     return SalesSummary(
         table=warehouse.gold("daily_region_sales"),
-        counted=warehouse.state("daily_region_orders", warehouse.by_period()),
+        counted=warehouse.state("daily_region_orders"),
         groups={"sales_date": F.col("order_date").cast("date"), "region_id": F.col("region_id")},
         inputs=("region_id", "order_date"),
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -35,9 +35,11 @@ def widen(stored: StructType | None, incoming: StructType) -> StructType:
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns in its order; columns they lack are null."""
+    if rows.columns == schema.names:
+        return rows
     present = {name.lower() for name in rows.columns}
 
-    def value(field: StructField):
+    def value(field: StructField) -> Column:
         found = field.name.lower() in present
         return F.col(quoted(field.name)) if found else F.lit(None).cast(field.dataType)
 
@@ -47,7 +49,7 @@ def align(rows: DataFrame, schema: StructType) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed empty relation. Spark drops joins against it, so a first load needs no code of its own."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return align(spark.range(0).drop("id"), fields).limit(0)
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

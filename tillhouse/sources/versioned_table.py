@@ -5,22 +5,32 @@ folders is published, so a failed job leaves the table as it was, a table can be
 read, and earlier versions stay readable. A table has one writer at a time.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.joins import join_on
+from tillhouse.operators.sizes import is_broadcast_sized
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.catalog import point_to_folders
 from tillhouse.sources.files import Journal, escape_glob, names_in
 from tillhouse.sources.schemas import align, no_rows, widen
+from tillhouse.sources.scratch import temporary_scratch
 
-_PART = "_part"
+# A data folder is named _write=<id>/_part=<value>, and Spark spells a null value like this.
+_WRITE, _PART, _NULL_PART = "_write", "_part", "__HIVE_DEFAULT_PARTITION__"
+# Each task writes a file per partition, so beyond this many tasks new rows are regrouped for a few writers.
+_MOST_DIRECT_WRITERS = 32
+_WRITERS_PER_PARTITION = 8
+
+Notes = Mapping[str, Any]
 
 
 class Batch(NamedTuple):
@@ -38,12 +48,21 @@ class Version:
     schema: StructType | None = None
     folders: Sequence[str] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.feed, -1) >= batch.number
 
 
+class Match(NamedTuple):
+    """The ``rows`` of a version that share a key with a load, their ``folders``, and the ``others`` in those."""
+
+    version: Version
+    rows: DataFrame
+    folders: Sequence[str] = ()
+    others: DataFrame | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
     """A table at ``path``, known to the catalog as ``name`` if one is given.
@@ -79,9 +98,10 @@ class VersionedTable:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return self._scan(chosen.folders, chosen.schema)
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        """The newest rows, or no rows of the given schema before the first load."""
-        return self.read() if self.exists() else no_rows(self.spark, schema)
+    def read_or_empty(self, schema: StructType | str, version: int | None = None) -> DataFrame:
+        """Like ``read``, but no rows of the given schema before the first load."""
+        chosen = self.version(version)
+        return self._scan(chosen.folders, chosen.schema or schema)
 
     def read_changed_parts(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """Two versions without the folders they share: all that a comparison of the two needs to read."""
@@ -99,61 +119,77 @@ class VersionedTable:
         """Point the catalog name at the newest version. Writes do this by themselves."""
         self._register(self.version())
 
-    def create(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def create(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Store the first version; raises ``FileExistsError`` if there is one."""
         if self.exists():
             raise FileExistsError(f"There is already a table at {self.path}")
         self.overwrite(rows, notes=notes)
 
-    def overwrite(
-        self, rows: DataFrame, *, replace_schema: bool = False, notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, notes: Notes | None = None) -> None:
         """Replace all rows. Columns may be added; removing or retyping one needs ``replace_schema``."""
         base = self.version()
         schema = widen(None if replace_schema else base.schema, rows.schema)
-        self._publish(base, schema, self._write(rows, schema), None, notes)
+        self._publish(base, schema, self._write(schema, rows), None, notes)
 
-    def append(
-        self, rows: DataFrame, *, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, *, batch: Batch | None = None, notes: Notes | None = None) -> None:
         """Add rows, creating the table if absent."""
-        self.upsert(rows, (), batch=batch, notes=notes)
+        self.replace(Match(self.version(), rows.limit(0)), rows, batch=batch, notes=notes)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        *,
-        delete: DataFrame | None = None,
-        nulls_match: bool = False,
-        batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, batch: Batch | None = None
     ) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys, creating the table if absent.
-
-        Stored rows whose keys are in ``delete`` go as well. As in SQL, a null key matches nothing unless
-        ``nulls_match``. ``rows`` is computed once; reduce it to one row per key first if keys are to stay
-        unique. Added columns widen the table, which rewrites it once.
+        """Store ``rows``, one per key, in place of the stored rows with those keys. They are computed once."""
+        with temporary_scratch(self.spark) as scratch:
+            if self.exists():
+                rows = scratch.store(rows)
+            with self.matching(rows, keys, nulls_match) as match:
+                self.replace(match, rows, batch=batch)
+
+    @contextmanager
+    def matching(self, load: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> Iterator[Match]:
+        """Find the stored rows that share a key with ``load``, to read and ``replace`` them in a ``with`` block.
+
+        ``load`` has one row per key and may be computed more than once. As in SQL, a null key matches
+        nothing unless ``nulls_match``.
+
+        Only key columns are compared. Most keys of a large load are new, so the few that do match are
+        stored. Spark can then broadcast those, and the stored rows are rewritten without a shuffle.
         """
         base = self.version()
+        if not base.folders:
+            yield Match(base, no_rows(self.spark, base.schema or load.schema))
+            return
+        with temporary_scratch(self.spark) as scratch:
+            wanted = load.select(*keys)
+            located = self._scan_with_folders(base.folders, [base.schema[key] for key in keys])
+            hits = join_on(located, wanted, keys, "semi", nulls_match)
+            if not is_broadcast_sized(wanted):
+                hits = scratch.store(hits)
+                wanted = hits.select(*keys)
+            going = self._rows_per_folder(hits, base)
+            folders = mixed = list(going)
+            if folders and not is_broadcast_sized(wanted):
+                sizes = self._rows_per_folder(self._scan_with_folders(folders, []), base)
+                mixed = [folder for folder in folders if going[folder] < sizes[folder]]
+
+            def select(among: Sequence[str], how: str) -> DataFrame:
+                return align(join_on(self._scan(among, base.schema), wanted, keys, how, nulls_match), base.schema)
+
+            yield Match(base, select(folders, "semi"), folders, select(mixed, "anti"))
+
+    def replace(self, match: Match, rows: DataFrame, *, batch: Batch | None = None, notes: Notes | None = None) -> None:
+        """Remove the matched rows and add ``rows`` in one commit. Added columns rewrite the whole table once."""
+        base = match.version
         if base.includes(batch):
             self._register(base)
             return
         schema = widen(base.schema, rows.schema)
-        added = self._write(rows, schema)
-        replaced = self._scan(added, schema).select(*keys)
-        if delete is not None:
-            replaced = replaced.unionByName(delete.select(*keys))
-        left_over = self._rows_left_over(base, replaced, keys, nulls_match) if keys else {}
-
-        untouched = [folder for folder in base.folders if folder not in left_over]
-        to_rewrite = [folder for folder, count in left_over.items() if count]
-        if schema != base.schema:
-            untouched, to_rewrite = [], to_rewrite + untouched
-        if to_rewrite:
-            kept = self._scan(to_rewrite, schema)
-            added += self._write(join_on(kept, replaced, keys, "anti", nulls_match) if keys else kept, schema)
-        self._publish(base, schema, untouched + added, batch, notes)
+        untouched = sorted(set(base.folders) - set(match.folders))
+        carried = [] if match.others is None else [match.others]
+        if untouched and schema != base.schema:
+            carried.append(self._scan(untouched, base.schema))
+            untouched = []
+        self._publish(base, schema, untouched + self._write(schema, rows, carried), batch, notes)
 
     def compact(self) -> None:
         """Rewrite the table with one folder per partition, after many small loads."""
@@ -175,48 +211,40 @@ class VersionedTable:
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_versions")
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
-        """Write rows to new folders, one per partition that has any, and return their names."""
-        write = f"write-{uuid.uuid4().hex}"
-        rows = align(rows, schema)
-        if self.partition_by is None:
-            rows = rows.withColumn(_PART, F.lit("all"))
-        else:
-            # Rebalancing gives each partition few, well-sized files and spreads a large one over many tasks.
-            rows = rows.withColumn(_PART, self.partition_by).hint("rebalance", _PART)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+
+    def _scan_with_folders(self, folders: Sequence[str], fields: Sequence[StructField]) -> DataFrame:
+        place = [StructField(name, StringType()) for name in (_WRITE, _PART)]
+        return self._scan(folders, StructType([*fields, *place]), basePath=self.path)
+
+    def _rows_per_folder(self, located: DataFrame, version: Version) -> dict[str, int]:
+        folders = {unquote(folder): folder for folder in version.folders}
+        counts = located.groupBy(_WRITE, _PART).count().collect()
+        return {folders[f"{_WRITE}={write}/{_PART}={part or _NULL_PART}"]: count for write, part, count in counts}
+
+    def _write(self, schema: StructType, rows: DataFrame, carried: Sequence[DataFrame] = ()) -> list[str]:
+        """Write new rows and stored ones to new folders, one per partition that has any, and return their names."""
+
+        def placed(part: DataFrame) -> DataFrame:
+            return align(part, schema).withColumn(_PART, F.lit(0) if self.partition_by is None else self.partition_by)
+
+        rows = placed(rows)
+        if self.partition_by is not None and shuffle_partitions(self.spark) > _MOST_DIRECT_WRITERS:
+            # Rebalancing splits whatever is too large for one writer, so a busy partition gets many more.
+            writer = F.spark_partition_id() % _WRITERS_PER_PARTITION
+            rows = rows.withColumn("_writer", writer).hint("rebalance", _PART, "_writer").drop("_writer")
+        for stored in carried:
+            rows = rows.unionByName(placed(stored))
+        write = f"{_WRITE}={secrets.token_hex(8)}"
         rows.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
         return [f"{write}/{name}" for name in names_in(self.spark, f"{self.path}/{write}", f"{_PART}=*")]
 
-    def _rows_left_over(
-        self, base: Version, replaced: DataFrame, keys: Sequence[str], nulls_match: bool
-    ) -> dict[str, int]:
-        """For each folder that holds a replaced key, how many of its rows stay. Reads only key columns."""
-        if not base.folders:
-            return {}
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-        stored = self._scan(base.folders, base.schema).select(*keys, folder.alias("_folder"))
-        marks = replaced.distinct().withColumn("_replaced", F.lit(True))
-        counts = (
-            join_on(stored, marks, keys, "left", nulls_match)
-            .groupBy("_folder")
-            .agg(F.count("_replaced").alias("going"), F.count_if(F.isnull("_replaced")).alias("staying"))
-            .where(F.col("going") > 0)
-        )
-        return {unquote(row["_folder"]): row["staying"] for row in counts.collect()}
-
     def _publish(
-        self,
-        base: Version,
-        schema: StructType,
-        folders: Sequence[str],
-        batch: Batch | None,
-        notes: Mapping[str, Any] | None,
+        self, base: Version, schema: StructType, folders: Sequence[str], batch: Batch | None, notes: Notes | None
     ) -> None:
         entry = {
             "folders": folders,

@@ -1,30 +1,39 @@
 """Drop re-delivered rows from a stream, however much later they come."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.columns import having
-from tillhouse.operators.joins import join_on
+from tillhouse.operators.merge import sharing_keys
 from tillhouse.retail import ORDERS
+from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
 
-def stream_distinct(output: VersionedTable, rows: DataFrame, key: str, runner: StreamRunner) -> StreamingQuery:
-    """Append each distinct row with a ``key`` to ``output`` once, in the batch that first brings it.
+def stream_distinct(output: VersionedTable, rows: DataFrame, runner: StreamRunner) -> StreamingQuery:
+    """Append each distinct row to ``output`` once, in the batch that first brings it.
 
     Lateness has no bound, so streaming ``dropDuplicates`` would keep a second copy of the whole output in its
     state store, and it would shuffle all copies of a row to one task. Here copies merge before the shuffle,
-    and the output itself is the memory: a batch is compared with the stored rows that share its keys.
+    and the output itself is the memory. A hash picks the stored rows to compare with; the values decide.
     """
+    columns = rows.columns
 
-    def append_new(arrived: DataFrame, batch: Batch) -> None:
-        earlier = output.read_or_empty(arrived.schema).join(arrived.select(key).distinct(), key, "semi")
-        output.append(join_on(arrived.distinct(), earlier, arrived.columns, "anti", nulls_match=True), batch=batch)
+    def marked(part: DataFrame, is_stored: bool) -> DataFrame:
+        return part.select(*columns, F.xxhash64(*columns).alias("_hash"), F.lit(is_stored).alias("_stored"))
 
-    return runner.each_batch(having(rows, key), append_new)
+    def append_new(batch_rows: DataFrame, batch: Batch) -> None:
+        arrived, stored = marked(batch_rows, False), marked(output.read_or_empty(rows.schema), True)
+        with temporary_scratch(output.spark) as scratch:
+            both = arrived.unionByName(sharing_keys(stored, arrived, ["_hash"], scratch))
+            distinct = both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored"))
+            output.append(distinct.where("NOT _stored").select(*columns), batch=batch)
+
+    return runner.each_batch(rows, append_new)
 
 
 def stream_order_contents(output: VersionedTable, orders: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Pass on each order and each real correction once; a re-send under a new stamp is dropped."""
-    return stream_distinct(output, orders.select(ORDERS.key, *ORDERS.values), ORDERS.key, runner)
+    return stream_distinct(output, having(orders, ORDERS.key).select(ORDERS.key, *ORDERS.values), runner)

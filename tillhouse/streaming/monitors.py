@@ -16,6 +16,8 @@ from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
+_PRICE_STATE = (*BY_SAVE, "price")
+
 
 def monitor_product_rules(
     metrics: VersionedTable,
@@ -55,30 +57,32 @@ class PriceWatch:
 
     def start(self, products: DataFrame, runner: StreamRunner) -> StreamingQuery:
         priced = having(products, PRODUCTS.key).where(F.col("price") > 0)
-        return runner.each_batch(priced.select(PRODUCTS.key, *BY_SAVE, "price", "landed_at"), self.apply)
+        return runner.each_batch(priced.select(PRODUCTS.key, *_PRICE_STATE, "landed_at"), self.apply)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Alerts are committed before the state, so a batch repeated after a failure loses none."""
         if self.accepted.version().includes(batch):
             return
-        with temporary_scratch(self.alerts.spark) as scratch:
-            moves = scratch.store(self._accepted_rows(scratch.store(rows.distinct())))
+        products = PRODUCTS.latest(rows, *_PRICE_STATE)
+        with temporary_scratch(self.alerts.spark) as scratch, self.accepted.matching(products, [PRODUCTS.key]) as known:
+            moves = scratch.store(_accepted_rows(rows, known.rows))
             old, new = to_cents(F.col("old_price")), to_cents(F.col("price"))
             jumps = moves.where(F.abs(new - old) * 100 >= old * self.jump_percent)
             shown = ["record_id", PRODUCTS.key, "updated_at", "old_price", F.col("price").alias("new_price")]
             self.alerts.append(jumps.select(*shown), batch=batch)
-            self.accepted.upsert(PRODUCTS.latest(moves, *BY_SAVE, "price"), [PRODUCTS.key], batch=batch)
+            last_accepted = PRODUCTS.latest(moves.drop("old_price").unionByName(known.rows), *_PRICE_STATE)
+            self.accepted.replace(known, last_accepted, batch=batch)
+
 
-    def _accepted_rows(self, arrived: DataFrame) -> DataFrame:
-        """The batch's accepted rows, each with the price accepted before it as ``old_price``."""
-        known = self.accepted.read_or_empty(arrived.drop("landed_at").schema).join(arrived, PRODUCTS.key, "semi")
-        # Stored rows have no landing time, which sorts them before the batch.
-        rows = arrived.unionByName(known, allowMissingColumns=True)
-        state, best = F.struct(*BY_SAVE, "price"), F.col("_best")
-        return (
-            ordered(rows, plan_slices(arrived, [PRODUCTS.key], BY_ARRIVAL))
-            .add(_best=greatest_before(state))
-            .result()
-            .where(F.isnotnull("landed_at") & (best.isNull() | (state > best)))
-            .select(PRODUCTS.key, *BY_SAVE, "price", best["price"].alias("old_price"))
-        )
+def _accepted_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived rows that are accepted, each with the price accepted before it as ``old_price``."""
+    # Known rows have no landing time, which sorts them before the batch.
+    rows = arrived.distinct().unionByName(known, allowMissingColumns=True)
+    state, best = F.struct(*_PRICE_STATE), F.col("_best")
+    return (
+        ordered(rows, plan_slices(arrived, [PRODUCTS.key], BY_ARRIVAL))
+        .add(_best=greatest_before(state))
+        .result()
+        .where(F.isnotnull("landed_at") & (best.isNull() | (state > best)))
+        .select(PRODUCTS.key, *_PRICE_STATE, best["price"].alias("old_price"))
+    )

@@ -56,9 +56,11 @@ class OrderGate:
             held = self.held.read_or_empty(arrived.schema)
             waiting = held.unionByName(unseen(arrived, held, ["record_id"]))
             matched = lookup(waiting, self.arrivals.read(), ["customer_id"], estimate_from=events)
-            judged = scratch.store(matched.withColumn("status", self._status(clock)))
+            judged = matched.withColumn("status", self._status(clock))
             self.released.append(self._release(having(judged, "status")), batch=batch)
-            self.held.overwrite(judged.where(F.isnull("status")).select(*arrived.columns))
+            # The deadline alone rules out most records, before they are looked up again.
+            undecided = (self._deadline() >= moment(clock)) & F.isnull("status")
+            self.held.overwrite(judged.where(undecided).select(*arrived.columns))
 
     def finish(self) -> None:
         """Time out the records still held; call it once both streams have ended."""

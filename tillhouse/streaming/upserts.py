@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import is_after_stored, is_new, with_stored
+from tillhouse.operators.merge import is_after_stored
 from tillhouse.plans.dimensions import Type1Dimension
 from tillhouse.plans.summaries import SalesSummary
 from tillhouse.retail import CUSTOMERS, ORDERS, current_orders, standard_casing, valid_customer_states
-from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
@@ -17,9 +16,8 @@ def stream_customers(dimension: Type1Dimension, customers: DataFrame, runner: St
     """Keep each customer's last valid state in a type 1 dimension; invalid rows are dropped on arrival."""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with temporary_scratch(dimension.table.spark) as scratch:
-            latest = scratch.store(standard_casing(CUSTOMERS.latest(rows, *CUSTOMERS.values, *CUSTOMERS.order)))
-            dimension.merge(latest, update_when=is_after_stored(CUSTOMERS.order), batch=batch)
+        latest = standard_casing(CUSTOMERS.latest(rows, *CUSTOMERS.values, *CUSTOMERS.order))
+        dimension.merge(latest, update_when=is_after_stored(CUSTOMERS.order), batch=batch)
 
     needed = valid_customer_states(customers).select(CUSTOMERS.key, *CUSTOMERS.values, *CUSTOMERS.order)
     return runner.each_batch(needed, apply)
@@ -32,20 +30,17 @@ def stream_orders(
     orders: DataFrame,
     runner: StreamRunner,
 ) -> StreamingQuery:
-    """Keep each order's last state in a fact, with the brand and region name that the dimensions then show.
+    """Keep each order's last state in a fact, with its brand and region name.
 
-    Both dimensions have one row per id, and each batch reads their newest version.
+    Both dimensions have one row per id. Each batch looks up the orders that it brings in their newest version.
     """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with temporary_scratch(fact.spark) as scratch:
-            latest = scratch.store(current_orders(rows, *ORDERS.values, *ORDERS.order))
-            stamps = fact.read_or_empty(latest.schema).select(ORDERS.key, *ORDERS.order)
-            matched = with_stored(latest, stamps, [ORDERS.key])
-            newer = matched.where(is_new() | is_after_stored(ORDERS.order)).select(*latest.columns)
+        with fact.matching(current_orders(rows, *rows.columns), [ORDERS.key]) as known:
+            latest = current_orders(rows.unionByName(known.rows.select(*rows.columns)), *rows.columns)
             for dimension, key, shown in ((products, "product_id", "brand"), (regions, "region_id", "region_name")):
-                newer = lookup(newer, dimension.read().select(key, shown), [key], estimate_from=latest)
-            fact.upsert(newer.select(*latest.columns, "brand", "region_name"), [ORDERS.key], batch=batch)
+                latest = lookup(latest, dimension.read().select(key, shown), [key], estimate_from=rows)
+            fact.replace(known, latest.select(*rows.columns, "brand", "region_name"), batch=batch)
 
     return runner.each_batch(_order_states(orders), apply)
 
