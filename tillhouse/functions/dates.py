@@ -23,6 +23,11 @@ def days_between(earlier: Column, later: Column) -> Column:
     return F.datediff(later.cast("date"), earlier.cast("date"))
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The seconds from one timestamp to another, with their fraction."""
+    return (later - earlier).cast("decimal(20,6)").cast("double")
+
+
 def each_day(first: date, last: date) -> Column:
     """A generator of one row per day from ``first`` through ``last``."""
     return F.explode(F.sequence(F.lit(first), F.lit(last)))

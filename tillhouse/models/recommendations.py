@@ -84,7 +84,8 @@ def _taste_groups(purchases: DataFrame, groups: int, smoothings: int, scratch: S
 
 def _centred_means(vectors: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Per key, how its purchases' vectors deviate from the overall mean; keys with few count for less."""
-    sums = scratch.store(vectors.groupBy(key).agg(F.count("*").alias("n"), *[F.sum(axis).alias(axis) for axis in _AXES]))
+    totals = [F.sum(axis).alias(axis) for axis in _AXES]
+    sums = scratch.store(vectors.groupBy(key).agg(F.count("*").alias("n"), *totals))
     n = F.col("n")
     typical_n, *overall = sums.agg(F.avg(n), *[F.sum(axis) / F.sum(n) for axis in _AXES]).first()
     deviations = [

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import having
 from tillhouse.operators.slices import Slices, plan_slices
 from tillhouse.operators.windows import last_known, ordered, running_sum
 
@@ -41,9 +42,7 @@ class Timeline:
 
         Marks must be unique per key and time. An event without key or time matches nothing.
         """
-        merged = self._merge(
-            events, [F.struct("*").alias("_event")], marks, [F.struct(*columns).alias("_mark")]
-        )
+        merged = self._merge(events, [F.struct("*").alias("_event")], marks, [F.struct(*columns).alias("_mark")])
         return (
             ordered(merged, slices or self.plan(events, marks))
             .add(_latest=last_known(F.col("_mark")))
@@ -59,7 +58,7 @@ class Timeline:
 
         The total over any interval is the difference between the marks at its ends.
         """
-        merged = self._merge(events, columns, marks, [F.struct("*").alias("_mark")])
+        merged = self._merge(having(events, self.key, self.event_time), columns, marks, [F.struct("*").alias("_mark")])
         totals = {f"_total_{name}": running_sum(F.col(name)) for name in columns}
         return (
             ordered(merged, slices or self.plan(events, marks))
@@ -83,7 +82,7 @@ class Timeline:
             F.col(self.event_id).alias(_EVENT_ID),
             *event_values,
         )
-        mark_rows = marks.where(F.col(self.key).isNotNull() & F.col(self.mark_time).isNotNull()).select(
+        mark_rows = having(marks, self.key, self.mark_time).select(
             self.key, F.col(self.mark_time).alias(_TIME), F.lit(False).alias(_IS_EVENT), *mark_values
         )
         return event_rows.unionByName(mark_rows, allowMissingColumns=True)

@@ -20,7 +20,7 @@ def linked_groups(rows: DataFrame, member: str, tag: str) -> DataFrame:
     A null tag links nobody. The holders of a tag are each linked to its least holder, never to each other.
     """
     with temporary_scratch(rows.sparkSession) as scratch:
-        holders = scratch.store(having(rows, tag).select(F.col(tag).alias("node"), F.col(member).alias("other")).distinct())
+        holders = scratch.store(having(rows, tag).select(tag, member).toDF("node", "other").distinct())
         first_links = _with_least_other(holders).select(F.col("other").alias("node"), F.col("least").alias("other"))
         spokes = _stars(scratch.store(_proper(first_links)), scratch).toDF(member, "group_id")
         alone = rows.select(member, F.col(member).alias("group_id"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import having
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.slices import Slices, plan_slices
 from tillhouse.operators.windows import OrderedRows, following, ordered, previous, row_number
@@ -57,8 +58,7 @@ class History:
         )
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        columns = rows.select(self.key, self.sequence, *self.tie_breakers, *self.tracked)
-        return columns.where(F.col(self.key).isNotNull() & F.col(self.sequence).isNotNull())
+        return having(rows, self.key, self.sequence).select(self.key, self.sequence, *self.tie_breakers, *self.tracked)
 
     def _version_starts(self, rows: DataFrame, slices: Slices) -> OrderedRows:
         values = F.struct(*self.tracked)

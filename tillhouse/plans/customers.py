@@ -1,7 +1,7 @@
 """Gold: the type 1 customer dimension, its takeover from an earlier system, and the customer history."""
 
 from datetime import datetime
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tillhouse.sources.versioned_table import VersionedTable
 CUSTOMER_KEY = "dim_customer_key"
 
 
-class CustomerLoad(Enum):
+class CustomerLoad(StrEnum):
     """How a load treats the customers that the dimension already has."""
 
     MERGE = "merge"

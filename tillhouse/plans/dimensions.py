@@ -1,6 +1,6 @@
 """Stored slowly changing dimensions: type 1 overwrites a member's values, type 2 keeps every version."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -114,27 +114,42 @@ class Type1Dimension:
 class Type2Dimension:
     """Versions with validity intervals in ``table``, correct however late a state arrives.
 
+    A state is placed by its ``key``, ``sequence`` and ``tie_breakers``. All its other columns are tracked,
+    also those that a source adds later, except the ``untracked`` ones, which are not stored.
+
     ``states`` logs everything received. The versions alone would not do: a re-send that changed nothing
     starts a version as soon as a late state lands before it.
     """
 
     table: VersionedTable
     states: VersionedTable
-    history: History
+    key: str
+    sequence: str
+    tie_breakers: Sequence[str] = ()
+    untracked: Sequence[str] = ()
 
     def merge(self, incoming: DataFrame, batch: Batch | None = None) -> None:
         """Apply new states. Per key, only the versions from the earliest new state on are rebuilt."""
-        self.states.append(self.history.states(incoming), batch=batch)
+        self.states.append(self._history_of(incoming).states(incoming), batch=batch)
         states = backlog(self.states, self.table)
         if states is None:
             self.table.register()
         elif self.table.exists():
             self._rebuild(states)
         else:
-            self.table.create(self.history.versions(states.pending).drop("version_no"), states.notes)
+            self.table.create(self._versions(states.pending, states.pending), states.notes)
+
+    def _history_of(self, states: DataFrame) -> History:
+        other = {self.key, self.sequence, *self.tie_breakers, *self.untracked}
+        tracked = [name for name in states.columns if name not in other]
+        return History(self.key, tracked, self.sequence, self.tie_breakers)
+
+    def _versions(self, states: DataFrame, log: DataFrame) -> DataFrame:
+        history = self._history_of(log)
+        return history.versions(states, history.plan(log)).drop("version_no")
 
     def _rebuild(self, states: Backlog) -> None:
-        key, sequence, start = self.history.key, F.col(self.history.sequence), F.col("_start")
+        key, sequence, start = self.key, F.col(self.sequence), F.col("_start")
         earliest = states.pending.groupBy(key).agg(F.min(sequence).alias("_start"))
         with temporary_scratch(self.table.spark) as scratch:
             # A version that ends just as a new state starts is outdated too: that state may prolong it.
@@ -144,8 +159,7 @@ class Type2Dimension:
                 .select(key, "valid_from")
             )
             starts = earliest.union(outdated).groupBy(key).agg(F.min(start).alias("_start"))
-            logged = self.states.read()
-            replayed = lookup(logged, starts, [key]).where(sequence >= start)
-            rebuilt = self.history.versions(replayed, self.history.plan(logged)).drop("version_no")
+            log = self.states.read()
+            rebuilt = self._versions(lookup(log, starts, [key]).where(sequence >= start), log)
             with self.table.matching(outdated, outdated.columns) as match:
                 self.table.replace(match, rebuilt, notes=states.notes)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, with_known_key
-from tillhouse.operators.merge import compare, differs_from_stored, is_new, with_stored
+from tillhouse.functions.dates import moment
+from tillhouse.operators.joins import join_on, lookup, with_known_key
+from tillhouse.operators.merge import compare, differs_from_stored, is_new, sharing_keys, with_stored
 from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
 from tillhouse.plans.dimensions import Type1Dimension
 from tillhouse.plans.products import product_dimension
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
-from tillhouse.retail import ORDERS, current_orders, current_regions
+from tillhouse.retail import ORDERS, current_orders
 from tillhouse.sources.schemas import no_rows
 from tillhouse.sources.scratch import Scratch, temporary_scratch
 from tillhouse.sources.versioned_table import VersionedTable
@@ -64,46 +65,31 @@ def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadRepo
     """
     if orders is None:
         orders = warehouse.read_by_name(warehouse.silver("orders"))
-    id_types = dict(orders.dtypes)
-
-    def dimension(table: VersionedTable, key: str, other_column: str) -> DataFrame:
-        if table.exists():
-            return warehouse.read_by_name(table)
-        return no_rows(warehouse.spark, f"{key} {id_types[key]}, {other_column}")
-
-    customers = dimension(customer_dimension(warehouse).table, "customer_id", f"{CUSTOMER_KEY} bigint")
-    products = dimension(product_dimension(warehouse).table, "product_id", "is_current boolean")
     fact = fact_table(warehouse)
-    categories = load_categories(warehouse, orders)
     with temporary_scratch(warehouse.spark) as scratch, fact.matching(current_orders(orders), [ORDERS.key]) as outdated:
-        fact.replace(outdated, build_fact(orders, customers, products, categories, scratch))
+        fact.replace(outdated, _fact_rows(warehouse, orders, scratch))
     return report_load("fact_orders", fact)
 
 
-def read_star(warehouse: Warehouse, *columns: str) -> DataFrame:
-    """The named columns of the stored fact and of its dimensions, one row per order.
+def load_fact_increment(warehouse: Warehouse) -> LoadReport:
+    """Upsert only the orders landed since the last load, and those whose customer or product has arrived since.
 
-    Products show their current values. Only the dimensions that hold a wanted column are joined.
+    The result is that of ``load_fact``, except that an untouched order keeps its category when the cut-offs
+    move. Files must be ingested in the order in which they land, and dimensions must not lose members.
     """
-    fact = fact_table(warehouse).read()
-    dimensions = {
-        CUSTOMER_KEY: lambda: customer_dimension(warehouse).table.read(),
-        CATEGORY_KEY: lambda: category_dimension(warehouse).table.read(),
-        PRODUCT_KEY: lambda: (
-            product_dimension(warehouse).table.read().where("is_current").withColumn(PRODUCT_KEY, F.col("product_id"))
-        ),
-        "region_id": lambda: current_regions(warehouse.silver("regions").read()),
-    }
-    star = fact.select(*[name for name in fact.columns if name in (ORDERS.key, *dimensions, *columns)])
-    for key, read in dimensions.items():
-        missing = [name for name in columns if name not in star.columns]
-        if not missing:
-            break
-        members = read()
-        wanted = [name for name in missing if name in members.columns]
-        if wanted:
-            star = lookup(star, members.select(key, *wanted), [key], estimate_from=fact)
-    return star.select(*columns)
+    fact = fact_table(warehouse)
+    landed_through = fact.read().agg(F.max("landed_at")).first()[0] if fact.exists() else None
+    if landed_through is None:
+        return load_fact(warehouse)
+    orders, recent = warehouse.read_by_name(warehouse.silver("orders")), F.col("landed_at") >= moment(landed_through)
+    compared = [ORDERS.key, "record_id", CUSTOMER_KEY, PRODUCT_KEY]
+    with temporary_scratch(warehouse.spark) as scratch:
+        unsettled = fact.read().where(recent | F.isnull(CUSTOMER_KEY) | F.isnull(PRODUCT_KEY))
+        unsettled = scratch.store(unsettled.select(*compared))
+        earlier = sharing_keys(orders.where(~recent), unsettled, [ORDERS.key], scratch)
+        rows = _fact_rows(warehouse, scratch.store(orders.where(recent).unionByName(earlier)), scratch)
+        fact.upsert(join_on(rows, unsettled, compared, "anti", nulls_match=True), [ORDERS.key])
+    return report_load("fact_orders", fact)
 
 
 def upsert_order_load(fact: VersionedTable, delivered: DataFrame, load_no: int) -> None:
@@ -148,5 +134,16 @@ def version_diff(fact: VersionedTable, old_version: int, new_version: int) -> Da
     )
 
 
+def _fact_rows(warehouse: Warehouse, orders: DataFrame, scratch: Scratch) -> DataFrame:
+    def members(table: VersionedTable, key: str, other_column: str) -> DataFrame:
+        if table.exists():
+            return warehouse.read_by_name(table)
+        return no_rows(warehouse.spark, f"{key} {dict(orders.dtypes)[key]}, {other_column}")
+
+    customers = members(customer_dimension(warehouse).table, "customer_id", f"{CUSTOMER_KEY} bigint")
+    products = members(product_dimension(warehouse).table, "product_id", "is_current boolean")
+    return build_fact(orders, customers, products, load_categories(warehouse, orders), scratch)
+
+
 def _with_known_category(orders: DataFrame) -> DataFrame:
     return orders.fillna({"order_category": UNKNOWN_CATEGORY})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans import silver
 from tillhouse.plans.bronze import ingest_dataset, land_delivery
 from tillhouse.plans.customers import CustomerLoad, load_customer_dimension
-from tillhouse.plans.facts import load_fact
+from tillhouse.plans.facts import load_fact, load_fact_increment
 from tillhouse.plans.products import load_product_dimension
 from tillhouse.plans.warehouse import LoadReport, Warehouse
 from tillhouse.retail import DATASETS
@@ -33,6 +33,8 @@ class LoadOptions:
     """Pass changed products on to gold as new versions. By default a product is only taken in once."""
     products_by_load_time: bool = False
     """Date product versions by the load that saw them instead of by the source's save time."""
+    incremental_fact: bool = False
+    """Upsert only the orders that changed. The others keep their category, even if the cut-offs have moved."""
 
 
 def run_medallion(
@@ -49,17 +51,17 @@ def run_medallion(
     other than the four retail data sets is taken to bronze only. ``load_time`` defaults to now, in UTC.
     ``stop_before_fact`` ends the run unfinished after the dimensions; the next start completes it.
     """
-    datasets = list(dict.fromkeys(datasets))
+    datasets, options = list(dict.fromkeys(datasets)), options or LoadOptions()
     load_time = load_time or datetime.now(UTC).replace(tzinfo=None)
     runs = _runs(warehouse)
     run_no = runs.last_number() + 1
-    load = partial(_load_dataset, warehouse, run_no, load_time, options or LoadOptions())
+    load = partial(_load_dataset, warehouse, run_no, load_time, options)
     chains = concurrently(warehouse.spark, *[partial(load, name) for name in datasets])
     reports = [report for chain in chains for report in chain]
     if stop_before_fact:
         return reports
     if "orders" in datasets:
-        reports.append(load_fact(warehouse))
+        reports.append(load_fact_increment(warehouse) if options.incremental_fact else load_fact(warehouse))
     counts = {report.table: report.row_count for report in reports}
     runs.write(run_no, {"run_no": run_no, "load_time": load_time.isoformat(), "row_counts": counts})
     return reports
@@ -70,11 +72,13 @@ def replay_medallion(
     exports: Mapping[str, DataFrame],
     schedule: Iterable[Delivery],
     options: LoadOptions | None = None,
-) -> None:
-    """Build a warehouse from exports as the scheduled runs would have, had they run at the time."""
+) -> list[LoadReport]:
+    """Build a warehouse from exports as the scheduled runs would have, and return the last run's reports."""
+    reports = []
     for delivery in schedule:
         land_delivery(warehouse, exports, delivery)
-        run_medallion(warehouse, exports, load_time=delivery.load_time, options=options)
+        reports = run_medallion(warehouse, exports, load_time=delivery.load_time, options=options)
+    return reports
 
 
 def read_run_log(warehouse: Warehouse) -> DataFrame:

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.operators.merge import compare
 from tillhouse.plans.dimensions import Type2Dimension
+from tillhouse.plans.silver import PRODUCT_BOOKKEEPING
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
-from tillhouse.retail import BY_SAVE, PRODUCT_HISTORY, PRODUCT_RULES, PRODUCTS, valid_product_states
+from tillhouse.retail import BY_SAVE, PRODUCT_RULES, PRODUCTS, valid_product_states
 from tillhouse.streaming.history import stream_history
 
 LOAD_TIME = "loaded_at"
 
 
 def product_dimension(warehouse: Warehouse, by_load_time: bool = False) -> Type2Dimension:
-    """Versions start when the source saved a change or, with ``by_load_time``, when a load first saw it."""
-    history = replace(PRODUCT_HISTORY, sequence=LOAD_TIME, tie_breakers=BY_SAVE) if by_load_time else PRODUCT_HISTORY
+    """Every product column in versions that start when the source saved a change, or else when a load saw it."""
+    sequence, *tie_breakers = (LOAD_TIME, *BY_SAVE) if by_load_time else BY_SAVE
     # Divided by when versions end, so a load leaves the past alone unless a late state reaches into it.
     versions = warehouse.gold("dim_products", warehouse.by_period("valid_to"))
-    return Type2Dimension(versions, warehouse.state("product_states"), history)
+    untracked = (*PRODUCT_BOOKKEEPING, LOAD_TIME)
+    return Type2Dimension(versions, warehouse.state("product_states"), PRODUCTS.key, sequence, tie_breakers, untracked)
 
 
 def load_product_dimension(warehouse: Warehouse, load_time: datetime, by_load_time: bool = False) -> LoadReport:
@@ -48,8 +50,9 @@ def merge_late_products(dimension: Type2Dimension, products: DataFrame) -> DataF
         .when(F.isnull("new"), "removed")
         .when(F.isnotnull("changed_columns"), "restated")
     )
+    values = [F.coalesce("new", "old")[name].alias(name) for name in shown]
     return (
         compare(before, after, keys, {name: F.col(name) for name in shown})
         .where(change_type.isNotNull())
-        .select(*keys, change_type.alias("change_type"), *[F.coalesce("new", "old")[name].alias(name) for name in shown])
+        .select(*keys, change_type.alias("change_type"), *values)
     )

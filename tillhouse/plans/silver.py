@@ -24,9 +24,14 @@ from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import CUSTOMERS, PRODUCTS, current_customers, standard_casing
 from tillhouse.session import concurrently
 from tillhouse.sources.append_table import AppendTable
+from tillhouse.sources.schemas import align
 from tillhouse.sources.scratch import Scratch, temporary_scratch
 from tillhouse.sources.versioned_table import VersionedTable
 
+# Columns that tell how a product row came to be stored, and columns that silver derives from the price.
+PRODUCT_BOOKKEEPING = (*PRODUCTS.stamps, RESCUE_COLUMN, RESCUED_NAMES, "run_no", "change_type")
+_PRICE_COLUMNS = ("discounted_price", "price_category", "is_expensive")
+
 
 def without_rescued(bronze: DataFrame) -> DataFrame:
     return bronze.drop(RESCUE_COLUMN, RESCUED_NAMES)
@@ -94,11 +99,15 @@ def append_unseen_products(table: AppendTable, products: DataFrame) -> None:
 def append_changed_products(table: AppendTable, products: DataFrame) -> None:
     """Append the products that are new or differ from their last stored row, marked by ``change_type``.
 
-    ``products`` has one row per product, with a ``run_no`` that rises from run to run.
+    ``products`` has one row per product, with a ``run_no`` that rises from run to run. A change of any
+    column that the source delivers counts; a label that only moved with the cut-offs does not.
     """
-    stored_rows = table.read_or_empty(products.schema).select(PRODUCTS.key, "run_no", *PRODUCTS.values)
-    matched = with_stored(products, latest_per_key(stored_rows, [PRODUCTS.key], ["run_no"]), [PRODUCTS.key])
-    changes = matched.where(is_new() | differs_from_stored(PRODUCTS.values))
+    compared = [name for name in products.columns if name not in (PRODUCTS.key, *PRODUCT_BOOKKEEPING, *_PRICE_COLUMNS)]
+    # A restarted run keeps its number, so save stamps, where present, order what one run appended.
+    order = ["run_no", *[name for name in PRODUCTS.order if name in products.columns]]
+    stored_rows = align(table.read_or_empty(products.schema), products.schema).select(PRODUCTS.key, *order, *compared)
+    matched = with_stored(products, latest_per_key(stored_rows, [PRODUCTS.key], order), [PRODUCTS.key])
+    changes = matched.where(is_new() | differs_from_stored(compared))
     change_type = F.when(is_new(), "new").otherwise("changed")
     table.append(changes.select(*products.columns, change_type.alias("change_type")))
 
@@ -119,9 +128,7 @@ def load_orders(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
     return _load("silver_orders", table, bronze, ["quantity", "total_amount"], write)
 
 
-def load_products(
-    warehouse: Warehouse, bronze: DataFrame, run_no: int, track_changes: bool = False
-) -> LoadReport:
+def load_products(warehouse: Warehouse, bronze: DataFrame, run_no: int, track_changes: bool = False) -> LoadReport:
     """Appends unseen products; with ``track_changes`` also changed ones, so that gold gains versions."""
     table = warehouse.silver_log("products")
     append = append_changed_products if track_changes else append_unseen_products

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.profile import Profile
+from tillhouse.retail import DATASETS
 from tillhouse.sources.append_table import AppendTable
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.versioned_table import VersionedTable
@@ -16,6 +17,8 @@ from tillhouse.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
 
+PERIODS = ("year", "quarter", "month", "week")
+
 _CORES_PER_BUCKET = 8
 
 
@@ -28,9 +31,9 @@ class Warehouse:
         silver/<table>, gold/<table>       in the catalog as <namespace>_silver.<table> and so on
         state/                             checkpoints, stored schemas, job state and the run log
 
-    Facts are divided by the ``fact_period`` (``year``, ``quarter``, ``month`` or ``week``) of the order date,
-    and dimensions into ``key_buckets`` by key, by default one per eight cores. An upsert rewrites only the
-    parts that hold its keys, so larger tables want finer parts. Both can be changed between runs.
+    Facts and histories are divided by the ``period`` of their dates, one of ``PERIODS``, and other dimensions
+    into ``key_buckets`` by key, by default one per eight cores. An upsert rewrites only the parts that hold
+    its keys, so larger tables want finer parts. Both can be changed between runs.
     """
 
     spark: SparkSession
@@ -38,7 +41,7 @@ class Warehouse:
     namespace: str = "retail"
     drift: Drift = Drift.WIDEN
     source_root: str | None = None
-    fact_period: str = "year"
+    period: str = "year"
     key_buckets: int | None = None
 
     @classmethod
@@ -51,7 +54,8 @@ class Warehouse:
 
     def bronze(self, dataset: str) -> FileIngest:
         target, state = f"{self.root}/bronze/{dataset}", f"{self.root}/state/ingest/{dataset}"
-        return FileIngest(self.spark, self.source(dataset), target, state, self.drift)
+        stamps = DATASETS[dataset].stamps if dataset in DATASETS else ()
+        return FileIngest(self.spark, self.source(dataset), target, state, self.drift, stamps)
 
     def silver(self, name: str, partition_by: Column | None = None) -> VersionedTable:
         return VersionedTable(self.spark, *self._place("silver", name), partition_by)
@@ -77,7 +81,7 @@ class Warehouse:
         return self.spark.table(table.name)
 
     def by_period(self, date_column: str = "order_date") -> Column:
-        return F.trunc(F.col(date_column).cast("date"), self.fact_period)
+        return F.trunc(F.col(date_column).cast("date"), self.period)
 
     def by_key(self, key: str) -> Column | None:
         buckets = self.key_buckets or self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET

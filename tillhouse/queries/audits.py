@@ -119,9 +119,7 @@ def price_label_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRICE_LABEL_DRIFT_SQL = f"""
-WITH labelled AS (
-    SELECT product_id, run_no, price, {sql.band("price")} AS category
-    FROM {sql.PRODUCTS_PER_LOAD} JOIN {sql.PRICE_CUTS_PER_LOAD} USING (run_no))
+WITH labelled AS (SELECT product_id, run_no, price, price_category AS category FROM {sql.LABELLED_PRODUCTS_PER_LOAD})
 SELECT product_id, frozen.price AS stored_price, frozen.category AS stored_category,
     today.price AS current_price, today.category AS current_category
 FROM (FROM labelled QUALIFY run_no = min(run_no) OVER (PARTITION BY product_id)) frozen

@@ -61,11 +61,12 @@ def bronze_schema_rescue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _RESCUED_TEXTS = ("channel", "gift_note", "order_date", "quantity", "total_amount")
+_SPELT_TIME = " *[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})? *"
 
 BRONZE_SCHEMA_RESCUE_SQL = f"""
 WITH typed AS (
     SELECT *, {sql.spelt_quantity("quantity")} AS units, {sql.spelt_amount("total_amount")} AS amount,
-        CASE WHEN regexp_full_match(order_date, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( ([01][0-9]|2[0-3])(:[0-5][0-9]){{2}})? *')
+        CASE WHEN regexp_full_match(order_date, '{_SPELT_TIME}')
             AND trim(order_date) >= '1900' THEN try_cast(trim(order_date) AS TIMESTAMP) END AS placed
     FROM reseller_orders),
 rescued AS (

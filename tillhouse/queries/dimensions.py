@@ -9,13 +9,7 @@ from tillhouse.plans.customers import CUSTOMER_KEY, CustomerLoad
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
 from tillhouse.queries.schedule import EARLY_LOAD, LAST_LOAD_TIME, LATE_LOAD, THREE_LOADS
-from tillhouse.retail import (
-    CUSTOMERS,
-    PRODUCTS,
-    current_customers,
-    standard_casing,
-    valid_product_states,
-)
+from tillhouse.retail import CUSTOMERS, PRODUCTS, current_customers, standard_casing, valid_product_states
 from tillhouse.sources.exports import read_export, read_raw
 
 _LEGACY_MEMBERS_SQL = """(SELECT * FROM legacy_customers WHERE customer_id IS NOT NULL
@@ -162,11 +156,12 @@ def customer_load_diff(spark: SparkSession, folder: str) -> DataFrame:
     return customers.preview_load(dimension, current)
 
 
+_DIFFERS_SQL = {name: f"lower(old.{name}) IS DISTINCT FROM lower(new.{name})" for name in CUSTOMERS.values}
+
 CUSTOMER_LOAD_DIFF_SQL = f"""
 WITH compared AS (
     SELECT customer_id, dim_customer_key, new.email IS NULL AS is_missing,
-        {sql.names_where(**{name: f"lower(old.{name}) IS DISTINCT FROM lower(new.{name})" for name in CUSTOMERS.values})}
-            AS differences
+        {sql.names_where(**_DIFFERS_SQL)} AS differences
     FROM {_LEGACY_MEMBERS_SQL} old FULL JOIN {sql.CUSTOMERS} new USING (customer_id))
 SELECT customer_id, dim_customer_key,
     CASE WHEN dim_customer_key IS NULL THEN 'new' WHEN is_missing THEN 'missing'

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import customers, facts, products, silver
+from tillhouse.plans.star import read_star
 from tillhouse.plans.summaries import product_month_sales
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
 from tillhouse.queries.schedule import EARLY_LOAD, LAST_LOAD_TIME, LATE_LOAD, THREE_LOADS
+from tillhouse.reports.sales import against_list_price
 from tillhouse.retail import ORDERS, current_orders, valid_product_states
 from tillhouse.session import concurrently
 from tillhouse.sources.exports import read_raw, read_raws
@@ -30,7 +32,7 @@ def gold_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     facts.load_fact(warehouse)
     keys = (customers.CUSTOMER_KEY, facts.PRODUCT_KEY, facts.CATEGORY_KEY)
     measures = ("region_id", "order_date", "month_name", "quantity", "total_amount", "unit_price")
-    return facts.read_star(warehouse, ORDERS.key, *keys, *measures, "customer_id", "order_category")
+    return read_star(warehouse, ORDERS.key, *keys, *measures, "customer_id", "order_category")
 
 
 GOLD_FACT_ORDERS_SQL = f"""
@@ -48,6 +50,29 @@ LEFT JOIN customers USING (customer_id) LEFT JOIN {sql.PRODUCTS} products USING
 """
 
 
+def gold_sales_at_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue against the list prices of the day per brand and year, from the stored fact and product history."""
+    warehouse, raw = Warehouse.scratch(spark), read_raws(spark, folder, ["orders", "products"])
+    concurrently(
+        spark,
+        lambda: silver.load_orders(warehouse, raw["orders"]),
+        lambda: products.product_dimension(warehouse).merge(valid_product_states(raw["products"])),
+    )
+    facts.load_fact(warehouse)
+    columns = ("order_date", "quantity", "total_amount", "brand", "price")
+    return against_list_price(read_star(warehouse, *columns, products_as_ordered=True))
+
+
+GOLD_SALES_AT_LIST_PRICE_SQL = f"""
+SELECT brand, year(order_date)::INTEGER AS year, count(*) AS order_count, {sql.REVENUE} AS revenue,
+    sum(quantity * {sql.cents("price")}) / 100 AS list_value,
+    if(list_value > 0, revenue / list_value, NULL) AS realised_share
+FROM {sql.ORDERS} orders JOIN {sql.PRODUCT_VERSIONS} versions
+    ON orders.product_id = versions.product_id AND {sql.VALID_AT_ORDER}
+WHERE price IS NOT NULL AND quantity IS NOT NULL AND total_amount IS NOT NULL GROUP BY brand, year
+"""
+
+
 def fact_orders_delta_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The order table after three loads, each upserting only the rows that it brings."""
     fact, export = facts.fact_table(Warehouse.scratch(spark)), read_raw(spark, folder, "orders")

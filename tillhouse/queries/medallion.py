@@ -9,9 +9,11 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import sum_cents, to_cents
 from tillhouse.plans.bronze import land_delivery
 from tillhouse.plans.customers import CUSTOMER_KEY
-from tillhouse.plans.facts import fact_table, read_star
+from tillhouse.plans.facts import PRODUCT_KEY, fact_table
 from tillhouse.plans.lineage import column_lineage
-from tillhouse.plans.medallion import read_run_log, replay_medallion, run_medallion
+from tillhouse.plans.medallion import LoadOptions, read_run_log, replay_medallion, run_medallion
+from tillhouse.plans.products import product_dimension
+from tillhouse.plans.star import check_star, read_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
 from tillhouse.queries.schedule import EARLY_LOAD, LATE_LOAD, ONLY_LOAD, THREE_LOADS
@@ -92,6 +94,66 @@ FROM {sql.ORDERS} LEFT JOIN known USING (customer_id) GROUP BY ALL
 """
 
 
+def medallion_incremental_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after a second run that wrote only new, corrected and newly resolvable orders."""
+    warehouse = _loaded_warehouse(spark, folder, [EARLY_LOAD, LATE_LOAD], options=LoadOptions(incremental_fact=True))
+    return read_star(warehouse, "order_id", "record_id", "customer_id", PRODUCT_KEY, "order_date", "total_amount")
+
+
+MEDALLION_INCREMENTAL_FACT_SQL = f"""
+WITH customers AS (SELECT DISTINCT customer_id FROM {sql.CUSTOMERS_PER_LOAD} WHERE run_no > 1 AND contains(email, '@')),
+products AS (
+    FROM {sql.PRODUCTS_PER_LOAD} WHERE run_no > 1
+    QUALIFY run_no = min(run_no) OVER (PARTITION BY product_id) AND product_name IS NOT NULL)
+SELECT order_id, orders.record_id, customers.customer_id, products.product_id AS dim_product_key, order_date,
+    total_amount
+FROM {sql.ORDERS} orders LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)
+"""
+
+
+def medallion_product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension after three runs that pass changed products on, from source files to versions."""
+    warehouse = _loaded_warehouse(spark, folder, THREE_LOADS, ["products"], LoadOptions(track_product_changes=True))
+    return product_dimension(warehouse).table.read()
+
+
+_VERSIONED_COLUMNS = "product_name, brand, price, discounted_price, price_category, is_expensive"
+
+MEDALLION_PRODUCT_VERSIONS_SQL = f"""
+WITH appended AS (
+    FROM {sql.LABELLED_PRODUCTS_PER_LOAD}
+    QUALIFY product_name IS NOT NULL AND row(product_name, brand, price)
+        IS DISTINCT FROM lag(row(product_name, brand, price)) OVER (PARTITION BY product_id ORDER BY run_no))
+SELECT * EXCLUDE (version_no) FROM {sql.versions("appended", "product_id", _VERSIONED_COLUMNS)}
+"""
+
+
+def gold_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The checks of a freshly loaded star: unique keys, keys that resolve, unbroken histories, no lost order."""
+    return check_star(_loaded_warehouse(spark, folder, [ONLY_LOAD]))
+
+
+_CHECKED_ROWS_SQL = {
+    "one_row_per_order": "count(*) FROM orders",
+    "silver_orders_reach_fact": "count(order_id) FROM raw_orders",
+    "category_keys_unique": f"count(DISTINCT {sql.ORDER_CATEGORY}) FROM raw_orders",
+    "category_keys_resolve": "count(*) FROM orders",
+    "one_row_per_customer": "count(*) FROM customers",
+    "customer_keys_unique": "count(*) FROM customers",
+    "customer_keys_resolve": "count(*) FROM orders JOIN customers USING (customer_id)",
+    "product_histories_unbroken": "count(*) FROM products",
+    "product_keys_resolve": "count(*) FROM orders JOIN products USING (product_id)",
+}
+
+GOLD_INTEGRITY_CHECKS_SQL = f"""
+WITH orders AS {sql.ORDERS}, customers AS {sql.CUSTOMERS},
+products AS (FROM {sql.latest("raw_products", "product_id", "updated_at")} WHERE product_name IS NOT NULL)
+""" + sql.union_all(
+    f"SELECT '{name}' AS check_name, (SELECT {counted}) AS checked, 0::BIGINT AS violations"
+    for name, counted in _CHECKED_ROWS_SQL.items()
+)
+
+
 def column_lineage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every gold column's way back through silver to bronze, with its jobs and how full it is at each step."""
     warehouse = _loaded_warehouse(spark, folder, [ONLY_LOAD])
@@ -101,8 +163,12 @@ def column_lineage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded_warehouse(
-    spark: SparkSession, folder: str, schedule: Sequence[Delivery], datasets: Sequence[str] = tuple(DATASETS)
+    spark: SparkSession,
+    folder: str,
+    schedule: Sequence[Delivery],
+    datasets: Sequence[str] = tuple(DATASETS),
+    options: LoadOptions | None = None,
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    replay_medallion(warehouse, read_raws(spark, folder, datasets), schedule)
+    replay_medallion(warehouse, read_raws(spark, folder, datasets), schedule, options)
     return warehouse

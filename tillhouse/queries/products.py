@@ -53,7 +53,8 @@ SELECT product_id, cents / 100 AS revenue, rank_no, through / total AS cumulativ
     CASE WHEN 100 * (through - cents) < 80 * total THEN 'A' WHEN 100 * (through - cents) < 95 * total THEN 'B'
         ELSE 'C' END AS abc_class
 FROM (
-    SELECT *, row_number() OVER best_first AS rank_no, sum(cents) OVER best_first AS through, sum(cents) OVER () AS total
+    SELECT *, row_number() OVER best_first AS rank_no, sum(cents) OVER best_first AS through,
+        sum(cents) OVER () AS total
     FROM (SELECT product_id, sum({sql.cents("total_amount")}) AS cents FROM {sql.ORDERS} GROUP BY product_id)
     WHERE product_id IS NOT NULL AND cents > 0 WINDOW best_first AS (ORDER BY cents DESC, product_id))
 """

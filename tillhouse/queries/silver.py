@@ -50,9 +50,8 @@ def silver_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SILVER_PRODUCTS_SQL = f"""
-SELECT product_id, product_name, brand, price, {sql.discounted("price")} AS discounted_price,
-    {sql.band("price")} AS price_category, if(price >= expensive_cut, 'Yes', 'No') AS is_expensive, run_no
-FROM {sql.PRODUCTS_PER_LOAD} JOIN {sql.PRICE_CUTS_PER_LOAD} USING (run_no)
+SELECT product_id, product_name, brand, price, discounted_price, price_category, is_expensive, run_no
+FROM {sql.LABELLED_PRODUCTS_PER_LOAD}
 QUALIFY run_no = min(run_no) OVER (PARTITION BY product_id)
 """
 

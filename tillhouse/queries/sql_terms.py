@@ -53,7 +53,8 @@ def discounted(price: str) -> str:
 
 def quantile(column: str, percent: int) -> str:
     """An aggregate: the least value with at least that percentage of the non-null values at or below it."""
-    return f"(list({column} ORDER BY {column}) FILTER ({column} IS NOT NULL))[(count({column}) * {percent} + 99) // 100]"
+    in_order = f"list({column} ORDER BY {column}) FILTER ({column} IS NOT NULL)"
+    return f"({in_order})[(count({column}) * {percent} + 99) // 100]"
 
 
 def band(value: str, low: str = "low_cut", high: str = "high_cut") -> str:
@@ -111,3 +112,7 @@ PRICE_CUTS_PER_LOAD = f"""(
     SELECT run_no, {quantile("price", 33)} AS low_cut, {quantile("price", 66)} AS high_cut,
         {quantile("price", 75)} AS expensive_cut
     FROM raw_products JOIN {LOADS} ON landed_at < landed_before GROUP BY run_no)"""
+LABELLED_PRODUCTS_PER_LOAD = f"""(
+    SELECT *, {discounted("price")} AS discounted_price, {band("price")} AS price_category,
+        if(price >= expensive_cut, 'Yes', 'No') AS is_expensive
+    FROM {PRODUCTS_PER_LOAD} JOIN {PRICE_CUTS_PER_LOAD} USING (run_no))"""

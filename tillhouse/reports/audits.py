@@ -176,7 +176,8 @@ def price_outliers(orders: DataFrame, factor: int = 3) -> DataFrame:
     return (
         lookup(priced, materialize(medians), [PRODUCTS.key])
         .where((unit > median * factor) | (unit * factor < median))
-        .select(ORDERS.key, PRODUCTS.key, from_cents(unit).alias("unit_price"), from_cents(median).alias("median_price"))
+        .select(ORDERS.key, PRODUCTS.key, from_cents(unit), from_cents(median))
+        .toDF(ORDERS.key, PRODUCTS.key, "unit_price", "median_price")
     )
 
 

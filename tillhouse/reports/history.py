@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment, month_start
+from tillhouse.functions.dates import moment, month_start, seconds_between
 from tillhouse.functions.money import from_cents, money_text, sum_cents, sum_or_zero, to_cents
 from tillhouse.operators.as_of import Timeline
 from tillhouse.operators.columns import having, rename, stack
@@ -56,7 +56,8 @@ def monthly_catalogue(products: DataFrame, first_month: date, last_month: date)
     states = (
         valid_product_states(products)
         .where(saved <= moment(last_month))
-        .select(PRODUCTS.key, F.greatest(next_start, F.lit(first_month)).alias("shown_from"), *BY_SAVE, "brand", "price")
+        .select(PRODUCTS.key, *BY_SAVE, "brand", "price")
+        .withColumn("shown_from", F.greatest(next_start, F.lit(first_month)))
     )
     replaced = F.lead("shown_from").over(Window.partitionBy(PRODUCTS.key).orderBy("shown_from"))  # A row per month.
     runs = (
@@ -104,8 +105,8 @@ def product_change_log(products: DataFrame) -> DataFrame:
 def price_summary(products: DataFrame, until: datetime) -> DataFrame:
     """Per product: its versions, price range, and average price weighted by the time each held before ``until``."""
     start = F.col("valid_from")
-    lasted = F.timestamp_diff("MICROSECOND", F.least(start, moment(until)), F.least("valid_to", moment(until)))
-    weight = F.when(F.isnotnull("price"), lasted.cast("double"))
+    lasted = seconds_between(F.least(start, moment(until)), F.least("valid_to", moment(until)))
+    weight = F.when(F.isnotnull("price"), lasted)
     return (
         PRODUCT_HISTORY.versions(valid_product_states(products))
         .groupBy(PRODUCTS.key)

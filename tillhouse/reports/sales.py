@@ -92,6 +92,26 @@ def star_cube(orders: DataFrame, products: DataFrame, regions: DataFrame) -> Dat
     return cube.select("totalled", "region_name", "brand", "year", "order_count", "buyer_count", "revenue")
 
 
+def against_list_price(priced_orders: DataFrame) -> DataFrame:
+    """Per brand and year, the revenue beside what the same units were worth at list price.
+
+    Takes one row per order with its ``brand`` and list ``price``. Orders that lack a price, a quantity or an
+    amount cannot be compared and are left out.
+    """
+    at_list = F.sum(F.col("quantity") * to_cents(F.col("price")))
+    paid = F.sum(to_cents(F.col("total_amount")))
+    return (
+        having(_with_year(priced_orders), "price", "quantity", "total_amount")
+        .groupBy("brand", "year")
+        .agg(
+            F.count("*").alias("order_count"),
+            from_cents(paid).alias("revenue"),
+            from_cents(at_list).alias("list_value"),
+            F.when(at_list > 0, paid / at_list).alias("realised_share"),
+        )
+    )
+
+
 def top_orders_per_year(orders: DataFrame, ranks: int = 10) -> DataFrame:
     """The orders with each year's highest amounts. Equal amounts share a rank, and all of them are returned."""
     details = ("customer_id", "product_id", "total_amount")
@@ -117,7 +137,7 @@ def daily_trend(orders: DataFrame, first_day: date, last_day: date) -> DataFrame
     def revenue_over(days: int) -> Column:
         return from_cents(F.sum("cents").over(region.rowsBetween(1 - days, 0)))
 
-    return daily_series(orders, first_day, last_day).select(
+    return _daily_series(orders, first_day, last_day).select(
         "region_id",
         "sales_date",
         "order_count",
@@ -128,7 +148,7 @@ def daily_trend(orders: DataFrame, first_day: date, last_day: date) -> DataFrame
     )
 
 
-def daily_series(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def _daily_series(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """``order_count`` and ``cents`` for every day of the period and every region that sold on one of them."""
     days = (
         having(current_sales(orders, "region_id", "order_date"), "region_id")

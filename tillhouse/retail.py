@@ -31,6 +31,11 @@ class Dataset:
     values: Sequence[str]
     order: Sequence[str]
 
+    @property
+    def stamps(self) -> Sequence[str]:
+        """The columns that tell its delivered states apart."""
+        return tuple(dict.fromkeys([*self.order, *BY_ARRIVAL]))
+
     def latest(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Per non-null key, the key and ``columns`` of its last state."""
         wanted = list(dict.fromkeys([self.key, *columns]))

@@ -1,32 +1,47 @@
 """Spark sessions, and the session settings that the library reads."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 MIN_SLICE_ROWS = "spark.tillhouse.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*",
+    settings: Mapping[str, str] | None = None,
+    memory: str = "4g",
+    java_options: str = "-XX:+UseParallelGC",
+) -> SparkSession:
     """A session for one machine. On a cluster, pass the library the session that spark-submit gives you."""
     defaults = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": java_options,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column expression slows down building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Repeated loads run the same plans. These two let them, and restarted streams, reuse compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("tillhouse").master(f"local[{cores}]")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The running session, else the one that spark-submit has configured, else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -36,7 +51,7 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs side by side, so that one job's last tasks do not leave the cluster idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import escape_glob
+from tillhouse.sources.files import escape_glob, qualified
 from tillhouse.sources.schemas import quoted
 
 
 def register_folder(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Register a Parquet folder as the external table ``schema.table`` if absent, and add new columns."""
+    path = qualified(spark, path)
     _ensure_schema(spark, name, path)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {_text(path)}")
     registered = {column.lower() for column in spark.table(name).columns}
@@ -21,14 +22,13 @@ def register_folder(spark: SparkSession, name: str, path: str, schema: StructTyp
     spark.catalog.refreshTable(name)
 
 
-def point_to_folders(
-    spark: SparkSession, name: str, path: str, folders: Sequence[str], schema: StructType
-) -> None:
+def point_to_folders(spark: SparkSession, name: str, path: str, folders: Sequence[str], schema: StructType) -> None:
     """Make ``schema.table`` read exactly these folders under ``path``, registering it if absent.
 
     The name is a view: altering a view changes the files and the columns behind a name in one catalog
     call, so a reader gets the old table or the new one and never a mix.
     """
+    path = qualified(spark, path)
     if folders:
         pattern = f"{escape_glob(path)}/{{{','.join(escape_glob(folder) for folder in folders)}}}"
         query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(pattern)}"

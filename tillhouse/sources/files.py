@@ -15,6 +15,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. The catalog would resolve a relative one from another folder than file access does."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """Spark reads every input path as a pattern; this makes one stand for itself alone."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

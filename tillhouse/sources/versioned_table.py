@@ -50,6 +50,11 @@ class Version:
     batches: Mapping[str, int] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
+    @property
+    def write_count(self) -> int:
+        """The number of separate writes that the rows stem from."""
+        return len({folder.partition("/")[0] for folder in self.folders})
+
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.feed, -1) >= batch.number
 

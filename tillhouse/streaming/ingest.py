@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,13 +14,16 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.rescue import conform, with_rescue_columns
 from tillhouse.sources.files import escape_glob, names_in
 from tillhouse.sources.schemas import SchemaStore
+from tillhouse.sources.stamps import stamped_schema, with_stamps
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# If a batch holds a file with one of these pattern characters in its name, Spark lists the other files twice.
+_PATTERN_NAMES = r"*[\[\]\{\}\*\?\\]*"
 
 
-class Drift(Enum):
+class Drift(StrEnum):
     """What to do with files whose layout differs from the stored schema."""
 
     FIXED = "fixed"
@@ -35,6 +39,7 @@ class FileIngest:
     """Takes the files of ``source`` to the bronze folder ``target``; schema and checkpoint live in ``state``.
 
     ``FIXED`` and ``WIDEN`` can alternate on the same folders. ``RESCUE`` needs folders of its own.
+    Files that lack one of the ``stamps`` get it on the way.
     """
 
     spark: SparkSession
@@ -42,6 +47,7 @@ class FileIngest:
     target: str
     state: str
     drift: Drift = Drift.WIDEN
+    stamps: Sequence[str] = ()
     files_per_batch: int = 10_000
 
     @property
@@ -50,16 +56,16 @@ class FileIngest:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start on the files not taken yet, and stop after them unless an ``interval`` is given."""
-        schema = self.schemas.current()
-        if schema is None or self.drift is Drift.WIDEN:
-            schema = self.schemas.widen(self._infer_schema())
+        schema = self._updated_schema()
         runner = StreamRunner(f"{self.state}/checkpoint", interval)
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.drift is Drift.RESCUE:
             # A Parquet stream fails on a changed type, so stream the file names and read the files per batch.
             files = reader.format("binaryFile").schema(_FILE_LISTING).load(self.source).select("path")
             return runner.each_batch(files, self._append_rescuing)
-        return runner.into_folder(reader.schema(schema).parquet(self.source), self.target)
+        if unsafe := names_in(self.spark, self.source, _PATTERN_NAMES):
+            raise ValueError(f"Rename {unsafe} in {self.source}: such names make a file stream read files twice")
+        return runner.into_folder(with_stamps(reader.schema(schema).parquet(self.source), self.stamps), self.target)
 
     def run(self) -> None:
         """Take what is new and wait until it is stored."""
@@ -70,20 +76,29 @@ class FileIngest:
 
     def read(self) -> DataFrame:
         """Everything ingested so far. Columns added later are null in earlier rows."""
-        schema = self.schemas.required()
+        schema = stamped_schema(self.schemas.required(), self.stamps)
         if self.drift is Drift.RESCUE:
             return VersionedTable(self.spark, self.target).read_or_empty(with_rescue_columns(schema))
         return self.spark.read.schema(schema).parquet(self.target)
 
-    def _infer_schema(self) -> StructType:
-        """All columns of all files; when rescuing, those of one file, because the others may conflict."""
-        return self.spark.read.parquet(self.source, mergeSchema=self.drift is not Drift.RESCUE).schema
+    def _updated_schema(self) -> StructType:
+        """Infers all columns of all files; when rescuing, those of one file, because the others may conflict."""
+        stored = self.schemas.current()
+        if stored and self.drift is not Drift.WIDEN:
+            return stored
+        try:
+            files = self.spark.read.parquet(self.source, mergeSchema=self.drift is not Drift.RESCUE)
+        except AnalysisException as error:
+            if stored and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # The taken files have been archived.
+                return stored
+            raise
+        return self.schemas.widen(files.schema)
 
     def _append_rescuing(self, files: DataFrame, batch: Batch) -> None:
-        paths = sorted(escape_glob(row["path"]) for row in files.collect())  # At most files_per_batch names.
+        paths = sorted({escape_glob(row["path"]) for row in files.collect()})  # At most files_per_batch names.
         if paths:
-            schema = self.schemas.required()
-            parts = [conform(rows, schema) for rows in _read_by_layout(self.spark, paths)]
+            schema = stamped_schema(self.schemas.required(), self.stamps)
+            parts = [conform(with_stamps(rows, self.stamps), schema) for rows in _read_by_layout(self.spark, paths)]
             rows = reduce(lambda left, right: left.unionByName(right), parts)
             VersionedTable(self.spark, self.target).append(rows, batch=batch)
 
