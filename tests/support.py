@@ -1,12 +1,37 @@
 """Helpers that the tests share: building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.files import Journal
+from tillhouse.sources.schemas import small_table
+from tillhouse.sources.versioned_table import VersionedTable
+
+_STAMPS = "_rescued_data string, landed_at timestamp_ntz"
+_PERSON = "customer_id bigint, first_name string, last_name string, email string, city string, state string"
+_ORDER_IDS = "record_id bigint, order_id bigint, customer_id bigint, product_id bigint"
+_PRODUCT = "record_id bigint, product_id bigint, product_name string, brand string, price double"
+
+LAYOUTS = {
+    "raw_orders": f"{_ORDER_IDS}, region_id bigint, order_date timestamp_ntz, quantity int, total_amount double, "
+    f"{_STAMPS}",
+    "raw_customers": f"record_id bigint, {_PERSON}, updated_at timestamp_ntz, {_STAMPS}",
+    "raw_products": f"{_PRODUCT}, updated_at timestamp_ntz, {_STAMPS}",
+    "raw_regions": f"record_id bigint, region_id bigint, region_name string, {_STAMPS}",
+    "reseller_orders": f"{_ORDER_IDS}, order_date string, quantity string, total_amount string, channel string, "
+    "gift_note string, landed_at timestamp_ntz",
+    "reseller_products": f"{_PRODUCT}, category string, weight_kg double, updated_at timestamp_ntz, "
+    "landed_at timestamp_ntz",
+    "legacy_customers": f"dim_customer_key bigint, {_PERSON}, create_date timestamp_ntz, update_date timestamp_ntz",
+}
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -15,6 +40,47 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def day(number: int) -> datetime:
+    """Midnight of that day in January 2024."""
+    return datetime(2024, 1, number)
+
+
+def delivered(spark: SparkSession, dataset: str, columns: str, *rows: Sequence) -> DataFrame:
+    """Rows of a data set with the space-separated ``columns`` as given, default stamps and nulls for the rest."""
+    layout = LAYOUTS[f"raw_{dataset}"]
+    records = [
+        {"record_id": number, "updated_at": day(1), "landed_at": day(1), **dict(zip(columns.split(), row, strict=True))}
+        for number, row in enumerate(rows, 1)
+    ]
+    names = [field.split()[0] for field in layout.split(", ")]
+    return small_table(spark, [[record.get(name) for name in names] for record in records], layout)
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def failing_commit(table: VersionedTable) -> Iterator[None]:
+    """Expect the block to fail, because the job is lost just before a write to the table takes effect."""
+    write = Journal.write
+
+    def fail_for_table(journal: Journal, number: int, entry: dict) -> None:
+        if journal.folder.startswith(f"{table.path}/"):
+            raise OSError("lost before the commit")
+        write(journal, number, entry)
+
+    with patch.object(Journal, "write", fail_for_table), pytest.raises(Exception, match="lost before the commit"):
+        yield
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, sorted with nulls first. Doubles only break ties, as their last digits may differ."""
 
