@@ -33,7 +33,7 @@ def test_each_file_is_taken_once_across_restarts_and_batches(ingest, drift):
     drop_file(ingest, "first", id=[1, 1, None])
     ingest.run()
     drop_file(ingest, "second", id=[1])
-    drop_file(ingest, "third", id=[2])
+    os.utime(drop_file(ingest, "years old", id=[2]), (1e9, 1e9))
     for _ in range(2):
         ingest.run()
         assert rows_of(ingest.read(), "id") == [(None,), (1,), (1,), (1,), (2,)]

@@ -32,7 +32,8 @@ def test_lookup_equals_a_left_join(any_session, nulls_match):
 
 
 def test_lookup_spreads_even_exact_copies_over_tasks(spark, strain):
-    session = session_with(spark, strain | {"spark.sql.adaptive.enabled": "false"})
+    eight_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.leafNodeDefaultParallelism": "8"}
+    session = session_with(spark, strain | eight_tasks)
     found = lookup(skewed_facts(session), session.range(300).selectExpr("id AS key", "id AS name"), ["key"])
     tasks = {task for key, _, _, task in found.select("*", F.spark_partition_id()).collect() if key == 1}
     assert "Broadcast" not in plan_of(found) and len(tasks) >= 3

@@ -40,7 +40,7 @@ def ingest_datasets(warehouse: Warehouse, datasets: Iterable[str]) -> list[Inges
 def ingest_dataset(warehouse: Warehouse, dataset: str) -> IngestReport:
     """Ingest one data set's new files, with its own stored schema, checkpoint and bronze folder."""
     ingest = warehouse.bronze(dataset)
-    rows_before = ingest.read().count() if ingest.has_run() else 0
+    rows_before = ingest.row_count()
     ingest.run()
     rows, rescued = _measure(ingest)
     report = IngestReport(dataset, rows - rows_before, rows, rescued)

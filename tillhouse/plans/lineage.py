@@ -70,7 +70,7 @@ JOBS = {
     ),
 }
 
-_INGEST_JOB = "ingest_dataset"
+_INGEST_JOB = "ingest"
 _LAYERS = ("gold", "silver", "bronze")
 _LAYOUT = ", ".join(
     f"{layer}_table string, {layer}_column string, {layer}_job string, {layer}_rows bigint, {layer}_filled bigint"

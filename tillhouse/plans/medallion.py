@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans import silver
-from tillhouse.plans.bronze import ingest_dataset, land_delivery
+from tillhouse.plans.bronze import land_delivery
 from tillhouse.plans.customers import CustomerLoad, load_customer_dimension
 from tillhouse.plans.facts import load_fact, load_fact_increment
 from tillhouse.plans.products import load_product_dimension
-from tillhouse.plans.warehouse import LoadReport, Warehouse
+from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import DATASETS
 from tillhouse.session import concurrently
 from tillhouse.sources.exports import Delivery
@@ -95,8 +95,9 @@ def _runs(warehouse: Warehouse) -> Journal:
 def _load_dataset(
     warehouse: Warehouse, run_no: int, load_time: datetime, options: LoadOptions, dataset: str
 ) -> list[LoadReport]:
-    reports = [LoadReport(f"bronze_{dataset}", ingest_dataset(warehouse, dataset).rows_total)]
-    bronze = warehouse.bronze(dataset).read()
+    ingest = warehouse.bronze(dataset)
+    ingest.run()
+    bronze, reports = ingest.read(), [report_load(f"bronze_{dataset}", ingest)]
     match dataset:
         case "orders":
             reports.append(silver.load_orders(warehouse, bronze))

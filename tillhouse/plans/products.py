@@ -1,6 +1,5 @@
 """Gold: the type 2 product dimension."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame

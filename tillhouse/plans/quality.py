@@ -2,16 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import json_string_field, parse_text
 from tillhouse.functions.text import is_email
-from tillhouse.operators.columns import having
-from tillhouse.operators.dedup import distinct_in_order
+from tillhouse.operators.columns import having, stack
 from tillhouse.operators.rescue import RESCUE_COLUMN
 from tillhouse.operators.rules import Rules, failing, passing, rule_metrics
-from tillhouse.operators.windows import following
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.retail import CUSTOMERS, ORDERS
 from tillhouse.session import concurrently
@@ -41,20 +39,17 @@ def enforce_rules(warehouse: Warehouse, dataset: str, rows: DataFrame, rules: Ru
 
 def store_customer_rejects(warehouse: Warehouse, bronze: DataFrame) -> VersionedTable:
     """Store every customer record that does not reach silver, with the first reason that applies."""
-    records = bronze.select(CUSTOMERS.key, *CUSTOMERS.order, "email")
+    shown = ["record_id", CUSTOMERS.key, "email"]
+    rows = stack({"delivered": bronze.select(*shown), "latest": CUSTOMERS.latest(bronze, *shown)}, "role")
+    is_latest = F.col("role") == "latest"
+    records = rows.groupBy(*shown).agg(F.count_if(~is_latest).alias("copies"), F.bool_or(is_latest).alias("is_latest"))
     reason = (
         F.when(F.isnull(CUSTOMERS.key), "null_id")
-        .when(F.isnotnull("successor"), "superseded")
+        .when(~F.col("is_latest"), "superseded")
         .when(~is_email(F.col("email")), "bad_email")
     )
     table = warehouse.silver("customer_rejects")
-    table.overwrite(
-        distinct_in_order(records, [CUSTOMERS.key], CUSTOMERS.order)
-        .add(successor=following(F.col("record_id")))
-        .result()
-        .where(reason.isNotNull())
-        .select("record_id", CUSTOMERS.key, "email", reason.alias("reason"), "copies")
-    )
+    table.overwrite(having(records.select(*shown, reason.alias("reason"), "copies"), "reason"))
     return table
 
 
@@ -66,7 +61,7 @@ def repair_rescued_orders(table: VersionedTable) -> DataFrame:
     """
     orders = table.read()
 
-    def recovered(name: str):
+    def recovered(name: str) -> Column:
         value = parse_text(json_string_field(F.col(RESCUE_COLUMN), name), orders.schema[name].dataType)
         return F.when(F.isnull(name), value)
 

@@ -100,7 +100,9 @@ class LoadReport:
     input_profile: Profile | None = None
 
 
-def report_load(name: str, table: VersionedTable | AppendTable, profile: Profile | None = None) -> LoadReport:
+def report_load(
+    name: str, table: VersionedTable | AppendTable | FileIngest, profile: Profile | None = None
+) -> LoadReport:
     """Count the stored rows, and log and return the report."""
     report = LoadReport(name, table.row_count(), profile)
     log.info("%s holds %d rows", name, report.row_count)

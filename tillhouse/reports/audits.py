@@ -70,24 +70,35 @@ def segment_thresholds(rows: DataFrame, measure: str) -> DataFrame:
 
 def reconcile_orders(orders: DataFrame) -> DataFrame:
     """Per month, account for every bronze row and its amount: in the fact, or removed for a known reason."""
-    rows = orders.select(
-        ORDERS.key,
-        *BY_ARRIVAL,
-        month_start(F.col("order_date")).alias("month_start"),
-        to_cents(F.col("total_amount")).alias("cents"),
+    cents, one = F.col("cents"), F.lit(1)
+    rows = orders.withColumns(
+        {"month_start": month_start(F.col("order_date")), "cents": to_cents(F.col("total_amount"))}
     )
-    records = distinct_in_order(rows, [ORDERS.key], BY_ARRIVAL).add(successor=following(F.col("record_id"))).result()
-    has_id, copies, cents = F.isnotnull(ORDERS.key), F.col("copies"), F.col("cents")
-    in_fact = (has_id & F.isnull("successor")).cast("bigint")
-    return records.groupBy("month_start").agg(
-        F.sum(copies).alias("bronze_rows"),
-        sum_or_zero(F.when(~has_id, copies)).alias("null_id_rows"),
-        sum_or_zero(F.when(has_id, copies - 1)).alias("repeat_rows"),
-        F.count_if(has_id & F.isnotnull("successor")).alias("superseded_rows"),
-        F.sum(in_fact).alias("fact_rows"),
-        sum_cents(cents * copies).alias("bronze_amount"),
-        sum_cents(cents * in_fact).alias("fact_amount"),
-        sum_cents(cents * (copies - in_fact)).alias("removed_amount"),
+    keyed = having(rows, ORDERS.key)
+    # Each step keeps a part of the one before, so what a step removed is a difference of their totals.
+    steps = {
+        "bronze": rows,
+        "keyed": keyed,
+        "distinct": keyed.select("record_id", "month_start").distinct().withColumn("cents", F.lit(None)),
+        "fact": current_orders(rows, "month_start", "cents"),
+    }
+
+    def total(step: str, value: Column) -> Column:
+        return sum_or_zero(F.when(F.col("step") == step, value))
+
+    return (
+        stack({step: kept.select("month_start", "cents") for step, kept in steps.items()}, "step")
+        .groupBy("month_start")
+        .agg(
+            total("bronze", one).alias("bronze_rows"),
+            (total("bronze", one) - total("keyed", one)).alias("null_id_rows"),
+            (total("keyed", one) - total("distinct", one)).alias("repeat_rows"),
+            (total("distinct", one) - total("fact", one)).alias("superseded_rows"),
+            total("fact", one).alias("fact_rows"),
+            from_cents(total("bronze", cents)).alias("bronze_amount"),
+            from_cents(total("fact", cents)).alias("fact_amount"),
+            from_cents(total("bronze", cents) - total("fact", cents)).alias("removed_amount"),
+        )
     )
 
 

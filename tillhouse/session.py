@@ -25,6 +25,7 @@ def local_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Recording the Python call site of every column expression slows down building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Repeated loads run the same plans. These two let them, and restarted streams, reuse compiled code.

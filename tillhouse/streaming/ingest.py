@@ -58,7 +58,8 @@ class FileIngest:
         """Start on the files not taken yet, and stop after them unless an ``interval`` is given."""
         schema = self._updated_schema()
         runner = StreamRunner(f"{self.state}/checkpoint", interval)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would skip a file that is dated over a week before the newest, such as a restored one.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="100000d")
         if self.drift is Drift.RESCUE:
             # A Parquet stream fails on a changed type, so stream the file names and read the files per batch.
             files = reader.format("binaryFile").schema(_FILE_LISTING).load(self.source).select("path")
@@ -71,8 +72,9 @@ class FileIngest:
         """Take what is new and wait until it is stored."""
         self.start().awaitTermination()
 
-    def has_run(self) -> bool:
-        return self.schemas.current() is not None and bool(names_in(self.spark, self.target, "_*"))
+    def row_count(self) -> int:
+        has_run = self.schemas.current() and names_in(self.spark, self.target, "_*")
+        return self.read().count() if has_run else 0
 
     def read(self) -> DataFrame:
         """Everything ingested so far. Columns added later are null in earlier rows."""
