@@ -24,9 +24,9 @@ def skewed_facts(spark):
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_lookup_equals_a_left_join(any_session, nulls_match):
+def test_lookup_equals_a_left_join_also_on_a_narrower_key_type(any_session, nulls_match):
     facts = skewed_facts(any_session)
-    names = small_table(any_session, [(key, f"name {key}") for key in [None, *range(300)]], "key bigint, name string")
+    names = small_table(any_session, [(key, f"name {key}") for key in [None, *range(300)]], "key int, name string")
     found = lookup(facts, names, ["key"], nulls_match=nulls_match)
     assert rows_of(found) == rows_of(join_on(facts, names, ["key"], "left", nulls_match))
 
@@ -36,7 +36,7 @@ def test_lookup_spreads_even_exact_copies_over_tasks(spark, strain):
     session = session_with(spark, strain | eight_tasks)
     found = lookup(skewed_facts(session), session.range(300).selectExpr("id AS key", "id AS name"), ["key"])
     tasks = {task for key, _, _, task in found.select("*", F.spark_partition_id()).collect() if key == 1}
-    assert "Broadcast" not in plan_of(found) and len(tasks) >= 3
+    assert "SortMergeJoin [key" in plan_of(found) and len(tasks) >= 3
 
 
 @pytest.mark.parametrize(("limit", "fits"), [("1MB", True), ("8000", True), ("7k", False), ("-1", False)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import failing_commit, plan_of, rows_of, session_with
 from tillhouse.session import concurrently
 from tillhouse.sources.backlog import backlog
+from tillhouse.sources.files import Journal
 from tillhouse.sources.schemas import SchemaConflict, small_table
 from tillhouse.sources.scratch import shared_folder, temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
@@ -149,6 +150,14 @@ def test_compaction_keeps_the_rows_and_lets_the_old_folders_expire(spark, wareho
     assert [Path(folder).is_dir() for folder in table.expired_folders(keep_versions=1)] == [True] * 3
 
 
+def test_a_journal_finds_its_newest_entry_at_any_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    for number in range(20):
+        assert journal.last_number() == number
+        journal.write(number + 1, {"after": number})
+    assert journal.read(20) == {"after": 19}
+
+
 def test_the_backlog_is_what_a_derived_table_has_not_committed(spark, warehouse):
     log, derived = warehouse.state("log"), warehouse.state("derived")
     log.append(items(spark, (1, "a")))

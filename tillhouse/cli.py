@@ -129,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--drift", type=Drift, choices=Drift, default=Drift.WIDEN, help="how changed layouts are met")
     place.add_argument("--period", choices=PERIODS, default="year", help="how finely facts are divided by date")
     datasets.add_argument("--datasets", nargs="+", default=list(DATASETS), help="default: all four")
-    load.add_argument("--customer-load", type=CustomerLoad, choices=CustomerLoad, default=CustomerLoad.MERGE)
+    load.add_argument(
+        "--customer-load", type=CustomerLoad, choices=CustomerLoad, default="merge", help="how known customers are met"
+    )
     load.add_argument("--track-product-changes", action="store_true", help="give changed products new versions")
     load.add_argument("--products-by-load-time", action="store_true", help="date versions by the load that saw them")
     load.add_argument("--incremental-fact", action="store_true", help="upsert only the orders that have changed")

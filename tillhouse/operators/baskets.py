@@ -12,73 +12,84 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import having
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.slices import plan_slices
-from tillhouse.operators.windows import group_sum, ordered, row_number
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize, temporary_scratch
+
+_PAIR = ["item_a", "item_b"]
 
 
 def repeated_pairs(rows: DataFrame, basket: Sequence[str], item: str, bulk_size: int = 64) -> DataFrame:
-    """One row per ``item_a < item_b`` found together at least twice.
+    """One row per ``item_a < item_b`` found together at least twice. Rows that lack a value are left out.
 
     ``pair_count`` counts the baskets with both, ``count_a`` and ``count_b`` those with each, and ``lift`` is
-    the pair count over what chance would give. ``bulk_size`` only shapes the work, not the result.
+    the pair count over what chance would give. A bulk basket is one with more than ``bulk_size`` rows, which
+    only shapes the work and not the result.
     """
-    distinct = materialize(rows.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")).distinct())
-    members = materialize(
-        ordered(distinct, plan_slices(distinct, ["basket"], ["item"]))
-        .add(place=row_number(), size=group_sum(F.lit(1)))
-        .result()
-    )
-    basket_count, largest = members.agg(F.count_if(F.col("place") == 1), F.max("size")).first()
-    if (largest or 0) > bulk_size:
-        pairs = _pairs_with_bulk_baskets(members, bulk_size)
-    else:
-        pairs = _count_pairs(members, bulk_size)
-
-    pairs = materialize(pairs.where(F.col("pair_count") >= 2))
-    item_counts = materialize(members.groupBy("item").count())
-    for side in "ab":
-        pairs = lookup(pairs, item_counts.toDF(f"item_{side}", f"count_{side}"), [f"item_{side}"])
+    with temporary_scratch(rows.sparkSession) as scratch:
+        lines = scratch.store(having(rows, *basket, item).select(*basket, F.col(item).alias("item")))
+        sizes = lines.groupBy(*basket).agg(F.count("*").alias("size"))
+        bulk_baskets = scratch.store(sizes.where(F.col("size") > bulk_size))
+        lines = lookup(lines, bulk_baskets, basket)
+        # An ordinary basket is small by definition, so it may be gathered into one row.
+        ordinary = lines.where(F.isnull("size")).repartition(*basket).groupBy(*basket)
+        ordinary = scratch.store(ordinary.agg(F.collect_set("item").alias("items")).select("items"))
+
+        uses, found = ordinary.select(F.explode("items").alias("item")), _pairs_within(ordinary)
+        bulk_count = bulk_baskets.count()
+        if bulk_count:
+            ranked_basket = F.struct("size", *basket).alias("basket")
+            bulk = scratch.store(having(lines, "size").select("item", ranked_basket).distinct())
+            uses, pairs = uses.union(bulk.select("item")), _count_with_bulk(found, bulk, bulk_size, scratch)
+        else:
+            pairs = _count(found)
+        basket_count = bulk_count + ordinary.count()
+        pairs = materialize(pairs.where(F.col("pair_count") >= 2))
+        item_counts = materialize(uses.groupBy("item").count())
+
+    counted = _with_each_item(pairs, item_counts, "count")
     lift = F.col("pair_count").cast("double") * basket_count / (F.col("count_a").cast("double") * F.col("count_b"))
-    return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
+    return counted.select(*_PAIR, "pair_count", "count_a", "count_b", lift.alias("lift"))
 
 
-def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """Count pairs tile by tile: a join key is one basket's block against another, so its work is bounded."""
-    block = F.floor((F.col("place") - 1) / block_size)
-    last_block = F.floor((F.col("size") - 1) / block_size)
-    shared = members.where(F.col("size") > 1)
-    left = shared.select("basket", block, F.explode(F.sequence(block, last_block)), "item")
-    right = shared.select("basket", F.explode(F.sequence(F.lit(0), block)), block, "item")
-    tile = ["basket", "block_a", "block_b"]
-    return (
-        left.toDF(*tile, "item_a")
-        .join(right.toDF(*tile, "item_b"), tile)
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("pair_count"))
-    )
-
-
-def _pairs_with_bulk_baskets(members: DataFrame, bulk_size: int) -> DataFrame:
-    ranked_basket = F.struct("size", "basket")
-    in_bulk = members.where(F.col("size") > bulk_size).select("item", ranked_basket.alias("sat_out"))
-    sat_out = materialize(in_bulk.groupBy("item").agg(F.max("sat_out").alias("sat_out")))
-    taking_part = lookup(members, sat_out, ["item"]).where(~ranked_basket.eqNullSafe(F.col("sat_out")))
-    found = _count_pairs(taking_part.withColumn("item", F.struct("item", "sat_out")), bulk_size)
+def _with_each_item(pairs: DataFrame, per_item: DataFrame, name: str) -> DataFrame:
+    """Add the value that ``per_item`` holds for each of the two items, as ``<name>_a`` and ``<name>_b``."""
+    result = pairs
+    for side in "ab":
+        values = per_item.toDF(f"item_{side}", f"{name}_{side}")
+        result = lookup(result, values, [f"item_{side}"], estimate_from=pairs)
+    return result
+
+
+def _pairs_within(baskets: DataFrame) -> DataFrame:
+    pairs = baskets.withColumn("item_a", F.explode("items")).select("item_a", F.explode("items").alias("item_b"))
+    return pairs.where(F.col("item_a") < F.col("item_b"))
+
+
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_count"))
+
+
+def _count_with_bulk(found: DataFrame, bulk: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """Count the pairs ``found`` in ordinary baskets together with those that the ``bulk`` members make."""
+    sat_out = scratch.store(bulk.groupBy("item").agg(F.max("basket").alias("basket")))
+    taking_part = bulk.join(sat_out, ["item", "basket"], "anti")
+    candidates = scratch.store(_count(found.union(_pairs_by_tile(taking_part, block_size))))
 
     # Of the two baskets sat out, only the smaller can hold both items, since each is its item's largest.
-    a, b = F.col("item_a"), F.col("item_b")
-    candidates = materialize(
-        found.select(
-            a["item"].alias("item_a"),
-            b["item"].alias("item_b"),
-            "pair_count",
-            F.least(a["sat_out"], b["sat_out"]).alias("sat_out"),
-            F.when(a["sat_out"] <= b["sat_out"], b["item"]).when(b["sat_out"] < a["sat_out"], a["item"]).alias("item"),
-        )
-    )
-    settled = lookup(candidates, in_bulk.withColumn("holds_both", F.lit(1)), ["item", "sat_out"])
-    pair_count = F.col("pair_count") + F.coalesce("holds_both", F.lit(0))
-    return settled.select("item_a", "item_b", pair_count.alias("pair_count"))
+    pairs, a, b = _with_each_item(candidates, sat_out, "basket"), F.col("basket_a"), F.col("basket_b")
+    other_item = F.when(a <= b, F.col("item_b")).when(b < a, F.col("item_a"))
+    pairs = pairs.select(*candidates.columns, other_item.alias("item"), F.least(a, b).alias("basket"))
+    settled = lookup(pairs, bulk.withColumn("holds_both", F.lit(1)), ["item", "basket"])
+    return settled.select(*_PAIR, (F.col("pair_count") + F.coalesce("holds_both", F.lit(0))).alias("pair_count"))
+
+
+def _pairs_by_tile(members: DataFrame, block_size: int) -> DataFrame:
+    """Items are hashed into blocks, and a join key is one block against another, so its work is bounded."""
+    blocks = F.ceil(F.col("basket.size") / block_size)
+    own, item = F.pmod(F.xxhash64("item"), blocks), F.col("item")
+    tile = ["basket", "block_a", "block_b"]
+    left = members.select("basket", own, F.explode(F.sequence(own, blocks - 1)), item).toDF(*tile, "one")
+    right = members.select("basket", F.explode(F.sequence(F.lit(0), own)), own, item).toDF(*tile, "other")
+    once = (F.col("block_a") < F.col("block_b")) | (F.col("one") < F.col("other"))
+    return left.join(right, tile).where(once).select(F.least("one", "other"), F.greatest("one", "other")).toDF(*_PAIR)

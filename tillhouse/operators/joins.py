@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import is_broadcast_sized
@@ -10,7 +10,7 @@ from tillhouse.operators.slices import plan_slices
 from tillhouse.sources.schemas import quoted
 from tillhouse.sources.scratch import Scratch
 
-_SALT = "_salt"
+_HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
@@ -39,14 +39,21 @@ def lookup(
 
     ``estimate_from`` names rows with about the same keys as ``facts`` that are cheaper to sample.
     """
-    if not is_broadcast_sized(dimension):
-        slices = plan_slices(facts if estimate_from is None else estimate_from, keys)
-        if slices.has_hot_keys:
-            ways = slices.slices_of_key()
-            salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), ways)
-            copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
-            return join_on(facts.withColumn(_SALT, salt), copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
-    return join_on(facts, dimension, keys, "left", nulls_match)
+    if is_broadcast_sized(dimension):
+        return join_on(facts, dimension, keys, "left", nulls_match)
+    # Both sides hash their keys in the type that the join compares, as an int and a bigint hash differently.
+    compared = facts.select(*keys).union(dimension.select(*keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in compared])
+    slices = plan_slices((facts if estimate_from is None else estimate_from).withColumn(_HASH, key_hash), [_HASH])
+    if not slices.has_hot_keys:
+        return join_on(facts, dimension, keys, "left", nulls_match)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return slices.counted(rows.withColumn(_HASH, key_hash), _WAYS).withColumn(_SALT, salt).drop(_HASH, _WAYS)
+
+    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), _WAYS))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1)))
+    return join_on(spread, copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
 
 
 def with_known_key(

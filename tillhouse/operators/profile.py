@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.slices import plan_slices
+from tillhouse.operators.columns import having
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import quoted
 
 
@@ -45,21 +46,16 @@ def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: str, record: str, content: Sequence[str]) -> DataFrame:
     """Per non-null key with several rows: ``row_count``, distinct records and distinct contents.
 
-    Copies of a record have the same content, so the three counts are three nested groupings.
+    Most keys occur once, so a count of the key column alone picks the rows whose contents are compared.
     """
-    keyed = rows.where(F.col(key).isNotNull()).select(key, record, *content)
+    keyed = having(rows, key).select(key, record, *content)
+    repeated = keyed.groupBy(key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
     return (
-        plan_slices(keyed, [key])
-        .colocate(keyed)
-        .groupBy(key, *content)
-        .agg(F.count("*").alias("_rows"), F.count_distinct(record).alias("_records"))
-        .groupBy(key)
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            F.sum("_records").alias("record_count"),
-            F.count("*").alias("variant_count"),
-        )
-        .where(F.col("row_count") > 1)
+        having(lookup(keyed, repeated, [key]), "row_count")
+        .groupBy(key, "row_count", *content)
+        .agg(F.count_distinct(record).alias("_records"))
+        .groupBy(key, "row_count")
+        .agg(F.sum("_records").alias("record_count"), F.count("*").alias("variant_count"))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.sizes import planned_bytes
 from tillhouse.session import min_slice_rows, shuffle_partitions
+from tillhouse.sources.schemas import small_table
 
 # Slices are smaller than shuffle partitions, so two that hash to the same task do little harm.
 _SLICES_PER_PARTITION = 4
@@ -72,11 +73,11 @@ class Slices:
             rows = rows.withColumn(name, 2 * F.col(name) + F.when(midpoint <= F.col(_POSITION), 1).otherwise(0))
         return rows.drop(_POSITION)
 
-    def slices_of_key(self) -> Column:
-        """The number of slices that the row's key is cut into."""
-        hashes = F.lit(list(self._cuts_per_key)).cast("array<bigint>")
-        counts = F.lit(list(self._cuts_per_key.values())).cast("array<int>")
-        return F.when(self.is_hot(), F.map_from_arrays(hashes, counts)[_key_hash(self.keys)] + 1).otherwise(1)
+    def counted(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of slices that the row's key is cut into."""
+        hot_keys = small_table(rows.sparkSession, self._cuts_per_key.items(), "_hot_key bigint, _cuts int")
+        matched = rows.join(F.broadcast(hot_keys), _key_hash(self.keys) == F.col("_hot_key"), "left")
+        return matched.withColumn(name, F.coalesce("_cuts", F.lit(0)) + 1).drop(*hot_keys.columns)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key once if no key is hot, so that all later groupings within a key need no shuffle.

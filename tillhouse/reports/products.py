@@ -106,9 +106,9 @@ def bought_together(orders: DataFrame) -> DataFrame:
 
     A checkout is what one customer ordered at one instant.
     """
-    columns = ("customer_id", "order_date", "product_id")
-    purchases = having(current_orders(orders, *columns, "quantity"), *columns).where(F.col("quantity") > 0)
-    pairs = repeated_pairs(purchases, ["customer_id", "order_date"], "product_id")
+    checkout = ["customer_id", "order_date"]
+    purchases = current_orders(orders, *checkout, "product_id", "quantity").where(F.col("quantity") > 0)
+    pairs = repeated_pairs(purchases, checkout, "product_id")
     return rename(pairs, item_a="product_a", item_b="product_b")
 
 

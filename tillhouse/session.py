@@ -44,7 +44,9 @@ def job_session() -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def min_slice_rows(spark: SparkSession) -> int:

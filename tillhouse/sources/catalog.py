@@ -30,7 +30,8 @@ def point_to_folders(spark: SparkSession, name: str, path: str, folders: Sequenc
     """
     path = qualified(spark, path)
     if folders:
-        pattern = f"{escape_glob(path)}/{{{','.join(escape_glob(folder) for folder in folders)}}}"
+        listed = ",".join(map(escape_glob, folders))
+        pattern = f"{escape_glob(path)}/{listed if len(folders) == 1 else '{' + listed + '}'}"
         query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(pattern)}"
     else:
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {quoted(field.name)}" for field in schema)

@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from dataclasses import dataclass
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,31 +28,29 @@ def escape_glob(path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
-    return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
-
-
-def _matches(spark: SparkSession, folder: str, pattern: str) -> Any:
     file_system, location = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
-    return file_system.globStatus(location) or []
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
-@dataclass(frozen=True)
 class Journal:
     """JSON documents numbered from 1, one file each. An entry appears whole or not at all and never changes.
 
     Only a missing folder counts as an empty journal; any other failure to read it is raised.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self._file_system, self._location = hadoop_path(spark, folder)
 
     def last_number(self) -> int:
-        """The number of the newest entry, 0 if there is none."""
-        return len(_matches(self.spark, self.folder, "[0-9]*.json"))
+        """The number of the newest entry, 0 if there is none. A binary search spares listing a long journal."""
+        bound = 1
+        while self._holds(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda number: not self._holds(number)) - 1
 
     def read(self, number: int) -> dict:
-        file_system, location = hadoop_path(self.spark, self._file(number))
-        stream = file_system.open(location)
+        stream = self._file_system.open(self._entry(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -60,15 +58,17 @@ class Journal:
 
     def write(self, number: int, entry: dict) -> None:
         """Publish entry ``number``; raises ``FileExistsError`` if another writer has taken that number."""
-        file_system, draft = hadoop_path(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
+        draft = self._location.suffix(f"/_draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
         finally:
             stream.close()
-        _, location = hadoop_path(self.spark, self._file(number))
-        if file_system.exists(location) or not file_system.rename(draft, location):
-            raise FileExistsError(f"{self._file(number)} was written by another job")
+        if self._holds(number) or not self._file_system.rename(draft, self._entry(number)):
+            raise FileExistsError(f"Entry {number} of {self.folder} was written by another job")
+
+    def _holds(self, number: int) -> bool:
+        return self._file_system.exists(self._entry(number))
 
-    def _file(self, number: int) -> str:
-        return f"{self.folder}/{number:010d}.json"
+    def _entry(self, number: int) -> Any:
+        return self._location.suffix(f"/{number:010d}.json")

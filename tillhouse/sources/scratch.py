@@ -42,7 +42,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read back."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Without dictionaries the write is faster, and the file size is nearer to the size in memory.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def discard(self) -> None:

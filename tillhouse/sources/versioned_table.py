@@ -9,6 +9,7 @@ import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -212,7 +213,7 @@ class VersionedTable:
         live = {folder for version in versions[-keep_versions:] for folder in version.folders}
         return [f"{self.path}/{folder}" for folder in sorted(old - live)]
 
-    @property
+    @cached_property
     def _journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_versions")
 

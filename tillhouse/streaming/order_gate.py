@@ -11,11 +11,10 @@ from tillhouse.functions.dates import moment
 from tillhouse.operators.columns import having
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import unseen
-from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
-_IDS = ("record_id", "order_id", "customer_id")
+_DETAILS = ("order_id", "customer_id", "landed_at")
 _CLOCK = "customers_landed_through"
 
 
@@ -37,30 +36,31 @@ class OrderGate:
     patience_days: int = 7
 
     def start(self, orders: DataFrame, customers: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        records = orders.select(*_IDS, "landed_at")
+        records = orders.select("record_id", *_DETAILS)
         sightings = customers.select("customer_id", "landed_at")
         return runner.each_batch(records.unionByName(sightings, allowMissingColumns=True), self.apply)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Take one batch of order records and of customer rows, which are those without a ``record_id``."""
-        is_order = F.isnotnull("record_id")
-        with temporary_scratch(self.released.spark) as scratch:
-            spans = F.min("landed_at").alias("landed_at"), F.max("landed_at").alias("last_landed")
-            events = scratch.store(rows.groupBy(*_IDS).agg(*spans))
-            first_order, last_customer = events.agg(
-                F.min(F.when(is_order, F.col("landed_at"))), F.max(F.when(~is_order, F.col("last_landed")))
-            ).first()
-            clock = self._note_arrivals(events.where(~is_order), last_customer, batch)
-
-            arrived = self._unreleased(events.where(is_order).select(*_IDS, "landed_at"), first_order)
-            held = self.held.read_or_empty(arrived.schema)
-            waiting = held.unionByName(unseen(arrived, held, ["record_id"]))
-            matched = lookup(waiting, self.arrivals.read(), ["customer_id"], estimate_from=events)
-            judged = matched.withColumn("status", self._status(clock))
-            self.released.append(self._release(having(judged, "status")), batch=batch)
-            # The deadline alone rules out most records, before they are looked up again.
-            undecided = (self._deadline() >= moment(clock)) & F.isnull("status")
-            self.held.overwrite(judged.where(undecided).select(*arrived.columns))
+        is_order, landed = F.isnotnull("record_id"), F.col("landed_at")
+        first_order, last_customer = rows.agg(F.min(F.when(is_order, landed)), F.max(F.when(~is_order, landed))).first()
+        clock = self._note_arrivals(rows.where(~is_order), last_customer, batch)
+
+        arrived = rows.where(is_order)
+        held = self.held.read_or_empty(arrived.schema)
+
+        def judged(among: Column) -> DataFrame:
+            # Copies of a record are equal, and grouping by its id alone prepares the joins on it.
+            records = arrived.where(among).groupBy("record_id").agg(*[F.max(name).alias(name) for name in _DETAILS])
+            waiting = unseen(self._unreleased(records, first_order), held, ["record_id"]).unionByName(held)
+            sample = arrived.where(among).unionByName(held)
+            matched = lookup(waiting, self.arrivals.read(), ["customer_id"], estimate_from=sample)
+            return matched.withColumn("status", self._status(clock))
+
+        # Only a record whose deadline is still ahead can remain undecided.
+        undecided = judged(self._deadline() >= moment(clock)).where(F.isnull("status"))
+        self.released.append(self._release(having(judged(F.lit(True)), "status")), batch=batch)
+        self.held.overwrite(undecided.select(*arrived.columns))
 
     def finish(self) -> None:
         """Time out the records still held; call it once both streams have ended."""
@@ -73,7 +73,7 @@ class OrderGate:
 
     def _note_arrivals(self, sightings: DataFrame, last_landed: datetime | None, batch: Batch) -> datetime:
         """Store the customers seen for the first time, and return how far the customer stream has come."""
-        firsts = having(sightings, "customer_id").select("customer_id", F.col("landed_at").alias("arrived_at"))
+        firsts = having(sightings, "customer_id").groupBy("customer_id").agg(F.min("landed_at").alias("arrived_at"))
         newcomers = unseen(firsts, self.arrivals.read_or_empty(firsts.schema), ["customer_id"])
         self.arrivals.append(newcomers, batch=batch, notes={_CLOCK: last_landed.isoformat()} if last_landed else None)
         return datetime.fromisoformat(self.arrivals.version().notes.get(_CLOCK, datetime.min.isoformat()))
@@ -100,4 +100,4 @@ class OrderGate:
     def _release(self, judged: DataFrame) -> DataFrame:
         timed_out = F.col("status") == "timed_out"
         released_at = F.when(timed_out, self._deadline()).otherwise(F.greatest("landed_at", "arrived_at"))
-        return judged.select(*_IDS, "status", released_at.alias("released_at"))
+        return judged.select("record_id", "order_id", "customer_id", "status", released_at.alias("released_at"))
