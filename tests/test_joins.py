@@ -10,7 +10,7 @@ from tillhouse.operators.as_of import Timeline
 from tillhouse.operators.columns import rename
 from tillhouse.operators.joins import join_on, lookup, with_known_key
 from tillhouse.operators.merge import compare, sharing_keys, unseen
-from tillhouse.operators.sizes import is_broadcast_sized
+from tillhouse.operators.sizes import is_broadcast_sized, is_small_load
 from tillhouse.sources.schemas import small_table
 from tillhouse.sources.scratch import Scratch
 
@@ -47,6 +47,12 @@ def test_a_dimension_is_broadcast_only_within_the_limit(spark, limit, fits):
     assert ("BroadcastHashJoin" in plan_of(lookup(skewed_facts(session), dimension, ["key"]))) is fits
 
 
+def test_the_keys_of_a_wide_load_count_as_small_only_if_its_files_do(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    load = Scratch(session).store(session.range(50_000).withColumns({f"text_{n}": F.lit("") for n in range(10)}))
+    assert is_broadcast_sized(load.select("id")) and not is_small_load(load.select("id"))
+
+
 def test_known_keys_are_kept_and_unknown_ones_are_null(any_session):
     facts, members = skewed_facts(any_session), any_session.range(2, 300).toDF("key")
     expected = facts.withColumn("known", F.when(F.col("key").between(2, 299), F.col("key")))
@@ -102,7 +108,7 @@ def test_compare_names_the_changed_columns_and_takes_null_for_a_value(spark):
     layout = "key int, a int, b int"
     old = small_table(spark, [(1, None, 1), (2, None, 1), (3, 1, 1)], layout)
     new = small_table(spark, [(1, None, 1), (2, 1, None), (4, 1, 1)], layout)
-    compared = compare(old, new, ["key"], {name: F.col(name) for name in "ba"})
+    compared = compare(old, new, ["key"], ["b", "a"])
     assert rows_of(compared.selectExpr("key", "old IS NULL", "new IS NULL", "changed_columns")) == [
         (1, False, False, None),
         (2, False, False, "a,b"),

@@ -94,6 +94,13 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_the_old_one(sp
     assert rows_of(reader) == rows_of(table.read(1)) == [(1, "a")]
 
 
+def test_a_name_catches_up_with_a_write_that_it_missed(spark, warehouse):
+    table = warehouse.gold("items")
+    table.create(items(spark, (1, "a")))
+    VersionedTable(spark, table.path).overwrite(items(spark, (2, "b")))
+    assert rows_of(warehouse.read_by_name(table)) == [(2, "b")]
+
+
 def test_added_columns_widen_the_table_and_its_name(spark, warehouse):
     table = warehouse.gold("items", F.col("shelf"))
     table.create(items(spark, (1, "a"), (2, "b"), (3, "b")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import names_where
-from tillhouse.operators.sizes import is_broadcast_sized
+from tillhouse.operators.sizes import is_small_load
 from tillhouse.sources.schemas import quoted
 from tillhouse.sources.scratch import Scratch
 
@@ -16,20 +16,18 @@ _STORED = "_stored"
 def sharing_keys(target: DataFrame, load: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
     """The rows of a large ``target`` that share a key with a load; they are only shuffled if very many do."""
     wanted = load.select(*keys).distinct()
-    if not is_broadcast_sized(wanted):
-        wanted = scratch.store(wanted.join(target, list(keys), "semi"))
+    if not is_small_load(wanted):
+        wanted = scratch.store(wanted.join(target.hint("merge"), list(keys), "semi"))
     return target.join(wanted, list(keys), "semi")
 
 
 def with_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each incoming row with the target's row of the same key, to be read through ``stored``.
 
-    Both sides have one row per key. The target is first cut down to the incoming keys, so that a small
-    load is matched during the scan of a large table and never shuffles it.
+    Both sides have one row per key.
     """
-    if is_broadcast_sized(incoming.select(*keys)) and not is_broadcast_sized(target):
-        target = target.join(incoming, list(keys), "semi")
-    return incoming.join(target.select(*keys, F.struct("*").alias(_STORED)), list(keys), "left")
+    candidates = _candidates(target, incoming, keys).select(*keys, F.struct("*").alias(_STORED))
+    return incoming.join(candidates, list(keys), "left")
 
 
 def stored(name: str) -> Column:
@@ -53,26 +51,34 @@ def is_after_stored(order: Sequence[str]) -> Column:
 
 def unseen(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key the target lacks."""
-    return incoming.join(target.select(*keys), list(keys), "anti").select(*map(quoted, incoming.columns))
+    candidates = _candidates(target, incoming, keys).select(*keys)
+    return incoming.join(candidates, list(keys), "anti").select(*map(quoted, incoming.columns))
 
 
-def compare(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: dict[str, Column]) -> DataFrame:
+def compare(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str], ignore_case: bool = False
+) -> DataFrame:
     """One row per key in either side, with that side's row as struct ``old`` and ``new``, null if absent.
 
-    ``changed_columns`` names the ``compared`` expressions that differ where both sides have the key.
+    ``changed_columns`` names those of the ``columns`` that differ where both sides have the key.
     """
-    values = F.struct(*[value.alias(name) for name, value in compared.items()])
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*keys, F.struct("*").alias(name), values.alias(f"_{name}_values"))
-
-    differences = {name: ~F.col("_old_values")[name].eqNullSafe(F.col("_new_values")[name]) for name in compared}
-    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    return (
-        side(old, "old")
-        .join(side(new, "new"), list(keys), "full")
-        .select(*keys, "old", "new", F.when(in_both, names_where(differences)).alias("changed_columns"))
-    )
+        return rows.select(*keys, F.struct("*").alias(name))
+
+    def value(row: str, name: str) -> Column:
+        return F.lower(F.col(row)[name]) if ignore_case else F.col(row)[name]
+
+    differences = {name: ~value("old", name).eqNullSafe(value("new", name)) for name in columns}
+    changed_columns = F.when(F.isnotnull("old") & F.isnotnull("new"), names_where(differences))
+    return side(old, "old").join(side(new, "new"), list(keys), "full").withColumn("changed_columns", changed_columns)
+
+
+def _candidates(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A small load is matched during the scan of a large target, which is then never shuffled."""
+    if is_small_load(target) or not is_small_load(incoming):
+        return target
+    return target.join(incoming.select(*keys), list(keys), "semi")
 
 
 def _incoming_values(columns: Sequence[str]) -> Column:

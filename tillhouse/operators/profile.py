@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import having
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import is_broadcast_sized
 from tillhouse.sources.schemas import quoted
+from tillhouse.sources.scratch import materialize
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -50,6 +52,8 @@ def repeated_keys(rows: DataFrame, key: str, record: str, content: Sequence[str]
     """
     keyed = having(rows, key).select(key, record, *content)
     repeated = keyed.groupBy(key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    if not is_broadcast_sized(repeated):
+        repeated = materialize(repeated)  # Its true size may well allow a broadcast.
     return (
         having(lookup(keyed, repeated, [key]), "row_count")
         .groupBy(key, "row_count", *content)

@@ -17,6 +17,17 @@ def is_broadcast_sized(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
+def is_small_load(rows: DataFrame) -> bool:
+    """Whether all files behind the rows are, in full, within the broadcast limit.
+
+    Ask this before broadcasting a load's keys. The planner takes all columns to compress equally well, so
+    it rates the unique ids of a wide table far too small.
+    """
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
+    return sum(sizes) <= _broadcast_limit(rows.sparkSession)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting).groups()

@@ -66,7 +66,7 @@ def load_customer_dimension(
 
 def preview_load(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     """Class each customer as ``new``, ``changed``, ``unchanged`` or ``missing`` from the load; case is ignored."""
-    compared = compare(dimension, customers, [CUSTOMERS.key], {name: F.lower(name) for name in CUSTOMERS.values})
+    compared = compare(dimension, customers, [CUSTOMERS.key], CUSTOMERS.values, ignore_case=True)
     status = (
         F.when(F.isnull("old"), "new")
         .when(F.isnull("new"), "missing")

@@ -23,8 +23,8 @@ UNKNOWN_CATEGORY = "0"
 _NOT_IN_FACT = ("customer_id", "product_id", "order_category", "order_value_rank_year", "year", "quarter", "month")
 
 
-def fact_table(warehouse: Warehouse, name: str = "fact_orders") -> VersionedTable:
-    return warehouse.gold(name, warehouse.by_period())
+def fact_table(warehouse: Warehouse) -> VersionedTable:
+    return warehouse.gold("fact_orders", warehouse.by_period())
 
 
 def category_dimension(warehouse: Warehouse) -> Type1Dimension:
@@ -120,7 +120,7 @@ def version_diff(fact: VersionedTable, old_version: int, new_version: int) -> Da
         .when(F.isnull("new"), "delete")
         .when(F.isnotnull("changed_columns"), "update")
     )
-    compared = {name: F.col(name) for name in ORDERS.values if name in new.columns}
+    compared = [name for name in ORDERS.values if name in new.columns]
     return (
         compare(old, new, [ORDERS.key], compared)
         .where(change_type.isNotNull())

@@ -51,7 +51,7 @@ def merge_late_products(dimension: Type2Dimension, products: DataFrame) -> DataF
     )
     values = [F.coalesce("new", "old")[name].alias(name) for name in shown]
     return (
-        compare(before, after, keys, {name: F.col(name) for name in shown})
+        compare(before, after, keys, shown)
         .where(change_type.isNotNull())
         .select(*keys, change_type.alias("change_type"), *values)
     )

@@ -13,6 +13,7 @@ from tillhouse.operators.rules import Rules, failing, passing, rule_metrics
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.retail import CUSTOMERS, ORDERS
 from tillhouse.session import concurrently
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -66,12 +67,14 @@ def repair_rescued_orders(table: VersionedTable) -> DataFrame:
         return F.when(F.isnull(name), value)
 
     found = F.col("_found")
-    repaired = (
+    repaired = materialize(
         having(orders, RESCUE_COLUMN)
         .withColumn("_found", F.struct(*[recovered(name).alias(name) for name in _RECOVERABLE]))
         .withColumns({name: F.coalesce(name, found[name]) for name in _RECOVERABLE})
         .withColumn("recovered_count", sum(found[name].isNotNull().cast("int") for name in _RECOVERABLE))
         .drop("_found")
     )
-    table.upsert(repaired.where(F.col("recovered_count") > 0).select(*orders.columns), [ORDERS.key])
+    gained = repaired.where(F.col("recovered_count") > 0).select(*orders.columns)
+    with table.matching(gained, [ORDERS.key]) as outdated:
+        table.replace(outdated, gained)
     return repaired

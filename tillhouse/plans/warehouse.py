@@ -75,9 +75,8 @@ class Warehouse:
         return StreamRunner(f"{self.root}/state/checkpoints/{job}", interval)
 
     def read_by_name(self, table: VersionedTable | AppendTable) -> DataFrame:
-        """Read a table through the catalog, as SQL users do; a session that lacks the name gets it first."""
-        if not self.spark.catalog.tableExists(table.name):
-            table.register()
+        """Read a table through the catalog, as SQL users do, after making sure that its name is up to date."""
+        table.register()
         return self.spark.table(table.name)
 
     def by_period(self, date_column: str = "order_date") -> Column:

@@ -1,5 +1,7 @@
 """Loads and upkeep of the order fact and of a summary on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import customers, facts, products, silver
@@ -11,7 +13,7 @@ from tillhouse.queries.schedule import EARLY_LOAD, LAST_LOAD_TIME, LATE_LOAD, TH
 from tillhouse.reports.sales import against_list_price
 from tillhouse.retail import ORDERS, current_orders, valid_product_states
 from tillhouse.session import concurrently
-from tillhouse.sources.exports import read_raw, read_raws
+from tillhouse.sources.exports import read_raw
 from tillhouse.sources.versioned_table import Batch
 
 _EARLY_ORDERS_SQL = sql.latest("raw_orders", "order_id", "landed_at", "landed_at < '2025-01-01'")
@@ -19,15 +21,7 @@ _EARLY_ORDERS_SQL = sql.latest("raw_orders", "order_id", "landed_at", "landed_at
 
 def gold_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact, created from the early orders and upserted with all, with two of its keys resolved."""
-    warehouse, raw = Warehouse.scratch(spark), read_raws(spark, folder, ["orders", "customers", "products"])
-    concurrently(
-        spark,
-        lambda: silver.load_orders(warehouse, raw["orders"]),
-        lambda: customers.load_customer_dimension(
-            warehouse, LAST_LOAD_TIME, customers=silver.refine_customers(raw["customers"])
-        ),
-        lambda: products.product_dimension(warehouse).merge(valid_product_states(raw["products"])),
-    )
+    warehouse = _ready_for_fact(spark, folder, "orders", "customers", "products")
     facts.load_fact(warehouse, EARLY_LOAD.new_rows(warehouse.read_by_name(warehouse.silver("orders"))))
     facts.load_fact(warehouse)
     keys = (customers.CUSTOMER_KEY, facts.PRODUCT_KEY, facts.CATEGORY_KEY)
@@ -52,12 +46,7 @@ LEFT JOIN customers USING (customer_id) LEFT JOIN {sql.PRODUCTS} products USING
 
 def gold_sales_at_list_price(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue against the list prices of the day per brand and year, from the stored fact and product history."""
-    warehouse, raw = Warehouse.scratch(spark), read_raws(spark, folder, ["orders", "products"])
-    concurrently(
-        spark,
-        lambda: silver.load_orders(warehouse, raw["orders"]),
-        lambda: products.product_dimension(warehouse).merge(valid_product_states(raw["products"])),
-    )
+    warehouse = _ready_for_fact(spark, folder, "orders", "products")
     facts.load_fact(warehouse)
     columns = ("order_date", "quantity", "total_amount", "brand", "price")
     return against_list_price(read_star(warehouse, *columns, products_as_ordered=True))
@@ -150,3 +139,21 @@ SELECT product_id, month_start, order_count, units, revenue,
     max(run_no) FILTER (is_changed) OVER (PARTITION BY product_id, month_start) AS changed_load
 FROM marked QUALIFY run_no = 3
 """
+
+
+def _ready_for_fact(spark: SparkSession, folder: str, *datasets: str) -> Warehouse:
+    """A new warehouse with the table that the fact reads for each data set: silver orders or a full dimension."""
+    warehouse = Warehouse.scratch(spark)
+
+    def load(dataset: str) -> None:
+        rows = read_raw(spark, folder, dataset)
+        match dataset:
+            case "orders":
+                silver.load_orders(warehouse, rows)
+            case "customers":
+                customers.load_customer_dimension(warehouse, LAST_LOAD_TIME, customers=silver.refine_customers(rows))
+            case "products":
+                products.product_dimension(warehouse).merge(valid_product_states(rows))
+
+    concurrently(spark, *[partial(load, dataset) for dataset in datasets])
+    return warehouse

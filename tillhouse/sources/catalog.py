@@ -36,11 +36,11 @@ def point_to_folders(spark: SparkSession, name: str, path: str, folders: Sequenc
     else:
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {quoted(field.name)}" for field in schema)
         query = f"SELECT {', '.join(nulls)} LIMIT 0"
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER VIEW {name} AS {query}")
-    else:
+    if not spark.catalog.tableExists(name):
         _ensure_schema(spark, name, path)
         spark.sql(f"CREATE VIEW {name} AS {query}")
+    elif query not in spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]:
+        spark.sql(f"ALTER VIEW {name} AS {query}")
 
 
 def _ensure_schema(spark: SparkSession, table_name: str, table_path: str) -> None:

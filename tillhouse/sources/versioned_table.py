@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.joins import join_on
-from tillhouse.operators.sizes import is_broadcast_sized
+from tillhouse.operators.sizes import is_small_load
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.catalog import point_to_folders
 from tillhouse.sources.files import Journal, escape_glob, names_in
@@ -168,13 +168,15 @@ class VersionedTable:
         with temporary_scratch(self.spark) as scratch:
             wanted = load.select(*keys)
             located = self._scan_with_folders(base.folders, [base.schema[key] for key in keys])
-            hits = join_on(located, wanted, keys, "semi", nulls_match)
-            if not is_broadcast_sized(wanted):
-                hits = scratch.store(hits)
+            if is_small_load(wanted):
+                hits = join_on(located, wanted, keys, "semi", nulls_match)
+            else:
+                hits = scratch.store(join_on(located, wanted.hint("merge"), keys, "semi", nulls_match))
                 wanted = hits.select(*keys)
             going = self._rows_per_folder(hits, base)
             folders = mixed = list(going)
-            if folders and not is_broadcast_sized(wanted):
+            if folders and not is_small_load(wanted):
+                # The rows that stay must be shuffled after all, so leave out the folders in which none does.
                 sizes = self._rows_per_folder(self._scan_with_folders(folders, []), base)
                 mixed = [folder for folder in folders if going[folder] < sizes[folder]]
 
