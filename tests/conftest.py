@@ -3,14 +3,16 @@
 import os
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.odd_exports import write_odd_exports
-from tests.support import session_with
+from tests.support import assert_matches_sql, assert_scalable_plan, session_with
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.queries.directory import all_queries, stated_sql
 from tillhouse.session import MIN_SLICE_ROWS, local_session
 
 # Every example runs Spark jobs, so there are few of them and a failing one is not shrunk.
@@ -42,8 +44,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         java_options="-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     )
     session.sparkContext.setLogLevel("ERROR")
+    gateway = session.sparkContext._gateway
     yield session
     session.stop()
+    # Ending the JVM also ends the threads that served batch functions, which would outlive the interpreter.
+    gateway.proc.stdin.close()
+    gateway.proc.wait()
+    gateway.shutdown()
 
 
 @pytest.fixture(scope="session")
@@ -91,3 +98,26 @@ def odd_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["medium_exports", "odd_exports"])
 def any_exports(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(
+    request: pytest.FixtureRequest, spark: SparkSession, strain: dict[str, str], small_exports: str, odd_exports: str
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """The comparison of each selected query with its SQL.
+
+    Queries on a few rows spend their time planning, on one core. So they start side by side with the first
+    test, and each ``test_query_returns_what_its_sql_states`` only waits for its own outcome.
+    """
+    setups = {"small": (small_exports, {}), "odd": (odd_exports, strain)}
+
+    def compare(query_name: str, exports: str) -> None:
+        query, (folder, query_settings) = all_queries()[query_name], setups[exports]
+        result = query(session_with(spark, query_settings), folder)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, stated_sql(query), folder)
+
+    selected = [item.callspec.params for item in request.session.items if "query_name" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(case["query_name"], case["exports"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)

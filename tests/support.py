@@ -67,6 +67,13 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No join of all with all, no Python UDF, and no group gathered into one value."""
+    plan = plan_of(frame)
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_list", "collect_set"):
+        assert step not in plan, f"the plan holds a {step}"
+
+
 @contextmanager
 def failing_commit(table: VersionedTable) -> Iterator[None]:
     """Expect the block to fail, because the job is lost just before a write to the table takes effect."""

@@ -80,7 +80,9 @@ def test_the_command_line_loads_queries_checks_and_compacts(warehouse, capsys):
 
     drop_files(warehouse, "first", FIRST_FILES)
     assert command("ingest", "--datasets", "orders") == (0, "orders: 2 rows added, 2 in all\n")
-    assert "fact_orders: 2 rows" in command("run")[1]
+    assert "dim_" not in command("run", "--steps", "bronze", "silver")[1]
+    gold_counts = "dim_customers: 1 rows\ndim_products: 1 rows\nfact_orders: 2 rows\n"
+    assert command("run", "--steps", "dimensions", "fact") == (0, gold_counts)
     assert "|30.0 " in command("sql", f"SELECT sum(total_amount) FROM {warehouse.namespace}_gold.fact_orders")[1]
     assert command("check")[0] == 0
     assert ("category", "category") in rows_of(column_lineage(warehouse), "gold_column", "bronze_column")

@@ -1,42 +1,20 @@
 """Every ready-made query whose result can be stated exactly, against that statement in DuckDB.
 
 Each runs on the small exports under default settings, and on the odd exports under settings that force the
-paths of large tables. The queries spend most of their time planning, so they are started side by side.
+paths of large tables.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, session_with
 from tillhouse.queries.directory import all_queries, stated_sql
 
-STATED = {name: query for name, query in all_queries().items() if stated_sql(query)}
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_list", "collect_set")
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, strain, small_exports, odd_exports):
-    """The running comparison for each selected test of this module."""
-    setups = {"small": (small_exports, {}), "odd": (odd_exports, strain)}
-
-    def compare(name, exports):
-        folder, settings = setups[exports]
-        result = STATED[name](session_with(spark, settings), folder)
-        plan = plan_of(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
-        assert_matches_sql(result, stated_sql(STATED[name]), folder)
-
-    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
-        pool.shutdown(cancel_futures=True)
+STATED = [name for name, query in all_queries().items() if stated_sql(query)]
 
 
 @pytest.mark.parametrize("exports", ["small", "odd"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(request, outcomes, name, exports):
-    outcomes[request.node.nodeid].result()
+@pytest.mark.parametrize("query_name", STATED)
+def test_query_returns_what_its_sql_states(comparisons, query_name, exports):
+    comparisons[query_name, exports].result()
 
 
 def test_only_estimates_models_and_lineage_go_without_sql():

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.plans import upkeep
 from tillhouse.plans.bronze import ingest_datasets
 from tillhouse.plans.customers import CustomerLoad
-from tillhouse.plans.medallion import LoadOptions, replay_medallion, run_medallion
+from tillhouse.plans.medallion import LoadOptions, Step, replay_medallion, run_medallion
 from tillhouse.plans.star import check_star
 from tillhouse.plans.warehouse import PERIODS, LoadReport, Warehouse
 from tillhouse.queries.directory import all_queries
@@ -33,8 +33,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(arguments: Arguments) -> None:
     """Take new source files through bronze and silver to gold."""
-    warehouse, options = _warehouse(arguments), _load_options(arguments)
-    _print_row_counts(run_medallion(warehouse, arguments.datasets, load_time=arguments.load_time, options=options))
+    reports = run_medallion(
+        _warehouse(arguments),
+        arguments.datasets,
+        load_time=arguments.load_time,
+        options=_load_options(arguments),
+        steps=arguments.steps,
+    )
+    _print_row_counts(reports)
 
 
 def _replay(arguments: Arguments) -> None:
@@ -150,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     exports_help = "the folder with raw_orders.parquet and the other exports"
     run = add("run", _run, place, datasets, load)
     run.add_argument("--load-time", type=datetime.fromisoformat, help="default: now, in UTC")
+    run.add_argument("--steps", nargs="+", type=Step, choices=Step, default=list(Step), help="default: all")
     replay = add("replay", _replay, place, datasets, load)
     replay.add_argument("--exports", required=True, help=exports_help)
     replay.add_argument("--load-times", required=True, nargs="+", type=datetime.fromisoformat)

@@ -26,6 +26,11 @@ def sum_cents(cents: Column | str) -> Column:
     return from_cents(sum_or_zero(cents))
 
 
+def value_in_cents(units: Column, price: Column) -> Column:
+    """``units`` times ``price`` in cents, as a decimal because the product may outgrow a bigint."""
+    return units.cast("decimal(19,0)") * to_cents(price)
+
+
 def unit_price_cents(amount: Column, quantity: Column) -> Column:
     """``amount / quantity`` in cents, halves away from zero; null for a null or zero quantity."""
     cents = to_cents(amount)

@@ -4,9 +4,10 @@ Every step can be repeated without harm, and every table changes in one commit o
 lacks. A run that stopped anywhere is therefore resumed by simply starting it again.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,15 @@ from tillhouse.sources.exports import Delivery
 from tillhouse.sources.files import Journal
 
 
+class Step(StrEnum):
+    """The steps of a run, in their order. Each reads only what the ones before it have stored."""
+
+    BRONZE = "bronze"
+    SILVER = "silver"
+    DIMENSIONS = "dimensions"
+    FACT = "fact"
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """Choices that shape the gold tables. Keep the two product options the same from run to run."""
@@ -43,22 +53,30 @@ def run_medallion(
     *,
     load_time: datetime | None = None,
     options: LoadOptions | None = None,
-    stop_before_fact: bool = False,
+    steps: Collection[Step] = tuple(Step),
 ) -> list[LoadReport]:
     """Take the new files of the listed data sets through all layers, and log each table's row count.
 
     The data sets run side by side up to their dimensions, and the fact follows when all are done. A name
     other than the four retail data sets is taken to bronze only. ``load_time`` defaults to now, in UTC.
-    ``stop_before_fact`` ends the run unfinished after the dimensions; the next start completes it.
+    A scheduler may start the ``steps`` one by one; the run is finished and logged with the last.
     """
     datasets, options = list(dict.fromkeys(datasets)), options or LoadOptions()
     load_time = load_time or datetime.now(UTC).replace(tzinfo=None)
     runs = _runs(warehouse)
     run_no = runs.last_number() + 1
-    load = partial(_load_dataset, warehouse, run_no, load_time, options)
+
+    def load(dataset: str) -> list[LoadReport]:
+        jobs = {
+            Step.BRONZE: partial(_load_bronze, warehouse, dataset),
+            Step.SILVER: partial(_load_silver, warehouse, dataset, run_no, options),
+            Step.DIMENSIONS: partial(_load_dimension, warehouse, dataset, load_time, options),
+        }
+        return [report for step, job in jobs.items() if step in steps and (report := job())]
+
     chains = concurrently(warehouse.spark, *[partial(load, name) for name in datasets])
     reports = [report for chain in chains for report in chain]
-    if stop_before_fact:
+    if Step.FACT not in steps:
         return reports
     if "orders" in datasets:
         reports.append(load_fact_increment(warehouse) if options.incremental_fact else load_fact(warehouse))
@@ -92,21 +110,26 @@ def _runs(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.root}/state/runs")
 
 
-def _load_dataset(
-    warehouse: Warehouse, run_no: int, load_time: datetime, options: LoadOptions, dataset: str
-) -> list[LoadReport]:
+def _load_bronze(warehouse: Warehouse, dataset: str) -> LoadReport:
     ingest = warehouse.bronze(dataset)
     ingest.run()
-    bronze, reports = ingest.read(), [report_load(f"bronze_{dataset}", ingest)]
+    return report_load(f"bronze_{dataset}", ingest)
+
+
+def _load_silver(warehouse: Warehouse, dataset: str, run_no: int, options: LoadOptions) -> LoadReport | None:
+    jobs = {
+        "orders": silver.load_orders,
+        "customers": silver.load_customers,
+        "products": partial(silver.load_products, run_no=run_no, track_changes=options.track_product_changes),
+        "regions": silver.load_regions,
+    }
+    return jobs[dataset](warehouse, warehouse.bronze(dataset).read()) if dataset in jobs else None
+
+
+def _load_dimension(warehouse: Warehouse, dataset: str, load_time: datetime, options: LoadOptions) -> LoadReport | None:
     match dataset:
-        case "orders":
-            reports.append(silver.load_orders(warehouse, bronze))
         case "customers":
-            reports.append(silver.load_customers(warehouse, bronze))
-            reports.append(load_customer_dimension(warehouse, load_time, options.customer_load))
+            return load_customer_dimension(warehouse, load_time, options.customer_load)
         case "products":
-            reports.append(silver.load_products(warehouse, bronze, run_no, options.track_product_changes))
-            reports.append(load_product_dimension(warehouse, load_time, options.products_by_load_time))
-        case "regions":
-            reports.append(silver.load_regions(warehouse, bronze))
-    return reports
+            return load_product_dimension(warehouse, load_time, options.products_by_load_time)
+    return None

@@ -11,7 +11,7 @@ from tillhouse.plans.bronze import land_delivery
 from tillhouse.plans.customers import CUSTOMER_KEY
 from tillhouse.plans.facts import PRODUCT_KEY, fact_table
 from tillhouse.plans.lineage import column_lineage
-from tillhouse.plans.medallion import LoadOptions, read_run_log, replay_medallion, run_medallion
+from tillhouse.plans.medallion import LoadOptions, Step, read_run_log, replay_medallion, run_medallion
 from tillhouse.plans.products import product_dimension
 from tillhouse.plans.star import check_star, read_star
 from tillhouse.plans.warehouse import Warehouse
@@ -69,7 +69,7 @@ def medallion_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     datasets = ("orders", "customers")
     warehouse = _loaded_warehouse(spark, folder, [EARLY_LOAD], datasets)
     land_delivery(warehouse, read_raws(spark, folder, datasets), LATE_LOAD)
-    run_medallion(warehouse, datasets, load_time=LATE_LOAD.load_time, stop_before_fact=True)
+    run_medallion(warehouse, datasets, load_time=LATE_LOAD.load_time, steps=set(Step) - {Step.FACT})
     run_medallion(warehouse, datasets, load_time=LATE_LOAD.load_time)
     return (
         fact_table(warehouse)

@@ -3,12 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_columns, moment
 from tillhouse.functions.discount import DISCOUNT_FUNCTION, discounted_price, register_discount
-from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero, to_cents
+from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero, value_in_cents
 from tillhouse.operators.baskets import repeated_pairs
 from tillhouse.operators.columns import having, rename
 from tillhouse.operators.segments import BAND_SHARES, EXPENSIVE_SHARE, band, cutoffs, reaches
@@ -140,11 +140,7 @@ def discount_cost_by_brand(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
     )
-
-    def cents_at(unit_price: Column) -> Column:
-        return F.sum(F.col("units").cast("decimal(19,0)") * to_cents(unit_price))
-
-    at_list, at_discount = cents_at(price), cents_at(discounted_price(price))
+    at_list, at_discount = (F.sum(value_in_cents(F.col("units"), each)) for each in (price, discounted_price(price)))
     return (
         having(current_products(products, "brand", "price"), "price")
         .join(sold, "product_id")

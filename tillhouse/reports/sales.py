@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_columns, each_day, month_start
-from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero, to_cents
+from tillhouse.functions.money import from_cents, sum_cents, sum_or_zero, to_cents, value_in_cents
 from tillhouse.operators.columns import having
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.segments import BAND_SHARES, band, cutoffs
@@ -98,7 +98,7 @@ def against_list_price(priced_orders: DataFrame) -> DataFrame:
     Takes one row per order with its ``brand`` and list ``price``. Orders that lack a price, a quantity or an
     amount cannot be compared and are left out.
     """
-    at_list = F.sum(F.col("quantity") * to_cents(F.col("price")))
+    at_list = F.sum(value_in_cents(F.col("quantity"), F.col("price"))).cast("double")
     paid = F.sum(to_cents(F.col("total_amount")))
     return (
         having(_with_year(priced_orders), "price", "quantity", "total_amount")
