@@ -1,5 +1,6 @@
 """The order fact, its upkeep, and the summaries on it."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -55,6 +56,16 @@ def test_a_backfill_moves_orders_in_and_out_of_its_year_and_rewrites_no_other(sp
     assert set(fact.version(3).folders) == set(fact.version(2).folders)
 
 
+def test_a_finer_period_takes_effect_as_rows_are_rewritten(spark, warehouse):
+    orders = delivered(spark, "orders", "order_id order_date", (1, day(1)), (2, day(2)), (3, day(3)))
+    facts.fact_table(warehouse).create(orders)
+    by_day = facts.fact_table(replace(warehouse, period="day"))
+    for _ in range(2):
+        by_day.upsert(orders.where("order_id = 2"), ["order_id"])
+    assert [by_day.read_changed_parts(version, version + 1)[0].count() for version in (1, 2)] == [3, 1]
+    assert rows_of(by_day.read()) == rows_of(orders)
+
+
 def test_a_version_diff_shows_inserts_updates_and_deletes(spark, warehouse):
     fact = facts.fact_table(warehouse)
     fact.create(dated_orders(spark, (1, 2024, 1.0), (2, 2024, 1.0), (3, 2024, 1.0)))

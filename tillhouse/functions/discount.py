@@ -9,9 +9,7 @@ DISCOUNT_FUNCTION = "apply_discount"
 DISCOUNT_RATE = Decimal("0.10")
 
 
-def register_discount(
-    spark: SparkSession, name: str = DISCOUNT_FUNCTION, rate: Decimal = DISCOUNT_RATE
-) -> None:
+def register_discount(spark: SparkSession, name: str = DISCOUNT_FUNCTION, rate: Decimal = DISCOUNT_RATE) -> None:
     """Create or replace the function. A name of the form ``schema.name`` stores it in the catalog.
 
     It multiplies in decimals, because a double product can fall just short of a half cent and then round

@@ -5,15 +5,18 @@ Both answers depend only on how often each value occurs. That table is pre-aggre
 usually much smaller than the data, and is itself walked slice by slice.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.slices import plan_slices
-from tillhouse.operators.windows import OrderedRows, group_sum, ordered, row_number, running_sum
+from tillhouse.operators.columns import having
+from tillhouse.operators.slices import Slices, plan_slices
+from tillhouse.operators.windows import group_sum, ordered, row_number, running_sum
 from tillhouse.sources.scratch import Scratch
 
 
@@ -26,50 +29,41 @@ class Distribution:
     by: Sequence[str] = ()
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, column: str, by: Sequence[str] = (), scratch: Scratch | None = None
-    ) -> "Distribution":
+    def of(cls, rows: DataFrame, column: str, by: Sequence[str] = (), scratch: Scratch | None = None) -> "Distribution":
         """Count the values in one pass over the rows and store the counts; null is counted as a value."""
         counts = rows.groupBy(*by, column).agg(F.count("*").alias("row_count"))
         return cls((scratch or Scratch(rows.sparkSession)).store(counts), column, tuple(by))
 
-    def overall(self) -> "Distribution":
-        """The distribution over all groups together."""
-        if not self.by:
-            return self
-        counts = self.counts.groupBy(self.column).agg(F.sum("row_count").alias("row_count"))
-        return Distribution(counts, self.column)
-
     def quantiles(self, shares: Sequence[float]) -> DataFrame:
         """Per group and ``share``, the least value with at least that share of the values at or below it.
 
         Returns it as ``threshold``, with ``rows_below``, ``rows_equal`` and ``rows_above``. Nulls are
         skipped, and a group without values gives no rows.
         """
-        if not all(0 < share <= 1 for share in shares):
-            raise ValueError(f"Shares must be above 0 and at most 1, got {list(shares)}")
-        equal, through, total = F.col("row_count"), F.col("_through"), F.col("_total")
-        # In decimals, because 0.07 * 100 is more than 7 in doubles.
-        needed = total * F.col("share")
-        return (
-            self._in_order(self.counts.where(F.col(self.column).isNotNull()))
-            .add(_through=running_sum(equal), _total=group_sum(equal))
-            .result()
-            .withColumn("share", F.explode(F.array(*[F.lit(Decimal(str(share))) for share in shares])))
-            .where((through - equal < needed) & (needed <= through))
-            .select(
-                *self.by,
-                F.col("share").cast("double"),
-                F.col(self.column).alias("threshold"),
-                (through - equal).alias("rows_below"),
-                equal.alias("rows_equal"),
-                (total - through).alias("rows_above"),
-            )
+        counts = having(self.counts, self.column)
+        return _quantiles(counts, plan_slices(counts, self.by, [self.column]), _exact(shares))
+
+    def overall_quantiles(self, shares: Sequence[float]) -> DataFrame:
+        """``quantiles`` over all groups together.
+
+        Only the slices in which a wanted rank falls are sorted. Every other slice counts as one value.
+        """
+        counts = having(self.counts, self.column)
+        slices, value = plan_slices(counts, (), [self.column]), F.col(self.column)
+        numbered = slices.numbered(counts, "_range")
+        if slices.has_hot_keys:
+            numbers, sizes = zip(*sorted(numbered.groupBy("_range").sum("row_count").collect()), strict=True)
+            through = list(accumulate(sizes))
+            wanted = [numbers[bisect_left(through, share * through[-1])] for share in _exact(shares)]
+            value = F.when(F.col("_range").isin(wanted), value)
+        merged = numbered.groupBy("_range", value.alias("_value")).agg(
+            F.max(self.column).alias(self.column), F.sum("row_count").alias("row_count")
         )
+        return _quantiles(merged, slices, _exact(shares))
 
     def cutoffs(self, shares: Sequence[float]) -> list:
         """The exact quantiles over all groups, one per share; ``None`` each if there are no values."""
-        found = dict(self.overall().quantiles(shares).select("share", "threshold").collect())
+        found = dict(self.overall_quantiles(shares).select("share", "threshold").collect())
         return [found.get(share) for share in shares]
 
     def cutoffs_by_group(self, shares: Sequence[float], groups: Sequence) -> dict:
@@ -81,9 +75,35 @@ class Distribution:
 
     def descending_ranks(self, name: str) -> DataFrame:
         """Per group and value, its dense rank from 1 by descending value; null comes last."""
-        places = self._in_order(self.counts).add(_place=row_number(), _values=group_sum(F.lit(1))).result()
+        in_order = ordered(self.counts, plan_slices(self.counts, self.by, [self.column]))
+        places = in_order.add(_place=row_number(), _values=group_sum(F.lit(1))).result()
         rank = F.col("_values") - F.col("_place") + 1
         return places.select(*self.by, self.column, rank.cast("int").alias(name))
 
-    def _in_order(self, counts: DataFrame) -> OrderedRows:
-        return ordered(counts, plan_slices(counts, self.by, [self.column]))
+
+def _exact(shares: Sequence[float]) -> list[Decimal]:
+    """The shares as decimals, because 0.07 * 100 is more than 7 in doubles."""
+    if not all(0 < share <= 1 for share in shares):
+        raise ValueError(f"Shares must be above 0 and at most 1, got {list(shares)}")
+    return [Decimal(str(share)) for share in shares]
+
+
+def _quantiles(counts: DataFrame, slices: Slices, shares: Sequence[Decimal]) -> DataFrame:
+    (column,) = slices.order
+    equal, through, total = F.col("row_count"), F.col("_through"), F.col("_total")
+    needed = total * F.col("share")
+    return (
+        ordered(counts, slices)
+        .add(_through=running_sum(equal), _total=group_sum(equal))
+        .result()
+        .withColumn("share", F.explode(F.array(*map(F.lit, shares))))
+        .where((through - equal < needed) & (needed <= through))
+        .select(
+            *slices.keys,
+            F.col("share").cast("double"),
+            F.col(column).alias("threshold"),
+            (through - equal).alias("rows_below"),
+            equal.alias("rows_equal"),
+            (total - through).alias("rows_above"),
+        )
+    )

@@ -65,11 +65,13 @@ class Slices:
         """
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
-        rows = rows.withColumns({name: F.lit(0), _POSITION: F.when(self.is_hot(), _position(self.keys, self.order))})
-        layout = ArrayType(rows.schema[_POSITION].dataType)
+        # Parsed cuts have nullable fields. Giving the position that type here spares a cast in every step.
+        position = _position(self.keys, self.order)
+        layout = rows.select(position).schema[0].dataType.toNullable()
+        rows = rows.withColumns({name: F.lit(0), _POSITION: F.when(self.is_hot(), position.cast(layout))})
         for bit in reversed(range(len(self.cuts).bit_length())):
             midpoints = ",".join(cut.position for cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), layout, _EXACT_TIMES), F.col(name))
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(layout), _EXACT_TIMES), F.col(name))
             rows = rows.withColumn(name, 2 * F.col(name) + F.when(midpoint <= F.col(_POSITION), 1).otherwise(0))
         return rows.drop(_POSITION)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.rescue import RESCUE_COLUMN
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import concurrently
+from tillhouse.session import for_each
 from tillhouse.sources.exports import Delivery, land
 from tillhouse.streaming.ingest import FileIngest
 
@@ -28,13 +28,12 @@ class IngestReport(NamedTuple):
 
 def land_delivery(warehouse: Warehouse, exports: Mapping[str, DataFrame], delivery: Delivery) -> None:
     """Put one delivery of each data set's export into its source folder."""
-    jobs = [partial(land, delivery.new_rows(rows), warehouse.source(name)) for name, rows in exports.items()]
-    concurrently(warehouse.spark, *jobs)
+    for_each(warehouse.spark, exports, lambda name: land(delivery.new_rows(exports[name]), warehouse.source(name)))
 
 
 def ingest_datasets(warehouse: Warehouse, datasets: Iterable[str]) -> list[IngestReport]:
     """Ingest the new files of the named data sets side by side, and wait for all of them."""
-    return concurrently(warehouse.spark, *[partial(ingest_dataset, warehouse, name) for name in datasets])
+    return list(for_each(warehouse.spark, datasets, partial(ingest_dataset, warehouse)).values())
 
 
 def ingest_dataset(warehouse: Warehouse, dataset: str) -> IngestReport:

@@ -7,13 +7,12 @@ nothing explains is an error instead of a silent gap.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.profile import profile
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import concurrently
+from tillhouse.session import for_each
 from tillhouse.sources.schemas import small_table
 
 
@@ -85,8 +84,7 @@ def column_lineage(warehouse: Warehouse) -> DataFrame:
     points to the layer at which a column loses its values.
     """
     names = sorted({*JOBS, *(job.source for job in JOBS.values())})
-    found = concurrently(warehouse.spark, *[partial(profile, _read(warehouse, name)) for name in names])
-    profiles = dict(zip(names, found, strict=True))
+    profiles = for_each(warehouse.spark, names, lambda name: profile(_read(warehouse, name)))
     columns = {name: list(profiles[name].non_null_counts) for name in names}
 
     def describe(table: str, column: str) -> tuple:

@@ -20,7 +20,7 @@ from tillhouse.plans.facts import load_fact, load_fact_increment
 from tillhouse.plans.products import load_product_dimension
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import DATASETS
-from tillhouse.session import concurrently
+from tillhouse.session import for_each
 from tillhouse.sources.exports import Delivery
 from tillhouse.sources.files import Journal
 
@@ -61,7 +61,7 @@ def run_medallion(
     other than the four retail data sets is taken to bronze only. ``load_time`` defaults to now, in UTC.
     A scheduler may start the ``steps`` one by one; the run is finished and logged with the last.
     """
-    datasets, options = list(dict.fromkeys(datasets)), options or LoadOptions()
+    options = options or LoadOptions()
     load_time = load_time or datetime.now(UTC).replace(tzinfo=None)
     runs = _runs(warehouse)
     run_no = runs.last_number() + 1
@@ -74,11 +74,11 @@ def run_medallion(
         }
         return [report for step, job in jobs.items() if step in steps and (report := job())]
 
-    chains = concurrently(warehouse.spark, *[partial(load, name) for name in datasets])
-    reports = [report for chain in chains for report in chain]
+    chains = for_each(warehouse.spark, datasets, load)
+    reports = [report for chain in chains.values() for report in chain]
     if Step.FACT not in steps:
         return reports
-    if "orders" in datasets:
+    if "orders" in chains:
         reports.append(load_fact_increment(warehouse) if options.incremental_fact else load_fact(warehouse))
     counts = {report.table: report.row_count for report in reports}
     runs.write(run_no, {"run_no": run_no, "load_time": load_time.isoformat(), "row_counts": counts})

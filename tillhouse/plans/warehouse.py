@@ -17,7 +17,7 @@ from tillhouse.streaming.runner import StreamRunner
 
 log = logging.getLogger(__name__)
 
-PERIODS = ("year", "quarter", "month", "week")
+PERIODS = ("year", "quarter", "month", "week", "day")
 
 _CORES_PER_BUCKET = 8
 
@@ -44,6 +44,10 @@ class Warehouse:
     period: str = "year"
     key_buckets: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.period not in PERIODS:
+            raise ValueError(f"The period must be one of {PERIODS}, got {self.period!r}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, drift: Drift = Drift.WIDEN) -> "Warehouse":
         """A new, empty warehouse in the shared checkpoint folder, under a namespace of its own."""
@@ -80,7 +84,8 @@ class Warehouse:
         return self.spark.table(table.name)
 
     def by_period(self, date_column: str = "order_date") -> Column:
-        return F.trunc(F.col(date_column).cast("date"), self.period)
+        day = F.col(date_column).cast("date")
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def by_key(self, key: str) -> Column | None:
         buckets = self.key_buckets or self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET

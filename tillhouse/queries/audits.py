@@ -7,6 +7,7 @@ from tillhouse.queries import sql_terms as sql
 from tillhouse.queries.schedule import THREE_LOADS
 from tillhouse.reports import audits
 from tillhouse.retail import DATASETS
+from tillhouse.session import for_each
 from tillhouse.sources.exports import read_raw, read_raws
 
 _SEGMENTED = {"total_amount": "orders", "price": "products"}
@@ -14,11 +15,11 @@ _SEGMENTED = {"total_amount": "orders", "price": "products"}
 
 def segment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The exact cut-offs behind the order and price segments and the expensive flag."""
-    parts = {
-        measure: audits.segment_thresholds(read_raw(spark, folder, dataset), measure)
-        for measure, dataset in _SEGMENTED.items()
-    }
-    return stack(parts, "measure")
+
+    def thresholds(measure: str) -> DataFrame:
+        return audits.segment_thresholds(read_raw(spark, folder, _SEGMENTED[measure]), measure)
+
+    return stack(for_each(spark, _SEGMENTED, thresholds), "measure")
 
 
 SEGMENT_THRESHOLDS_SQL = sql.union_all(

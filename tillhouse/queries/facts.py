@@ -1,7 +1,5 @@
 """Loads and upkeep of the order fact and of a summary on it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import customers, facts, products, silver
@@ -12,7 +10,7 @@ from tillhouse.queries import sql_terms as sql
 from tillhouse.queries.schedule import EARLY_LOAD, LAST_LOAD_TIME, LATE_LOAD, THREE_LOADS
 from tillhouse.reports.sales import against_list_price
 from tillhouse.retail import ORDERS, current_orders, valid_product_states
-from tillhouse.session import concurrently
+from tillhouse.session import for_each
 from tillhouse.sources.exports import read_raw
 from tillhouse.sources.versioned_table import Batch
 
@@ -155,5 +153,5 @@ def _ready_for_fact(spark: SparkSession, folder: str, *datasets: str) -> Warehou
             case "products":
                 products.product_dimension(warehouse).merge(valid_product_states(rows))
 
-    concurrently(spark, *[partial(load, dataset) for dataset in datasets])
+    for_each(spark, datasets, load)
     return warehouse

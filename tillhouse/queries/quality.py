@@ -10,6 +10,7 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
 from tillhouse.reports import audits
 from tillhouse.retail import CUSTOMERS, DATASETS, ORDER_RULES, ORDERS, PRODUCT_RULES, current_orders
+from tillhouse.session import for_each
 from tillhouse.sources.exports import read_raw, read_raws
 
 _MEASURES = {"orders": ("quantity", "total_amount"), "products": ("price",)}
@@ -63,8 +64,8 @@ PROFILE_TEXT_SUMMARY_SQL = sql.union_all(
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Business ids that occur more than once, telling harmless repeats from conflicting rows."""
-    exports = read_raws(spark, folder, DATASETS)
-    return stack({name: audits.duplicate_keys(DATASETS[name], rows) for name, rows in exports.items()}, "dataset")
+    found = for_each(spark, DATASETS, lambda name: audits.duplicate_keys(DATASETS[name], read_raw(spark, folder, name)))
+    return stack(found, "dataset")
 
 
 DUPLICATE_KEY_REPORT_SQL = sql.union_all(

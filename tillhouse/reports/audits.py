@@ -64,7 +64,7 @@ def segment_thresholds(rows: DataFrame, measure: str) -> DataFrame:
         values = [F.max(F.when(F.col("share") == share, F.col(name))).alias(name) for name in ("threshold", *counts)]
         return F.struct(F.lit(round(share * 100)).alias("percentile"), *values)
 
-    lines = Distribution.of(rows, measure).quantiles(shares).agg(F.array(*map(line, shares)).alias("lines"))
+    lines = Distribution.of(rows, measure).overall_quantiles(shares).agg(F.array(*map(line, shares)).alias("lines"))
     return lines.select(F.inline("lines")).fillna(0, list(counts))
 
 

@@ -1,8 +1,9 @@
 """Spark sessions, and the session settings that the library reads."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -62,3 +63,9 @@ def concurrently[T](spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def for_each[T](spark: SparkSession, names: Iterable[str], job: Callable[[str], T]) -> dict[str, T]:
+    """Run a job ``concurrently`` for each distinct name, and return the results by name."""
+    jobs = {name: partial(job, name) for name in names}
+    return dict(zip(jobs, concurrently(spark, *jobs.values()), strict=True))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
+from tillhouse.session import for_each
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,7 +25,7 @@ def read_raw(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
 
 
 def read_raws(spark: SparkSession, folder: str, datasets: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, folder, name) for name in datasets}
+    return for_each(spark, datasets, lambda name: read_raw(spark, folder, name))
 
 
 def land(rows: DataFrame, source_folder: str) -> None:
