@@ -57,7 +57,7 @@ PART_RULES = (
     PartRule("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", hints=("AKIA",), strong=True),
     PartRule("hex", SECRET, "[0-9a-f]{24,}", strong=True),
     PartRule("opaque", SECRET, "[A-Za-z0-9+/_-]{32,}={0,2}", value_check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
-    _assignment("passphrase", SECRET, "(?<![a-z])(?:pwd|pass|passphrase|pin|(?:access|secret)_?key)", r"""[^\s"',;]+"""),
+    _assignment("passphrase", SECRET, "(?<![a-z])(?:pwd|pass(?:phrase)?|(?:access|secret)_?key)", r"""[^\s"',;]+"""),
     PartRule("url_login", SECRET, r"(?<=://)[^\s:/@]+:([^\s/@]+)(?=@)", value_group=1, hints=("://",)),
     _assignment(
         "account",
@@ -95,9 +95,16 @@ def find_secrets(documents: DataFrame, rules: Sequence[PartRule] = PART_RULES, r
     return matched.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
-def redacted(text: Column, secrets: Column, mask: str = "<SECRET>") -> Column:
-    """The text with one ``mask`` for each run of sensitive values. Names such as ``token =`` and null texts stay."""
-    # Values lose only their overlap with each other, so a mask is due wherever one starts past all earlier ends.
+def redact_secrets(documents: DataFrame, mask: str = "<SECRET>", **options) -> DataFrame:
+    """``find_secrets``, with one ``mask`` in the text for each run of sensitive values.
+
+    Names such as ``token =`` stay, and so do null texts. The findings keep their places in the original text.
+    """
+    return find_secrets(documents, **options).withColumn("text", _masked(F.col("text"), F.col("secrets"), mask))
+
+
+def _masked(text: Column, secrets: Column, mask: str) -> Column:
+    # With starts and ends sorted separately, text is uncovered exactly from the n-th end to the next start.
     starts = F.concat(F.sort_array(secrets["value_start"]), F.array(F.length(text)))
     ends = F.concat(F.array(F.lit(0)), F.sort_array(secrets["end"]))
 

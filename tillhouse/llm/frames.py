@@ -1,14 +1,29 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.schemas import quoted
+from tillhouse.sources.scratch import Scratch, temporary_scratch
 
 _COPIES_PER_ARRAY = 4096
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def staged(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch tables for a job of many steps. Spark frees each step's shuffle files once its table is written."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_scratch(spark) as scratch:
+            yield scratch
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def wrap(rows: DataFrame, outputs: Sequence[str], /, **working: Column) -> DataFrame:
@@ -20,6 +35,17 @@ def wrap(rows: DataFrame, outputs: Sequence[str], /, **working: Column) -> DataF
     return rows.select(carried.alias("row"), *[value.alias(name) for name, value in working.items()])
 
 
+def keeping_columns(rows: DataFrame, used: Sequence[str], operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that reads or changes the ``used`` columns, and return exactly the columns of ``rows``.
+
+    The other columns travel in a struct, so none is replaced by one that the operator adds.
+    """
+    others = [name for name in rows.columns if name not in used]
+    carried = F.struct(F.lit(0), *[F.col(quoted(name)).alias(f"other_{at}") for at, name in enumerate(others)])
+    restored = {name: F.col("carried")[f"other_{at}"].alias(name) for at, name in enumerate(others)}
+    return operator(rows.select(*used, carried.alias("carried"))).select([restored.get(c, c) for c in rows.columns])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once per row even if ``body`` reads it in a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.credentials import PART_RULES, find_secrets
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import mix_sources
+from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.neighbours import build_index, nearest_neighbours
 from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.tokens import tokenize_pieces
+from tillhouse.llm.top_k import top_inner_products
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.sources.exports import read_export
 
 SHARDS = 24
@@ -20,6 +25,31 @@ END_OF_DOCUMENT = 0
 TOKENIZER = "byte_bpe_50k.json"
 
 
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest by cosine that the k-means tree finds among all others."""
+    embeddings = read_export(spark, sf_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, exactly the ten highest integer inner products with all others."""
+    embeddings = read_export(spark, sf_dir, "embeddings")
+    return top_inner_products(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10, scale=1024)
+
+
+BEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its licences, their strictest terms, and the known sentences that they rest on."""
     return scan_licenses(read_export(spark, sf_dir, "documents")).select(
@@ -68,6 +98,31 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_sources(read_export(spark, sf_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 on pairs of words, and whether it is the one kept."""
+    return near_duplicate_groups(read_export(spark, sf_dir, "documents"), shingle_words=2, threshold=0.8)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    documents = read_export(spark, sf_dir, "documents")
+    scored = score_toxicity(documents, fit_toxicity(documents, training_labels(spark, sf_dir)))
+    score = F.col("toxicity")
+    predicted = (score >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"), predicted)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much is cut as a repeat of 50 bytes from an earlier one, and a digest of what is left."""
+    return remove_repeats(read_export(spark, sf_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing_manifest(read_export(spark, sf_dir, "documents"))
@@ -78,3 +133,12 @@ def packing_manifest(documents: DataFrame, tokenizer_folder: str | None = None)
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = tokenize_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_export(spark, sf_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +56,13 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
+def by_text_size(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that the ``text`` of each has about ``limit`` bytes at most. No text is cut."""
+    for batch in batches:
+        for rows in chunks(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
+            yield batch[rows]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and their offsets in it. A null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -73,6 +81,11 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in all cells of an array column."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """The batches of each key in a partition sorted by it; far cheaper than one Python call per small group."""
 

@@ -9,12 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import chunks, cut_bytes, flat_bytes, make_importable, offsets_of, ranges
+from tillhouse.llm.tasks import by_text_size, cut_bytes, flat_bytes, make_importable, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -42,11 +41,9 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, max_length: int,
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        for batch in batches:
-            for rows in chunks(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _CHUNK_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _cut(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_length)
+        for batch in by_text_size(batches, _CHUNK_BYTES):
+            ids, offsets = encoder.encode(batch["text"])
+            yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)
@@ -141,7 +138,7 @@ def _encoder(definition: str) -> TextEncoder:
     by_word = (
         settings["normalizer"] is None
         and splitting.items() <= (settings["pre_tokenizer"] or {}).items()
-        and not any(settings["model"].get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
     )
     return WordEncoder(definition) if by_word else TextEncoder(definition)
