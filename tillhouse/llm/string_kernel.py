@@ -25,7 +25,7 @@ _GRAM_CHARACTERS_AT_ONCE = 1 << 12
 class SubsequenceKernel:
     """Counts subsequences of the lengths in ``orders`` that skip at most ``max_skips`` characters in all."""
 
-    orders: tuple[int, ...] = (3, 4, 5)
+    orders: tuple[int, ...] = (4, 6)
     max_skips: int = 2
     decay: float = 0.8
 

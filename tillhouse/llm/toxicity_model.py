@@ -23,6 +23,8 @@ _EVIDENCE_LENGTHS = (5, 6, 7, 8)
 _MINING_PASSES = 3
 _MINED_PER_PASS = 2000
 _MOST_WITNESSES = 4000
+_PADDED_WITNESSES = 200
+_PADDED_SHARE = 0.1
 _COST = 10.0
 _NEWTON_STEPS = 25
 
@@ -141,10 +143,12 @@ def _fresh_uses(numbers: np.ndarray, spellings: int) -> np.ndarray:
 def _fit_margins(
     model: ToxicityModel, spellings: pa.Array, witnessed: np.ndarray, clean: np.ndarray, most_landmarks: int
 ) -> ToxicityModel:
-    """Train on the witnesses and on the clean words that the model so far gets most wrong, pass by pass."""
+    """Train on the witnesses, also padded, and on the clean words that the model so far gets most wrong."""
     kernel, insults = model.kernel, _highest(witnessed, witnessed > 0, _MOST_WITNESSES)
     model = replace(model, landmarks=spellings.take(insults), coefficients=np.sqrt(witnessed[insults]))
     harmless = _highest(clean, clean > 0, _MINED_PER_PASS // 4)
+    padded, originals = _with_insertions(model.landmarks[:_PADDED_WITNESSES])
+    padded_costs = _PADDED_SHARE * np.sqrt(witnessed[insults[originals]])
     difficulty = np.zeros(len(spellings))
     for _ in range(_MINING_PASSES):
         margins = model.margins(spellings)
@@ -154,15 +158,21 @@ def _fit_margins(
         chosen = insults[: max(1, most_landmarks // 2)]
         landmarks = spellings.take(np.union1d(chosen, _highest(difficulty, clean > 0, most_landmarks - len(chosen))))
 
-        examples = spellings.take(np.append(insults, harmless))
-        sides = np.repeat([1, -1], [len(insults), len(harmless)])
-        costs = _COST * np.sqrt(np.append(witnessed[insults], clean[harmless]))
+        examples = pa.concat_arrays([padded, spellings.take(np.append(insults, harmless))])
+        sides = np.repeat([1, -1], [len(padded) + len(insults), len(harmless)])
+        costs = _COST * np.append(padded_costs, np.sqrt(np.append(witnessed[insults], clean[harmless])))
         whitening = _inverse_root(kernel.gram(landmarks, landmarks))
         weights, bias = _fit_svm(kernel.gram(examples, landmarks) @ whitening, sides, costs)
         model = replace(model, landmarks=landmarks, coefficients=whitening @ weights, bias=bias)
     return model
 
 
+def _with_insertions(words: pa.Array) -> tuple[pa.Array, list[int]]:
+    """Each word with a stray character in each inner gap, and which word it was. No real spelling holds a ``?``."""
+    cuts = [(number, word, at) for number, word in enumerate(words.to_pylist()) for at in range(1, len(word))]
+    return pa.array([f"{word[:at]}?{word[at:]}" for _, word, at in cuts], pa.string()), [cut[0] for cut in cuts]
+
+
 def _highest(values: np.ndarray, eligible: np.ndarray, most: int) -> np.ndarray:
     candidates = np.flatnonzero(eligible)
     return candidates[np.argsort(-values[candidates], kind="stable")[:most]]
