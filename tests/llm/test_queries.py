@@ -61,7 +61,8 @@ def test_document_shards(spark, medium_exports, texts):
     rows = sorted(queries.document_shards(spark, medium_exports).collect())
     loads = loads_of(rows)
     assert sorted(loads) == list(range(24)) and max(loads.values()) - min(loads.values()) <= 1
-    assert [(row.size, row.text_crc32) for row in rows] == [(len(t.encode()) + 8, zlib.crc32(t.encode())) for t in texts]
+    expected = [(len(data) + 8, zlib.crc32(data)) for data in map(str.encode, texts)]
+    assert [(row.size, row.text_crc32) for row in rows] == expected
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts))
 
 

@@ -58,7 +58,8 @@ def test_the_kernel_sums_gap_weighted_common_subsequences():
 
 
 def test_gapped_and_padded_insults_are_caught_without_having_been_seen(model):
-    disguised = ["IDIOT!", "i.d.i.o.t", "i d i o t", "idxiot", "idiiot", "nit_wit", "nitqwit", "blocckheaad", "dummk0opf"]
+    disguised = ["IDIOT!", "i.d.i.o.t", "i d i o t", "idxiot", "idiiot", "nit_wit"]
+    disguised += ["nitqwit", "blocckheaad", "dummk0opf"]
     assert (model.scores(pa.array([sentence(1000, word) for word in disguised])) >= 0.5).all()
     harmless = ["", "idea", "radio", "knit", "wit", "head", "a b c d", *(prose(n, 30) for n in range(1000, 1200))]
     assert (model.scores(pa.array([sentence(1000, word) for word in harmless])) < 0.5).all()
@@ -78,7 +79,8 @@ def test_document_labels_suffice_even_if_a_third_of_the_sample_is_one_text(spark
 
 def test_nulls_repeats_long_texts_and_clashing_names(spark, model):
     long = prose(1, 200_000)
-    odd = [(None, "idiot"), (1, None), (2, ""), (3, long), (4, f"{long} nitwit"), (5, "ka"), (5, "ka"), (6, "x" * 99_999)]
+    odd = [(None, "idiot"), (1, None), (2, ""), (3, long), (4, f"{long} nitwit"), (5, "ka"), (5, "ka")]
+    odd += [(6, "x" * 99_999)]
     corpus = with_extras(documents(spark, odd), "toxicity")
     scores = rows_of(score_toxicity(corpus, model), "doc_id", "toxicity")
     assert [doc_id for doc_id, score in scores if score >= 0.5] == [None, 4] and 0 < scores[1][1] == scores[2][1]

@@ -36,8 +36,10 @@ class LicenseRule(NamedTuple):
     sentences: str
 
 
-_GRANT = r"(?<!not |never |no longer )\b(?:(?:licensed|released|distributed|available|published) under|it under the terms"
-_GRANT += r"|subject to the terms|governed by|spdx license identifier)\b.{0,160}?"
+_GRANT = (
+    r"(?<!not |never |no longer )\b(?:(?:licensed|released|distributed|available|published) under"
+    r"|it under the terms|subject to the terms|governed by|spdx license identifier)\b.{0,160}?"
+)
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _GPL = r"(?:(?<!lesser |library |affero )general public license|gpl)"
 _LGPL = r"(?:(?:lesser|library) general public license|lgpl)"
@@ -61,7 +63,11 @@ _CREATIVE_COMMONS = (
     ("CC-BY-ND", RESTRICTED, _BY + _ND),
     ("CC-BY-SA", COPYLEFT, _BY + _SA),
 )
-_CC_VERSIONS = {"-3.0": f"{_VERSION}3 0", "-4.0": f"{_VERSION}4 0", "": rf"(?!(?:{_NC}|{_ND}|{_SA}|{_VERSION}[34] 0)\b)"}
+_CC_VERSIONS = {
+    "-3.0": f"{_VERSION}3 0",
+    "-4.0": f"{_VERSION}4 0",
+    "": rf"(?!(?:{_NC}|{_ND}|{_SA}|{_VERSION}[34] 0)\b)",
+}
 
 # Licences that one sentence grants by name, with their terms and the ways to write that name.
 _NAMED = (
