@@ -55,6 +55,12 @@ def test_discount_is_exact_and_the_same_from_sql_and_from_a_column(spark):
         assert results == [to_the_cent(Decimal(str(price)) * Decimal("0.90"))] * 2
 
 
+def test_discount_takes_any_double(spark):
+    register_discount(spark)
+    results = spark.sql("SELECT apply_discount(1.23456), apply_discount(1e300), apply_discount(1e-30)").first()
+    assert results == (1.111104, 1e300 * 0.9, 1e-30 * 0.9)
+
+
 def test_discount_can_be_stored_in_the_catalog_with_another_rate(spark):
     spark.sql("CREATE SCHEMA IF NOT EXISTS pricing")
     register_discount(spark, "pricing.clearance", Decimal("0.25"))

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import at, day, delivered, plan_of, rows_of
 from tillhouse.plans import silver
+from tillhouse.reports.sales import calendar_rollup
 
 
 def test_customers_are_cleaned_and_an_older_valid_state_never_stands_in(spark, warehouse):
@@ -43,6 +44,13 @@ def test_orders_are_labelled_against_all_rows_and_ranked_within_their_year(spark
     assert "Window" not in plan_of(refined) and "hashpartitioning" not in plan_of(refined)
 
 
+def test_an_absurd_amount_stops_neither_the_load_nor_a_report(spark, warehouse):
+    bronze = delivered(spark, "orders", "order_id quantity total_amount", (1, 4, 1e17), (2, 1, 1e17), (3, 1, 1e300))
+    silver.load_orders(warehouse, bronze)
+    assert rows_of(warehouse.silver("orders").read(), "unit_price") == [(2.5e16,), (1e17,), (1e300,)]
+    assert rows_of(calendar_rollup(bronze).where("level = 'total'"), "order_count", "revenue") == [(3, 2e17)]
+
+
 def test_no_orders_make_an_empty_table(spark, warehouse):
     assert silver.load_orders(warehouse, delivered(spark, "orders", "order_id")).row_count == 0
 

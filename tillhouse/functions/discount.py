@@ -12,13 +12,14 @@ DISCOUNT_RATE = Decimal("0.10")
 def register_discount(spark: SparkSession, name: str = DISCOUNT_FUNCTION, rate: Decimal = DISCOUNT_RATE) -> None:
     """Create or replace the function. A name of the form ``schema.name`` stores it in the catalog.
 
-    It multiplies in decimals, because a double product can fall just short of a half cent and then round
-    the wrong way. Spark inlines the body, so a call costs no more than the arithmetic.
+    It multiplies in decimals wherever one holds the price, because a double product can fall just short of a
+    half cent and then round the wrong way. Spark inlines the body, so a call costs no more than the arithmetic.
     """
     scope = "" if "." in name else "TEMPORARY"
+    exact, share = "TRY_CAST(list_price AS DECIMAL(32, 16))", 1 - rate
     spark.sql(
-        f"CREATE OR REPLACE {scope} FUNCTION {name}(list_price DOUBLE) RETURNS DECIMAL(38, 10) "
-        f"RETURN CAST(list_price AS DECIMAL(28, 4)) * {1 - rate}"
+        f"CREATE OR REPLACE {scope} FUNCTION {name}(list_price DOUBLE) RETURNS DOUBLE "
+        f"RETURN IF({exact} = list_price, CAST({exact} * {share} AS DOUBLE), list_price * {share})"
     )
 
 

@@ -7,9 +7,16 @@ of the rows, so sums and quotients are taken on integer cents and turned back in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CENTS = "decimal(28,0)"
+# From this many cents on, a double no longer tells one from the next.
+_EXACT_CENTS = 2**53
+
 
 def to_cents(amount: Column) -> Column:
-    return F.rint(amount * 100).cast("bigint")
+    """Decimal cents, so that one absurd amount overflows no sum. From 1e26 on an amount counts as missing."""
+    cents = F.rint(amount * 100)
+    # A double becomes a decimal much faster by way of a bigint.
+    return F.when(F.abs(cents) < _EXACT_CENTS, cents.cast("bigint").cast(_CENTS)).otherwise(cents.try_cast(_CENTS))
 
 
 def from_cents(cents: Column) -> Column:
@@ -33,10 +40,10 @@ def value_in_cents(units: Column, price: Column) -> Column:
 
 def unit_price_cents(amount: Column, quantity: Column) -> Column:
     """``amount / quantity`` in cents, halves away from zero; null for a null or zero quantity."""
-    cents = to_cents(amount)
-    units = quantity.cast("bigint")
-    size = F.call_function("div", 2 * F.abs(cents) + F.abs(units), 2 * F.abs(units))
-    return F.when(units != 0, F.when((cents < 0) == (units < 0), size).otherwise(-size))
+    cents, units = F.rint(amount * 100), quantity.cast("bigint")
+    size = F.call_function("div", 2 * F.abs(cents).cast("bigint") + F.abs(units), 2 * F.abs(units))
+    exact = F.when((cents < 0) == (units < 0), size).otherwise(-size)
+    return F.when(units != 0, F.when(F.abs(cents) < _EXACT_CENTS, exact).otherwise(F.rint(cents / units)))
 
 
 def unit_price(amount: Column, quantity: Column) -> Column:
@@ -45,4 +52,4 @@ def unit_price(amount: Column, quantity: Column) -> Column:
 
 def money_text(amount: Column) -> Column:
     """An amount with exactly two decimals and no grouping, like ``1234.50``."""
-    return amount.cast("decimal(38,2)").cast("string")
+    return F.coalesce(amount.try_cast("decimal(38,2)").cast("string"), amount.cast("string"))

@@ -95,7 +95,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
             "product_id",
             from_cents(cents).alias("revenue"),
             "rank_no",
-            (through / total).alias("cumulative_share"),
+            (through.cast("double") / total).alias("cumulative_share"),
             abc_class.alias("abc_class"),
         )
     )
