@@ -51,7 +51,8 @@ def lookup(
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return slices.counted(rows.withColumn(_HASH, key_hash), _WAYS).withColumn(_SALT, salt).drop(_HASH, _WAYS)
 
-    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, facts.columns)), _WAYS))
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *hashable), _WAYS))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1)))
     return join_on(spread, copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
 

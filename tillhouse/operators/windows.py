@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.slices import Slices
+from tillhouse.sources.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -125,6 +126,10 @@ class OrderedRows:
     def where(self, condition: Column) -> "OrderedRows":
         return OrderedRows(self._rows.where(condition), self._slices)
 
+    def settled(self) -> "OrderedRows":
+        """Store sliced rows before a further step, which would otherwise compute all steps so far twice."""
+        return OrderedRows(materialize(self._rows), self._slices) if self._slices.has_hot_keys else self
+
     def result(self) -> DataFrame:
         return self._rows.drop(_SLICE)
 

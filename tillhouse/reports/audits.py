@@ -74,25 +74,24 @@ def reconcile_orders(orders: DataFrame) -> DataFrame:
     rows = orders.withColumns(
         {"month_start": month_start(F.col("order_date")), "cents": to_cents(F.col("total_amount"))}
     )
-    keyed = having(rows, ORDERS.key)
+    records = having(rows, ORDERS.key).select("record_id", "month_start").distinct()
     # Each step keeps a part of the one before, so what a step removed is a difference of their totals.
     steps = {
-        "bronze": rows,
-        "keyed": keyed,
-        "distinct": keyed.select("record_id", "month_start").distinct().withColumn("cents", F.lit(None)),
-        "fact": current_orders(rows, "month_start", "cents"),
+        "bronze": rows.withColumn("null_id", F.isnull(ORDERS.key)),
+        "distinct": records.withColumns({"cents": F.lit(None), "null_id": F.lit(False)}),
+        "fact": current_orders(rows, "month_start", "cents").withColumn("null_id", F.lit(False)),
     }
 
     def total(step: str, value: Column) -> Column:
         return sum_or_zero(F.when(F.col("step") == step, value))
 
     return (
-        stack({step: kept.select("month_start", "cents") for step, kept in steps.items()}, "step")
+        stack({step: kept.select("month_start", "cents", "null_id") for step, kept in steps.items()}, "step")
         .groupBy("month_start")
         .agg(
             total("bronze", one).alias("bronze_rows"),
-            (total("bronze", one) - total("keyed", one)).alias("null_id_rows"),
-            (total("keyed", one) - total("distinct", one)).alias("repeat_rows"),
+            F.count_if("null_id").alias("null_id_rows"),
+            (total("bronze", one) - F.count_if("null_id") - total("distinct", one)).alias("repeat_rows"),
             (total("distinct", one) - total("fact", one)).alias("superseded_rows"),
             total("fact", one).alias("fact_rows"),
             from_cents(total("bronze", cents)).alias("bronze_amount"),
