@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.odd_exports import write_odd_exports
-from tests.support import assert_matches_sql, assert_scalable_plan, session_with
+from tests.support import CHECK_WRITES, assert_matches_sql, assert_scalable_plan, checked_writes, session_with
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.directory import all_queries, stated_sql
 from tillhouse.session import MIN_SLICE_ROWS, local_session
@@ -78,14 +78,20 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path), f"test_{uuid.uuid4().hex}")
 
 
+def exports_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_exports() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return exports_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_exports() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return exports_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -102,22 +108,24 @@ def any_exports(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture(scope="session", autouse=True)
 def comparisons(
-    request: pytest.FixtureRequest, spark: SparkSession, strain: dict[str, str], small_exports: str, odd_exports: str
+    request: pytest.FixtureRequest, spark: SparkSession, strain: dict[str, str], odd_exports: str
 ) -> Iterator[dict[tuple[str, str], Future]]:
     """The comparison of each selected query with its SQL.
 
     Queries on a few rows spend their time planning, on one core. So they start side by side with the first
-    test, and each ``test_query_returns_what_its_sql_states`` only waits for its own outcome.
+    test, and each ``test_query_returns_what_its_sql_states`` only waits for its own outcome. On the odd
+    exports, the plan of every table that a query writes is checked as well as that of its result.
     """
-    setups = {"small": (small_exports, {}), "odd": (odd_exports, strain)}
 
     def compare(query_name: str, exports: str) -> None:
-        query, (folder, query_settings) = all_queries()[query_name], setups[exports]
+        query, folder, query_settings = all_queries()[query_name], odd_exports, strain | {CHECK_WRITES: "true"}
+        if exports == "small":
+            folder, query_settings = exports_folder("sf0.001"), {}
         result = query(session_with(spark, query_settings), folder)
         assert_scalable_plan(result)
         assert_matches_sql(result, stated_sql(query), folder)
 
     selected = [item.callspec.params for item in request.session.items if "query_name" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with checked_writes(), ThreadPoolExecutor(max_workers=5) as pool:
         yield {(case["query_name"], case["exports"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

@@ -16,6 +16,7 @@ from tests.support import LAYOUTS
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -111,11 +112,33 @@ def write_odd_exports(folder: Path, seed: int = 1) -> None:
         "reseller_products": dice.feed(60, lambda: [*dice.product(160), dice.maybe("Home"), 1.25, dice.time()]),
         "legacy_customers": [[key, dice.key(80), *dice.person(), dice.time(), dice.time()] for key in legacy_keys],
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | _damaged_star(dice)).items():
         dice.shuffle(rows)
         write_export(folder, name, rows)
 
 
+def _damaged_star(dice: _Dice) -> dict[str, list[list]]:
+    """Few distinct keys, so that many are contested, and a fact that has some orders right by the luck of it."""
+    labels = ["Low", "Medium", "High", "HIGH"]
+
+    def measures() -> list:
+        return [dice.maybe(dice.time()), dice.one_of([1, 2]), dice.one_of(_AMOUNTS)]
+
+    orders = [[dice.key(400), dice.key(30), dice.key(12), *measures(), dice.one_of(labels)] for _ in range(400)]
+    fact = [[*order[:3], dice.key(3), *order[3:6]] for order in dice.choices(orders, k=350)]
+    fact += [[dice.key(600), dice.key(90), dice.key(20), dice.key(9), *measures()] for _ in range(60)]
+    members = [[key, key] for key in range(1, 15)] + [[dice.key(40), dice.key(26)] for _ in range(40)]
+    versions = [[dice.key(10) or 1, *dice.product(0)[1:], dice.time(), dice.maybe(dice.time())] for _ in range(120)]
+    star = {
+        "star_silver_orders": orders,
+        "star_fact_orders": fact,
+        "star_dim_customers": [[*keys, *dice.person()] for keys in members],
+        "star_dim_products": [[*version, dice.one_of([True, False])] for version in versions],
+        "star_dim_categories": [[1, "Low"], [2, "Medium"], [2, "High"], [5, "Low"], [None, "High"], [7, None]],
+    }
+    return {name: [[row_id, *row] for row_id, row in enumerate(rows)] for name, rows in star.items()}
+
+
 def write_export(folder: Path, name: str, rows: list[list]) -> None:
     fields = map(str.split, LAYOUTS[name].split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])

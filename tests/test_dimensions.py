@@ -26,7 +26,7 @@ def load(warehouse, load_day, mode, *rows):
 
 
 def test_a_merge_keeps_keys_and_missing_members_and_numbers_new_ones_on(warehouse):
-    warehouse = replace(warehouse, key_buckets=3)
+    warehouse = replace(warehouse, key_span=10, key_parts=3)
     load(warehouse, 1, CustomerLoad.MERGE, (30, "Ash"), (20, "Elm"), (40, "Oak"))
     for _ in range(2):
         assert load(warehouse, 2, CustomerLoad.MERGE, (20, None), (30, "Ash"), (10, "Yew")) == [
@@ -77,8 +77,9 @@ def test_categories_keep_their_keys_and_a_missing_label_is_a_member(spark, wareh
 
 
 def price_dimension(warehouse):
-    table = warehouse.gold("prices", F.floor(F.col("valid_to") / 5))
-    return Type2Dimension(table, warehouse.state("prices"), "key", "time", ["record"])
+    warehouse = replace(warehouse, key_span=2)
+    table = warehouse.gold("prices", warehouse.versions_by_key("key"))
+    return Type2Dimension(table, warehouse.state("prices", warehouse.by_key("key")), "key", "time", ["record"])
 
 
 def states(spark, *rows):

@@ -1,11 +1,12 @@
 """The order fact, its upkeep, and the summaries on it."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from tests.support import at, day, delivered, failing_commit, rows_of
+from tests.support import at, day, delivered, failing_commit, plan_of, rows_of
 from tillhouse.plans import facts, silver
 from tillhouse.plans.summaries import daily_region_sales
 from tillhouse.sources.schemas import small_table
@@ -56,6 +57,16 @@ def test_a_backfill_moves_orders_in_and_out_of_its_year_and_rewrites_no_other(sp
     assert set(fact.version(3).folders) == set(fact.version(2).folders)
 
 
+def test_a_year_or_a_period_is_read_from_its_own_files_alone(spark, warehouse):
+    fact = facts.fact_table(warehouse)
+    times = ["2023-12-31 23:59:59", "2024-01-01", "2024-12-31 23:59:59", "2025-01-01"]
+    fact.create(delivered(spark, "orders", "order_id order_date", *enumerate(map(at, times)), (9, None)))
+    year = facts.read_year(fact, 2024)
+    assert rows_of(year, "order_id") == [(1,), (2,)] and len(year.inputFiles()) == 2
+    by_name = spark.sql(f"SELECT order_id FROM {fact.name} WHERE order_period = '2024-12-01'")
+    assert rows_of(by_name) == [(2,)] and re.search(r"PartitionFilters: \[[^]]*2024-12-01", plan_of(by_name))
+
+
 def test_a_finer_period_takes_effect_as_rows_are_rewritten(spark, warehouse):
     orders = delivered(spark, "orders", "order_id order_date", (1, day(1)), (2, day(2)), (3, day(3)))
     facts.fact_table(warehouse).create(orders)
@@ -101,6 +112,9 @@ def test_a_summary_counts_a_load_once_wherever_it_failed(warehouse, failing):
     apply_load(summary, 1, (1, 1, 1.0, day(1)))
     with failing_commit(getattr(summary, failing)):
         apply_load(summary, 2, *load)
+    if failing == "counted":
+        with pytest.raises(RuntimeError, match="unfinished load"):
+            apply_load(summary, 3, *load)
     for _ in range(2):
         apply_load(summary, 2, *load)
     assert rows_of(summary.read(), "order_count", "revenue") == [(2, 7.0)]

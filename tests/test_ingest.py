@@ -9,9 +9,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import at, failing_commit, rows_of
-from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.ingest import Drift, FileIngest
 
 
@@ -42,32 +42,49 @@ def test_each_file_is_taken_once_across_restarts_and_batches(ingest, drift):
 def test_a_running_ingest_takes_files_as_they_land(ingest):
     drop_file(ingest, "first", id=[1])
     ingest.run()
-    drop_file(ingest, "second", id=[2])
+    drop_file(ingest, "second", id=[2], note=["new"])
     query = ingest.start(interval="100 milliseconds")
     query.processAllAvailable()
     assert query.isActive
     query.stop()
-    assert rows_of(ingest.read()) == [(1,), (2,)]
+    assert rows_of(ingest.read(), "id", "note") == [(1, None), (2, "new")]
 
 
-@pytest.mark.parametrize(("drift", "expected"), [(Drift.FIXED, [(1,), (2,)]), (Drift.WIDEN, [(1, None), (2, "new")])])
-def test_an_added_column_is_taken_only_when_widening(ingest, drift, expected):
-    ingest = replace(ingest, drift=drift)
+@pytest.mark.parametrize(
+    ("drift", "added"), [(Drift.RESCUE, (2, "note", '{"note":"new"}')), (Drift.WIDEN, (2, "new", None, None))]
+)
+def test_an_added_column_is_taken_on_or_rescued(ingest, drift, added):
     drop_file(ingest, "narrow", id=[1])
     ingest.run()
     files = set(ingest.read().inputFiles())
     drop_file(ingest, "wide", note=["new"], id=[2])
+    replace(ingest, drift=drift).run()
+    assert rows_of(ingest.read()) == [(1, *[None] * (len(added) - 1)), added]
+    assert files < set(ingest.read().inputFiles())
+
+
+def test_one_ingest_takes_an_added_column_and_a_changed_type_from_the_new_files_alone(ingest):
+    taken = drop_file(ingest, "typed", id=[1])
+    ingest.run()
+    taken.write_text("not Parquet")  # Corrupted on purpose: reading this footer again would fail.
+    drop_file(ingest, "text", id=["2", "two"], note=["a", "b"])
     ingest.run()
-    assert rows_of(ingest.read()) == expected and files < set(ingest.read().inputFiles())
+    assert rows_of(ingest.read()) == [(None, "b", "id", '{"id":"two"}'), (1, None, None, None), (2, "a", None, None)]
 
 
-def test_a_changed_type_stops_a_widening_ingest_and_bronze_stays_readable(ingest):
-    drop_file(ingest, "typed", id=[1])
+@pytest.mark.parametrize("names", ["abc", "cba"])
+def test_the_first_schema_does_not_depend_on_the_order_of_conflicting_files(ingest, names):
+    for name, ids in zip(names, (["1", "one"], pa.array([2], pa.int32()), [2**40]), strict=True):
+        drop_file(ingest, name, id=ids)
     ingest.run()
-    drop_file(ingest, "text", id=["2"])
-    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMAS"):
-        ingest.run()
-    assert rows_of(ingest.read()) == [(1,)]
+    assert rows_of(ingest.read(), "id", "rescued_columns") == [(None, "id"), (1, None), (2, None), (2**40, None)]
+
+
+def test_a_declared_schema_outranks_the_first_files(ingest):
+    ingest.schemas.widen(StructType.fromDDL("id int"))
+    drop_file(ingest, "text", id=["7"])
+    ingest.run()
+    assert rows_of(ingest.read(), "id") == [(7,)]
 
 
 def test_the_source_may_archive_the_files_that_were_taken(ingest):
@@ -75,24 +92,23 @@ def test_the_source_may_archive_the_files_that_were_taken(ingest):
     ingest.run()
     file.unlink()
     ingest.run()
-    assert rows_of(ingest.read()) == [(1,)]
+    assert rows_of(ingest.read(), "id") == [(1,)]
 
 
-@pytest.mark.parametrize("name", ["copy [1]", "{a}", "what?"])
-def test_a_file_name_that_would_double_other_files_is_refused(ingest, name):
-    drop_file(ingest, "plain name", id=[1])
-    drop_file(ingest, name, id=[2])
-    with pytest.raises(ValueError, match="Rename"):
-        ingest.run()
+def test_pattern_characters_in_file_names_double_no_file(ingest):
+    for number, name in enumerate(["plain name", "copy [1]", "{a}", "what?"]):
+        drop_file(ingest, name, id=[number])
+    ingest.run()
+    assert rows_of(ingest.read(), "id") == [(0,), (1,), (2,), (3,)]
 
 
-def test_rescue_converts_what_fits_and_keeps_the_rest_of_conflicting_files(spark, ingest):
+def test_rescue_converts_what_fits_and_keeps_the_rest_of_conflicting_files(ingest):
     ingest = replace(ingest, drift=Drift.RESCUE)
     drop_file(ingest, "typed", id=[1], quantity=[5])
     ingest.run()
     drop_file(ingest, "text [1]", id=[2, 3], Quantity=[" 6 ", "6 pcs"])
     drop_file(ingest, "wide", id=[4, 5], quantity=[7, 8], note=["gift", None], _rescued_data=["earlier", "kept"])
-    with failing_commit(VersionedTable(spark, ingest.target)):
+    with failing_commit(ingest.table):
         ingest.run()
     ingest.run()
     rows = rows_of(ingest.read())

@@ -1,5 +1,6 @@
 """Runs through all layers, also from the command line. All people and addresses are made up for the tests."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -9,13 +10,15 @@ import pytest
 
 from tests.support import day, failing_commit, rows_of
 from tillhouse.cli import main
-from tillhouse.plans.customers import customer_dimension
-from tillhouse.plans.facts import fact_table
-from tillhouse.plans.lineage import column_lineage, trace
-from tillhouse.plans.medallion import LoadOptions, read_run_log, run_medallion
+from tillhouse.plans.customers import CustomerLoad, customer_dimension, customer_history
+from tillhouse.plans.facts import fact_table, load_fact
+from tillhouse.plans.lineage import column_lineage
+from tillhouse.plans.medallion import LoadOptions, read_rule_log, read_run_log, run_medallion
 from tillhouse.plans.star import read_star
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.directory import all_queries
 from tillhouse.queries.medallion import column_lineage_report
+from tillhouse.session import concurrently
 
 # Sources as a shop system delivers them: text ids, plain dates and no stamps.
 COLUMNS = {
@@ -37,12 +40,14 @@ SECOND_FILES = {
 }
 
 
-def drop_files(warehouse, name, files):
+def drop_files(warehouse, name, files, dated=None):
     for dataset, rows in files.items():
         folder = Path(warehouse.source(dataset))
         folder.mkdir(parents=True, exist_ok=True)
         records = [dict(zip(COLUMNS[dataset], row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records), folder / f"{name}.parquet")
+        if dated:
+            os.utime(folder / f"{name}.parquet", (dated.timestamp(),) * 2)
 
 
 @pytest.mark.parametrize("incremental", [False, True])
@@ -71,6 +76,51 @@ def test_a_run_that_failed_before_the_fact_is_completed_by_the_next(warehouse, i
     assert dict(rows_of(read_run_log(warehouse).where("run_no = 2"), "table_name", "row_count")) == counts
     written = rows_of(fact.read_changed_parts(1, 2)[1], "order_id")
     assert written == ([("O2",), ("O3",)] if incremental else [("O1",), ("O2",), ("O3",)])
+    assert rows_of(read_rule_log(warehouse).where("rule_name = 'rule2'"), "run_no", "checked_count") == [(1, 1), (2, 1)]
+
+
+def test_the_incremental_fact_equals_the_full_one_whatever_changes(warehouse):
+    fact, options = fact_table(warehouse), LoadOptions(CustomerLoad.REFRESH, incremental_fact=True)
+
+    def order(number, amount, quantity=1):
+        return f"O{number}", f"C{number}", "P1", date(2024, number, 1), quantity, amount
+
+    def customer(number, email):
+        return f"C{number}", "ann", "lee", email, "ash", "vale"
+
+    def orders_written(name, dated, **files):
+        before = fact.version().number
+        drop_files(warehouse, name, files, day(dated))
+        run_medallion(warehouse, ["orders", "customers"], options=options)
+        incremental = rows_of(fact.read())
+        load_fact(warehouse)
+        assert incremental == rows_of(fact.read())
+        return [order_id for (order_id,) in rows_of(fact.read_changed_parts(before, before + 1)[1], "order_id")]
+
+    drop_files(warehouse, "oldest", {"orders": [order(1, 20.0)]}, day(10))
+    known = [customer(1, "a@b.example"), customer(3, "c@d.example")]
+    orders_written("newest", 20, orders=[order(2, 10.0), order(3, 30.0), order(4, 30.0)], customers=known)
+    late = [order(5, 30.0), order(1, 20.0, quantity=2)]
+    assert orders_written("back-dated order and correction", 15, orders=late) == ["O1", "O5"]
+    assert orders_written("cut-offs move", 21, orders=[order(6, 1.0), order(7, 1.0)]) == ["O2", "O6", "O7"]
+    assert orders_written("customer leaves", 22, customers=[customer(3, "invalid")]) == ["O3"]
+
+
+def test_customer_history_takes_late_states_and_survives_failed_and_repeated_runs(warehouse):
+    history = customer_history(warehouse).table
+
+    def run(city=None, dated=None):
+        if city:
+            drop_files(warehouse, city, {"customers": [("C1", "ann", "lee", "a@b.example", city, "vale")]}, day(dated))
+        run_medallion(warehouse, ["customers"], options=LoadOptions(customer_history=True))
+
+    run("oak", 9)
+    with failing_commit(history):
+        run("ash", 5)
+    for _ in range(2):
+        run()
+    assert rows_of(history.read(), "city", "is_current") == [("Ash", False), ("Oak", True)]
+    assert history.version().number == 2
 
 
 def test_the_command_line_loads_queries_checks_and_compacts(warehouse, capsys):
@@ -81,8 +131,15 @@ def test_the_command_line_loads_queries_checks_and_compacts(warehouse, capsys):
     drop_files(warehouse, "first", FIRST_FILES)
     assert command("ingest", "--datasets", "orders") == (0, "orders: 2 rows added, 2 in all\n")
     assert "dim_" not in command("run", "--steps", "bronze", "silver")[1]
-    gold_counts = "dim_customers: 1 rows\ndim_products: 1 rows\nfact_orders: 2 rows\n"
-    assert command("run", "--steps", "dimensions", "fact") == (0, gold_counts)
+    assert command("run", "--steps", "dimensions", "fact")[1].splitlines() == [
+        "dim_customers: 1 rows",
+        "dim_products: 1 rows",
+        "  rule2: 0 of 1 products dropped",
+        "fact_orders: 2 rows",
+        "  order_id: 0 of 2 orders dropped",
+    ]
+    assert (read_run_log(warehouse).count(), read_rule_log(warehouse).count()) == (11, 5)
+    assert "Acorn" in command("report", "customers")[1]
     assert "|30.0 " in command("sql", f"SELECT sum(total_amount) FROM {warehouse.namespace}_gold.fact_orders")[1]
     assert command("check")[0] == 0
     assert ("category", "category") in rows_of(column_lineage(warehouse), "gold_column", "bronze_column")
@@ -92,7 +149,6 @@ def test_the_command_line_loads_queries_checks_and_compacts(warehouse, capsys):
     status, report = command("check")
     assert status == 1 and "one_row_per_order: 4 of 4 fail" in report
     assert command("compact", "--most-writes", "1") == (0, f"{fact.path}\n")
-    assert command("expired", "--keep-versions", "1")[1].split() == fact.expired_folders(1) != []
 
 
 def test_the_command_line_replays_exports_and_runs_ready_made_queries(spark, warehouse, odd_exports, capsys):
@@ -124,6 +180,35 @@ def test_lineage_leads_from_gold_columns_back_to_bronze(spark, odd_exports):
     assert filled == [(len(emails), len(emails) - emails.null_count)]
 
 
-def test_a_gold_column_that_nothing_explains_is_an_error():
+def test_changed_bronze_columns_change_exactly_the_gold_columns_that_lineage_names(spark):
+    def loaded(quantity, last_name, brand):
+        warehouse = Warehouse.scratch(spark)
+        files = {
+            "orders": [("O1", "C1", "P1", date(2024, 5, 1), quantity, 20.0)],
+            "customers": [("C1", "ann", last_name, "a@b.example", "ash", "vale")],
+            "products": [("P1", "Lamp", "Home", brand, 10.0)],
+        }
+        drop_files(warehouse, "first", files, day(1))
+        run_medallion(warehouse, files, load_time=day(2))
+        return warehouse
+
+    one, other = concurrently(spark, lambda: loaded(1, "lee", "Acorn"), lambda: loaded(2, "ek", "Birch"))
+    changed = set()
+    for table in ("fact_orders", "dim_customers", "dim_products", "dim_order_category"):
+        # A record's number comes from the path of its file, which differs between the two.
+        before, after = (side.gold(table).read().drop("record_id").first().asDict() for side in (one, other))
+        changed |= {(f"gold.{table}", name) for name in before if before[name] != after[name]}
+    lineage = column_lineage(one)
+    named = lineage.where("bronze_column IN ('quantity', 'last_name', 'brand')")
+    assert set(rows_of(named, "gold_table", "gold_column")) == changed and len(changed) == 5
+    assert rows_of(lineage.where("gold_column = 'valid_from'"), "bronze_column") == [("updated_at",)]
+
+
+def test_lineage_follows_the_options_of_the_run_and_refuses_an_unexplained_column(warehouse):
+    drop_files(warehouse, "first", FIRST_FILES)
+    run_medallion(warehouse, ["products"], options=LoadOptions(products_by_load_time=True))
+    assert rows_of(column_lineage(warehouse).where("gold_column = 'valid_from'"), "silver_column") == [(None,)]
+    table = warehouse.gold("dim_products")
+    table.overwrite(table.read().selectExpr("*", "1 AS loyalty"))
     with pytest.raises(LookupError, match="loyalty"):
-        list(trace("gold.dim_customers", "loyalty", {"gold.dim_customers": ["loyalty"], "silver.customers": []}))
+        column_lineage(warehouse)

@@ -146,15 +146,28 @@ def test_any_path_can_hold_a_table(spark, warehouse, tmp_path, root):
     assert rows_of(spark.table(table.name)) == [(1, "c"), (2, "b")]
 
 
-def test_compaction_keeps_the_rows_and_lets_the_old_folders_expire(spark, warehouse):
-    table = warehouse.gold("items")
+def test_compaction_keeps_rows_and_partitions_without_being_told_the_division(spark, warehouse):
+    table = warehouse.gold("items", F.col("shelf"))
     for number in range(3):
-        table.append(items(spark, (number, "a")))
-    assert table.version().write_count == 3 and table.expired_folders(keep_versions=1) == []
-    table.compact()
+        table.append(items(spark, (number, "007"), (number, None)))
+    assert table.version().write_count == 3
+    warehouse.gold("items").compact()
     assert table.version().write_count == 1 and rows_of(table.read()) == rows_of(table.read(3))
-    assert table.expired_folders(keep_versions=2) == []
-    assert [Path(folder).is_dir() for folder in table.expired_folders(keep_versions=1)] == [True] * 3
+    assert rows_of(table.read_parts(items(spark, (9, "007")))) == [(number, "007") for number in range(3)]
+
+
+def test_an_external_table_follows_overwrites_and_outlives_its_name(spark, warehouse):
+    table = warehouse.silver("regions")
+    table.overwrite(items(spark))
+    assert rows_of(spark.table(table.name)) == []
+    table.overwrite(items(spark, (1, "a")))
+    table.overwrite(spark.table(table.name).withColumn("weight", F.lit(5)))
+    assert rows_of(spark.table(table.name)) == [(1, "a", 5)]
+    spark.sql(f"DROP TABLE {table.name}")
+    assert rows_of(warehouse.read_by_name(table)) == [(1, "a", 5)]
+    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+    with pytest.raises(ValueError, match="only be overwritten"):
+        table.append(items(spark))
 
 
 def test_a_journal_finds_its_newest_entry_at_any_length(spark, tmp_path):
@@ -172,8 +185,7 @@ def test_the_backlog_is_what_a_derived_table_has_not_committed(spark, warehouse)
     assert backlog(log, derived) is None
     log.append(items(spark, (2, "b")))
     log.append(items(spark, (3, "c")))
-    applied, pending, _ = backlog(log, derived)
-    assert (rows_of(applied), rows_of(pending)) == ([(1, "a")], [(2, "b"), (3, "c")])
+    assert rows_of(backlog(log, derived).pending) == [(2, "b"), (3, "c")]
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from tillhouse.plans import upkeep
 from tillhouse.plans.bronze import ingest_datasets
 from tillhouse.plans.customers import CustomerLoad
-from tillhouse.plans.medallion import LoadOptions, Step, replay_medallion, run_medallion
+from tillhouse.plans.lineage import column_lineage
+from tillhouse.plans.medallion import LoadOptions, Step, read_rule_log, read_run_log, replay_medallion, run_medallion
 from tillhouse.plans.star import check_star
 from tillhouse.plans.warehouse import PERIODS, LoadReport, Warehouse
 from tillhouse.queries.directory import all_queries
+from tillhouse.reports.gold import customer_sales, region_sales
 from tillhouse.retail import DATASETS
 from tillhouse.session import job_session
 from tillhouse.sources.exports import deliveries, read_raws
@@ -22,6 +24,14 @@ from tillhouse.streaming.ingest import Drift
 
 Arguments = argparse.Namespace
 
+_REPORTS = {
+    "customers": customer_sales,
+    "regions": region_sales,
+    "runs": read_run_log,
+    "rules": read_rule_log,
+    "lineage": column_lineage,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -78,10 +88,9 @@ def _compact(arguments: Arguments) -> None:
         print(path)
 
 
-def _expired(arguments: Arguments) -> None:
-    """List the folders that only old table versions read; nothing is removed."""
-    for folder in upkeep.expired_folders(_warehouse(arguments), arguments.keep_versions):
-        print(folder)
+def _report(arguments: Arguments) -> None:
+    """Report on a loaded warehouse: sales from the gold star, the logs of its runs, or column lineage."""
+    _deliver(_REPORTS[arguments.name](_warehouse(arguments)), arguments)
 
 
 def _query(arguments: Arguments) -> None:
@@ -103,6 +112,8 @@ def _warehouse(arguments: Arguments) -> Warehouse:
         drift=arguments.drift,
         source_root=arguments.source_root,
         period=arguments.period,
+        key_span=arguments.key_span,
+        key_parts=arguments.key_parts,
     )
 
 
@@ -112,12 +123,15 @@ def _load_options(arguments: Arguments) -> LoadOptions:
         track_product_changes=arguments.track_product_changes,
         products_by_load_time=arguments.products_by_load_time,
         incremental_fact=arguments.incremental_fact,
+        customer_history=arguments.customer_history,
     )
 
 
 def _print_row_counts(reports: Iterable[LoadReport]) -> None:
     for report in reports:
         print(f"{report.table}: {report.row_count} rows")
+        for rule in report.rules:
+            print(f"  {rule.rule_name}: {rule.failed_count} of {rule.checked_count} {rule.dataset} dropped")
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
@@ -132,8 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--root", required=True, help="the folder that holds all layers")
     place.add_argument("--source-root", help="the folder with a subfolder of files per data set (default: ROOT/source)")
     place.add_argument("--namespace", default="retail", help="the prefix of the catalog schemas")
-    place.add_argument("--drift", type=Drift, choices=Drift, default=Drift.WIDEN, help="how changed layouts are met")
-    place.add_argument("--period", choices=PERIODS, default="year", help="how finely facts are divided by date")
+    place.add_argument("--drift", type=Drift, choices=Drift, default=Drift.WIDEN, help="what becomes of new columns")
+    place.add_argument("--period", choices=PERIODS, help="how finely facts are divided by date")
+    place.add_argument("--key-span", type=int, help="how many consecutive ids share a part of a dimension")
+    place.add_argument("--key-parts", type=int, help="how many parts a dimension has at most")
     datasets.add_argument("--datasets", nargs="+", default=list(DATASETS), help="default: all four")
     load.add_argument(
         "--customer-load", type=CustomerLoad, choices=CustomerLoad, default="merge", help="how known customers are met"
@@ -141,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--track-product-changes", action="store_true", help="give changed products new versions")
     load.add_argument("--products-by-load-time", action="store_true", help="date versions by the load that saw them")
     load.add_argument("--incremental-fact", action="store_true", help="upsert only the orders that have changed")
+    load.add_argument("--customer-history", action="store_true", help="also keep every version of each customer")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
 
@@ -164,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, place)
     add("sql", _sql, place, result).add_argument("statement")
     add("compact", _compact, place).add_argument("--most-writes", type=int, default=50)
-    add("expired", _expired, place).add_argument("--keep-versions", type=int, default=10)
+    add("report", _report, place, result).add_argument("name", choices=_REPORTS)
     query = add("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--exports", required=True, help=exports_help)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CALENDAR_PARTS = ("year", "month", "quarter", "month_name")
 # Short English month names. Picking one is far cheaper than formatting a date for every row.
 _MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 

@@ -11,6 +11,8 @@ from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.slices import Slices, plan_slices
 from tillhouse.operators.windows import OrderedRows, following, ordered, previous, row_number
 
+VALIDITY = ("valid_from", "valid_to", "is_current")
+
 
 @dataclass(frozen=True)
 class History:
@@ -37,14 +39,15 @@ class History:
         """The states that differ from the one before, whose tracked values are in the struct ``before``."""
         return self._version_starts(rows, self.plan(rows)).result().where(F.col("before").isNotNull())
 
-    def versions(self, rows: DataFrame, slices: Slices | None = None) -> DataFrame:
+    def versions(self, rows: DataFrame) -> DataFrame:
         """One row per version: key, ``version_no``, values, ``valid_from``, ``valid_to``, ``is_current``.
 
         A version holds from ``valid_from``, inclusive, to ``valid_to``, exclusive; the last has no end.
         """
         start = F.col(self.sequence)
         return (
-            self._version_starts(rows, slices or self.plan(rows))
+            self._version_starts(rows, self.plan(rows))
+            .settled()
             .add(version_no=row_number(), valid_to=following(start))
             .result()
             .select(

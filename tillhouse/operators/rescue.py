@@ -50,5 +50,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*columns, names.alias(RESCUED_NAMES), rescued.alias(RESCUE_COLUMN))
 
 
+def rescued_text(name: str) -> Column:
+    """The text that ``conform`` rescued from a column; null if it did not."""
+    texts = F.from_json(F.when(F.isnotnull(RESCUED_NAMES), F.col(RESCUE_COLUMN)), "map<string,string>")
+    return F.try_element_at(texts, F.lit(name))
+
+
 def _text(field: StructField) -> Column:
     return F.col(quoted(field.name)).cast("string")

@@ -11,9 +11,11 @@ from tillhouse.operators.columns import having, rename
 from tillhouse.operators.dedup import earliest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import compare, differs_from_stored, stored
-from tillhouse.plans.dimensions import Type1Dimension
+from tillhouse.plans.dimensions import Type1Dimension, Type2Dimension
+from tillhouse.plans.lineage import record_lineage
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import CUSTOMER_HISTORY, CUSTOMERS, standard_casing, valid_customer_states
+from tillhouse.sources.backlog import backlog
 from tillhouse.sources.versioned_table import VersionedTable
 
 CUSTOMER_KEY = "dim_customer_key"
@@ -61,9 +63,33 @@ def load_customer_dimension(
         update_when=update_when,
         replace=mode is CustomerLoad.REFRESH,
     )
+    derived = dimension.derived_from | dict.fromkeys([*on_insert, "change_count"], ())
+    record_lineage(warehouse, "gold.dim_customers", "load_customer_dimension", "silver.customers", derived)
     return report_load("dim_customers", dimension.table)
 
 
+def customer_history(warehouse: Warehouse) -> Type2Dimension:
+    """The versions of each customer's cleaned values, as the layered load keeps them run by run."""
+    sequence, *tie_breakers = CUSTOMERS.order
+    versions = warehouse.gold("dim_customer_history", warehouse.versions_by_key(CUSTOMERS.key))
+    states = warehouse.silver("customer_states", warehouse.by_key(CUSTOMERS.key))
+    return Type2Dimension(versions, states, CUSTOMERS.key, sequence, tie_breakers)
+
+
+def load_customer_history(warehouse: Warehouse) -> LoadReport:
+    """Merge the valid states that bronze has gained since the last load, however old, into the history."""
+    history = customer_history(warehouse)
+    if arrived := backlog(warehouse.bronze(CUSTOMERS.name).table, history.states):
+        states = valid_customer_states(arrived.pending).select(CUSTOMERS.key, *CUSTOMERS.order, *CUSTOMERS.values)
+        history.merge(standard_casing(states), notes=arrived.notes)
+    else:
+        history.catch_up()
+    job = "load_customer_history"
+    record_lineage(warehouse, "silver.customer_states", job, "bronze.customers", {})
+    record_lineage(warehouse, "gold.dim_customer_history", job, "silver.customer_states", history.derived_from)
+    return report_load("dim_customer_history", history.table)
+
+
 def preview_load(dimension: DataFrame, customers: DataFrame) -> DataFrame:
     """Class each customer as ``new``, ``changed``, ``unchanged`` or ``missing`` from the load; case is ignored."""
     compared = compare(dimension, customers, [CUSTOMERS.key], CUSTOMERS.values, ignore_case=True)

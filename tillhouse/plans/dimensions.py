@@ -6,17 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.history import History
+from tillhouse.operators.history import VALIDITY, History
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import is_new, stored, unseen, with_stored
-from tillhouse.session import concurrently
 from tillhouse.sources.backlog import Backlog, backlog
 from tillhouse.sources.schemas import align, quoted, widen
 from tillhouse.sources.scratch import temporary_scratch
-from tillhouse.sources.versioned_table import Batch, VersionedTable
+from tillhouse.sources.versioned_table import Batch, Notes, VersionedTable
 
-_RESERVED_KEYS = "keys_reserved_through"
+_HIGHEST_KEY = "highest_key"
 
 
 @dataclass(frozen=True)
@@ -24,32 +23,45 @@ class Type1Dimension:
     """One row per ``natural_key``, under a ``surrogate_key`` that never changes and is never used again.
 
     New members are numbered without gaps above the highest key so far, in the order of their natural keys.
-    Incoming rows must have unique, non-null natural keys.
+    Incoming rows must have unique, non-null natural keys. The table may be divided by that key, and a load then
+    reads and rewrites only the parts of its own members.
     """
 
     table: VersionedTable
     natural_key: str
     surrogate_key: str
 
-    def adopt(self, members: DataFrame, reserved_through: int = 0) -> None:
-        """Create the dimension from rows that have keys already. New keys start above the reserved ones."""
-        self.table.create(members, notes={_RESERVED_KEYS: reserved_through})
+    @property
+    def derived_from(self) -> dict[str, Sequence[str]]:
+        """The columns that the dimension adds, each with those that it takes its values from."""
+        return {self.surrogate_key: (self.natural_key,)}
+
+    def adopt(self, members: DataFrame, reserved_through: int = 0, replace: bool = False) -> None:
+        """Create the dimension, or ``replace`` it, from rows that have keys. New keys start above the reserved ones."""
+        in_use = members.agg(F.max(self.surrogate_key)).first()[0] or 0
+        notes = {_HIGHEST_KEY: max(in_use, reserved_through, self.highest_key())}
+        if replace:
+            self.table.overwrite(members, replace_schema=True, notes=notes)
+        else:
+            self.table.create(members, notes)
 
     def highest_key(self) -> int:
-        """The highest key ever handed out, also to members that have gone since; 0 if there is none."""
+        """The highest key ever handed out, also to members that have gone since; 0 if there is none.
+
+        Each load commits it with its rows. Only a table that was written some other way is scanned.
+        """
         version = self.table.version()
-        in_use = self.table.read().agg(F.max(self.surrogate_key)).first()[0] if version.number else None
-        return max(in_use or 0, version.notes.get(_RESERVED_KEYS, 0))
+        if version.number and _HIGHEST_KEY not in version.notes:
+            return self.table.read().agg(F.max(self.surrogate_key)).first()[0] or 0
+        return version.notes.get(_HIGHEST_KEY, 0)
 
     def add_unseen(self, incoming: DataFrame) -> None:
         """Insert the members that the dimension lacks and leave the others as they are."""
-        known = self.table.read_or_empty(incoming.schema)
         with temporary_scratch(self.table.spark) as scratch:
-            newcomers = scratch.store(unseen(incoming, known, [self.natural_key]))
-            if self.table.exists() and newcomers.isEmpty():
-                return
-            keyed = assign_keys(newcomers, self.surrogate_key, [self.natural_key], self.highest_key())
-            self.table.append(keyed.select(self.surrogate_key, *newcomers.columns))
+            newcomers = scratch.store(unseen(incoming, self.table.read_parts(incoming), [self.natural_key]))
+            keyed, notes = self._with_new_keys(newcomers)
+            if not notes.items() <= self.table.version().notes.items():
+                self.table.append(keyed.select(self.surrogate_key, *newcomers.columns), notes=notes)
 
     def merge(
         self,
@@ -75,16 +87,21 @@ class Type1Dimension:
             return
         changes = self._changes(incoming, on_insert or {}, on_update or {}, update_when, replace)
         with temporary_scratch(self.table.spark) as scratch:
-            changes, highest = concurrently(self.table.spark, lambda: scratch.store(changes), self.highest_key)
-            unkeyed = F.isnull(self.surrogate_key)
-            inserts = assign_keys(changes.where(unkeyed), self.surrogate_key, [self.natural_key], highest)
+            changes, unkeyed = scratch.store(changes), F.isnull(self.surrogate_key)
+            inserts, notes = self._with_new_keys(changes.where(unkeyed))
             updates = changes.where(~unkeyed)
             rows = updates.unionByName(inserts)
             if replace:
-                self.table.overwrite(rows, replace_schema=True, notes={_RESERVED_KEYS: highest})
+                self.table.overwrite(rows, replace_schema=True, notes=notes)
             else:
-                with self.table.matching(updates, [self.natural_key]) as outdated:
-                    self.table.replace(outdated, rows, batch=batch)
+                with self.table.matching(updates, [self.natural_key], same_part=True) as outdated:
+                    self.table.replace(outdated, rows, batch=batch, notes=notes)
+
+    def _with_new_keys(self, newcomers: DataFrame) -> tuple[DataFrame, Notes]:
+        """The rows with the next keys, and the note of the last one to commit with them."""
+        highest = self.highest_key()
+        keyed = assign_keys(newcomers, self.surrogate_key, [self.natural_key], highest)
+        return keyed, {_HIGHEST_KEY: highest + newcomers.count()}
 
     def _changes(
         self,
@@ -97,7 +114,7 @@ class Type1Dimension:
         """The rows to write, with a null surrogate key for new members."""
         no_key = F.lit(None).cast("bigint").alias(self.surrogate_key)
         layout = incoming.select(no_key, "*").withColumns(dict(on_insert)).schema
-        target = self.table.read_or_empty(layout)
+        target = self.table.read_parts(incoming, layout)
         schema = widen(None if replace else target.schema, layout)
 
         def value(name: str) -> Column:
@@ -119,6 +136,9 @@ class Type2Dimension:
 
     ``states`` logs everything received. The versions alone would not do: a re-send that changed nothing
     starts a version as soon as a late state lands before it.
+
+    The log may be divided by key, and the versions by key and ``is_current``. A merge then reads only the parts
+    of its own keys, and rewrites closed versions only where a late state reaches back among them.
     """
 
     table: VersionedTable
@@ -128,38 +148,48 @@ class Type2Dimension:
     tie_breakers: Sequence[str] = ()
     untracked: Sequence[str] = ()
 
-    def merge(self, incoming: DataFrame, batch: Batch | None = None) -> None:
-        """Apply new states. Per key, only the versions from the earliest new state on are rebuilt."""
-        self.states.append(self._history_of(incoming).states(incoming), batch=batch)
+    @property
+    def derived_from(self) -> dict[str, Sequence[str]]:
+        """The columns that the dimension adds, each with those that it takes its values from."""
+        return dict.fromkeys(VALIDITY, (self.sequence,))
+
+    def merge(self, incoming: DataFrame, batch: Batch | None = None, notes: Notes | None = None) -> None:
+        """Log new states, with the ``notes``, and apply them."""
+        self.states.append(self._history_of(incoming).states(incoming), batch=batch, notes=notes)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Apply what is logged and not yet applied. Per key, versions are rebuilt from the earliest such state on."""
         states = backlog(self.states, self.table)
         if states is None:
             self.table.register()
         elif self.table.exists():
             self._rebuild(states)
         else:
-            self.table.create(self._versions(states.pending, states.pending), states.notes)
+            self.table.create(self._versions(states.pending), states.notes)
 
     def _history_of(self, states: DataFrame) -> History:
         other = {self.key, self.sequence, *self.tie_breakers, *self.untracked}
         tracked = [name for name in states.columns if name not in other]
         return History(self.key, tracked, self.sequence, self.tie_breakers)
 
-    def _versions(self, states: DataFrame, log: DataFrame) -> DataFrame:
-        history = self._history_of(log)
-        return history.versions(states, history.plan(log)).drop("version_no")
+    def _versions(self, states: DataFrame) -> DataFrame:
+        return self._history_of(states).versions(states).drop("version_no")
 
     def _rebuild(self, states: Backlog) -> None:
         key, sequence, start = self.key, F.col(self.sequence), F.col("_start")
         earliest = states.pending.groupBy(key).agg(F.min(sequence).alias("_start"))
+        open_and_closed = F.explode(F.lit([True, False])).alias("is_current")
+        versions = self.table.read_parts(states.pending.select(key, open_and_closed))
         with temporary_scratch(self.table.spark) as scratch:
             # A version that ends just as a new state starts is outdated too: that state may prolong it.
             outdated = scratch.store(
-                lookup(self.table.read().select(key, "valid_from", "valid_to"), earliest, [key])
+                lookup(versions.select(key, *VALIDITY), earliest, [key])
                 .where(start.isNotNull() & (F.isnull("valid_to") | (F.col("valid_to") >= start)))
-                .select(key, "valid_from")
+                .select(key, "valid_from", "is_current")
             )
-            starts = earliest.union(outdated).groupBy(key).agg(F.min(start).alias("_start"))
-            log = self.states.read()
-            rebuilt = self._versions(lookup(log, starts, [key]).where(sequence >= start), log)
-            with self.table.matching(outdated, outdated.columns) as match:
+            starts = earliest.union(outdated.drop("is_current")).groupBy(key).agg(F.min(start).alias("_start"))
+            log = lookup(self.states.read_parts(states.pending), starts, [key]).where(sequence >= start)
+            rebuilt = self._versions(scratch.store(log.drop("_start")))
+            with self.table.matching(outdated, [key, "valid_from"], same_part=True) as match:
                 self.table.replace(match, rebuilt, notes=states.notes)

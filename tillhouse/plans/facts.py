@@ -1,16 +1,19 @@
 """Gold: the order fact and the small dimension of order categories."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
-from tillhouse.operators.joins import join_on, lookup, with_known_key
+from tillhouse.functions.dates import each_day, moment
+from tillhouse.operators.joins import lookup, with_known_key
 from tillhouse.operators.merge import compare, differs_from_stored, is_new, sharing_keys, with_stored
 from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
 from tillhouse.plans.dimensions import Type1Dimension
+from tillhouse.plans.lineage import record_lineage
 from tillhouse.plans.products import product_dimension
-from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
-from tillhouse.retail import ORDERS, current_orders
+from tillhouse.plans.warehouse import LoadReport, RuleCount, Warehouse, report_load
+from tillhouse.retail import CUSTOMERS, ORDERS, PRODUCTS, current_orders
 from tillhouse.sources.schemas import no_rows
 from tillhouse.sources.scratch import Scratch, temporary_scratch
 from tillhouse.sources.versioned_table import VersionedTable
@@ -19,22 +22,26 @@ PRODUCT_KEY = "dim_product_key"
 CATEGORY_KEY = "dim_category_key"
 UNKNOWN_CATEGORY = "0"
 
-# Silver columns that a dimension key stands for, or that follow from other rows or from the order date.
-_NOT_IN_FACT = ("customer_id", "product_id", "order_category", "order_value_rank_year", "year", "quarter", "month")
+# Each dimension key, and the silver column that it stands for.
+REFERENCES = {CUSTOMER_KEY: CUSTOMERS.key, PRODUCT_KEY: PRODUCTS.key, CATEGORY_KEY: "order_category"}
+# The other silver columns that the fact leaves out follow from other rows or from the order date.
+_NOT_IN_FACT = (*REFERENCES.values(), "order_value_rank_year", "year", "quarter", "month")
 
 
 def fact_table(warehouse: Warehouse) -> VersionedTable:
-    return warehouse.gold("fact_orders", warehouse.by_period())
+    """Its catalog name also shows ``order_period``, the first day of the period, by which SQL prunes files."""
+    return warehouse.gold("fact_orders", warehouse.by_period(), "order_period")
 
 
 def category_dimension(warehouse: Warehouse) -> Type1Dimension:
-    return Type1Dimension(warehouse.gold("dim_order_category"), "order_category", CATEGORY_KEY)
+    return Type1Dimension(warehouse.gold("dim_order_category"), REFERENCES[CATEGORY_KEY], CATEGORY_KEY)
 
 
 def load_categories(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Add the orders' categories to the stored dimension, where known ones keep their keys, and return it."""
     dimension = category_dimension(warehouse)
     dimension.add_unseen(_with_known_category(orders).select("order_category").distinct())
+    record_lineage(warehouse, "gold.dim_order_category", "load_categories", "silver.orders", dimension.derived_from)
     return dimension.table.read()
 
 
@@ -52,10 +59,11 @@ def build_fact(
     only the open version is joined, so versions never multiply orders.
     """
     measures = [name for name in orders.columns if name != ORDERS.key and name not in _NOT_IN_FACT]
-    fact = current_orders(orders, "customer_id", "product_id", "order_category", *measures)
-    fact = lookup(fact, customers.select("customer_id", CUSTOMER_KEY), ["customer_id"], estimate_from=orders)
-    fact = with_known_key(fact, products.where("is_current"), "product_id", PRODUCT_KEY, scratch, source=orders)
-    return with_category_key(fact, categories).select(ORDERS.key, CUSTOMER_KEY, PRODUCT_KEY, CATEGORY_KEY, *measures)
+    customer_id, product_id = REFERENCES[CUSTOMER_KEY], REFERENCES[PRODUCT_KEY]
+    fact = current_orders(orders, *REFERENCES.values(), *measures)
+    fact = lookup(fact, customers.select(customer_id, CUSTOMER_KEY), [customer_id], estimate_from=orders)
+    fact = with_known_key(fact, products.where("is_current"), product_id, PRODUCT_KEY, scratch, source=orders)
+    return with_category_key(fact, categories).select(ORDERS.key, *REFERENCES, *measures)
 
 
 def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadReport:
@@ -65,31 +73,36 @@ def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadRepo
     """
     if orders is None:
         orders = warehouse.read_by_name(warehouse.silver("orders"))
-    fact = fact_table(warehouse)
-    with temporary_scratch(warehouse.spark) as scratch, fact.matching(current_orders(orders), [ORDERS.key]) as outdated:
-        fact.replace(outdated, _fact_rows(warehouse, orders, scratch))
-    return report_load("fact_orders", fact)
+    with temporary_scratch(warehouse.spark) as scratch:
+        fact_table(warehouse).upsert(build_fact(orders, *_dimensions(warehouse, orders), scratch), [ORDERS.key])
+    return _report(warehouse, orders, "load_fact")
 
 
 def load_fact_increment(warehouse: Warehouse) -> LoadReport:
-    """Upsert only the orders landed since the last load, and those whose customer or product has arrived since.
+    """Reach the same fact as ``load_fact``, but write only the orders whose state or one of whose keys differs.
 
-    The result is that of ``load_fact``, except that an untouched order keeps its category when the cut-offs
-    move. Files must be ingested in the order in which they land, and dimensions must not lose members.
+    The stamps name an order's state, so only they and the keys are compared. That finds new and corrected orders
+    however old their files are, members that have come or gone, and categories that have moved with the cut-offs.
     """
-    fact = fact_table(warehouse)
-    landed_through = fact.read().agg(F.max("landed_at")).first()[0] if fact.exists() else None
-    if landed_through is None:
-        return load_fact(warehouse)
-    orders, recent = warehouse.read_by_name(warehouse.silver("orders")), F.col("landed_at") >= moment(landed_through)
-    compared = [ORDERS.key, "record_id", CUSTOMER_KEY, PRODUCT_KEY]
+    fact, orders = fact_table(warehouse), warehouse.read_by_name(warehouse.silver("orders"))
+    if not fact.exists():
+        return load_fact(warehouse, orders)
+    dimensions = _dimensions(warehouse, orders)
     with temporary_scratch(warehouse.spark) as scratch:
-        unsettled = fact.read().where(recent | F.isnull(CUSTOMER_KEY) | F.isnull(PRODUCT_KEY))
-        unsettled = scratch.store(unsettled.select(*compared))
-        earlier = sharing_keys(orders.where(~recent), unsettled, [ORDERS.key], scratch)
-        rows = _fact_rows(warehouse, scratch.store(orders.where(recent).unionByName(earlier)), scratch)
-        fact.upsert(join_on(rows, unsettled, compared, "anti", nulls_match=True), [ORDERS.key])
-    return report_load("fact_orders", fact)
+        due = build_fact(orders.select(ORDERS.key, *ORDERS.order, *REFERENCES.values()), *dimensions, scratch)
+        compared = with_stored(due, fact.read().select(*due.columns), [ORDERS.key])
+        outdated = scratch.store(compared.where(is_new() | differs_from_stored(due.columns)).select(ORDERS.key))
+        changed = scratch.store(sharing_keys(orders, outdated, [ORDERS.key], scratch))
+        fact.upsert(build_fact(changed, *dimensions, scratch), [ORDERS.key])
+    return _report(warehouse, orders, "load_fact_increment")
+
+
+def read_year(fact: VersionedTable, year: int) -> DataFrame:
+    """The orders dated in a year. Only the files of its periods are opened."""
+    first, next_first = date(year, 1, 1), date(year + 1, 1, 1)
+    days = fact.spark.range(1).select(each_day(first, date(year, 12, 31)).alias("order_date"))
+    ordered_at = F.col("order_date")
+    return fact.read_parts(days).where((ordered_at >= moment(first)) & (ordered_at < moment(next_first)))
 
 
 def upsert_order_load(fact: VersionedTable, delivered: DataFrame, load_no: int) -> None:
@@ -107,7 +120,7 @@ def backfill_year(fact: VersionedTable, orders: DataFrame, year: int) -> None:
     Rows that are already right are not written, so only the periods that really change are rewritten.
     """
     in_year = F.year("order_date") == year
-    matched = with_stored(orders, fact.read().where(in_year), [ORDERS.key])
+    matched = with_stored(orders, read_year(fact, year), [ORDERS.key])
     changed = matched.where(F.when(is_new(), in_year).otherwise(differs_from_stored(orders.columns)))
     fact.upsert(changed.select(*orders.columns), [ORDERS.key])
 
@@ -134,7 +147,9 @@ def version_diff(fact: VersionedTable, old_version: int, new_version: int) -> Da
     )
 
 
-def _fact_rows(warehouse: Warehouse, orders: DataFrame, scratch: Scratch) -> DataFrame:
+def _dimensions(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The customers, the products, and the categories with those of the orders added."""
+
     def members(table: VersionedTable, key: str, other_column: str) -> DataFrame:
         if table.exists():
             return warehouse.read_by_name(table)
@@ -142,7 +157,18 @@ def _fact_rows(warehouse: Warehouse, orders: DataFrame, scratch: Scratch) -> Dat
 
     customers = members(customer_dimension(warehouse).table, "customer_id", f"{CUSTOMER_KEY} bigint")
     products = members(product_dimension(warehouse).table, "product_id", "is_current boolean")
-    return build_fact(orders, customers, products, load_categories(warehouse, orders), scratch)
+    return customers, products, load_categories(warehouse, orders)
+
+
+def _report(warehouse: Warehouse, orders: DataFrame, job: str) -> LoadReport:
+    derived = {key: [column] for key, column in REFERENCES.items()}
+    for key, dataset in ((CUSTOMER_KEY, CUSTOMERS), (PRODUCT_KEY, PRODUCTS)):
+        if warehouse.gold(f"dim_{dataset.name}").exists():
+            derived[key].append(f"silver.{dataset.name}.{dataset.key}")
+    record_lineage(warehouse, "gold.fact_orders", job, "silver.orders", derived)
+    checked, failed = orders.agg(F.count("*"), F.count_if(F.isnull(ORDERS.key))).first()
+    rules = [RuleCount(ORDERS.name, ORDERS.key, checked, failed)]
+    return report_load("fact_orders", fact_table(warehouse), rules=rules)
 
 
 def _with_known_category(orders: DataFrame) -> DataFrame:

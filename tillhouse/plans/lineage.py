@@ -1,80 +1,41 @@
-"""Column lineage of the gold star: which silver and bronze columns each gold column comes from.
+"""Column lineage of the gold tables: which silver and bronze columns each of their columns comes from.
 
-A job is taken to pass a column on under its own name unless ``JOBS`` says otherwise. The lineage is resolved
-against the stored tables, so columns that a source adds later appear by themselves, and a column that
-nothing explains is an error instead of a silent gap.
+Each job records the inputs of the columns it computes, from the definitions that it has just run with. Any other
+column is passed on under its own name. The records are resolved against the stored tables, so columns that a source
+adds later appear by themselves, and a column that nothing explains is an error instead of a silent gap.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.profile import profile
+from tillhouse.operators.columns import having, stack
+from tillhouse.operators.profile import null_counts
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import for_each
+from tillhouse.sources.files import names_in
 from tillhouse.sources.schemas import small_table
+from tillhouse.sources.scratch import materialize
+
+_INGEST_JOB = "ingest"
+_LAYERS = ("gold", "silver", "bronze")
+_SHOWN = ("table", "column", "job", "rows", "filled")
 
 
-@dataclass(frozen=True)
-class Job:
-    """A job that makes a table from ``source``. ``derived`` lists the inputs of each column it computes.
+def record_lineage(
+    warehouse: Warehouse, table: str, job: str, source: str, derived: Mapping[str, Sequence[str]]
+) -> None:
+    """Note that ``job`` makes ``table`` from ``source``, both named ``layer.table``, and what it computes from what.
 
-    An input is a column of the source, or ``layer.table.column`` of another table. Columns that only decide
+    An input is a column of the source, another derived column, or ``layer.table.column``. Columns that only decide
     which rows are kept are not inputs, and a column without inputs is set by the job itself.
     """
 
-    name: str
-    source: str
-    derived: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-
-_CALENDAR = dict.fromkeys(("year", "month", "quarter", "month_name"), ("order_date",))
-_VALIDITY = dict.fromkeys(("valid_from", "valid_to", "is_current"), ("updated_at",))
-
-JOBS = {
-    "silver.customers": Job(
-        "load_customers", "bronze.customers", {"full_name": ("first_name", "last_name"), "domains": ("email",)}
-    ),
-    "silver.orders": Job(
-        "load_orders",
-        "bronze.orders",
-        {
-            "unit_price": ("total_amount", "quantity"),
-            "order_category": ("total_amount",),
-            "order_value_rank_year": ("total_amount", "order_date"),
-            **_CALENDAR,
-        },
-    ),
-    "silver.products": Job(
-        "load_products",
-        "bronze.products",
-        {"discounted_price": ("price",), "price_category": ("price",), "is_expensive": ("price",)},
-    ),
-    "gold.dim_customers": Job(
-        "load_customer_dimension",
-        "silver.customers",
-        {"dim_customer_key": ("customer_id",), "create_date": (), "update_date": (), "change_count": ()},
-    ),
-    "gold.dim_products": Job("load_product_dimension", "silver.products", _VALIDITY),
-    "gold.dim_order_category": Job("load_categories", "silver.orders", {"dim_category_key": ("order_category",)}),
-    "gold.fact_orders": Job(
-        "load_fact",
-        "silver.orders",
-        {
-            "dim_customer_key": ("customer_id", "silver.customers.customer_id"),
-            "dim_product_key": ("product_id", "silver.products.product_id"),
-            "dim_category_key": ("order_category",),
-        },
-    ),
-}
+    def origins(name: str) -> list[str]:
+        return [origin for used in derived[name] for origin in origins(used)] if name in derived else [name]
 
-_INGEST_JOB = "ingest"
-_LAYERS = ("gold", "silver", "bronze")
-_LAYOUT = ", ".join(
-    f"{layer}_table string, {layer}_column string, {layer}_job string, {layer}_rows bigint, {layer}_filled bigint"
-    for layer in _LAYERS
-)
+    entry = {"job": job, "source": source, "derived": {name: origins(name) for name in derived}}
+    warehouse.journal(f"lineage/{table}").record(entry)
 
 
 def column_lineage(warehouse: Warehouse) -> DataFrame:
@@ -83,36 +44,41 @@ def column_lineage(warehouse: Warehouse) -> DataFrame:
     Each step shows the table, column and job, and the table's rows and non-null values of the column. That
     points to the layer at which a column loses its values.
     """
-    names = sorted({*JOBS, *(job.source for job in JOBS.values())})
-    profiles = for_each(warehouse.spark, names, lambda name: profile(_read(warehouse, name)))
-    columns = {name: list(profiles[name].non_null_counts) for name in names}
-
-    def describe(table: str, column: str) -> tuple:
-        job = JOBS[table].name if table in JOBS else _INGEST_JOB
-        return table, column, job, profiles[table].row_count, profiles[table].non_null_counts[column]
-
-    def row(path: list[tuple[str, str]]) -> tuple:
-        steps = [describe(*step) for step in path]
-        blank = (None,) * len(steps[0])
-        return sum(steps, ()) + blank * (len(_LAYERS) - len(steps))
-
-    gold_columns = [(table, column) for table in names if table.startswith("gold.") for column in columns[table]]
-    rows = [row(path) for table, column in gold_columns for path in trace(table, column, columns)]
-    return small_table(warehouse.spark, rows, _LAYOUT)
-
-
-def trace(table: str, column: str, columns: Mapping[str, Sequence[str]]) -> Iterator[list[tuple[str, str]]]:
-    """Every path of (table, column) steps from a column back to where it starts, given each table's columns."""
-    if column not in columns[table]:
-        raise LookupError(f"The lineage expects a column {column} in {table}; add its real inputs to JOBS")
-    job = JOBS.get(table)
-    inputs = job.derived.get(column, (column,)) if job else ()
-    if not inputs:
-        yield [(table, column)]
-    for name in inputs:
-        other_table, _, input_column = name.rpartition(".")
-        for rest in trace(other_table or job.source, input_column, columns):
-            yield [(table, column), *rest]
+    steps = materialize(_steps(warehouse))
+    needed = having(steps, "input_table").select("input_table", "input_column").toDF("table", "column")
+    if missing := needed.join(steps, ["table", "column"], "anti").first():
+        raise LookupError(f"No job has recorded how {missing['column']} is made, and {missing['table']} lacks it")
+
+    paths = steps.where(F.col("table").startswith("gold.")).alias("gold")
+    for layer, below in zip(_LAYERS, _LAYERS[1:], strict=False):
+        leads_to = [F.col(f"{layer}.input_{name}") == F.col(f"{below}.{name}") for name in ("table", "column")]
+        paths = paths.join(steps.alias(below), leads_to, "left")
+    return paths.select(*[F.col(f"{layer}.{name}").alias(f"{layer}_{name}") for layer in _LAYERS for name in _SHOWN])
+
+
+def _steps(warehouse: Warehouse) -> DataFrame:
+    """One row per stored column and input of it."""
+    spark = warehouse.spark
+    recorded = names_in(spark, warehouse.journal("lineage").folder)
+    jobs = {table: warehouse.journal(f"lineage/{table}").latest() for table in recorded}
+    tables = sorted({*jobs, *(job["source"] for job in jobs.values())})
+    columns = stack({table: null_counts(_read(warehouse, table)) for table in tables}, "table").drop("null_count")
+
+    makers = [(table, job["job"], job["source"]) for table, job in jobs.items()]
+    computed = [(table, *column) for table, job in jobs.items() for column in job["derived"].items()]
+    other_table = F.nullif(F.regexp_extract("input", r"^(\w+\.\w+)\.", 1), F.lit(""))
+    return (
+        columns.toDF("table", "column", "rows", "filled")
+        .join(small_table(spark, makers, "table string, job string, source string"), "table", "left")
+        .join(small_table(spark, computed, "table string, column string, inputs array<string>"), [*_SHOWN[:2]], "left")
+        .fillna({"job": _INGEST_JOB})
+        .withColumn("input", F.explode_outer(F.coalesce("inputs", F.array("column"))))
+        .select(
+            *_SHOWN,
+            F.when(F.isnotnull("input"), F.coalesce(other_table, "source")).alias("input_table"),
+            F.regexp_replace("input", r"^\w+\.\w+\.", "").alias("input_column"),
+        )
+    )
 
 
 def _read(warehouse: Warehouse, table: str) -> DataFrame:

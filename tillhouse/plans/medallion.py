@@ -4,7 +4,7 @@ Every step can be repeated without harm, and every table changes in one commit o
 lacks. A run that stopped anywhere is therefore resumed by simply starting it again.
 """
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import StrEnum
@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import silver
 from tillhouse.plans.bronze import land_delivery
-from tillhouse.plans.customers import CustomerLoad, load_customer_dimension
+from tillhouse.plans.customers import CustomerLoad, load_customer_dimension, load_customer_history
 from tillhouse.plans.facts import load_fact, load_fact_increment
 from tillhouse.plans.products import load_product_dimension
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import DATASETS
 from tillhouse.session import for_each
 from tillhouse.sources.exports import Delivery
-from tillhouse.sources.files import Journal
 
 
 class Step(StrEnum):
@@ -44,7 +43,9 @@ class LoadOptions:
     products_by_load_time: bool = False
     """Date product versions by the load that saw them instead of by the source's save time."""
     incremental_fact: bool = False
-    """Upsert only the orders that changed. The others keep their category, even if the cut-offs have moved."""
+    """Write only the orders that changed. The fact is the same, and periods without a change keep their files."""
+    customer_history: bool = False
+    """Keep every version of each customer in ``dim_customer_history``, beside the type 1 dimension."""
 
 
 def run_medallion(
@@ -55,7 +56,7 @@ def run_medallion(
     options: LoadOptions | None = None,
     steps: Collection[Step] = tuple(Step),
 ) -> list[LoadReport]:
-    """Take the new files of the listed data sets through all layers, and log each table's row count.
+    """Take the new files of the listed data sets through all layers, and log row counts and rule failures.
 
     The data sets run side by side up to their dimensions, and the fact follows when all are done. A name
     other than the four retail data sets is taken to bronze only. ``load_time`` defaults to now, in UTC.
@@ -63,25 +64,29 @@ def run_medallion(
     """
     options = options or LoadOptions()
     load_time = load_time or datetime.now(UTC).replace(tzinfo=None)
-    runs = _runs(warehouse)
+    warehouse.save_layout()
+    runs = warehouse.journal("runs")
     run_no = runs.last_number() + 1
 
     def load(dataset: str) -> list[LoadReport]:
         jobs = {
             Step.BRONZE: partial(_load_bronze, warehouse, dataset),
             Step.SILVER: partial(_load_silver, warehouse, dataset, run_no, options),
-            Step.DIMENSIONS: partial(_load_dimension, warehouse, dataset, load_time, options),
+            Step.DIMENSIONS: partial(_load_dimensions, warehouse, dataset, run_no, load_time, options),
         }
-        return [report for step, job in jobs.items() if step in steps and (report := job())]
+        return [report for step, job in jobs.items() if step in steps for report in job()]
 
     chains = for_each(warehouse.spark, datasets, load)
     reports = [report for chain in chains.values() for report in chain]
-    if Step.FACT not in steps:
-        return reports
-    if "orders" in chains:
+    if Step.FACT in steps and "orders" in chains:
         reports.append(load_fact_increment(warehouse) if options.incremental_fact else load_fact(warehouse))
-    counts = {report.table: report.row_count for report in reports}
-    runs.write(run_no, {"run_no": run_no, "load_time": load_time.isoformat(), "row_counts": counts})
+
+    unfinished = warehouse.journal(f"run_steps/{run_no}")
+    entry = _log_entry(unfinished.latest(), reports) | {"run_no": run_no, "load_time": load_time.isoformat()}
+    if Step.FACT in steps:
+        runs.write(run_no, entry)
+    else:
+        unfinished.record(entry)
     return reports
 
 
@@ -101,35 +106,55 @@ def replay_medallion(
 
 def read_run_log(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` of each ``table_name`` after every finished run."""
-    layout = "run_no int, load_time timestamp_ntz, row_counts map<string,bigint>"
-    runs = warehouse.spark.read.schema(layout).json(_runs(warehouse).folder)
+    runs = _runs(warehouse, "load_time timestamp_ntz, row_counts map<string,bigint>")
     return runs.select("run_no", "load_time", F.explode("row_counts").alias("table_name", "row_count"))
 
 
-def _runs(warehouse: Warehouse) -> Journal:
-    return Journal(warehouse.spark, f"{warehouse.root}/state/runs")
+def read_rule_log(warehouse: Warehouse) -> DataFrame:
+    """How many rows each rule of each ``dataset`` checked and dropped, in every finished run."""
+    counts = "struct<dataset string, rule_name string, checked_count bigint, failed_count bigint>"
+    runs = _runs(warehouse, f"rule_counts map<string,array<{counts}>>")
+    return runs.select("run_no", F.inline(F.flatten(F.map_values("rule_counts"))))
+
+
+def _runs(warehouse: Warehouse, columns: str) -> DataFrame:
+    return warehouse.spark.read.schema(f"run_no int, {columns}").json(warehouse.journal("runs").folder)
+
+
+def _log_entry(earlier_steps: Mapping, reports: Sequence[LoadReport]) -> dict:
+    """What a run has found so far, per table. A step that is repeated replaces its own figures."""
+    row_counts = {report.table: report.row_count for report in reports}
+    rule_counts = {report.table: [rule._asdict() for rule in report.rules] for report in reports if report.rules}
+    return {
+        "row_counts": earlier_steps.get("row_counts", {}) | row_counts,
+        "rule_counts": earlier_steps.get("rule_counts", {}) | rule_counts,
+    }
 
 
-def _load_bronze(warehouse: Warehouse, dataset: str) -> LoadReport:
+def _load_bronze(warehouse: Warehouse, dataset: str) -> Iterator[LoadReport]:
     ingest = warehouse.bronze(dataset)
     ingest.run()
-    return report_load(f"bronze_{dataset}", ingest)
+    yield report_load(f"bronze_{dataset}", ingest)
 
 
-def _load_silver(warehouse: Warehouse, dataset: str, run_no: int, options: LoadOptions) -> LoadReport | None:
+def _load_silver(warehouse: Warehouse, dataset: str, run_no: int, options: LoadOptions) -> Iterator[LoadReport]:
     jobs = {
         "orders": silver.load_orders,
         "customers": silver.load_customers,
         "products": partial(silver.load_products, run_no=run_no, track_changes=options.track_product_changes),
         "regions": silver.load_regions,
     }
-    return jobs[dataset](warehouse, warehouse.bronze(dataset).read()) if dataset in jobs else None
+    if dataset in jobs:
+        yield jobs[dataset](warehouse, warehouse.bronze(dataset).read())
 
 
-def _load_dimension(warehouse: Warehouse, dataset: str, load_time: datetime, options: LoadOptions) -> LoadReport | None:
+def _load_dimensions(
+    warehouse: Warehouse, dataset: str, run_no: int, load_time: datetime, options: LoadOptions
+) -> Iterator[LoadReport]:
     match dataset:
         case "customers":
-            return load_customer_dimension(warehouse, load_time, options.customer_load)
+            yield load_customer_dimension(warehouse, load_time, options.customer_load)
+            if options.customer_history:
+                yield load_customer_history(warehouse)
         case "products":
-            return load_product_dimension(warehouse, load_time, options.products_by_load_time)
-    return None
+            yield load_product_dimension(warehouse, load_time, options.products_by_load_time, run_no)

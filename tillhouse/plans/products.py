@@ -1,5 +1,6 @@
 """Gold: the type 2 product dimension."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,31 +9,53 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.operators.merge import compare
 from tillhouse.plans.dimensions import Type2Dimension
+from tillhouse.plans.lineage import record_lineage
 from tillhouse.plans.silver import PRODUCT_BOOKKEEPING
-from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
-from tillhouse.retail import BY_SAVE, PRODUCT_RULES, PRODUCTS, valid_product_states
-from tillhouse.streaming.history import stream_history
+from tillhouse.plans.warehouse import LoadReport, RuleCount, Warehouse, report_load
+from tillhouse.retail import BY_SAVE, PRODUCT_ID_RULE, PRODUCT_RULES, PRODUCTS, valid_product_states
+from tillhouse.session import concurrently
+from tillhouse.streaming.history import stream_history, stream_rule_metrics
 
 LOAD_TIME = "loaded_at"
+_METRICS = "rule_name string, passed_count bigint, failed_count bigint, run_no int"
 
 
 def product_dimension(warehouse: Warehouse, by_load_time: bool = False) -> Type2Dimension:
     """Every product column in versions that start when the source saved a change, or else when a load saw it."""
     sequence, *tie_breakers = (LOAD_TIME, *BY_SAVE) if by_load_time else BY_SAVE
-    # Divided by when versions end, so a load leaves the past alone unless a late state reaches into it.
-    versions = warehouse.gold("dim_products", warehouse.by_period("valid_to"))
-    untracked = (*PRODUCT_BOOKKEEPING, LOAD_TIME)
-    return Type2Dimension(versions, warehouse.state("product_states"), PRODUCTS.key, sequence, tie_breakers, untracked)
+    versions = warehouse.gold("dim_products", warehouse.versions_by_key(PRODUCTS.key))
+    states = warehouse.state("product_states", warehouse.by_key(PRODUCTS.key))
+    return Type2Dimension(versions, states, PRODUCTS.key, sequence, tie_breakers, (*PRODUCT_BOOKKEEPING, LOAD_TIME))
 
 
-def load_product_dimension(warehouse: Warehouse, load_time: datetime, by_load_time: bool = False) -> LoadReport:
-    """Stream the silver products appended since the last load through the rules into the dimension."""
-    dimension = product_dimension(warehouse, by_load_time)
+def load_product_dimension(
+    warehouse: Warehouse, load_time: datetime, by_load_time: bool = False, run_no: int | None = None
+) -> LoadReport:
+    """Stream the silver products appended since the last load through the rules into the dimension.
+
+    As part of a run, the load also reports what the rules have dropped under that ``run_no``.
+    """
+    dimension, runner = product_dimension(warehouse, by_load_time), warehouse.runner("dim_products")
     stamped = warehouse.silver_log("products").read_stream().withColumn(LOAD_TIME, moment(load_time))
-    stage = f"{warehouse.root}/gold/dim_products_stage"
-    for query in stream_history(stamped, PRODUCT_RULES, stage, dimension, warehouse.runner("dim_products")):
-        query.awaitTermination()
-    return report_load("dim_products", dimension.table)
+
+    def merge() -> None:
+        stage = f"{warehouse.root}/gold/dim_products_stage"
+        for query in stream_history(stamped, PRODUCT_RULES, stage, dimension, runner):
+            query.awaitTermination()
+
+    def count() -> list[RuleCount]:
+        if run_no is None:
+            return []
+        # Silver has already dropped and reported the rows without an id.
+        rules = {name: condition for name, condition in PRODUCT_RULES.items() if name != PRODUCT_ID_RULE}
+        metrics = warehouse.state("product_rule_metrics")
+        stream_rule_metrics(stamped, rules, metrics, run_no, runner).awaitTermination()
+        return _rule_counts(metrics.read_or_empty(_METRICS).where(F.col("run_no") == run_no), rules)
+
+    _, rule_counts = concurrently(warehouse.spark, merge, count)
+    derived = dimension.derived_from | {LOAD_TIME: ()}
+    record_lineage(warehouse, "gold.dim_products", "load_product_dimension", "silver.products", derived)
+    return report_load("dim_products", dimension.table, rules=rule_counts)
 
 
 def merge_late_products(dimension: Type2Dimension, products: DataFrame) -> DataFrame:
@@ -55,3 +78,10 @@ def merge_late_products(dimension: Type2Dimension, products: DataFrame) -> DataF
         .where(change_type.isNotNull())
         .select(*keys, change_type.alias("change_type"), *values)
     )
+
+
+def _rule_counts(metrics: DataFrame, rule_names: Iterable[str]) -> list[RuleCount]:
+    failed = F.sum("failed_count")
+    totals = metrics.groupBy("rule_name").agg(F.sum("passed_count") + failed, failed).collect()
+    counts = {name: counts for name, *counts in totals}
+    return [RuleCount(PRODUCTS.name, name, *counts.get(name, (0, 0))) for name in rule_names]

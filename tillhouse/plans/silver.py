@@ -1,36 +1,65 @@
 """Silver: cleaned and enriched customers, orders, products and regions.
 
 Each ``refine_*`` function is the transformation alone. Each ``load_*`` job profiles the bronze rows it is
-given, stores their refinement, registers the table and reports its row count.
+given, stores their refinement, registers the table and reports its row count and what its rules dropped.
 """
 
-from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_columns
+from tillhouse.functions.dates import CALENDAR_PARTS, calendar_columns
 from tillhouse.functions.discount import discounted_price, register_discount
 from tillhouse.functions.money import unit_price
 from tillhouse.functions.text import email_domain, full_name
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.derived import Derived, derive, inputs_of
 from tillhouse.operators.distribution import Distribution
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import differs_from_stored, is_new, unseen, with_stored
-from tillhouse.operators.profile import profile
+from tillhouse.operators.profile import Profile, profile
 from tillhouse.operators.rescue import RESCUE_COLUMN, RESCUED_NAMES
 from tillhouse.operators.segments import BAND_SHARES, EXPENSIVE_SHARE, band, cutoffs, reaches
-from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
-from tillhouse.retail import CUSTOMERS, PRODUCTS, current_customers, standard_casing
+from tillhouse.plans.lineage import record_lineage
+from tillhouse.plans.warehouse import LoadReport, RuleCount, Warehouse, report_load
+from tillhouse.retail import CUSTOMERS, PRODUCT_ID_RULE, PRODUCTS, Dataset, current_customers, standard_casing
 from tillhouse.session import concurrently
 from tillhouse.sources.append_table import AppendTable
 from tillhouse.sources.schemas import align
 from tillhouse.sources.scratch import Scratch, temporary_scratch
-from tillhouse.sources.versioned_table import VersionedTable
 
-# Columns that tell how a product row came to be stored, and columns that silver derives from the price.
+# Columns that tell how a product row came to be stored.
 PRODUCT_BOOKKEEPING = (*PRODUCTS.stamps, RESCUE_COLUMN, RESCUED_NAMES, "run_no", "change_type")
-_PRICE_COLUMNS = ("discounted_price", "price_category", "is_expensive")
+
+
+def _calendar_part(name: str, timestamp: Column) -> Column:
+    return calendar_columns(timestamp)[name]
+
+
+_CUSTOMER_COLUMNS = {
+    "full_name": Derived(full_name, "first_name", "last_name"),
+    "domains": Derived(email_domain, "email"),
+}
+_ORDER_COLUMNS = {
+    "unit_price": Derived(unit_price, "total_amount", "quantity"),
+    **{name: Derived(partial(_calendar_part, name), "order_date") for name in CALENDAR_PARTS},
+}
+_RANK, _RANK_GROUP, _AMOUNT = "order_value_rank_year", "year", "total_amount"
+
+
+def _order_labels(low: float | None = None, high: float | None = None) -> dict[str, Derived]:
+    return {"order_category": Derived(partial(band, low=low, high=high), _AMOUNT)}
+
+
+def _price_columns(
+    low: float | None = None, high: float | None = None, expensive: float | None = None
+) -> dict[str, Derived]:
+    return {
+        "discounted_price": Derived(discounted_price, "price"),
+        "price_category": Derived(partial(band, low=low, high=high), "price"),
+        "is_expensive": Derived(partial(reaches, cutoff=expensive), "price"),
+    }
 
 
 def without_rescued(bronze: DataFrame) -> DataFrame:
@@ -40,15 +69,8 @@ def without_rescued(bronze: DataFrame) -> DataFrame:
 def refine_customers(bronze: DataFrame) -> DataFrame:
     """One row per customer with a valid email, in standard casing, with full name and email domain."""
     customers = standard_casing(current_customers(without_rescued(bronze), *CUSTOMERS.values))
-    return customers.select(
-        "customer_id",
-        "first_name",
-        "last_name",
-        full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
-        "email",
-        email_domain(F.col("email")).alias("domains"),
-        "city",
-        "state",
+    return derive(customers, _CUSTOMER_COLUMNS).select(
+        "customer_id", "first_name", "last_name", "full_name", "email", "domains", "city", "state"
     )
 
 
@@ -58,20 +80,16 @@ def refine_orders(bronze: DataFrame, scratch: Scratch | None = None) -> DataFram
     Segments and ranks both come from one small table of amounts per year. The orders themselves are never
     sorted, and not even shuffled while the ranks fit a broadcast.
     """
-    amount = F.col("total_amount")
     scratch = scratch or Scratch(bronze.sparkSession)
-    orders = without_rescued(bronze).withColumns(
-        {"unit_price": unit_price(amount, F.col("quantity")), **calendar_columns(F.col("order_date"))}
-    )
-    amounts = Distribution.of(orders, "total_amount", by=["year"], scratch=scratch)
+    orders = derive(without_rescued(bronze), _ORDER_COLUMNS)
+    amounts = Distribution.of(orders, _AMOUNT, by=[_RANK_GROUP], scratch=scratch)
     limits, ranks = concurrently(
         bronze.sparkSession,
         lambda: amounts.cutoffs(BAND_SHARES),
-        lambda: scratch.store(amounts.descending_ranks("order_value_rank_year")),
+        lambda: scratch.store(amounts.descending_ranks(_RANK)),
     )
-    labelled = orders.withColumn("order_category", band(amount, *limits))
-    ranked = lookup(labelled, ranks, ["year", "total_amount"], nulls_match=True)
-    return ranked.select(*labelled.columns, "order_value_rank_year")
+    labelled = derive(orders, _order_labels(*limits))
+    return lookup(labelled, ranks, [_RANK_GROUP, _AMOUNT], nulls_match=True).select(*labelled.columns, _RANK)
 
 
 def refine_products(bronze: DataFrame, rank_error: float = 0.0) -> DataFrame:
@@ -80,15 +98,8 @@ def refine_products(bronze: DataFrame, rank_error: float = 0.0) -> DataFrame:
     Prices are labelled against all bronze rows; a ``rank_error`` above 0 allows approximate cut-offs.
     """
     register_discount(bronze.sparkSession)
-    low, high, expensive = cutoffs(bronze, "price", [*BAND_SHARES, EXPENSIVE_SHARE], rank_error)
-    price = F.col("price")
-    return PRODUCTS.latest(bronze, *without_rescued(bronze).columns).withColumns(
-        {
-            "discounted_price": discounted_price(price),
-            "price_category": band(price, low, high),
-            "is_expensive": reaches(price, expensive),
-        }
-    )
+    limits = cutoffs(bronze, "price", [*BAND_SHARES, EXPENSIVE_SHARE], rank_error)
+    return derive(PRODUCTS.latest(bronze, *without_rescued(bronze).columns), _price_columns(*limits))
 
 
 def append_unseen_products(table: AppendTable, products: DataFrame) -> None:
@@ -102,7 +113,8 @@ def append_changed_products(table: AppendTable, products: DataFrame) -> None:
     ``products`` has one row per product, with a ``run_no`` that rises from run to run. A change of any
     column that the source delivers counts; a label that only moved with the cut-offs does not.
     """
-    compared = [name for name in products.columns if name not in (PRODUCTS.key, *PRODUCT_BOOKKEEPING, *_PRICE_COLUMNS)]
+    ignored = (PRODUCTS.key, *PRODUCT_BOOKKEEPING, *_price_columns())
+    compared = [name for name in products.columns if name not in ignored]
     # A restarted run keeps its number, so save stamps, where present, order what one run appended.
     order = ["run_no", *[name for name in PRODUCTS.order if name in products.columns]]
     stored_rows = align(table.read_or_empty(products.schema), products.schema).select(PRODUCTS.key, *order, *compared)
@@ -113,8 +125,17 @@ def append_changed_products(table: AppendTable, products: DataFrame) -> None:
 
 
 def load_customers(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
+    """Overwrites the table. Every row is checked for an id, and each id's last state for an email address."""
     table = warehouse.silver("customers")
-    return _load("silver_customers", table, bronze, [], lambda: table.overwrite(refine_customers(bronze)))
+    seen, ids, _ = concurrently(
+        warehouse.spark,
+        lambda: profile(bronze),
+        lambda: bronze.agg(F.count_distinct(CUSTOMERS.key)).first()[0],
+        lambda: table.overwrite(refine_customers(bronze)),
+    )
+    record_lineage(warehouse, "silver.customers", "load_customers", "bronze.customers", inputs_of(_CUSTOMER_COLUMNS))
+    emails = RuleCount(CUSTOMERS.name, "email", ids, ids - table.row_count())
+    return report_load("silver_customers", table, seen, [_id_rule(CUSTOMERS, CUSTOMERS.key, seen), emails])
 
 
 def load_orders(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
@@ -125,18 +146,25 @@ def load_orders(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
         with temporary_scratch(warehouse.spark) as scratch:
             table.overwrite(refine_orders(bronze, scratch))
 
-    return _load("silver_orders", table, bronze, ["quantity", "total_amount"], write)
+    seen, _ = concurrently(warehouse.spark, lambda: profile(bronze, ["quantity", _AMOUNT]), write)
+    derived = inputs_of(_ORDER_COLUMNS | _order_labels()) | {_RANK: (_RANK_GROUP, _AMOUNT)}
+    record_lineage(warehouse, "silver.orders", "load_orders", "bronze.orders", derived)
+    return report_load("silver_orders", table, seen)
 
 
 def load_products(warehouse: Warehouse, bronze: DataFrame, run_no: int, track_changes: bool = False) -> LoadReport:
     """Appends unseen products; with ``track_changes`` also changed ones, so that gold gains versions."""
     table = warehouse.silver_log("products")
     append = append_changed_products if track_changes else append_unseen_products
+    stamp = {"run_no": Derived(lambda: F.lit(run_no))}
 
     def write() -> None:
-        append(table, refine_products(bronze).withColumn("run_no", F.lit(run_no)))
+        append(table, derive(refine_products(bronze), stamp))
 
-    return _load("silver_products", table, bronze, ["price"], write)
+    seen, _ = concurrently(warehouse.spark, lambda: profile(bronze, ["price"]), write)
+    derived = inputs_of(_price_columns() | stamp)
+    record_lineage(warehouse, "silver.products", "load_products", "bronze.products", derived)
+    return report_load("silver_products", table, seen, [_id_rule(PRODUCTS, PRODUCT_ID_RULE, seen)])
 
 
 def load_regions(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
@@ -145,12 +173,5 @@ def load_regions(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
     return report_load("silver_regions", table)
 
 
-def _load(
-    name: str,
-    table: VersionedTable | AppendTable,
-    bronze: DataFrame,
-    measures: Sequence[str],
-    write: Callable[[], None],
-) -> LoadReport:
-    input_profile, _ = concurrently(table.spark, lambda: profile(bronze, measures), write)
-    return report_load(name, table, input_profile)
+def _id_rule(dataset: Dataset, rule_name: str, seen: Profile) -> RuleCount:
+    return RuleCount(dataset.name, rule_name, seen.row_count, seen.row_count - seen.non_null_counts[dataset.key])

@@ -38,12 +38,16 @@ def read_star(warehouse: Warehouse, *columns: str, products_as_ordered: bool = F
     return star.select(*columns)
 
 
-def check_star(warehouse: Warehouse) -> DataFrame:
-    """What readers of the star rely on: per ``check_name``, how much was ``checked`` and the ``violations``."""
+def check_star(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFrame:
+    """What readers of the star rely on: per ``check_name``, how much was ``checked`` and the ``violations``.
+
+    ``orders`` are those that the fact should hold, by default the warehouse's silver orders.
+    """
+    orders = warehouse.silver("orders").read() if orders is None else orders
     fact, dimensions = fact_table(warehouse).read(), dict(_loaded_dimensions(warehouse))
     checks = {
         "one_row_per_order": unique(fact, ORDERS.key),
-        "silver_orders_reach_fact": references(warehouse.silver("orders").read(), fact, ORDERS.key),
+        "silver_orders_reach_fact": references(orders, fact, ORDERS.key),
         "category_keys_unique": unique(dimensions[CATEGORY_KEY], CATEGORY_KEY),
         "category_keys_resolve": references(fact, dimensions[CATEGORY_KEY], CATEGORY_KEY),
     }

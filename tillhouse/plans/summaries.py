@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import from_cents, sum_or_zero, to_cents
 from tillhouse.operators.columns import having
-from tillhouse.operators.merge import sharing_keys
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.retail import ORDERS, current_orders
-from tillhouse.sources.backlog import backlog
 from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 
@@ -23,8 +21,9 @@ _TOTALS = ("order_count", "units", "revenue_cents")
 class SalesSummary:
     """Order count, units and revenue per group, where each order counts with its last delivered values.
 
-    ``groups`` are expressions on the order columns listed in ``inputs``. The ``counted`` table logs the
-    orders of each load, so that a correction can take the old values back out. It is never rewritten.
+    ``groups`` are expressions on the order columns listed in ``inputs``. The ``counted`` table holds the
+    state in which each order counts, so that a correction can take the old values back out. It may be divided
+    by order id and ``table`` by group; a load then reads and rewrites only the parts that it touches.
     """
 
     table: VersionedTable
@@ -38,25 +37,32 @@ class SalesSummary:
         return self.table.read().select(*self.groups, "order_count", "units", revenue, "changed_load")
 
     def apply(self, delivered: DataFrame, batch: Batch) -> None:
-        """Take in one load, in any order of arrival. Only the groups whose totals it changes are replaced."""
-        states = current_orders(delivered, *ORDERS.order, *self.inputs, "quantity", "total_amount")
-        self.counted.append(states, batch=batch)
-        orders = backlog(self.counted, self.table)
-        if orders is None:
-            self.table.register()
+        """Take in one load, in any order of arrival. Only the groups whose totals it changes are replaced.
+
+        The totals are committed before the states, so a load that failed must be repeated before the next.
+        """
+        totals, states = self.table.version(), self.counted.version()
+        if states.includes(batch):
             return
+        if totals.batches != states.batches and not totals.includes(batch):
+            raise RuntimeError(f"Repeat the unfinished load of {self.table.path} first: {totals.batches}")
+        columns = (*ORDERS.order, *self.inputs, "quantity", "total_amount")
         with temporary_scratch(self.table.spark) as scratch:
-            earlier = sharing_keys(orders.applied, orders.pending, [ORDERS.key], scratch)
-            differences = scratch.store(self._differences(orders.pending, earlier))
-            with self.table.matching(differences, list(self.groups), nulls_match=True) as changed:
-                totals = (
-                    differences.unionByName(changed.rows.select(*differences.columns))
-                    .groupBy(*self.groups)
-                    .agg(*[F.sum(name).alias(name) for name in _TOTALS])
-                    .where(F.col("order_count") > 0)
-                    .withColumn("changed_load", F.lit(batch.number).cast("int"))
-                )
-                self.table.replace(changed, totals, notes=orders.notes)
+            arrived = scratch.store(current_orders(delivered, *columns))
+            with self.counted.matching(arrived, [ORDERS.key], same_part=True) as earlier:
+                self._add(scratch.store(self._differences(arrived, earlier.rows)), batch)
+                self.counted.replace(earlier, current_orders(arrived.unionByName(earlier.rows), *columns), batch=batch)
+
+    def _add(self, differences: DataFrame, batch: Batch) -> None:
+        with self.table.matching(differences, list(self.groups), nulls_match=True, same_part=True) as changed:
+            totals = (
+                differences.unionByName(changed.rows.select(*differences.columns))
+                .groupBy(*self.groups)
+                .agg(*[F.sum(name).alias(name) for name in _TOTALS])
+                .where(F.col("order_count") > 0)
+                .withColumn("changed_load", F.lit(batch.number).cast("int"))
+            )
+            self.table.replace(changed, totals, batch=batch)
 
     def _differences(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """Per group, what the arrived orders count for now minus what they counted for, unless that is nothing."""
@@ -86,7 +92,7 @@ class SalesSummary:
 def product_month_sales(warehouse: Warehouse) -> SalesSummary:
     return SalesSummary(
         table=warehouse.gold("product_month_sales", warehouse.by_period("month_start")),
-        counted=warehouse.state("product_month_orders"),
+        counted=warehouse.state("product_month_orders", warehouse.by_key(ORDERS.key)),
         groups={"product_id": F.col("product_id"), "month_start": month_start(F.col("order_date"))},
         inputs=("product_id", "order_date"),
     )
@@ -95,7 +101,7 @@ def product_month_sales(warehouse: Warehouse) -> SalesSummary:
 def daily_region_sales(warehouse: Warehouse) -> SalesSummary:
     return SalesSummary(
         table=warehouse.gold("daily_region_sales"),
-        counted=warehouse.state("daily_region_orders"),
+        counted=warehouse.state("daily_region_orders", warehouse.by_key(ORDERS.key)),
         groups={"sales_date": F.col("order_date").cast("date"), "region_id": F.col("region_id")},
         inputs=("region_id", "order_date"),
     )

@@ -1,15 +1,14 @@
-"""Upkeep of the tables that the layered load keeps: catalog names, compaction and retention."""
+"""Upkeep of the stored tables: their catalog names, and merging the folders of many small loads."""
 
-from tillhouse.plans.customers import customer_dimension
-from tillhouse.plans.facts import category_dimension, fact_table
-from tillhouse.plans.products import product_dimension
+from tillhouse.plans.facts import fact_table
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import concurrently
+from tillhouse.sources.files import names_in
 from tillhouse.sources.versioned_table import VersionedTable
 
 
 def register_tables(warehouse: Warehouse) -> None:
-    """Enter the silver and gold tables in the catalog; a session without a metastore starts with none."""
+    """Enter the silver and gold tables found under the root in the catalog. No data is read or written."""
     for table in (*_versioned_tables(warehouse), warehouse.silver_log("products")):
         if table.exists():
             table.register()
@@ -22,18 +21,8 @@ def compact_tables(warehouse: Warehouse, most_writes: int = 50) -> list[str]:
     return [table.path for table in scattered]
 
 
-def expired_folders(warehouse: Warehouse, keep_versions: int) -> list[str]:
-    """The folders that none of the newest ``keep_versions`` of their table reads any more."""
-    return [folder for table in _versioned_tables(warehouse) for folder in table.expired_folders(keep_versions)]
-
-
 def _versioned_tables(warehouse: Warehouse) -> list[VersionedTable]:
-    products = product_dimension(warehouse)
-    return [
-        *[warehouse.silver(name) for name in ("customers", "orders", "regions")],
-        customer_dimension(warehouse).table,
-        products.table,
-        products.states,
-        category_dimension(warehouse).table,
-        fact_table(warehouse),
-    ]
+    """Whatever any job has stored in silver, gold or as its state."""
+    layers = {"silver": warehouse.silver, "gold": warehouse.gold, "state": warehouse.state}
+    found = [layers[layer](name) for layer in layers for name in names_in(warehouse.spark, f"{warehouse.root}/{layer}")]
+    return list({table.path: table for table in (*found, fact_table(warehouse))}.values())

@@ -2,7 +2,10 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.profile import Profile
 from tillhouse.retail import DATASETS
 from tillhouse.sources.append_table import AppendTable
+from tillhouse.sources.files import Journal
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.versioned_table import VersionedTable
 from tillhouse.streaming.ingest import Drift, FileIngest
@@ -19,7 +23,22 @@ log = logging.getLogger(__name__)
 
 PERIODS = ("year", "quarter", "month", "week", "day")
 
-_CORES_PER_BUCKET = 8
+
+@dataclass(frozen=True)
+class Layout:
+    """How tables are divided. A load reads and rewrites only the parts it touches, so larger tables want more.
+
+    Facts are divided by the ``period`` of their dates, one of ``PERIODS``. Dimensions and job state are divided
+    into ranges of ``key_span`` consecutive ids, which are dealt in turn to ``key_parts`` parts.
+    """
+
+    period: str = "month"
+    key_span: int = 100_000
+    key_parts: int = 64
+
+    def __post_init__(self) -> None:
+        if self.period not in PERIODS or self.key_span < 1 or self.key_parts < 1:
+            raise ValueError(f"The period must be one of {PERIODS} and the other settings positive, got {self}")
 
 
 @dataclass(frozen=True)
@@ -31,9 +50,7 @@ class Warehouse:
         silver/<table>, gold/<table>       in the catalog as <namespace>_silver.<table> and so on
         state/                             checkpoints, stored schemas, job state and the run log
 
-    Facts and histories are divided by the ``period`` of their dates, one of ``PERIODS``, and other dimensions
-    into ``key_buckets`` by key, by default one per eight cores. An upsert rewrites only the parts that hold
-    its keys, so larger tables want finer parts. Both can be changed between runs.
+    ``period``, ``key_span`` and ``key_parts`` change the ``Layout``. A run stores it for the later ones.
     """
 
     spark: SparkSession
@@ -41,17 +58,26 @@ class Warehouse:
     namespace: str = "retail"
     drift: Drift = Drift.WIDEN
     source_root: str | None = None
-    period: str = "year"
-    key_buckets: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.period not in PERIODS:
-            raise ValueError(f"The period must be one of {PERIODS}, got {self.period!r}")
+    period: str | None = None
+    key_span: int | None = None
+    key_parts: int | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, drift: Drift = Drift.WIDEN) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, **settings) -> "Warehouse":
         """A new, empty warehouse in the shared checkpoint folder, under a namespace of its own."""
-        return cls(spark, new_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}", drift)
+        return cls(spark, new_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}", **settings)
+
+    @cached_property
+    def layout(self) -> Layout:
+        """The stored layout with this object's changes."""
+        changes = {name: value for name in asdict(Layout()) if (value := getattr(self, name)) is not None}
+        return replace(Layout(**self.journal("layout").latest()), **changes)
+
+    def save_layout(self) -> None:
+        self.journal("layout").record(asdict(self.layout))
+
+    def journal(self, name: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/state/{name}")
 
     def source(self, dataset: str) -> str:
         return f"{self.source_root or self.root + '/source'}/{dataset}"
@@ -62,14 +88,14 @@ class Warehouse:
         return FileIngest(self.spark, self.source(dataset), target, state, self.drift, stamps)
 
     def silver(self, name: str, partition_by: Column | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, *self._place("silver", name), partition_by)
+        return VersionedTable(self.spark, *self._place("silver", name), partition_by, external=name in DATASETS)
 
     def silver_log(self, name: str) -> AppendTable:
         """An append-only silver table, which later jobs can read as a stream."""
         return AppendTable(self.spark, *self._place("silver", name))
 
-    def gold(self, name: str, partition_by: Column | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, *self._place("gold", name), partition_by)
+    def gold(self, name: str, partition_by: Column | None = None, partition_name: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, *self._place("gold", name), partition_by, partition_name)
 
     def state(self, name: str, partition_by: Column | None = None) -> VersionedTable:
         """A table that only a job itself reads; it has no catalog name."""
@@ -85,31 +111,47 @@ class Warehouse:
 
     def by_period(self, date_column: str = "order_date") -> Column:
         day = F.col(date_column).cast("date")
-        return day if self.period == "day" else F.trunc(day, self.period)
+        return day if self.layout.period == "day" else F.trunc(day, self.layout.period)
 
-    def by_key(self, key: str) -> Column | None:
-        buckets = self.key_buckets or self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET
-        return F.pmod(F.xxhash64(key), F.lit(buckets)) if buckets > 1 else None
+    def by_key(self, key: str) -> Column:
+        """The part of an id. One that is no number has no neighbours, and is placed by its hash."""
+        number = F.coalesce(F.col(key).try_cast("bigint"), F.xxhash64(key))
+        return F.pmod(F.call_function("div", number, F.lit(self.layout.key_span)), F.lit(self.layout.key_parts))
+
+    def versions_by_key(self, key: str) -> Column:
+        """Like ``by_key``, with open and closed versions apart, so that a change leaves the past alone."""
+        return F.concat(F.when(F.col("is_current"), "open-").otherwise("closed-"), self.by_key(key))
 
     def _place(self, layer: str, name: str) -> tuple[str, str]:
         return f"{self.root}/{layer}/{name}", f"{self.namespace}_{layer}.{name}"
 
 
+class RuleCount(NamedTuple):
+    """How many rows of a data set a rule checked in one run, and how many of them it dropped."""
+
+    dataset: str
+    rule_name: str
+    checked_count: int
+    failed_count: int
+
+
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of a job: the rows its table now holds and, for silver jobs, a profile of the input."""
+    """The outcome of a job: the rows its table now holds, what its rules dropped, and a silver job's input."""
 
     table: str
     row_count: int
     input_profile: Profile | None = None
+    rules: Sequence[RuleCount] = ()
 
 
 def report_load(
-    name: str, table: VersionedTable | AppendTable | FileIngest, profile: Profile | None = None
+    name: str,
+    table: VersionedTable | AppendTable | FileIngest,
+    profile: Profile | None = None,
+    rules: Sequence[RuleCount] = (),
 ) -> LoadReport:
     """Count the stored rows, and log and return the report."""
-    report = LoadReport(name, table.row_count(), profile)
-    log.info("%s holds %d rows", name, report.row_count)
-    if profile:
-        log.info("%s was loaded from %s", name, profile)
+    report = LoadReport(name, table.row_count(), profile, rules)
+    log.info("%s", report)
     return report

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.rescue import RESCUED_NAMES, rescued_text
 from tillhouse.plans.bronze import ingest_datasets, land_delivery
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
@@ -15,12 +16,12 @@ from tillhouse.streaming.ingest import Drift
 def bronze_ingest_orders(spark: SparkSession, folder: str, dataset: str = "orders") -> DataFrame:
     """Bronze after three deliveries, each taken by a start of its own, and a fourth start with nothing new."""
     export = read_raw(spark, folder, dataset)
-    ingest = Warehouse.scratch(spark, Drift.FIXED).bronze(dataset)
+    ingest = Warehouse.scratch(spark).bronze(dataset)
     for delivery in THREE_LOADS:
         land(delivery.new_rows(export), ingest.source)
         ingest.run()
     ingest.run()
-    return ingest.read()
+    return ingest.read().select(*export.columns)
 
 
 BRONZE_INGEST_ORDERS_SQL = "SELECT * FROM raw_orders"
@@ -28,7 +29,7 @@ BRONZE_INGEST_ORDERS_SQL = "SELECT * FROM raw_orders"
 
 def bronze_ingest_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """What each of four runs over the list of data sets adds to bronze; the last finds nothing new."""
-    warehouse = Warehouse.scratch(spark, Drift.FIXED)
+    warehouse = Warehouse.scratch(spark)
     exports = read_raws(spark, folder, DATASETS)
     runs = []
     for delivery in THREE_LOADS:
@@ -52,7 +53,7 @@ BRONZE_INGEST_ALL_DATASETS_SQL = sql.union_all(
 
 def bronze_schema_rescue(spark: SparkSession, folder: str) -> DataFrame:
     """Reseller orders, whose layout has drifted, ingested under the stored schema of the shop's own orders."""
-    ingest = Warehouse.scratch(spark, Drift.RESCUE).bronze("orders")
+    ingest = Warehouse.scratch(spark, drift=Drift.RESCUE).bronze("orders")
     ingest.schemas.widen(read_raw(spark, folder, "orders").schema)
     land(read_export(spark, folder, "reseller_orders"), ingest.source)
     ingest.run()
@@ -63,12 +64,14 @@ def bronze_schema_rescue(spark: SparkSession, folder: str) -> DataFrame:
 _RESCUED_TEXTS = ("channel", "gift_note", "order_date", "quantity", "total_amount")
 _SPELT_TIME = " *[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})? *"
 
-BRONZE_SCHEMA_RESCUE_SQL = f"""
-WITH typed AS (
+_TYPED_RESELLER_ORDERS_SQL = f"""(
     SELECT *, {sql.spelt_quantity("quantity")} AS units, {sql.spelt_amount("total_amount")} AS amount,
         CASE WHEN regexp_full_match(order_date, '{_SPELT_TIME}')
             AND trim(order_date) >= '1900' THEN try_cast(trim(order_date) AS TIMESTAMP) END AS placed
-    FROM reseller_orders),
+    FROM reseller_orders)"""
+
+BRONZE_SCHEMA_RESCUE_SQL = f"""
+WITH typed AS {_TYPED_RESELLER_ORDERS_SQL},
 rescued AS (
     SELECT *, {{'channel': channel, 'gift_note': gift_note, 'order_date': if(placed IS NULL, order_date, NULL),
         'quantity': if(units IS NULL, quantity, NULL), 'total_amount': if(amount IS NULL, total_amount, NULL)}} AS texts
@@ -83,11 +86,36 @@ FROM rescued
 
 def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze products after the source gained two columns between one start of the ingest and the next."""
-    ingest = Warehouse.scratch(spark, Drift.WIDEN).bronze("products")
+    ingest = Warehouse.scratch(spark).bronze("products")
     for table in ("raw_products", "reseller_products"):
         land(read_export(spark, folder, table), ingest.source)
         ingest.run()
-    return ingest.read()
+    return ingest.read().select(*ingest.schemas.required().names)
 
 
 BRONZE_SCHEMA_EVOLUTION_SQL = "SELECT * FROM raw_products UNION ALL BY NAME SELECT * FROM reseller_products"
+
+
+def bronze_widen_and_rescue(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze orders after files with two more columns and three mistyped ones, with the texts that were rescued."""
+    ingest = Warehouse.scratch(spark).bronze("orders")
+    for table in ("raw_orders", "reseller_orders"):
+        land(read_export(spark, folder, table), ingest.source)
+        ingest.run()
+    ingest.run()
+    texts = {f"rescued_{name}": rescued_text(name) for name in ("order_date", "quantity", "total_amount")}
+    return ingest.read().withColumns(texts).drop(RESCUED_NAMES)
+
+
+BRONZE_WIDEN_AND_RESCUE_SQL = f"""
+SELECT * EXCLUDE (_rescued_data), NULL::VARCHAR AS channel, NULL::VARCHAR AS gift_note, _rescued_data FROM raw_orders
+UNION ALL BY NAME
+SELECT record_id, order_id, customer_id, product_id, placed AS order_date, units AS quantity, amount AS total_amount,
+    landed_at, channel, gift_note, nullif(json_merge_patch('{{}}', to_json(texts))::VARCHAR, '{{}}') AS _rescued_data,
+    texts.order_date AS rescued_order_date, texts.quantity AS rescued_quantity,
+    texts.total_amount AS rescued_total_amount
+FROM (
+    SELECT *, {{'order_date': if(placed IS NULL, order_date, NULL), 'quantity': if(units IS NULL, quantity, NULL),
+        'total_amount': if(amount IS NULL, total_amount, NULL)}} AS texts
+    FROM {_TYPED_RESELLER_ORDERS_SQL})
+"""

@@ -12,6 +12,7 @@ from tillhouse.queries import (
     dimensions,
     estimates,
     facts,
+    gold,
     history,
     medallion,
     models,
@@ -30,6 +31,7 @@ _MODULES = (
     dimensions,
     facts,
     medallion,
+    gold,
     streams,
     quality,
     audits,

@@ -77,7 +77,7 @@ JOIN (SELECT order_id, min({sql.LOAD_OF_ROW}) AS first_load FROM raw_orders GROU
 
 def fact_orders_backfill_year(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """A fact of the early orders, stored by year, after one year has been reloaded from all rows."""
-    fact, export = facts.fact_table(Warehouse.scratch(spark)), read_raw(spark, folder, "orders")
+    fact, export = facts.fact_table(Warehouse.scratch(spark, period="year")), read_raw(spark, folder, "orders")
     columns = ("record_id", "order_date", "quantity", "total_amount")
     fact.create(current_orders(EARLY_LOAD.new_rows(export), *columns))
     facts.backfill_year(fact, current_orders(export, *columns), year)

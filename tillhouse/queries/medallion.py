@@ -1,6 +1,6 @@
 """Runs through all layers."""
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import sum_cents, to_cents
 from tillhouse.plans.bronze import land_delivery
-from tillhouse.plans.customers import CUSTOMER_KEY
+from tillhouse.plans.customers import CUSTOMER_KEY, customer_history
 from tillhouse.plans.facts import PRODUCT_KEY, fact_table
 from tillhouse.plans.lineage import column_lineage
-from tillhouse.plans.medallion import LoadOptions, Step, read_run_log, replay_medallion, run_medallion
+from tillhouse.plans.medallion import LoadOptions, Step, read_rule_log, read_run_log, replay_medallion, run_medallion
 from tillhouse.plans.products import product_dimension
 from tillhouse.plans.star import check_star, read_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
-from tillhouse.queries.schedule import EARLY_LOAD, LATE_LOAD, ONLY_LOAD, THREE_LOADS
+from tillhouse.queries.schedule import EARLY_LOAD, LATE_LOAD, ONLY_LOAD, THREE_LOADS, loaded_warehouse
 from tillhouse.retail import DATASETS
-from tillhouse.sources.exports import Delivery, read_raws
+from tillhouse.sources.exports import read_raws
 
 
 def medallion_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Every order resolved through the gold star, after one run from source files."""
     measures = ("order_id", "order_date", "quantity", "total_amount")
     labels = ("email", "product_name", "region_name", "order_category")
-    return read_star(_loaded_warehouse(spark, folder, [ONLY_LOAD]), *measures, *labels)
+    return read_star(loaded_warehouse(spark, folder, [ONLY_LOAD]), *measures, *labels)
 
 
 MEDALLION_FULL_RUN_SQL = f"""
@@ -39,7 +39,7 @@ LEFT JOIN {sql.REGIONS} USING (region_id)
 
 def medallion_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The row count of every table after each of three runs, with new files landing between them."""
-    return read_run_log(_loaded_warehouse(spark, folder, THREE_LOADS)).drop("load_time")
+    return read_run_log(loaded_warehouse(spark, folder, THREE_LOADS)).drop("load_time")
 
 
 _COUNTED_ROWS_SQL = {
@@ -67,7 +67,7 @@ products AS (
 def medallion_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals of the fact after the second of two runs was stopped before the fact and started again."""
     datasets = ("orders", "customers")
-    warehouse = _loaded_warehouse(spark, folder, [EARLY_LOAD], datasets)
+    warehouse = loaded_warehouse(spark, folder, [EARLY_LOAD], datasets)
     land_delivery(warehouse, read_raws(spark, folder, datasets), LATE_LOAD)
     run_medallion(warehouse, datasets, load_time=LATE_LOAD.load_time, steps=set(Step) - {Step.FACT})
     run_medallion(warehouse, datasets, load_time=LATE_LOAD.load_time)
@@ -95,9 +95,10 @@ FROM {sql.ORDERS} LEFT JOIN known USING (customer_id) GROUP BY ALL
 
 
 def medallion_incremental_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact after a second run that wrote only new, corrected and newly resolvable orders."""
-    warehouse = _loaded_warehouse(spark, folder, [EARLY_LOAD, LATE_LOAD], options=LoadOptions(incremental_fact=True))
-    return read_star(warehouse, "order_id", "record_id", "customer_id", PRODUCT_KEY, "order_date", "total_amount")
+    """The fact after a second run that wrote only new, corrected, relabelled and newly resolvable orders."""
+    warehouse = loaded_warehouse(spark, folder, [EARLY_LOAD, LATE_LOAD], options=LoadOptions(incremental_fact=True))
+    columns = ("order_id", "record_id", "customer_id", PRODUCT_KEY, "order_date", "total_amount", "order_category")
+    return read_star(warehouse, *columns)
 
 
 MEDALLION_INCREMENTAL_FACT_SQL = f"""
@@ -106,14 +107,14 @@ products AS (
     FROM {sql.PRODUCTS_PER_LOAD} WHERE run_no > 1
     QUALIFY run_no = min(run_no) OVER (PARTITION BY product_id) AND product_name IS NOT NULL)
 SELECT order_id, orders.record_id, customers.customer_id, products.product_id AS dim_product_key, order_date,
-    total_amount
+    total_amount, {sql.ORDER_CATEGORY} AS order_category
 FROM {sql.ORDERS} orders LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)
 """
 
 
 def medallion_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension after three runs that pass changed products on, from source files to versions."""
-    warehouse = _loaded_warehouse(spark, folder, THREE_LOADS, ["products"], LoadOptions(track_product_changes=True))
+    warehouse = loaded_warehouse(spark, folder, THREE_LOADS, ["products"], LoadOptions(track_product_changes=True))
     return product_dimension(warehouse).table.read()
 
 
@@ -128,9 +129,52 @@ SELECT * EXCLUDE (version_no) FROM {sql.versions("appended", "product_id", _VERS
 """
 
 
+def medallion_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The type 2 customer history as stored after each of three runs, which merge only their own new rows."""
+    warehouse, exports = Warehouse.scratch(spark), read_raws(spark, folder, ["customers"])
+    histories = []
+    for delivery in THREE_LOADS:
+        replay_medallion(warehouse, exports, [delivery], LoadOptions(customer_history=True))
+        histories.append(customer_history(warehouse).table.read().select(F.lit(delivery.number).alias("run_no"), "*"))
+    return reduce(DataFrame.unionByName, histories)
+
+
+def _customer_versions_sql(run_no: int) -> str:
+    seen = f"(FROM {sql.VALID_CUSTOMERS} WHERE {sql.LOAD_OF_ROW} <= {run_no})"
+    versions = sql.versions(seen, "customer_id", "first_name, last_name, email, city, state")
+    return f"SELECT {run_no} AS run_no, * EXCLUDE (version_no) FROM {versions}"
+
+
+MEDALLION_CUSTOMER_HISTORY_SQL = sql.union_all(map(_customer_versions_sql, (1, 2, 3)))
+
+
+def medallion_rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders, customers and products each rule checked and dropped, in each of three runs."""
+    return read_rule_log(loaded_warehouse(spark, folder, THREE_LOADS, ("orders", "customers", "products")))
+
+
+_SEEN_SQL = "WHERE landed_at < loads.landed_before"
+_RULES_SQL = {
+    ("orders", "order_id"): (f"raw_orders {_SEEN_SQL}", "order_id IS NULL"),
+    ("customers", "customer_id"): (f"raw_customers {_SEEN_SQL}", "customer_id IS NULL"),
+    ("customers", "email"): ("customers WHERE run_no = loads.run_no", "contains(email, '@') IS NOT TRUE"),
+    ("products", "rule1"): (f"raw_products {_SEEN_SQL}", "product_id IS NULL"),
+    ("products", "rule2"): ("products WHERE run_no = loads.run_no", "product_name IS NULL"),
+}
+
+MEDALLION_RULE_REPORT_SQL = f"""
+WITH customers AS {sql.CUSTOMERS_PER_LOAD},
+products AS (FROM {sql.PRODUCTS_PER_LOAD} QUALIFY run_no = min(run_no) OVER (PARTITION BY product_id))
+""" + sql.union_all(
+    f"""SELECT run_no, '{dataset}' AS dataset, '{rule}' AS rule_name, (SELECT count(*) FROM {checked}) AS checked_count,
+        (SELECT count(*) FROM {checked} AND {fails}) AS failed_count FROM {sql.LOADS}"""
+    for (dataset, rule), (checked, fails) in _RULES_SQL.items()
+)
+
+
 def gold_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The checks of a freshly loaded star: unique keys, keys that resolve, unbroken histories, no lost order."""
-    return check_star(_loaded_warehouse(spark, folder, [ONLY_LOAD]))
+    return check_star(loaded_warehouse(spark, folder, [ONLY_LOAD]))
 
 
 _CHECKED_ROWS_SQL = {
@@ -156,19 +200,7 @@ products AS (FROM {sql.latest("raw_products", "product_id", "updated_at")} WHERE
 
 def column_lineage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every gold column's way back through silver to bronze, with its jobs and how full it is at each step."""
-    warehouse = _loaded_warehouse(spark, folder, [ONLY_LOAD])
+    warehouse = loaded_warehouse(spark, folder, [ONLY_LOAD])
     record = warehouse.gold("column_lineage")
     record.overwrite(column_lineage(warehouse))
     return record.read()
-
-
-def _loaded_warehouse(
-    spark: SparkSession,
-    folder: str,
-    schedule: Sequence[Delivery],
-    datasets: Sequence[str] = tuple(DATASETS),
-    options: LoadOptions | None = None,
-) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    replay_medallion(warehouse, read_raws(spark, folder, datasets), schedule, options)
-    return warehouse

@@ -1,8 +1,14 @@
 """The loads by which the ready-made queries replay an export."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from tillhouse.sources.exports import deliveries
+from pyspark.sql import SparkSession
+
+from tillhouse.plans.medallion import LoadOptions, replay_medallion
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.retail import DATASETS
+from tillhouse.sources.exports import Delivery, deliveries, read_raws
 
 LAST_LOAD_TIME = datetime(2026, 2, 1)
 
@@ -14,3 +20,16 @@ EARLY_LOAD, LATE_LOAD = deliveries([datetime(2025, 1, 1), LAST_LOAD_TIME])
 
 # All rows at once.
 (ONLY_LOAD,) = deliveries([LAST_LOAD_TIME])
+
+
+def loaded_warehouse(
+    spark: SparkSession,
+    folder: str,
+    schedule: Sequence[Delivery],
+    datasets: Sequence[str] = tuple(DATASETS),
+    options: LoadOptions | None = None,
+) -> Warehouse:
+    """A new warehouse after the scheduled runs on a folder of exports."""
+    warehouse = Warehouse.scratch(spark)
+    replay_medallion(warehouse, read_raws(spark, folder, datasets), schedule, options)
+    return warehouse

@@ -1,15 +1,20 @@
 """Refinement into silver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans import silver
+from tillhouse.plans.upkeep import register_tables
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries import sql_terms as sql
-from tillhouse.queries.schedule import THREE_LOADS
+from tillhouse.queries.schedule import EARLY_LOAD, LATE_LOAD, THREE_LOADS
 from tillhouse.reports.products import discount_list
-from tillhouse.retail import PRODUCTS
-from tillhouse.sources.exports import read_export, read_raw
+from tillhouse.retail import DATASETS, PRODUCTS
+from tillhouse.session import for_each
+from tillhouse.sources.exports import Delivery, read_export, read_raw
+from tillhouse.sources.schemas import small_table
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +71,49 @@ def silver_regions(spark: SparkSession, folder: str) -> DataFrame:
 SILVER_REGIONS_SQL = "SELECT * EXCLUDE (_rescued_data) FROM raw_regions"
 
 
+def silver_external_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What the catalog shows of three silver tables after each of two loads, and after their names were restored."""
+    warehouse = Warehouse.scratch(spark)
+    names = {dataset: warehouse.silver(dataset).name for dataset in ("customers", "orders", "products")}
+
+    def load(delivery: Delivery, dataset: str) -> None:
+        jobs = {"customers": silver.load_customers, "orders": silver.load_orders}
+        job = jobs.get(dataset, partial(silver.load_products, run_no=delivery.number))
+        job(warehouse, delivery.seen_rows(read_raw(spark, folder, dataset)))
+
+    def measure(phase: str, dataset: str) -> tuple:
+        counts = spark.sql(f"SELECT count(*), count(DISTINCT {DATASETS[dataset].key}) FROM {names[dataset]}").first()
+        return phase, dataset, spark.catalog.getTable(names[dataset]).tableType, *counts
+
+    rows = []
+    for phase, delivery in (("first_load", EARLY_LOAD), ("second_load", LATE_LOAD)):
+        for_each(spark, names, partial(load, delivery))
+        rows += for_each(spark, names, partial(measure, phase)).values()
+    for name in names.values():
+        spark.sql(f"DROP TABLE {name}")
+    register_tables(warehouse)
+    rows += for_each(spark, names, partial(measure, "restored")).values()
+    layout = "phase string, table_name string, table_type string, row_count bigint, id_count bigint"
+    return small_table(spark, rows, layout)
+
+
+def _silver_ids_sql(seen: str) -> dict[str, str]:
+    customers = sql.latest("raw_customers", "customer_id", "updated_at", seen)
+    return {
+        "customers": f"SELECT customer_id AS id FROM {customers} WHERE contains(email, '@')",
+        "orders": f"SELECT order_id AS id FROM raw_orders WHERE {seen}",
+        "products": f"SELECT DISTINCT product_id AS id FROM raw_products WHERE {seen} AND id IS NOT NULL",
+    }
+
+
+SILVER_EXTERNAL_TABLES_SQL = sql.union_all(
+    f"""SELECT '{phase}' AS phase, '{table}' AS table_name, 'EXTERNAL' AS table_type, count(*) AS row_count,
+        count(DISTINCT id) AS id_count FROM ({ids})"""
+    for phase, seen in {"first_load": "landed_at < '2025-01-01'", "second_load": "true", "restored": "true"}.items()
+    for table, ids in _silver_ids_sql(seen).items()
+)
+
+
 def silver_products_schema_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The registered product table after unseen reseller products have widened it by two columns."""
     warehouse = Warehouse.scratch(spark)

@@ -56,7 +56,8 @@ FROM {sql.ORDERS} LEFT JOIN {sql.PRODUCTS} USING (product_id) LEFT JOIN {sql.REG
 
 def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The order stream without its re-deliveries; corrections stay."""
-    output = Warehouse.scratch(spark).silver("order_contents")
+    warehouse = Warehouse.scratch(spark)
+    output = warehouse.silver("order_contents", warehouse.by_period())
     replay(partial(stream_order_contents, output), [read_raw(spark, folder, "orders")], THREE_LOADS)
     return output.read()
 

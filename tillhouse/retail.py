@@ -56,8 +56,9 @@ REGIONS = Dataset("regions", "region_id", ("region_name",), BY_ARRIVAL)
 DATASETS = {dataset.name: dataset for dataset in (ORDERS, CUSTOMERS, PRODUCTS, REGIONS)}
 
 # What a product row needs to enter the dimension, under the names that the rule metrics show.
+PRODUCT_ID_RULE = "rule1"
 PRODUCT_RULES = {
-    "rule1": "product_id IS NOT NULL",
+    PRODUCT_ID_RULE: "product_id IS NOT NULL",
     "rule2": "product_name IS NOT NULL",
 }
 

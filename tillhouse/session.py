@@ -29,6 +29,8 @@ def local_session(
         "spark.sql.ui.explainMode": "simple",
         # Recording the Python call site of every column expression slows down building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Listing the folders of a table on a local disk is quicker than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Repeated loads run the same plans. These two let them, and restarted streams, reuse compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",

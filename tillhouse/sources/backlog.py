@@ -14,9 +14,11 @@ _APPLIED_THROUGH = "log_applied_through"
 
 
 class Backlog(NamedTuple):
-    """A log's ``applied`` and ``pending`` rows, and the ``notes`` to commit once the latter are applied too."""
+    """A log's ``pending`` rows, and the ``notes`` to commit once they are applied.
+
+    After a compaction of the log all its rows are pending again, so applying a row twice must do no harm.
+    """
 
-    applied: DataFrame
     pending: DataFrame
     notes: Notes
 
@@ -27,4 +29,4 @@ def backlog(log: VersionedTable, derived: VersionedTable) -> Backlog | None:
     if through == newest:
         return None
     _, pending = log.read_changed_parts(through, newest)
-    return Backlog(log.read_or_empty(pending.schema, through), pending, {_APPLIED_THROUGH: newest})
+    return Backlog(pending, {_APPLIED_THROUGH: newest})

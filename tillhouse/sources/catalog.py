@@ -1,7 +1,7 @@
 """Names in Spark's catalog for stored tables, so that SQL users can read them."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -10,31 +10,49 @@ from tillhouse.sources.files import escape_glob, qualified
 from tillhouse.sources.schemas import quoted
 
 
-def register_folder(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Register a Parquet folder as the external table ``schema.table`` if absent, and add new columns."""
+def register_folder(spark: SparkSession, name: str, path: str, schema: StructType, folder: str = "") -> None:
+    """Make ``schema.table`` an external table at ``path``, or at a ``folder`` in it, and add new columns.
+
+    Columns are added before the location moves, and old files show them as null, so no reader sees a mix.
+    """
     path = qualified(spark, path)
-    _ensure_schema(spark, name, path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {_text(path)}")
+    location = _text(posixpath.join(path, folder))
+    if not spark.catalog.tableExists(name):
+        _ensure_schema(spark, name, path)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        return
     registered = {column.lower() for column in spark.table(name).columns}
     added = StructType([field for field in schema if field.name.lower() not in registered])
     if added.fields:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-    spark.catalog.refreshTable(name)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 
-def point_to_folders(spark: SparkSession, name: str, path: str, folders: Sequence[str], schema: StructType) -> None:
+def point_to_folders(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    folders: Sequence[str],
+    schema: StructType,
+    partitions: Mapping[str, str],
+) -> None:
     """Make ``schema.table`` read exactly these folders under ``path``, registering it if absent.
 
     The name is a view: altering a view changes the files and the columns behind a name in one catalog
-    call, so a reader gets the old table or the new one and never a mix.
+    call, so a reader gets the old table or the new one and never a mix. ``partitions`` gives column names to
+    levels of the folders, and a filter on such a column prunes them.
     """
     path = qualified(spark, path)
     if folders:
         listed = ",".join(map(escape_glob, folders))
         pattern = f"{escape_glob(path)}/{listed if len(folders) == 1 else '{' + listed + '}'}"
-        query = f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(pattern)}"
+        columns = [*map(quoted, schema.names), *(f"{level} AS {quoted(shown)}" for level, shown in partitions.items())]
+        options = f" WITH ('basePath' = {_text(path)})" if partitions else ""
+        query = f"SELECT {', '.join(columns)} FROM parquet.{quoted(pattern)}{options}"
     else:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {quoted(field.name)}" for field in schema)
+        kinds = {field.name: field.dataType.simpleString() for field in schema}
+        kinds |= dict.fromkeys(partitions.values(), "string")
+        nulls = (f"CAST(NULL AS {kind}) {quoted(column)}" for column, kind in kinds.items())
         query = f"SELECT {', '.join(nulls)} LIMIT 0"
     if not spark.catalog.tableExists(name):
         _ensure_schema(spark, name, path)

@@ -56,6 +56,16 @@ class Journal:
         finally:
             stream.close()
 
+    def latest(self) -> dict:
+        """The newest entry; empty if there is none."""
+        number = self.last_number()
+        return self.read(number) if number else {}
+
+    def record(self, entry: dict) -> None:
+        """Add an entry unless it is the newest already."""
+        if self.latest() != json.loads(json.dumps(entry)):
+            self.write(self.last_number() + 1, entry)
+
     def write(self, number: int, entry: dict) -> None:
         """Publish entry ``number``; raises ``FileExistsError`` if another writer has taken that number."""
         draft = self._location.suffix(f"/_draft-{uuid.uuid4().hex}")

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse.sources.files import Journal
 
+# Of the types that files give a new column, the one that stands last here holds the values of the others best.
+_TYPE_PREFERENCE = "string boolean byte short integer long float decimal double date timestamp timestamp_ntz".split()
+
 
 class SchemaConflict(ValueError):
     """A column arrived with another type than the stored one."""
@@ -33,6 +36,18 @@ def widen(stored: StructType | None, incoming: StructType) -> StructType:
     return StructType(list(fields.values()))
 
 
+def combined(stored: StructType | None, layouts: Sequence[StructType]) -> StructType:
+    """The stored columns in their types, and the new ones of some layouts. Their order has no say in any type."""
+
+    def preference(field: StructField) -> tuple:
+        kind = field.dataType.typeName()
+        return _TYPE_PREFERENCE.index(kind) if kind in _TYPE_PREFERENCE else len(_TYPE_PREFERENCE), field.json()
+
+    offered = [field for layout in layouts for field in layout]
+    best = {field.name.lower(): field for field in [*sorted(offered, key=preference), *(stored or ())]}
+    return widen(stored, StructType([best[field.name.lower()] for field in offered]))
+
+
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns in its order; columns they lack are null."""
     if rows.columns == schema.names:

@@ -8,28 +8,25 @@ read, and earlier versions stay readable. A table has one writer at a time.
 import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tillhouse.operators.joins import join_on
 from tillhouse.operators.sizes import is_small_load
-from tillhouse.session import shuffle_partitions
-from tillhouse.sources.catalog import point_to_folders
+from tillhouse.sources.catalog import point_to_folders, register_folder
 from tillhouse.sources.files import Journal, escape_glob, names_in
 from tillhouse.sources.schemas import align, no_rows, widen
 from tillhouse.sources.scratch import temporary_scratch
 
 # A data folder is named _write=<id>/_part=<value>, and Spark spells a null value like this.
 _WRITE, _PART, _NULL_PART = "_write", "_part", "__HIVE_DEFAULT_PARTITION__"
-# Each task writes a file per partition, so beyond this many tasks new rows are regrouped for a few writers.
-_MOST_DIRECT_WRITERS = 32
-_WRITERS_PER_PARTITION = 8
+_NO_FOLDER = "empty"
 
 Notes = Mapping[str, Any]
 
@@ -50,6 +47,8 @@ class Version:
     folders: Sequence[str] = ()
     batches: Mapping[str, int] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
+    division: str = ""
+    """The expression that the rows are partitioned by."""
 
     @property
     def write_count(self) -> int:
@@ -74,8 +73,11 @@ class VersionedTable:
     """A table at ``path``, known to the catalog as ``name`` if one is given.
 
     ``partition_by`` divides each write into folders. An upsert rewrites only the folders that hold one of
-    its keys, so a division that follows how rows change (facts by date) keeps upserts cheap. It can be
-    changed between loads.
+    its keys, so a division that follows how rows change (facts by date) keeps upserts cheap. Changing it
+    rewrites the table once. The catalog shows it as the partition column ``partition_name``, if that is given.
+
+    An ``external`` table is undivided and only ever overwritten, so its name is an external table at its one
+    current folder. Any other name is a view.
 
     Writes accept a ``batch``, and skip one that the table already includes. ``notes`` are values that are
     published together with the rows and kept in later versions.
@@ -85,6 +87,8 @@ class VersionedTable:
     path: str
     name: str | None = None
     partition_by: Column | None = None
+    partition_name: str | None = None
+    external: bool = False
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""
@@ -109,6 +113,14 @@ class VersionedTable:
         chosen = self.version(version)
         return self._scan(chosen.folders, chosen.schema or schema)
 
+    def read_parts(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """The stored rows of at least the partitions that ``rows`` belong in; the others are not even listed.
+
+        Before the first load there are no rows, of the given schema or else that of ``rows``.
+        """
+        base = self.version()
+        return self._scan(self._folders_for(rows, base), base.schema or schema or rows.schema)
+
     def read_changed_parts(self, old: int, new: int) -> tuple[DataFrame, DataFrame]:
         """Two versions without the folders they share: all that a comparison of the two needs to read."""
         before, after = self.version(old), self.version(new)
@@ -152,22 +164,29 @@ class VersionedTable:
                 self.replace(match, rows, batch=batch)
 
     @contextmanager
-    def matching(self, load: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> Iterator[Match]:
+    def matching(
+        self, load: DataFrame, keys: Sequence[str], nulls_match: bool = False, same_part: bool = False
+    ) -> Iterator[Match]:
         """Find the stored rows that share a key with ``load``, to read and ``replace`` them in a ``with`` block.
 
         ``load`` has one row per key and may be computed more than once. As in SQL, a null key matches
-        nothing unless ``nulls_match``.
+        nothing unless ``nulls_match``. ``same_part`` promises that a match lies in the partition of its load
+        row, so that no other is opened.
 
-        Only key columns are compared. Most keys of a large load are new, so the few that do match are
-        stored. Spark can then broadcast those, and the stored rows are rewritten without a shuffle.
+        Only key columns are compared, and only within the load's range of keys. Most keys of a large load are
+        new, so the few that do match are stored. Spark can then broadcast those, and the stored rows are
+        rewritten without a shuffle.
         """
         base = self.version()
-        if not base.folders:
+        searched = self._folders_for(load, base) if same_part else base.folders
+        if not searched:
             yield Match(base, no_rows(self.spark, base.schema or load.schema))
             return
         with temporary_scratch(self.spark) as scratch:
             wanted = load.select(*keys)
-            located = self._scan_with_folders(base.folders, [base.schema[key] for key in keys])
+            located = self._scan_with_folders(searched, [base.schema[key] for key in keys])
+            if not (same_part or nulls_match):
+                located = located.where(_within_bounds(wanted))
             if is_small_load(wanted):
                 hits = join_on(located, wanted, keys, "semi", nulls_match)
             else:
@@ -186,7 +205,12 @@ class VersionedTable:
             yield Match(base, select(folders, "semi"), folders, select(mixed, "anti"))
 
     def replace(self, match: Match, rows: DataFrame, *, batch: Batch | None = None, notes: Notes | None = None) -> None:
-        """Remove the matched rows and add ``rows`` in one commit. Added columns rewrite the whole table once."""
+        """Remove the matched rows and add ``rows`` in one commit.
+
+        Added columns rewrite a table with a name once, because its view needs them in every file.
+        """
+        if self.external:
+            raise ValueError(f"{self.path} is an external table, which can only be overwritten")
         base = match.version
         if base.includes(batch):
             self._register(base)
@@ -194,26 +218,20 @@ class VersionedTable:
         schema = widen(base.schema, rows.schema)
         untouched = sorted(set(base.folders) - set(match.folders))
         carried = [] if match.others is None else [match.others]
-        if untouched and schema != base.schema:
+        if untouched and (base.division != self._division or self.name and schema != base.schema):
             carried.append(self._scan(untouched, base.schema))
             untouched = []
         self._publish(base, schema, untouched + self._write(schema, rows, carried), batch, notes)
 
     def compact(self) -> None:
-        """Rewrite the table with one folder per partition, after many small loads."""
-        self.overwrite(self.read())
-
-    def expired_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that only versions before the newest ``keep_versions`` use.
+        """Rewrite the table with one folder per partition, after many small loads. Rows keep their partitions."""
+        base = self.version()
+        folders = self._write_placed(self._scan_with_folders(base.folders, base.schema).drop(_WRITE))
+        self._commit(replace(base, number=base.number + 1, folders=folders))
 
-        The library never removes table data; hand this list to the storage's own retention job.
-        """
-        if keep_versions < 1:
-            raise ValueError("At least the newest version must be kept")
-        versions = [self.version(number) for number in range(1, self._journal.last_number() + 1)]
-        old = {folder for version in versions[:-keep_versions] for folder in version.folders}
-        live = {folder for version in versions[-keep_versions:] for folder in version.folders}
-        return [f"{self.path}/{folder}" for folder in sorted(old - live)]
+    @cached_property
+    def _division(self) -> str:
+        return "" if self.partition_by is None else str(self.partition_by)
 
     @cached_property
     def _journal(self) -> Journal:
@@ -229,6 +247,13 @@ class VersionedTable:
         place = [StructField(name, StringType()) for name in (_WRITE, _PART)]
         return self._scan(folders, StructType([*fields, *place]), basePath=self.path)
 
+    def _folders_for(self, rows: DataFrame, version: Version) -> Sequence[str]:
+        parts = {folder: unquote(folder.rpartition(f"{_PART}=")[2]) for folder in version.folders}
+        if version.division != self._division or len(set(parts.values())) < 2:
+            return version.folders
+        wanted = {part or _NULL_PART for (part,) in rows.select(self.partition_by.cast("string")).distinct().collect()}
+        return [folder for folder, part in parts.items() if part in wanted]
+
     def _rows_per_folder(self, located: DataFrame, version: Version) -> dict[str, int]:
         folders = {unquote(folder): folder for folder in version.folders}
         counts = located.groupBy(_WRITE, _PART).count().collect()
@@ -240,28 +265,46 @@ class VersionedTable:
         def placed(part: DataFrame) -> DataFrame:
             return align(part, schema).withColumn(_PART, F.lit(0) if self.partition_by is None else self.partition_by)
 
-        rows = placed(rows)
-        if self.partition_by is not None and shuffle_partitions(self.spark) > _MOST_DIRECT_WRITERS:
-            # Rebalancing splits whatever is too large for one writer, so a busy partition gets many more.
-            writer = F.spark_partition_id() % _WRITERS_PER_PARTITION
-            rows = rows.withColumn("_writer", writer).hint("rebalance", _PART, "_writer").drop("_writer")
+        # Each task writes a file per partition, so new rows are regrouped. Rebalancing splits a busy partition.
+        rows = placed(rows) if self.partition_by is None else placed(rows).hint("rebalance", _PART)
         for stored in carried:
             rows = rows.unionByName(placed(stored))
-        write = f"{_WRITE}={secrets.token_hex(8)}"
+        return self._write_placed(rows)
+
+    def _write_placed(self, rows: DataFrame) -> list[str]:
+        write = f"{_WRITE}=w{secrets.token_hex(8)}"
         rows.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
         return [f"{write}/{name}" for name in names_in(self.spark, f"{self.path}/{write}", f"{_PART}=*")]
 
     def _publish(
         self, base: Version, schema: StructType, folders: Sequence[str], batch: Batch | None, notes: Notes | None
     ) -> None:
-        entry = {
-            "folders": folders,
-            "batches": {**base.batches, **({batch.feed: batch.number} if batch else {})},
-            "notes": {**base.notes, **(notes or {})},
-        }
-        self._journal.write(base.number + 1, {"schema": schema.jsonValue(), **entry})
-        self._register(Version(base.number + 1, schema, **entry))
+        batches = {**base.batches, **({batch.feed: batch.number} if batch else {})}
+        notes = {**base.notes, **(notes or {})}
+        self._commit(Version(base.number + 1, schema, folders, batches, notes, self._division))
+
+    def _commit(self, version: Version) -> None:
+        entry = {**vars(version), "schema": version.schema.jsonValue()}
+        self._journal.write(entry.pop("number"), entry)
+        self._register(version)
 
     def _register(self, version: Version) -> None:
-        if self.name and version.schema is not None:
-            point_to_folders(self.spark, self.name, self.path, version.folders, version.schema)
+        if not self.name or version.schema is None:
+            return
+        if self.external:
+            (folder,) = version.folders or [_NO_FOLDER]
+            register_folder(self.spark, self.name, self.path, version.schema, folder)
+        else:
+            point_to_folders(self.spark, self.name, self.path, version.folders, version.schema, self._shown_partition)
+
+    @property
+    def _shown_partition(self) -> dict[str, str]:
+        return {_PART: self.partition_name} if self.partition_name else {}
+
+
+def _within_bounds(keys: DataFrame) -> Column:
+    """The range of the first key, as a filter by which Parquet skips whole row groups."""
+    key = keys.schema[0]
+    if not isinstance(key.dataType, IntegralType | StringType):
+        return F.lit(True)
+    return F.col(key.name).between(*keys.agg(F.min(key.name), F.max(key.name)).first())

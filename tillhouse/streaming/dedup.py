@@ -17,7 +17,8 @@ def stream_distinct(output: VersionedTable, rows: DataFrame, runner: StreamRunne
 
     Lateness has no bound, so streaming ``dropDuplicates`` would keep a second copy of the whole output in its
     state store, and it would shuffle all copies of a row to one task. Here copies merge before the shuffle,
-    and the output itself is the memory. A hash picks the stored rows to compare with; the values decide.
+    and the output itself is the memory. Equal rows share a partition of it, so a batch reads only its own
+    partitions. There a hash picks the stored rows to compare with, and the values decide.
     """
     columns = rows.columns
 
@@ -25,9 +26,11 @@ def stream_distinct(output: VersionedTable, rows: DataFrame, runner: StreamRunne
         return part.select(*columns, F.xxhash64(*columns).alias("_hash"), F.lit(is_stored).alias("_stored"))
 
     def append_new(batch_rows: DataFrame, batch: Batch) -> None:
-        arrived, stored = marked(batch_rows, False), marked(output.read_or_empty(rows.schema), True)
+        both = arrived = marked(batch_rows, False)
         with temporary_scratch(output.spark) as scratch:
-            both = arrived.unionByName(sharing_keys(stored, arrived, ["_hash"], scratch))
+            if output.exists():
+                stored = marked(output.read_parts(batch_rows), True)
+                both = arrived.unionByName(sharing_keys(stored, arrived, ["_hash"], scratch))
             distinct = both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored"))
             output.append(distinct.where("NOT _stored").select(*columns), batch=batch)
 

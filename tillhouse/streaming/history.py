@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.rules import Rules, fails, passing
+from tillhouse.operators.rules import Rules, fails, passing, rule_metrics
 from tillhouse.plans.dimensions import Type2Dimension
+from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
 
@@ -24,3 +25,14 @@ def stream_history(
         staging.awaitTermination()
     staged = states.sparkSession.readStream.schema(states.schema).parquet(stage)
     return staging, runner.step("merge").each_batch(staged, dimension.merge)
+
+
+def stream_rule_metrics(
+    states: DataFrame, rules: Rules, metrics: VersionedTable, run_no: int, runner: StreamRunner
+) -> StreamingQuery:
+    """Append each batch's passes and failures per rule to ``metrics``: once, unlike a stream's progress reports."""
+
+    def count(rows: DataFrame, batch: Batch) -> None:
+        metrics.append(rule_metrics(rows, rules).withColumn("run_no", F.lit(run_no)), batch=batch)
+
+    return runner.step("rules").each_batch(states, count)

@@ -1,4 +1,8 @@
-"""Incremental ingest of Parquet files into bronze: each file exactly once, across stops and restarts."""
+"""Incremental ingest of Parquet files into bronze: each file exactly once, and no value lost.
+
+A Parquet stream fails on a changed type and overlooks added columns. So the stream carries only the names of new
+files, and each batch reads those files, and no other footers, under their own layouts.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,40 +10,37 @@ from enum import StrEnum
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.rescue import conform, with_rescue_columns
-from tillhouse.sources.files import escape_glob, names_in
-from tillhouse.sources.schemas import SchemaStore
+from tillhouse.sources.files import escape_glob
+from tillhouse.sources.schemas import SchemaStore, align, combined
 from tillhouse.sources.stamps import stamped_schema, with_stamps
 from tillhouse.sources.versioned_table import Batch, VersionedTable
 from tillhouse.streaming.runner import StreamRunner
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-# If a batch holds a file with one of these pattern characters in its name, Spark lists the other files twice.
-_PATTERN_NAMES = r"*[\[\]\{\}\*\?\\]*"
 
 
 class Drift(StrEnum):
-    """What to do with files whose layout differs from the stored schema."""
+    """What becomes of columns that the stored schema lacks.
+
+    Stored types never change. A value of another type is converted if it fits, and else goes to the rescue column.
+    """
 
-    FIXED = "fixed"
-    """Infer the schema once and reuse it. Added columns are not read, and a changed type stops the job."""
     WIDEN = "widen"
-    """Look for added columns at each start and add them to the schema. A changed type stops the job."""
+    """They are added to the schema."""
     RESCUE = "rescue"
-    """Keep the schema and never stop: convert what fits and put the rest into the rescue column."""
+    """Their values go to the rescue column too."""
 
 
 @dataclass(frozen=True)
 class FileIngest:
     """Takes the files of ``source`` to the bronze folder ``target``; schema and checkpoint live in ``state``.
 
-    ``FIXED`` and ``WIDEN`` can alternate on the same folders. ``RESCUE`` needs folders of its own.
-    Files that lack one of the ``stamps`` get it on the way.
+    The first files fix the schema, unless one has been declared with ``schemas.widen``. ``drift`` may change
+    between starts. Files that lack one of the ``stamps`` get it on the way.
     """
 
     spark: SparkSession
@@ -54,63 +55,47 @@ class FileIngest:
     def schemas(self) -> SchemaStore:
         return SchemaStore(self.spark, f"{self.state}/schema")
 
+    @property
+    def table(self) -> VersionedTable:
+        """Bronze, with one version per batch. It only ever gains files."""
+        return VersionedTable(self.spark, self.target)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start on the files not taken yet, and stop after them unless an ``interval`` is given."""
-        schema = self._updated_schema()
-        runner = StreamRunner(f"{self.state}/checkpoint", interval)
         # By default Spark would skip a file that is dated over a week before the newest, such as a restored one.
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="100000d")
-        if self.drift is Drift.RESCUE:
-            # A Parquet stream fails on a changed type, so stream the file names and read the files per batch.
-            files = reader.format("binaryFile").schema(_FILE_LISTING).load(self.source).select("path")
-            return runner.each_batch(files, self._append_rescuing)
-        if unsafe := names_in(self.spark, self.source, _PATTERN_NAMES):
-            raise ValueError(f"Rename {unsafe} in {self.source}: such names make a file stream read files twice")
-        return runner.into_folder(with_stamps(reader.schema(schema).parquet(self.source), self.stamps), self.target)
+        files = reader.format("binaryFile").schema(_FILE_LISTING).load(self.source).select("path")
+        return StreamRunner(f"{self.state}/checkpoint", interval).each_batch(files, self._append)
 
     def run(self) -> None:
         """Take what is new and wait until it is stored."""
         self.start().awaitTermination()
 
     def row_count(self) -> int:
-        has_run = self.schemas.current() and names_in(self.spark, self.target, "_*")
-        return self.read().count() if has_run else 0
+        return self.table.row_count()
 
     def read(self) -> DataFrame:
         """Everything ingested so far. Columns added later are null in earlier rows."""
-        schema = stamped_schema(self.schemas.required(), self.stamps)
-        if self.drift is Drift.RESCUE:
-            return VersionedTable(self.spark, self.target).read_or_empty(with_rescue_columns(schema))
-        return self.spark.read.schema(schema).parquet(self.target)
-
-    def _updated_schema(self) -> StructType:
-        """Infers all columns of all files; when rescuing, those of one file, because the others may conflict."""
-        stored = self.schemas.current()
-        if stored and self.drift is not Drift.WIDEN:
-            return stored
+        schema = with_rescue_columns(self.schemas.required())
+        return align(self.table.read_or_empty(schema), schema)
+
+    def _append(self, files: DataFrame, batch: Batch) -> None:
+        # At most files_per_batch names. Spark lists some twice if another holds a pattern character.
+        paths = sorted({escape_glob(row["path"]) for row in files.collect()})
+        if not paths:
+            return
+        groups, stored = self._read_by_layout(paths), self.schemas.current()
+        taken_on = [rows.schema for rows in groups] if self.drift is Drift.WIDEN or stored is None else []
+        schema = self.schemas.widen(stamped_schema(combined(stored, taken_on), self.stamps))
+        parts = [conform(with_stamps(rows, self.stamps), schema) for rows in groups]
+        self.table.append(reduce(lambda left, right: left.unionByName(right), parts), batch=batch)
+
+    def _read_by_layout(self, paths: Sequence[str]) -> list[DataFrame]:
+        """Read the files in groups whose column types agree, halving a group until they do."""
         try:
-            files = self.spark.read.parquet(self.source, mergeSchema=self.drift is not Drift.RESCUE)
-        except AnalysisException as error:
-            if stored and error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # The taken files have been archived.
-                return stored
-            raise
-        return self.schemas.widen(files.schema)
-
-    def _append_rescuing(self, files: DataFrame, batch: Batch) -> None:
-        paths = sorted({escape_glob(row["path"]) for row in files.collect()})  # At most files_per_batch names.
-        if paths:
-            schema = stamped_schema(self.schemas.required(), self.stamps)
-            parts = [conform(with_stamps(rows, self.stamps), schema) for rows in _read_by_layout(self.spark, paths)]
-            rows = reduce(lambda left, right: left.unionByName(right), parts)
-            VersionedTable(self.spark, self.target).append(rows, batch=batch)
-
-
-def _read_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """Read the files in groups whose column types agree, halving a group until they do."""
-    try:
-        return [spark.read.parquet(*paths, mergeSchema=True)]
-    except Py4JJavaError as error:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
-            raise
-    middle = len(paths) // 2
-    return _read_by_layout(spark, paths[:middle]) + _read_by_layout(spark, paths[middle:])
+            return [self.spark.read.options(mergeSchema=True, basePath=self.source).parquet(*paths)]
+        except Py4JJavaError as error:
+            if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+        middle = len(paths) // 2
+        return self._read_by_layout(paths[:middle]) + self._read_by_layout(paths[middle:])

@@ -48,7 +48,8 @@ class PriceWatch:
 
     Rows must arrive in landing order. A row with a positive price is accepted if it was saved after every
     row of its product accepted so far; ``accepted`` holds the last such row per product. The state is a
-    table and not per-key streaming state, so a product that floods the feed is still spread over tasks.
+    table and not per-key streaming state, so a product that floods the feed is still spread over tasks. It may be
+    divided by product, and a batch then reads and rewrites only the parts of its own products.
     """
 
     alerts: VersionedTable
@@ -64,7 +65,10 @@ class PriceWatch:
         if self.accepted.version().includes(batch):
             return
         products = PRODUCTS.latest(rows, *_PRICE_STATE)
-        with temporary_scratch(self.alerts.spark) as scratch, self.accepted.matching(products, [PRODUCTS.key]) as known:
+        with (
+            temporary_scratch(self.alerts.spark) as scratch,
+            self.accepted.matching(products, [PRODUCTS.key], same_part=True) as known,
+        ):
             moves = scratch.store(_accepted_rows(rows, known.rows))
             old, new = to_cents(F.col("old_price")), to_cents(F.col("price"))
             jumps = moves.where(F.abs(new - old) * 100 >= old * self.jump_percent)
