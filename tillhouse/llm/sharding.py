@@ -2,7 +2,7 @@
 
 Each shard owns many virtual nodes on a ring. A row belongs to the first node clockwise from its key's hash, and
 moves on clockwise while that node's shard is full. All rows of one arc take the same walk, so the walks are
-worked out on one count per arc. A row then finds its shard from its rank within its arc.
+worked out on a few counts per arc. A row then finds its shard from its rank among the rows counted with it.
 """
 
 import hashlib
@@ -15,15 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import wrap
+from tillhouse.llm.frames import part_of, wrap
 from tillhouse.llm.tasks import make_importable
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.slices import plan_slices
-from tillhouse.operators.windows import group_sum, ordered, row_number
+from tillhouse.operators.windows import ordered, row_number
 from tillhouse.sources.schemas import small_table
 from tillhouse.sources.scratch import materialize, temporary_scratch
 
-_QUEUE = ["alone", "arc"]
-_GRANTS = "alone boolean, arc bigint, first_rank bigint, taken bigint, shard int, first_slot bigint"
+_LANES = 16
+_QUEUE = ["later", "arc", "lane"]
+_GRANTS = "later boolean, arc bigint, lane bigint, first_rank bigint, taken bigint, shard int, first_slot bigint"
 
 
 class Ring:
@@ -45,11 +47,12 @@ class Ring:
 
 
 class _Queue(NamedTuple):
-    """The rows of one arc that are ``alone`` with their key, or those that are not."""
+    """Some rows of one arc. A shared key is spread over lanes, and rows that need not stay together come later."""
 
-    alone: bool
-    rows: int
+    later: bool
     arc: int
+    lane: int
+    rows: int
 
 
 def assign_shards(
@@ -65,7 +68,7 @@ def assign_shards(
 
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up; without slack the counts are
     at most one apart. More slack moves fewer rows when a shard is added. Rows that share a ``key`` are placed
-    first, so they stay together unless they fill a shard; then ``order`` decides which of them move on.
+    first, so they stay together unless they fill a shard. Their ``order`` values decide on their slots.
 
     Null is a key like any other. Every repeated row gets a slot of its own, and rows that tie in key and order
     take theirs in any order. No rows give no rows. Input columns named ``shard`` or ``slot`` are replaced.
@@ -76,13 +79,17 @@ def assign_shards(
     make_importable(spark)
     with temporary_scratch(spark) as scratch:
         points = scratch.store(wrap(rows, ["shard", "slot"], point=F.xxhash64(key), order=F.col(order)))
-        counted = ordered(points, plan_slices(points, ["point"], ["order"])).add(peers=group_sum(F.lit(1))).result()
-        queued = materialize(counted.withColumns({"alone": F.col("peers") == 1, "arc": ring.arc(F.col("point"))}))
-
-    # At most two queues per virtual node reach this process, and one more grant than that per shard leaves it.
-    counts = queued.groupBy(*_QUEUE).count().select("alone", "count", "arc")
-    queues = sorted(_Queue(*row) for row in counts.collect())
-    room = _capacities(sum(queue.rows for queue in queues), shards, slack)
+        room = _capacities(points.count(), shards, slack)
+        shared = scratch.store(points.groupBy("point").agg(F.count("*").alias("peers")).where("peers > 1"))
+        queue = {
+            "later": F.isnull("peers") | (F.col("peers") > min(room)),
+            "arc": ring.arc(F.col("point")),
+            "lane": F.when(F.isnull("peers"), 0).otherwise(part_of(_LANES, "order")),
+        }
+        queued = materialize(lookup(points, shared, ["point"]).withColumns(queue))
+
+    # The number of queues is bounded by the virtual nodes, and there is one more grant than that per shard.
+    queues = sorted(_Queue(*row) for row in queued.groupBy(*_QUEUE).count().collect())
     grants = small_table(spark, list(_walk(ring, queues, room)), _GRANTS)
 
     ranked = ordered(queued, plan_slices(queued, _QUEUE, ["point", "order"])).add(rank=row_number()).result()
@@ -103,15 +110,15 @@ def _capacities(rows: int, shards: int, slack: float) -> list[int]:
 
 
 def _walk(ring: Ring, queues: Sequence[_Queue], capacities: Sequence[int]) -> Iterator[tuple]:
-    """Move all queues clockwise in step, and grant each the room that it finds. Shared keys walk first."""
+    """Move all queues clockwise in step, and grant each the room that it finds."""
     loads = [0] * len(capacities)
-    for alone in (False, True):
-        placed = {queue: 0 for queue in queues if queue.alone == alone}
+    for later in (False, True):
+        placed = {queue: 0 for queue in queues if queue.later == later}
         for step in range(len(ring.owners)):
             for queue, first_rank in placed.items():
                 shard = ring.owners[(queue.arc + step) % len(ring.owners)]
                 if taken := min(queue.rows - first_rank, capacities[shard] - loads[shard]):
-                    yield alone, queue.arc, first_rank, taken, shard, loads[shard]
+                    yield later, queue.arc, queue.lane, first_rank, taken, shard, loads[shard]
                     loads[shard] += taken
                     placed[queue] += taken
             placed = {queue: count for queue, count in placed.items() if count < queue.rows}
