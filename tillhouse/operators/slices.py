@@ -20,6 +20,8 @@ from tillhouse.sources.schemas import small_table
 
 # Slices are smaller than shuffle partitions, so two that hash to the same task do little harm.
 _SLICES_PER_PARTITION = 4
+# The cuts become literals of the plan, so there is a limit to them on any cluster.
+_MOST_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 7
 # Files with less than this for each row of the smallest slice are not even worth the job that counts them.
@@ -102,7 +104,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     if planned_bytes(rows.select(*keys, *order)) <= _BYTES_PER_ROW * min_slice_rows(spark):
         return Slices(keys, order)
     total = rows.count()
-    slice_rows = max(min_slice_rows(spark), math.ceil(total / _SLICES_PER_PARTITION / shuffle_partitions(spark)))
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
+    slice_rows = max(min_slice_rows(spark), math.ceil(total / slices))
     if total <= slice_rows:
         return Slices(keys, order)
     return Slices(keys, order, _pick_cuts(rows.select(_position(keys, order).alias(_POSITION)), slice_rows))

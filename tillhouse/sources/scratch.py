@@ -28,28 +28,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
+    """Make a folder of a new name inside the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 class Scratch:
-    """A fresh folder of intermediate tables."""
+    """Intermediate tables, each in a fresh folder."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark)
+        self._folders: list[str] = []
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read back."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        self._folders.append(folder := new_folder(self._spark))
+        path = f"{folder}/rows"
         # Without dictionaries the write is faster, and the file size is nearer to the size in memory.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def discard(self) -> None:
-        """Remove the folder that this object made. Its tables can no longer be read."""
-        file_system, location = hadoop_path(self._spark, self._folder)
-        file_system.delete(location, True)
+        """Remove the folders that this object made. Its tables can no longer be read."""
+        while self._folders:
+            file_system, location = hadoop_path(self._spark, self._folders.pop())
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 @contextmanager
@@ -63,5 +70,5 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows that a lazy result goes on reading; like a checkpoint, the table is left in place."""
+    """Store rows that a lazy result goes on reading; the table stays until the application ends."""
     return Scratch(rows.sparkSession).store(rows)
