@@ -1,34 +1,24 @@
 """A sieve that spares a large table the shuffle of most rows that a join would not match anyway."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import part_of
 
-_BITS_PER_KEY = 32
-_MOST_BITS = 1 << 27
+_MOST_WORDS = 1 << 20
 
 
-def key_filter(keys: DataFrame) -> Callable[[str], Column]:
-    """A condition on a column that holds for all values in the one column of ``keys``, and for few others.
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``, and few others.
 
-    It looks up one bit in a broadcast bitmap of at most 16 MiB. With too many keys for that, more and more other
-    values pass, and the join behind it does all the work.
+    Each key sets a bit in one of about a million 64-bit words, so at most that many rows are broadcast. With
+    tens of millions of keys more and more other rows pass, and the join behind the sieve does all the work.
     """
-    words = min(_BITS_PER_KEY * keys.count(), _MOST_BITS) // 64 + 1
-    bits = keys.select(part_of(64 * words, *keys.columns).alias("bit"))
-    filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-    bitmap = np.zeros(words, np.int64)
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf("boolean")
-    def is_set(column: pa.Array) -> pa.Array:
-        bit = column.to_numpy()
-        return pa.array(shared.value[bit >> 6] >> (bit & 63) & 1 == 1)
-
-    return lambda name: is_set(part_of(64 * words, name))
+    (name,) = keys.columns
+    words = keys.groupBy(part_of(_MOST_WORDS, name).alias("_word")).agg(F.bit_or(_bit(name)).alias("_bits"))
+    is_set = (part_of(_MOST_WORDS, name) == F.col("_word")) & (_bit(name).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
+def _bit(key: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chosen_path import Forest, plan_forest
 from tillhouse.llm.frames import part_of, staged, wrap
-from tillhouse.llm.key_filter import key_filter
+from tillhouse.llm.key_filter import sieved
 from tillhouse.llm.links import least_reachable
 from tillhouse.llm.shingles import SKETCH, shingle_set, similarity_ceilings, sketch
 from tillhouse.llm.tasks import by_text_size, make_importable, sorted_groups
@@ -113,14 +113,12 @@ class _Search:
         """``doc_id`` and ``label`` of the sets that have a link."""
         store, crowded = self.scratch.store, F.col("outsiders") > self.leaf_size
         members = store(self._first_members())
-        is_member = key_filter(members.select("doc_id"))("doc_id")
-        texts = store(all_texts.where(is_member))
-        bitmaps = self.sets.where(is_member).select("doc_id", "n_shingles", "bitmap")
+        texts = store(sieved(all_texts, members.select("doc_id")))
         labels = no_rows(self.sets.sparkSession, "doc_id bigint, label bigint")
         steps, quota = 1, 1
         while not members.isEmpty():
             deferred = crowded & F.lit(steps < self.forest.steps)
-            pairs = store(self._proposals(self._tiles(members.join(bitmaps, "doc_id"), deferred), quota))
+            pairs = store(self._proposals(self._tiles(members, deferred), quota))
             labels = store(least_reachable(store(labels.union(self._confirmed(pairs, texts)))))
             unfinished = pairs.where("has_more AND place = 1").select("doc_id", "has_more")
             if unfinished.isEmpty() and members.where(deferred).isEmpty():
@@ -143,7 +141,7 @@ class _Search:
         shared = nodes.where("size > 1").groupBy(identity.alias("identity"), "size").agg(F.min("node").alias("node"))
         shared = self.scratch.store(shared.drop("identity"))
         unlinked = {"label": F.col("doc_id"), "major": F.lit(None).cast("bigint"), "outsiders": F.col("size")}
-        return places.where(key_filter(shared.select("node"))("node")).join(shared, "node").withColumns(unlinked)
+        return sieved(places, shared.select("node")).join(shared, "node").withColumns(unlinked)
 
     def _open_members(self, places: DataFrame, labels: DataFrame) -> DataFrame:
         """The members of the nodes that have an ``open`` place and still span several groups."""
@@ -171,7 +169,9 @@ class _Search:
         down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: F.xxhash64("node", own_column, row))
         across = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: F.xxhash64("node", column, own_row))
         tiles = F.when(deferred | F.equal_null("label", "major"), down).otherwise(F.array_union(down, across))
-        return members.select(F.explode(tiles).alias("tile"), "doc_id", "label", "n_shingles", "bitmap")
+        bitmaps = sieved(self.sets.select("doc_id", "n_shingles", "bitmap"), members.select("doc_id"))
+        sketched = members.join(bitmaps, "doc_id")
+        return sketched.select(F.explode(tiles).alias("tile"), "doc_id", "label", "n_shingles", "bitmap")
 
     def _proposals(self, tiles: DataFrame, quota: int) -> DataFrame:
         """Each set's ``quota`` most promising partners, and whether it ``has_more``."""
@@ -189,7 +189,7 @@ class _Search:
                 yield pa.concat_batches(found)
 
         in_tiles = tiles.repartition("tile").sortWithinPartitions("tile", "n_shingles", "doc_id")
-        proposed = in_tiles.mapInArrow(propose, _PROPOSALS).repartition("doc_id")
+        proposed = in_tiles.mapInArrow(propose, _PROPOSALS)
         pairs = proposed.groupBy("doc_id", "partner", "ceiling").agg(F.bool_or("has_more").alias("has_more"))
         own = Window.partitionBy("doc_id")
         has_more = F.bool_or("has_more").over(own) | (F.count("*").over(own) > quota)
@@ -212,8 +212,8 @@ class _Search:
                 linked = pa.array(map(are_linked, batch["text"], batch["partner_text"]), pa.bool_())
                 yield batch.select(["doc_id", "partner"]).filter(linked)
 
-        is_paired = key_filter(pairs.select(F.explode(F.array("doc_id", "partner"))))
-        texts = _one_per_id(texts.where(is_paired("doc_id"))).select("doc_id", F.col("text").cast("binary"))
+        paired = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
+        texts = _one_per_id(sieved(texts, paired)).select("doc_id", F.col("text").cast("binary"))
         both = pairs.select("doc_id", "partner").join(texts, "doc_id")
         both = both.join(texts.toDF("partner", "partner_text"), "partner")
         return both.mapInArrow(confirm, "doc_id bigint, partner bigint")
