@@ -42,7 +42,8 @@ def test_minimum_slack_needs_two_bins_where_best_fit_decreasing_needs_three():
     assert bins.tolist() == [0, 1, 1, 0, 0, 1] and offsets[0] == 0
 
 
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text_also_with_a_full_memo(monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.tokens._MEMO_BYTES", 20_000)
     file = tokenizer_file("byte_bpe_50k.json")
     bits = [" ", " ", "\n", "\t", "\xa0", "　", "\x85", "\x1c", "a", "the", "'s", "é", "😀", "7", "<|endoftext|>"]
     texts = ["".join(random.Random(seed).choices(bits, k=seed % 30)) for seed in range(3000)]

@@ -33,7 +33,9 @@ class SubsequenceKernel:
         """The kernel of each word with each landmark, from a join on their slots."""
         holders, slots, weights = self.features(landmarks)
         order = np.argsort(slots)
-        holders, weights, offsets = holders[order], weights[order], offsets_of(np.bincount(slots, minlength=SLOTS))
+        holders, weights, offsets = holders[order], weights[order], np.zeros(SLOTS + 1, np.int32)
+        np.add.at(offsets, slots + 1, 1)
+        np.cumsum(offsets, dtype=np.int32, out=offsets)
         gram = np.zeros((len(words), len(landmarks)), np.float32)
         for some in chunks(_marked_lengths(words), _GRAM_CHARACTERS_AT_ONCE):
             owners, own_slots, own_weights = self.features(words[some])

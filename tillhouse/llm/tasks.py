@@ -1,6 +1,8 @@
 """Small NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import ctypes
 import os
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -61,6 +63,14 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
     for batch in batches:
         for rows in chunks(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,8 +19,8 @@ from tillhouse.llm.tasks import by_text_size, cut_bytes, flat_bytes, make_import
 ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _CHUNK_BYTES = 4 << 20
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 120
+_MEMO_BYTES = 32 << 20
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 # A character that starts with one of these bytes may be white space: ASCII controls, the blank, and four UTF-8 leads.
 _SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -96,38 +97,45 @@ class WordEncoder(TextEncoder):
         self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_LEADS, *(token[0] for token in added.values())]] = False
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        is_cut = self._cuts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        ids, word_offsets = flat_bytes(self._look_up(words.dictionary.cast(pa.binary())).take(words.indices))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, distinct_words: pa.Array) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in words if word not in self._memo])
-        return pa.array(map(self._memo.get, words), pa.large_binary(), size=len(words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Words that start with a cut are encoded many at a time, and told apart again by their tokens' sizes."""
-        chained, single = [], []
-        for word in words:
-            (chained if len(word) > 1 and word[0] == ord(" ") and self._opens_word[word[1]] else single).append(word)
-        calls = [b"".join(chained[at : at + _WORDS_PER_CALL]) for at in range(0, len(chained), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(self._ids(call.decode()) for call in calls + single), ID_TYPE)
-        word_offsets = offsets_of(np.fromiter(map(len, chained + single), np.int64))
-        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        encoded = cut_bytes(ids, id_offsets * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-        self._memo.update(zip(chained + single, encoded, strict=True))
-        self._memo_bytes += word_offsets[-1] + ids.nbytes + _MEMO_ENTRY_BYTES * len(words)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. A full memo keeps its older half, which holds the frequent words."""
+        while self._memo.nbytes > _MEMO_BYTES:
+            self._memo = self._memo[: len(self._memo) // 2]
+        places = pc.index_in(self._memo["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        learnt = pa.table([words.take(new), self._encode_words(words.take(new))], _MEMO)
+        ids = pa.concat_tables([self._memo.filter(places.is_valid()), learnt])["ids"].combine_chunks()
+        self._memo = pa.concat_tables([self._memo, learnt])
+        return ids.take(np.argsort(np.append(known, new)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words in a call, joined only where texts are cut, and part the ids by their tokens' sizes."""
+        data, offsets = flat_bytes(words)
+        starts = offsets[:-1]
+        opens_call = ~self._cuts(data)[starts] | (np.diff(offsets) < 2)
+        opens_call[::_WORDS_PER_CALL] = True
+        calls = cut_bytes(data, np.append(starts[opens_call], len(data))).cast(pa.large_string())
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls.to_pylist())), ID_TYPE)
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return cut_bytes(ids, id_offsets * ID_TYPE.itemsize).cast(pa.binary())
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether the tokenizer starts afresh before each byte; one more place stands for the end."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        return is_cut
 
 
 @lru_cache(maxsize=1)

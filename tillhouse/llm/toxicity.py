@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import bounded_sample, uniform
 from tillhouse.llm.string_kernel import SubsequenceKernel
-from tillhouse.llm.tasks import by_text_size, make_importable
+from tillhouse.llm.tasks import by_text_size, make_importable, release_memory
 from tillhouse.llm.toxicity_model import ToxicityModel, fit_model
 
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 6 << 20
 _LEAST_TEXTS_PER_CLASS = 20
 
 
@@ -49,7 +49,9 @@ def fit_toxicity(
         .sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
     is_toxic = np.array(sample["toxic"].to_pylist(), bool)
-    return fit_model(sample["text"].combine_chunks(), is_toxic, kernel or SubsequenceKernel(), landmarks)
+    model = fit_model(sample["text"].combine_chunks(), is_toxic, kernel or SubsequenceKernel(), landmarks)
+    release_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

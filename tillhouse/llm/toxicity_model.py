@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillhouse.llm.string_kernel import SLOTS, SubsequenceKernel
-from tillhouse.llm.tasks import is_run_start, lists_of, offsets_of, place_in_run, ranges
+from tillhouse.llm.tasks import is_run_start, lists_of, offsets_of, place_in_run, ranges, release_memory
 
 _SENTENCE_END = r"[.!?]\s+|\n+"
 _LEAST_SPELLED_OUT = 4
@@ -94,6 +94,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, lan
     """Fit to labelled sentences, or to labelled documents, whose sentences are labelled first."""
     sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
     words, text_of = words_of(sentences.flatten()), sentences.value_parent_indices().to_numpy()
+    release_memory()
     in_toxic_text = toxic[text_of[words.owners]]
     clean = np.bincount(words.numbers[~in_toxic_text], minlength=len(words.spellings))
     witnessed = np.bincount(_witnesses(words, text_of, in_toxic_text), minlength=len(words.spellings))
@@ -126,18 +127,20 @@ def _evidence(words: Words, in_toxic_text: np.ndarray) -> np.ndarray:
     clean = clean * max(1.0, toxic.sum() / max(clean.sum(), 1))
     evidence = toxic / (clean + 1)
     for length in _EVIDENCE_LENGTHS:
-        owners, slots, _ = SubsequenceKernel((length,), max_skips=0).features(words.spellings)
-        ratios = np.bincount(slots, toxic[owners], SLOTS)[slots] / (np.bincount(slots, clean[owners], SLOTS)[slots] + 1)
-        np.maximum.at(evidence, owners, ratios)
+        owners, slots = SubsequenceKernel((length,), max_skips=0).features(words.spellings)[:2]
+        in_toxic, in_clean = np.zeros((2, SLOTS), np.float32)
+        np.add.at(in_toxic, slots, toxic[owners])
+        np.add.at(in_clean, slots, clean[owners])
+        np.maximum.at(evidence, owners, in_toxic[slots] / (in_clean[slots] + 1))
     return evidence
 
 
 def _fresh_uses(numbers: np.ndarray, spellings: int) -> np.ndarray:
     """How many different neighbours each spelling has on its poorer side. Copied passages thus count once."""
     edge = np.array([spellings])
-    before, after = np.append(edge, numbers), np.append(numbers, edge)
-    pairs = np.divmod(np.unique(before * (spellings + 1) + after, sorted=False), spellings + 1)
-    return np.minimum(*[np.bincount(side, minlength=spellings + 1) for side in pairs])[:-1]
+    pairs = np.sort(np.append(edge, numbers) * (spellings + 1) + np.append(numbers, edge))
+    sides = np.divmod(pairs[is_run_start(pairs)], spellings + 1)
+    return np.minimum(*[np.bincount(side, minlength=spellings + 1) for side in sides])[:-1].astype(np.float32)
 
 
 def _fit_margins(
