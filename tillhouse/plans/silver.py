@@ -134,8 +134,9 @@ def load_customers(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
         lambda: table.overwrite(refine_customers(bronze)),
     )
     record_lineage(warehouse, "silver.customers", "load_customers", "bronze.customers", inputs_of(_CUSTOMER_COLUMNS))
-    emails = RuleCount(CUSTOMERS.name, "email", ids, ids - table.row_count())
-    return report_load("silver_customers", table, seen, [_id_rule(CUSTOMERS, CUSTOMERS.key, seen), emails])
+    kept = table.row_count()
+    rules = [_id_rule(CUSTOMERS, CUSTOMERS.key, seen), RuleCount(CUSTOMERS.name, "email", ids, ids - kept)]
+    return LoadReport("silver_customers", kept, seen, rules).logged()
 
 
 def load_orders(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:

@@ -144,6 +144,10 @@ class LoadReport:
     input_profile: Profile | None = None
     rules: Sequence[RuleCount] = ()
 
+    def logged(self) -> "LoadReport":
+        log.info("%s", self)
+        return self
+
 
 def report_load(
     name: str,
@@ -152,6 +156,4 @@ def report_load(
     rules: Sequence[RuleCount] = (),
 ) -> LoadReport:
     """Count the stored rows, and log and return the report."""
-    report = LoadReport(name, table.row_count(), profile, rules)
-    log.info("%s", report)
-    return report
+    return LoadReport(name, table.row_count(), profile, rules).logged()
