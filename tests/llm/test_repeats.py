@@ -68,6 +68,12 @@ def test_nulls_equal_ids_long_texts_and_clashing_names(spark):
     assert removal(table, 50, block_bytes=100_000) == removal_by_dictionary(odd, 50)
 
 
+def test_a_mass_of_equal_rows_and_a_text_that_repeats_itself_lose_what_their_first_copy_loses(spark):
+    line = prose(1, 20)
+    rows = [(1, line[10:90]), (3, f"{line} " * 200), *[(2, line)] * 500]
+    assert removal(documents(spark, rows), 50, block_bytes=20_000) == removal_by_dictionary(rows, 50)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
 def test_tables_without_any_window(spark, rows):
     assert removal(documents(spark, rows), 50) == removal_by_dictionary(rows, 50)

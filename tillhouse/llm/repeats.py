@@ -46,17 +46,10 @@ from tillhouse.sources.scratch import materialize
 _MANY_WINDOWS, _SEVERAL, _ANCHOR_SHIFT = 0x7FFF, 0x8000, 16
 _SPLIT_WINDOWS_AT_ONCE = 1 << 18
 
-_PARCELS = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "block": pa.int64(),
-        "starts": pa.list_(pa.int32()),
-        "windows": pa.list_(pa.int32()),
-        "ids": pa.list_(pa.int64()),
-        "data": pa.binary(),
-    }
-)
-_REPEATS = pa.schema([_PARCELS.field(name) for name in ("block", "starts", "windows")])
+# Runs of windows in a block. A run with an original is repeated only where the run that starts there is.
+_RUN_COLUMNS, _NO_ORIGINAL = ("starts", "windows", "originals"), -1
+_REPEATS = pa.schema({"block": pa.int64(), **dict.fromkeys(_RUN_COLUMNS, pa.list_(pa.int32()))})
+_PARCELS = pa.schema([("bucket", pa.int64()), *_REPEATS, ("ids", pa.list_(pa.int64())), ("data", pa.binary())])
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -140,7 +133,7 @@ class _Steps:
         return pa.concat_tables(parcels)
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
-        """The runs of windows that also occur under a smaller id. A negative bucket holds runs known to do so."""
+        """The runs of windows that also occur under a smaller id. A negative bucket only passes runs on."""
         if parcels["bucket"][0].as_py() < 0:
             return parcels.select(_REPEATS.names)
         data = np.frombuffer(b"".join(map(zstandard.decompress, parcels["data"].to_pylist())), np.uint8)
@@ -155,16 +148,18 @@ class _Steps:
         segments = segment_at[repeated[firsts]]
         starts = flat_values(parcels["starts"])[segments] + repeated[firsts] - offsets[segments]
         senders, runs = _runs(pc.list_parent_indices(parcels["starts"]).to_numpy()[segments])
-        lengths = np.diff(firsts, append=len(repeated))
-        return pa.table([parcels["block"].take(senders), lists_of(starts, runs), lists_of(lengths, runs)], _REPEATS)
+        columns = (starts, np.diff(firsts, append=len(repeated)), np.full(len(starts), _NO_ORIGINAL))
+        return pa.table([parcels["block"].take(senders), *[lists_of(column, runs) for column in columns]], _REPEATS)
 
     def cut_out(self, block_row: pa.Table, repeats: pa.Table) -> pa.Table:
-        block, starts = Block(block_row), flat_values(repeats["starts"]).astype(np.int64)
-        ends = np.sort(starts + flat_values(repeats["windows"]) + self.window - 1)
-        starts.sort()
-        owners = block.documents_at(starts)
-        opens = is_run_start(owners) | (starts > np.roll(ends, 1))
-        starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
+        block, (starts, windows, originals) = Block(block_row), (flat_values(repeats[name]) for name in _RUN_COLUMNS)
+        is_repeat, twins = np.zeros(len(block.data), bool), originals != _NO_ORIGINAL
+        is_repeat[ranges(starts[~twins], windows[~twins])] = True
+        is_repeat[ranges(starts[twins], windows[twins])] = is_repeat[ranges(originals[twins], windows[twins])]
+        repeated = np.flatnonzero(is_repeat)
+        owners = block.documents_at(repeated)
+        opens = is_run_start(owners) | (repeated > np.roll(repeated, 1) + self.window)
+        starts, ends, owners = repeated[opens], repeated[np.roll(opens, -1)] + self.window, owners[opens]
 
         kept = b"".join(block.text[start:end] for start, end in zip([0, *ends], [*starts, None], strict=True))
         runs = np.searchsorted(owners, np.arange(len(block.offsets)))
@@ -187,22 +182,27 @@ class _Steps:
         return Segments(starts, np.ones_like(starts), (np.array(hashes, np.uint64) >> 64 - ANCHOR_BITS).view(np.int64))
 
     def _parcels(self, block: Block, segments: Segments) -> pa.Table:
-        """One parcel per bucket. A segment that a smaller id of this block has too needs no bytes and no search."""
+        """One parcel per bucket, with each distinct segment once: the original, which has the least id.
+
+        Its copies need no search. Those under a greater id are repeats, and those under the same id share its fate.
+        """
         starts, windows, anchors = segments
         ends, ids = starts + windows + self.window - 1, block.ids_at(starts)
         texts = np.array([block.text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], object)
         contents = pa.array(texts, pa.binary()).dictionary_encode().indices.to_numpy()
-        least_ids = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least_ids, contents, ids)
-        destinations = np.where(ids > least_ids[contents], -1 - block.number, self._bucket(anchors))
+        by_content = np.lexsort((ids, contents))
+        original = by_content[is_run_start(contents[by_content])][contents]
+        is_copy = original != np.arange(len(original))
+        originals = np.where(is_copy & (ids == ids[original]), starts[original], _NO_ORIGINAL)
 
+        destinations = np.where(is_copy, -1 - block.number, self._bucket(anchors))
         order = np.argsort(destinations, kind="stable")
         buckets, offsets = _runs(destinations[order])
         data = [
             compress(b"".join(texts[order[first:end]])) if bucket >= 0 else None
             for bucket, (first, end) in zip(buckets, pairwise(offsets), strict=True)
         ]
-        lists = [lists_of(column[order], offsets) for column in (starts, windows, ids)]
+        lists = [lists_of(column[order], offsets) for column in (starts, windows, originals, ids)]
         return pa.table([buckets, np.full(len(buckets), block.number), *lists, data], _PARCELS)
 
 
