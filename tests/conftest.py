@@ -36,7 +36,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.maxMetadataStringLength": "2000",
             # Fewer tasks and no checksum files, as most of the time here goes into opening tiny files.
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         },
         memory="6g",

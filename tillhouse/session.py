@@ -1,6 +1,7 @@
 """Spark sessions, and the session settings that the library reads."""
 
 import os
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -10,18 +11,20 @@ from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.tillhouse.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
 def local_session(
     cores: int | str = "*",
     settings: Mapping[str, str] | None = None,
     memory: str = "4g",
-    java_options: str = "-XX:+UseParallelGC",
+    java_options: str = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms1g",
 ) -> SparkSession:
     """A session for one machine. On a cluster, pass the library the session that spark-submit gives you."""
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{java_options} {_CHEAP_PROCESSES}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
@@ -31,6 +34,10 @@ def local_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Listing the folders of a table on a local disk is quicker than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Hadoop starts a process for each local file, checksum file and link lookup. These spare most of them.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
         # Repeated loads run the same plans. These two let them, and restarted streams, reuse compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
