@@ -166,8 +166,8 @@ def test_an_external_table_follows_overwrites_and_outlives_its_name(spark, wareh
     spark.sql(f"DROP TABLE {table.name}")
     assert rows_of(warehouse.read_by_name(table)) == [(1, "a", 5)]
     assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
-    with pytest.raises(ValueError, match="only be overwritten"):
-        table.append(items(spark))
+    table.append(items(spark, (2, "b")))
+    assert rows_of(spark.table(table.name)) == [(1, "a", 5), (2, "b", None)]
 
 
 def test_a_journal_finds_its_newest_entry_at_any_length(spark, tmp_path):

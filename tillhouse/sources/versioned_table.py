@@ -76,7 +76,7 @@ class VersionedTable:
     its keys, so a division that follows how rows change (facts by date) keeps upserts cheap. Changing it
     rewrites the table once. The catalog shows it as the partition column ``partition_name``, if that is given.
 
-    An ``external`` table is undivided and only ever overwritten, so its name is an external table at its one
+    An ``external`` table is undivided and always rewritten whole, so its name is an external table at its one
     current folder. Any other name is a view.
 
     Writes accept a ``batch``, and skip one that the table already includes. ``notes`` are values that are
@@ -209,8 +209,6 @@ class VersionedTable:
 
         Added columns rewrite a table with a name once, because its view needs them in every file.
         """
-        if self.external:
-            raise ValueError(f"{self.path} is an external table, which can only be overwritten")
         base = match.version
         if base.includes(batch):
             self._register(base)
@@ -218,7 +216,7 @@ class VersionedTable:
         schema = widen(base.schema, rows.schema)
         untouched = sorted(set(base.folders) - set(match.folders))
         carried = [] if match.others is None else [match.others]
-        if untouched and (base.division != self._division or self.name and schema != base.schema):
+        if untouched and (self.external or base.division != self._division or self.name and schema != base.schema):
             carried.append(self._scan(untouched, base.schema))
             untouched = []
         self._publish(base, schema, untouched + self._write(schema, rows, carried), batch, notes)
