@@ -155,7 +155,9 @@ class _Search:
             (F.sum("sets") - F.max("sets")).alias("outsiders"),
             F.bool_or("open").alias("open"),
         )
-        return labelled.drop("open").join(nodes.where("open AND outsiders > 0").drop("open"), "node")
+        # Spark splits a large node in this join only if the other side is a table and not an aggregate.
+        nodes = self.scratch.store(nodes.where("open AND outsiders > 0").drop("open"))
+        return labelled.drop("open").join(nodes, "node")
 
     def _tiles(self, members: DataFrame, deferred: Column) -> DataFrame:
         """Deal the members to tiles of about two leaves' size at most. A small node is one tile.
