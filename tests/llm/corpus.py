@@ -51,6 +51,11 @@ def assert_extras_kept(rows: DataFrame) -> None:
     assert {row[name] for row in rows.collect() for name in AWKWARD_NAMES} == {"extra"}
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_no_python(rows: DataFrame) -> None:
     assert not any(step in plan_of(rows) for step in ("Python", "Pandas", "Arrow", "ExistingRDD"))
 

@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.schemas import quoted
 from tillhouse.sources.scratch import Scratch, temporary_scratch
 
-_COPIES_PER_ARRAY = 4096
+_COPIES_IN_PLACE = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,11 +77,20 @@ def bounded_sample(rows: DataFrame, key: str, total: int, most: int) -> DataFram
     return rows.where(uniform(key) < most / max(total, 1)).orderBy(uniform(key)).limit(most)
 
 
-def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
-    """Each row ``count`` times, numbered from 0. Two nested explodes keep the arrays short for any count."""
-    first, last = F.col(number), F.col(count).cast("long") - 1
-    return (
-        rows.where(F.col(count) > 0)
-        .withColumn(number, F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_PER_ARRAY))))
-        .withColumn(number, F.explode(F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, last))))
-    )
+def repeat_rows(rows: DataFrame, count: str, number: str, *, key: str, expected: str | None = None) -> DataFrame:
+    """Each row ``count`` times, numbered from 0.
+
+    A few copies are made where the row lies. Many would swell its task, so they are cut into runs as long as the
+    root of their count, and the runs are dealt over all tasks by ``key``. A column that holds the ``expected``
+    count decides between the two where the count itself is costly to work out.
+    """
+    first, last, run = F.col(number), F.col(count).cast("long") - 1, F.ceil(F.sqrt(count))
+    many = F.col(expected or count) > _COPIES_IN_PLACE
+
+    def every(step: Column) -> Column:
+        return F.explode(F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last, step)))
+
+    runs = rows.where(many).withColumn(number, every(run))
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), key, number)
+    spread = dealt.withColumn(number, F.explode(F.sequence(first, F.least(first + run - 1, last))))
+    return rows.where(~many).withColumn(number, every(F.lit(1))).union(spread)

@@ -3,6 +3,7 @@
 A source's rate is the share that it should have over the share that it has. Each of its documents is repeated
 a Poisson-distributed number of times with that mean, so one rule both thins large sources and repeats small
 ones. The draw is a hash of the document: no source is ever gathered, and a retried task draws the same.
+The copies of a source with a high rate are made by many tasks, however few files it lies in.
 """
 
 from collections.abc import Mapping
@@ -52,7 +53,8 @@ def mix_sources(
     rates = _source_rates(sized, weights, exponent, volume)
     rated = lookup(sized.drop("size"), rates, ["source"], nulls_match=True)
     counted = rated.withColumn("copies", poisson_quantile(uniform("draw"), F.col("rate")))
-    copies = repeat_rows(counted, "copies", "copy").withColumn("shuffle_key", F.xxhash64("draw", "copy"))
+    copies = repeat_rows(counted, "copies", "copy", key="draw", expected="rate")
+    copies = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     # The second sort key only spreads a mass of repeated rows, which share the first, over several tasks.
     shuffled = copies.withColumn("origin", F.spark_partition_id()).orderBy("shuffle_key", "origin")
     return shuffled.select("row.*", *_ADDED)

@@ -45,7 +45,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) ->
         sequences += key[0].as_py() << _SEQUENCE_BITS
         return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
 
-    numbered = repeat_rows(wrapped.groupBy("row", "length").count(), "count", "copy")
+    numbered = repeat_rows(wrapped.groupBy("row", "length").count(), "count", "copy", key="row")
     dealt = numbered.select("row", "length", F.xxhash64("row", "copy").alias("ticket"))
     groups = dealt.withColumn("group", part_of(parts_for(total, group_pieces), "ticket")).groupBy("group")
     layout = StructType([wrapped.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
