@@ -3,8 +3,8 @@
 import random
 import re
 
-from tests.llm.corpus import assert_extras_kept, assert_no_python, documents, with_extras
-from tests.support import rows_of
+from tests.llm.corpus import assert_extras_kept, assert_no_python, documents, largest_task_share, with_extras
+from tests.support import rows_of, session_with
 from tillhouse.llm.credentials import find_secrets, redact_secrets
 
 ACCESS, OPAQUE, HEX = "AKIA" + "TEST" * 4, "madeUp0Key" * 4, "0123456789abcdef" * 2
@@ -76,5 +76,12 @@ def test_null_and_repeated_ids_long_texts_and_clashing_names(spark):
     assert_extras_kept(found)
 
 
+def test_a_mass_of_equal_rows_is_spread_without_adaptive_plans(spark, strain):
+    session = session_with(spark, strain | {"spark.sql.adaptive.enabled": "false"})
+    equal = session.range(0, 6400, 1, 32).selectExpr("CAST(NULL AS BIGINT) AS doc_id", f"if(id >= 0, '{HEX}', '') text")
+    found = find_secrets(equal).where("size(secrets) = 1")
+    assert found.count() == 6400 and largest_task_share(found) < 0.5
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).count() == 0

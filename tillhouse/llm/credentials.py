@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import let, wrap
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, temporary_scratch
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -91,7 +92,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[PartRule] = PART_RULES, r
         finding = F.struct("start", "rule", F.struct("kind", "role", "start", "end", "value_start").alias("finding"))
         in_order = F.sort_array(F.collect_list(finding))["finding"]
         found = materialize(reported.groupBy("origin").agg(in_order.alias("secrets")))
-    matched = wrap(documents, ["secrets"], origin=origin).join(found, "origin", "left")
+    matched = lookup(wrap(documents, ["secrets"], origin=origin), found, ["origin"])
     return matched.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
