@@ -3,8 +3,13 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. Its result
 is written as Parquet to the shared checkpoint folder and read back, so a lost executor costs one stage at most.
 All stages but the last return the columns of the documents.
+
+``run`` returns where each piece lies. ``build``, which is also the command line, keeps every stage's documents and
+writes the token sequences themselves.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +17,13 @@ from tillhouse.llm.credentials import redact_secrets
 from tillhouse.llm.frames import keeping_columns, staged
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.queries import packing_manifest, training_labels
+from tillhouse.llm.queries import packing_manifest, training_labels, training_sequences
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tillhouse.session import job_session
 from tillhouse.sources.exports import read_export
+from tillhouse.sources.files import qualified
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.versioned_table import VersionedTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +73,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Store what each stage keeps, and at last the token ``sequences``, in ``output``. Returns the tables by name.
+
+    A table appears whole or not at all, and one that is there is not made again, so a stopped build is resumed by
+    starting it anew. Changed documents need a new ``output``; one built from another folder raises ``ValueError``.
+    """
+    steps = [*STAGES[:-1], ("sequences", lambda spark, docs, sf_dir: training_sequences(docs))]
+    notes, docs, tables = {"input": qualified(spark, sf_dir)}, read_export(spark, sf_dir, "documents"), {}
+    with staged(spark):
+        for name, stage in steps:
+            table = VersionedTable(spark, f"{output}/{name}")
+            if not table.exists():
+                table.create(stage(spark, docs, sf_dir), notes)
+            elif table.version().notes != notes:
+                raise ValueError(f"{table.path} was not built from {sf_dir}")
+            docs = tables[name] = table.read()
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack documents into token sequences.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the tables of all stages; reuse it to resume")
+    arguments = parser.parse_args()
+    for name, rows in build(job_session(), arguments.tables, arguments.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, build, run
 from tests.llm.corpus import edited, prose, tokenizer_file, with_extras
-from tillhouse.llm.queries import TOKENIZER
+from tillhouse.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER
+from tillhouse.llm.tokens import ID_TYPE
 from tillhouse.sources.schemas import small_table
 from tillhouse.sources.scratch import materialize
 
@@ -51,3 +54,29 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_build_resumes_and_its_sequences_decode_to_the_mixed_documents(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    write_tables(spark, tmp_path, [(n, prose(n, 30 + n), "en", "web", 0) for n in range(60)], [])
+    folder, output = str(tmp_path), str(tmp_path / "built")
+    monkeypatch.setattr("corpus_pipeline.STAGES", [*STAGES[:2], ("secrets", stop), *STAGES[3:]])
+    with pytest.raises(InterruptedError):
+        build(spark, folder, output)
+    monkeypatch.setattr("corpus_pipeline.STAGES", [*[(name, stop) for name, _ in STAGES[:2]], *STAGES[2:]])
+    tables = build(spark, folder, output)
+
+    decode, decoded = Tokenizer.from_file(tokenizer_file(TOKENIZER)).decode, Counter()
+    for sequence in tables["sequences"].collect():
+        ids = np.frombuffer(sequence.ids, ID_TYPE)
+        assert len(ids) == sequence.length <= SEQUENCE_TOKENS
+        for doc_id, piece in zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:]), strict=True):
+            assert piece[-1] == END_OF_DOCUMENT
+            decoded[doc_id, decode(piece[:-1].tolist())] += 1
+    assert decoded and decoded == Counter((row.doc_id, row.text) for row in tables["mixing"].collect())
+
+    write_tables(spark, tmp_path / "other", [], [])
+    with pytest.raises(ValueError, match="not built from"):
+        build(spark, str(tmp_path / "other"), output)

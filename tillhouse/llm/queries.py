@@ -10,7 +10,7 @@ from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.neighbours import build_index, nearest_neighbours
-from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.packing import assemble_sequences, pack_pieces
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.tokens import tokenize_pieces
@@ -130,15 +130,25 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The packed pieces, each with a checksum in place of its ids. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = tokenize_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = _pieces(documents, tokenizer_folder)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The packed sequences with their ids, in a random order, as packing starts with the longest pieces."""
+    sequences = assemble_sequences(pack_pieces(_pieces(documents, tokenizer_folder), SEQUENCE_TOKENS))
+    return sequences.sortWithinPartitions(F.xxhash64("sequence_id"))
+
+
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labels that a model may learn from."""
     return read_export(spark, sf_dir, "labels").where(~_is_held_out())
 
 
+def _pieces(documents: DataFrame, tokenizer_folder: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return tokenize_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
