@@ -5,12 +5,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_extras_kept, documents, edited, prose, with_extras
-from tests.support import rows_of
+from tests.llm.corpus import assert_extras_kept, documents, edited, largest_task_share, prose, with_extras
+from tests.support import rows_of, session_with
 from tillhouse.llm.chosen_path import LEVELS_PER_STEP, branch, plan_forest
 from tillhouse.llm.links import least_reachable
-from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_both_texts
 from tillhouse.llm.shingles import MINWISE_TOKENS, TOKEN_TYPE, similarity_ceilings, sketch
 from tillhouse.sources.schemas import small_table
 
@@ -65,6 +66,15 @@ def test_one_row_of_each_group_stays_and_rows_without_an_id_are_untouched(spark)
     assert_extras_kept(kept)
 
 
+def test_the_near_copies_of_one_original_are_confirmed_by_many_tasks(spark, strain):
+    session = session_with(spark, strain | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = documents(session, [(n, f"text {n}") for n in range(2001)]).withColumn("text_hash", F.xxhash64("text"))
+    pairs = small_table(session, [(n, 0) for n in range(1, 2001)], "doc_id bigint, partner bigint")
+    both = with_both_texts(pairs, texts)
+    assert rows_of(both, "doc_id", "text", "partner_text") == [(n, b"text %d" % n, b"text 0") for n in range(1, 2001)]
+    assert largest_task_share(both) < 0.35
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

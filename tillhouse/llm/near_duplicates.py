@@ -214,11 +214,18 @@ class _Search:
                 linked = pa.array(map(are_linked, batch["text"], batch["partner_text"]), pa.bool_())
                 yield batch.select(["doc_id", "partner"]).filter(linked)
 
-        paired = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
-        texts = _one_per_id(sieved(texts, paired)).select("doc_id", F.col("text").cast("binary"))
-        both = pairs.select("doc_id", "partner").join(texts, "doc_id")
-        both = both.join(texts.toDF("partner", "partner_text"), "partner")
-        return both.mapInArrow(confirm, "doc_id bigint, partner bigint")
+        return with_both_texts(pairs, texts).mapInArrow(confirm, "doc_id bigint, partner bigint")
+
+
+def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each pair of ``doc_id`` and ``partner`` with the bytes of its ``text`` and its ``partner_text``.
+
+    All near copies of one original tend to choose it as their partner, so the pairs of such a partner are salted.
+    """
+    paired = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
+    texts = _one_per_id(sieved(texts, paired)).select("doc_id", F.col("text").cast("binary"))
+    both = pairs.select("doc_id", "partner").join(texts, "doc_id")
+    return lookup(both, texts.toDF("partner", "partner_text"), ["partner"], estimate_from=pairs)
 
 
 def _best_partners(tile: pa.RecordBatch, threshold: float, quota: int) -> pa.RecordBatch:
