@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import UNUSABLE_VECTORS, embeddings, random_vectors, with_extras
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tillhouse.llm.kmeans_tree import fit_tree
 from tillhouse.llm.neighbours import build_index, nearest_neighbours
 from tillhouse.llm.top_k import top_inner_products
+from tillhouse.sources.scratch import Scratch
 
 RESULT = ("query_id", "rank", "vec_id", "score")
 UNUSABLE = [(1000 + 10 * n, vector) for n, vector in enumerate(UNUSABLE_VECTORS)] + [(None, [1.0] * 8)]
@@ -80,6 +81,22 @@ def test_top_k_among_odd_rows_with_scores_beyond_doubles_and_more_parts_than_dim
     assert rows_of(found) == best_by_scan(usable, 10, 10, inner_product)
 
 
+def test_the_copies_of_the_queries_for_many_shards_are_never_broadcast(spark, monkeypatch):
+    plans, store = [], Scratch.store
+
+    def store_and_note(scratch, rows):
+        plans.append(plan_of(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", store_and_note)
+    rows = random_vectors(400)
+    table = embeddings(spark, rows)
+    found = top_inner_products(table, table.where("vec_id % 100 = 0"), 3, shard_rows=10)
+    assert rows_of(found) == best_by_scan(rows, 100, 3, inner_product)
+    shard_joins = [line for plan in plans for line in plan.splitlines() if "Join [shard#" in line]
+    assert shard_joins and not [line for line in shard_joins if "Broadcast" in line]
+
+
 @pytest.mark.parametrize("rows", [[], random_vectors(1)])
 def test_no_other_rows_give_no_results(spark, rows):
     table = embeddings(spark, rows)

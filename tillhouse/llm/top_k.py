@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import each_part, part_of, parts_for, staged
+from tillhouse.llm.frames import part_of, parts_for, repeat_rows, staged
 from tillhouse.llm.tasks import lists_of, make_importable, offsets_of
 from tillhouse.llm.vectors import (
     best_of,
@@ -202,7 +202,8 @@ class _Lists:
         return part_of(self.blocks.groups, "query_id").alias("block")
 
     def _to_all_shards(self, blocks: DataFrame) -> DataFrame:
-        return blocks.withColumn("shard", each_part(self.shards.groups))
+        counted = blocks.withColumn("shards", F.lit(self.shards.groups))
+        return repeat_rows(counted, "shards", "shard", key="block").drop("shards")
 
     def _ask(self, blocks: DataFrame, question: Callable, layout: str = _ENTRIES) -> DataFrame:
         """Bring blocks of queries to the ``shard`` that each names, and put the question to every such holder."""
@@ -210,4 +211,5 @@ class _Lists:
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (question(_Holder(batch, row)) for batch in batches for row in range(len(batch)))
 
-        return blocks.join(self.shards.table, ["shard", "part"]).mapInArrow(answer, layout)
+        # Spark rates all copies of a block at the size of one, and would broadcast them however many there are.
+        return blocks.hint("merge").join(self.shards.table, ["shard", "part"]).mapInArrow(answer, layout)
