@@ -90,6 +90,12 @@ def test_nulls_repeats_long_texts_and_clashing_names(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+def test_the_many_texts_of_one_id_do_not_swell_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.toxicity.fit_model", lambda texts, *_: texts.to_pylist())
+    corpus = documents(spark, [(1, "idiot"), *[(2, f"text {n}") for n in range(100)]])
+    assert fit_toxicity(corpus, small_table(spark, [(1, 1), (2, 0)], LABELS), texts_per_class=1) == ["idiot", "text 0"]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     corpus = documents(spark, [(1, "fine words"), (2, "idiot")])

@@ -28,8 +28,9 @@ def fit_toxicity(
     Of each class, a sample of at most ``texts_per_class`` whole texts and ``characters_per_class`` comes to this
     process; a text of over a twentieth of that is not sampled. Only texts are inputs of the model.
 
-    Rows with a null id or label teach nothing, and an id with both labels is toxic. Without examples of both
-    classes, all texts get the same score; without any, it is below one half. Other columns are ignored.
+    Rows with a null id or label teach nothing. An id with both labels is toxic, and one with several texts teaches
+    only the least of them. Without examples of both classes, all texts get the same score; without any, it is below
+    one half. Other columns are ignored.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     known = known.agg(F.max("toxic").alias("toxic"))
@@ -40,9 +41,11 @@ def fit_toxicity(
     )
     texts = documents.select("doc_id", _valid_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     in_turn = Window.partitionBy("toxic").orderBy(uniform("doc_id"), "text")
+    place_in_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     sample = (
         texts.where(F.length("text") <= characters_per_class / _LEAST_TEXTS_PER_CLASS)
-        .distinct()
+        .withColumn("place", place_in_id)
+        .where("place = 1")
         .withColumn("characters", F.sum(F.length("text")).over(in_turn))
         .where(F.col("characters") <= characters_per_class)
         .toArrow()
