@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_extras_kept, documents, edited, largest_task_share, prose, with_extras
-from tests.support import rows_of, session_with
+from tests.support import plan_of, rows_of, session_with
 from tillhouse.llm.chosen_path import LEVELS_PER_STEP, branch, plan_forest
 from tillhouse.llm.links import least_reachable
-from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_both_texts
+from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_both_texts, without_ids
 from tillhouse.llm.shingles import MINWISE_TOKENS, TOKEN_TYPE, similarity_ceilings, sketch
 from tillhouse.sources.schemas import small_table
 
@@ -75,6 +75,18 @@ def test_the_near_copies_of_one_original_are_confirmed_by_many_tasks(spark, stra
     assert largest_task_share(both) < 0.35
 
 
+def test_texts_with_unique_ids_are_not_shuffled_to_drop_some(spark):
+    kept = without_ids(documents(spark, enumerate("abc")), small_table(spark, [(1,)], "doc_id bigint"))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept) == [(0, "a"), (2, "c")]
+
+
+def test_a_repeated_id_stays_once_or_goes_with_all_its_rows(strained):
+    odd = [(None, "a"), (None, "a"), *[(1, "b")] * 50, (2, "c"), (2, "d"), (3, None), (4, "e")]
+    kept = without_ids(documents(strained, odd), small_table(strained, [(2,), (4,)], "doc_id bigint"))
+    assert rows_of(kept) == [(None, "a"), (None, "a"), (1, "b"), (3, None)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

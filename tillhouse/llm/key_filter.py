@@ -14,10 +14,19 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Each key sets a bit in one of about a million 64-bit words, so at most that many rows are broadcast. With
     tens of millions of keys more and more other rows pass, and the join behind the sieve does all the work.
     """
+    return _sieve(rows, keys, "semi")
+
+
+def sieved_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that ``sieved`` does not return. None of them has one of the ``keys``."""
+    return _sieve(rows, keys, "anti")
+
+
+def _sieve(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     (name,) = keys.columns
     words = keys.groupBy(part_of(_MOST_WORDS, name).alias("_word")).agg(F.bit_or(_bit(name)).alias("_bits"))
     is_set = (part_of(_MOST_WORDS, name) == F.col("_word")) & (_bit(name).bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def _bit(key: str) -> Column:

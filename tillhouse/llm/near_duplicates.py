@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chosen_path import Forest, plan_forest
 from tillhouse.llm.frames import part_of, staged, wrap
-from tillhouse.llm.key_filter import sieved
+from tillhouse.llm.key_filter import sieved, sieved_out
 from tillhouse.llm.links import least_reachable
 from tillhouse.llm.shingles import SKETCH, shingle_set, similarity_ceilings, sketch
 from tillhouse.llm.tasks import by_text_size, make_importable, sorted_groups
@@ -75,9 +75,21 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the least id of each group, once and with all its columns. Rows without an id all stay."""
-    dropped = near_duplicate_groups(documents, shingle_words, threshold).where(~F.col("kept")).select("doc_id")
-    wrapped = wrap(documents, [], doc_id=F.col("doc_id").cast("bigint"), text_hash=F.xxhash64("text"))
-    kept = _one_per_id(wrapped.join(dropped, "doc_id", "anti")).select("row.*")
+    groups = near_duplicate_groups(documents, shingle_words, threshold)
+    return without_ids(documents, groups.where(~F.col("kept")).select("doc_id"))
+
+
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row of each id that is not ``dropped``, the one with the text of least hash, and all rows without an id.
+
+    Only the rows of repeated ids have to meet. The other texts stay where they lie while the ids fit a broadcast.
+    """
+    wrapped = wrap(documents, [], doc_id=F.col("doc_id").cast("bigint")).where(F.isnotnull("doc_id"))
+    repeated = materialize(wrapped.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        suspects = sieved(wrapped, repeated).withColumn("text_hash", F.xxhash64("row.text"))
+        wrapped = sieved_out(wrapped, repeated).unionByName(_one_per_id(suspects))
+    kept = wrapped.join(materialize(dropped), "doc_id", "anti").select("row.*")
     return kept.union(documents.where(F.isnull("doc_id")))
 
 
