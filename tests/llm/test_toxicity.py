@@ -15,7 +15,7 @@ import pytest
 from tests.llm.corpus import assert_extras_kept, documents, prose, with_extras
 from tests.support import rows_of
 from tillhouse.llm.string_kernel import SubsequenceKernel
-from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, training_sample
 from tillhouse.sources.schemas import small_table
 
 INSULTS = ("idiot", "nitwit", "blockhead", "dummkopf")
@@ -90,10 +90,10 @@ def test_nulls_repeats_long_texts_and_clashing_names(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-def test_the_many_texts_of_one_id_do_not_swell_the_sample(spark, monkeypatch):
-    monkeypatch.setattr("tillhouse.llm.toxicity.fit_model", lambda texts, *_: texts.to_pylist())
+def test_the_many_texts_of_one_id_do_not_swell_the_sample(spark):
     corpus = documents(spark, [(1, "idiot"), *[(2, f"text {n}") for n in range(100)]])
-    assert fit_toxicity(corpus, small_table(spark, [(1, 1), (2, 0)], LABELS), texts_per_class=1) == ["idiot", "text 0"]
+    sample = training_sample(corpus, small_table(spark, [(1, 1), (2, 0)], LABELS), 1, 10_000)
+    assert rows_of(sample) == [(1, "idiot", True), (2, "text 0", False)]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])

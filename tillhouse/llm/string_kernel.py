@@ -49,7 +49,9 @@ class SubsequenceKernel:
     def fold(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """A weighted sum of landmarks as one weight per slot."""
         holders, slots, weights = self.features(landmarks)
-        return np.bincount(slots, weights * coefficients[holders], SLOTS).astype(np.float32)
+        (used, places), folded = np.unique(slots, return_inverse=True), np.zeros(SLOTS, np.float32)
+        folded[used] = np.bincount(places, weights * coefficients[holders])
+        return folded
 
     def against(self, words: pa.Array, folded: np.ndarray) -> np.ndarray:
         """``gram(words, landmarks) @ coefficients`` for folded landmarks, at a cost that their number has no say in."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import bounded_sample, uniform
 from tillhouse.llm.string_kernel import SubsequenceKernel
 from tillhouse.llm.tasks import by_text_size, make_importable, release_memory
-from tillhouse.llm.toxicity_model import ToxicityModel, fit_model
+from tillhouse.llm.toxicity_model import MODEL_ROW, ToxicityModel, fit_model
 
 _CHUNK_BYTES = 6 << 20
 _LEAST_TEXTS_PER_CLASS = 20
@@ -25,13 +25,32 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts, sentences or documents, that ``labels`` marks by ``doc_id`` as ``toxic`` 0 or 1.
 
-    Of each class, a sample of at most ``texts_per_class`` whole texts and ``characters_per_class`` comes to this
-    process; a text of over a twentieth of that is not sampled. Only texts are inputs of the model.
+    Of each class, a sample of at most ``texts_per_class`` whole texts and ``characters_per_class`` goes to one
+    task; a text of over a twentieth of that is not sampled. Only the model comes back, and only texts are its inputs.
 
     Rows with a null id or label teach nothing. An id with both labels is toxic, and one with several texts teaches
     only the least of them. Without examples of both classes, all texts get the same score; without any, it is below
     one half. Other columns are ignored.
     """
+    make_importable(documents.sparkSession)
+    kernel = kernel or SubsequenceKernel()
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        model = fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), kernel, landmarks).as_row()
+        release_memory()
+        return pa.Table.from_pylist([model])
+
+    sample = training_sample(documents, labels, texts_per_class, characters_per_class)
+    if fitted := sample.groupBy().applyInArrow(fit, MODEL_ROW).collect():
+        return ToxicityModel.from_row(kernel, fitted[0].asDict())
+    return fit_model(pa.array([], pa.string()), np.empty(0, bool), kernel, landmarks)
+
+
+def training_sample(
+    documents: DataFrame, labels: DataFrame, texts_per_class: int, characters_per_class: int
+) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``toxic`` that ``fit_toxicity`` learns from, picked by the hash of the id."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     known = known.agg(F.max("toxic").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
@@ -42,19 +61,14 @@ def fit_toxicity(
     texts = documents.select("doc_id", _valid_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     in_turn = Window.partitionBy("toxic").orderBy(uniform("doc_id"), "text")
     place_in_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    sample = (
+    return (
         texts.where(F.length("text") <= characters_per_class / _LEAST_TEXTS_PER_CLASS)
         .withColumn("place", place_in_id)
         .where("place = 1")
         .withColumn("characters", F.sum(F.length("text")).over(in_turn))
         .where(F.col("characters") <= characters_per_class)
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        .select("doc_id", "text", "toxic")
     )
-    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
-    model = fit_model(sample["text"].combine_chunks(), is_toxic, kernel or SubsequenceKernel(), landmarks)
-    release_memory()
-    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -5,6 +5,7 @@ clean sentence must fall on the clean side, and one witness of each toxic senten
 turn the kernel into plain features. A text's score is a logistic function of its two highest margins.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -14,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillhouse.llm.string_kernel import SLOTS, SubsequenceKernel
-from tillhouse.llm.tasks import is_run_start, lists_of, offsets_of, place_in_run, ranges, release_memory
+from tillhouse.llm.tasks import chunks, is_run_start, lists_of, offsets_of, place_in_run, ranges, release_memory
+
+MODEL_ROW = "landmarks array<string>, coefficients array<double>, bias double, calibration array<double>"
 
 _SENTENCE_END = r"[.!?]\s+|\n+"
 _LEAST_SPELLED_OUT = 4
@@ -27,6 +30,9 @@ _PADDED_WITNESSES = 200
 _PADDED_SHARE = 0.1
 _COST = 10.0
 _NEWTON_STEPS = 25
+_TEXT_BYTES_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 1 << 15
+_EXAMPLES_AT_ONCE = 512
 
 
 class Words(NamedTuple):
@@ -47,6 +53,20 @@ class ToxicityModel:
     bias: float
     calibration: np.ndarray
 
+    @classmethod
+    def from_row(cls, kernel: SubsequenceKernel, row: dict) -> "ToxicityModel":
+        landmarks = pa.array(row["landmarks"], pa.string())
+        return cls(kernel, landmarks, np.array(row["coefficients"]), row["bias"], np.array(row["calibration"]))
+
+    def as_row(self) -> dict:
+        """All that was learnt, as the plain values of a ``MODEL_ROW``."""
+        return {
+            "landmarks": self.landmarks.to_pylist(),
+            "coefficients": self.coefficients.tolist(),
+            "bias": self.bias,
+            "calibration": self.calibration.tolist(),
+        }
+
     def margins(self, spellings: pa.Array) -> np.ndarray:
         return self.kernel.against(spellings, self._folded) + self.bias
 
@@ -92,12 +112,12 @@ def words_of(texts: pa.Array) -> Words:
 
 def fit_model(texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int) -> ToxicityModel:
     """Fit to labelled sentences, or to labelled documents, whose sentences are labelled first."""
-    sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
-    words, text_of = words_of(sentences.flatten()), sentences.value_parent_indices().to_numpy()
+    words, text_of = _words_by_sentence(texts)
     release_memory()
-    in_toxic_text = toxic[text_of[words.owners]]
+    in_toxic_text = toxic[text_of][words.owners]
     clean = np.bincount(words.numbers[~in_toxic_text], minlength=len(words.spellings))
     witnessed = np.bincount(_witnesses(words, text_of, in_toxic_text), minlength=len(words.spellings))
+    release_memory()
 
     model = ToxicityModel(kernel, pa.array([""]), np.zeros(1), -1.0, np.zeros(_WORST_WORDS + 1))
     if clean.any() and witnessed.any():
@@ -106,6 +126,20 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel, lan
     return replace(model, calibration=_fit_logistic(worst, toxic))
 
 
+def _words_by_sentence(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words with their sentences as owners, and the text of each sentence. A few texts are split at a time."""
+    spellings, sentence_count, found = pa.array([], pa.string()), 0, [(np.empty(0, np.int32),) * 3]
+    for some in chunks(pc.binary_length(texts).fill_null(0).to_numpy(), _TEXT_BYTES_AT_ONCE):
+        sentences = pc.split_pattern_regex(texts[some], _SENTENCE_END)
+        words, text_of = words_of(sentences.flatten()), sentences.value_parent_indices().to_numpy()
+        known = pa.concat_arrays([spellings, words.spellings]).dictionary_encode()
+        numbers = known.indices.to_numpy()[len(spellings) + words.numbers]
+        found.append((numbers, (sentence_count + words.owners).astype(np.int32), some.start + text_of))
+        spellings, sentence_count = known.dictionary, sentence_count + len(text_of)
+    numbers, owners, text_of = map(np.concatenate, zip(*found, strict=True))
+    return Words(spellings, numbers, owners), text_of
+
+
 def _witnesses(words: Words, text_of: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
     """The most telling word of each toxic sentence.
 
@@ -126,15 +160,25 @@ def _evidence(words: Words, in_toxic_text: np.ndarray) -> np.ndarray:
     toxic, clean = (_fresh_uses(words.numbers[side], len(words.spellings)) for side in (in_toxic_text, ~in_toxic_text))
     clean = clean * max(1.0, toxic.sum() / max(clean.sum(), 1))
     evidence = toxic / (clean + 1)
+    release_memory()
+    in_toxic, in_clean = np.zeros((2, SLOTS), np.float32)
     for length in _EVIDENCE_LENGTHS:
-        owners, slots = SubsequenceKernel((length,), max_skips=0).features(words.spellings)[:2]
-        in_toxic, in_clean = np.zeros((2, SLOTS), np.float32)
-        np.add.at(in_toxic, slots, toxic[owners])
-        np.add.at(in_clean, slots, clean[owners])
-        np.maximum.at(evidence, owners, in_toxic[slots] / (in_clean[slots] + 1))
+        in_toxic[:] = in_clean[:] = 0
+        for owners, slots in _substrings(words.spellings, length):
+            np.add.at(in_toxic, slots, toxic[owners])
+            np.add.at(in_clean, slots, clean[owners])
+        for owners, slots in _substrings(words.spellings, length):
+            np.maximum.at(evidence, owners, in_toxic[slots] / (in_clean[slots] + 1))
     return evidence
 
 
+def _substrings(spellings: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The spelling's number and the slot of every substring of a length, for a few spellings at a time."""
+    for some in chunks(pc.binary_length(spellings).to_numpy(), _BYTES_AT_ONCE):
+        owners, slots, _ = SubsequenceKernel((length,), max_skips=0).features(spellings[some])
+        yield owners + some.start, slots
+
+
 def _fresh_uses(numbers: np.ndarray, spellings: int) -> np.ndarray:
     """How many different neighbours each spelling has on its poorer side. Copied passages thus count once."""
     edge = np.array([spellings])
@@ -164,9 +208,12 @@ def _fit_margins(
         examples = pa.concat_arrays([padded, spellings.take(np.append(insults, harmless))])
         sides = np.repeat([1, -1], [len(padded) + len(insults), len(harmless)])
         costs = _COST * np.append(padded_costs, np.sqrt(np.append(witnessed[insults], clean[harmless])))
+        model = replace(model, landmarks=landmarks)
         whitening = _inverse_root(kernel.gram(landmarks, landmarks))
-        weights, bias = _fit_svm(kernel.gram(examples, landmarks) @ whitening, sides, costs)
-        model = replace(model, landmarks=landmarks, coefficients=whitening @ weights, bias=bias)
+        release_memory()
+        weights, bias = _fit_svm(_whitened(kernel.gram(examples, landmarks), whitening), sides, costs)
+        model = replace(model, coefficients=whitening @ weights, bias=bias)
+        release_memory()
     return model
 
 
@@ -188,15 +235,26 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
     return vectors[:, kept] / np.sqrt(values[kept])
 
 
+def _whitened(gram: np.ndarray, whitening: np.ndarray) -> np.ndarray:
+    """``gram @ whitening``, written over ``gram`` so that the fit holds its largest matrix only once."""
+    features = gram[:, : whitening.shape[1]]
+    for first in range(0, len(gram), _EXAMPLES_AT_ONCE):
+        some = slice(first, first + _EXAMPLES_AT_ONCE)
+        features[some] = gram[some] @ whitening
+    return features
+
+
 def _fit_svm(features: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias for the squared hinge loss, by Newton's method on the examples inside the margin."""
-    features = np.column_stack([features, np.ones(len(features), np.float32)])
     roots, inside = np.sqrt(costs, dtype=np.float32), np.ones(len(sides), bool)
     for _ in range(_NEWTON_STEPS):
-        support = features[inside] * roots[inside, None]
-        pull = (sides * roots)[inside].astype(np.float32) @ support
-        weights = np.linalg.solve(support.T @ support + np.eye(len(pull)), pull).astype(np.float32)
-        before, inside = inside, sides * (features @ weights) < 1
+        curvature, pull = np.eye(features.shape[1] + 1), np.zeros(features.shape[1] + 1)
+        for some in np.array_split(np.flatnonzero(inside), 1 + inside.sum() // _EXAMPLES_AT_ONCE):
+            support = np.column_stack([features[some] * roots[some, None], roots[some]])
+            curvature += support.T @ support
+            pull += (sides[some] * roots[some]).astype(np.float32) @ support
+        weights = np.linalg.solve(curvature, pull).astype(np.float32)
+        before, inside = inside, sides * (features @ weights[:-1] + weights[-1]) < 1
         if np.array_equal(before, inside):
             break
     return weights[:-1], float(weights[-1])
