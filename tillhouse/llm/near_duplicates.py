@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chosen_path import Forest, plan_forest
 from tillhouse.llm.frames import part_of, staged, wrap
-from tillhouse.llm.key_filter import sieved, sieved_out
 from tillhouse.llm.links import least_reachable
 from tillhouse.llm.shingles import SKETCH, shingle_set, similarity_ceilings, sketch
 from tillhouse.llm.tasks import by_text_size, make_importable, sorted_groups
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import sieved, sieved_out
 from tillhouse.sources.schemas import no_rows
 from tillhouse.sources.scratch import Scratch, materialize
 

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import part_of
-
 _MOST_WORDS = 1 << 20
 
 
@@ -24,10 +22,14 @@ def sieved_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _sieve(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     (name,) = keys.columns
-    words = keys.groupBy(part_of(_MOST_WORDS, name).alias("_word")).agg(F.bit_or(_bit(name)).alias("_bits"))
-    is_set = (part_of(_MOST_WORDS, name) == F.col("_word")) & (_bit(name).bitwiseAND(F.col("_bits")) != 0)
+    words = keys.groupBy(_word(name).alias("_word")).agg(F.bit_or(_bit(name)).alias("_bits"))
+    is_set = (_word(name) == F.col("_word")) & (_bit(name).bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(words), is_set, how)
 
 
+def _word(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_MOST_WORDS))
+
+
 def _bit(key: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))

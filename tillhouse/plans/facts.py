@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, moment
 from tillhouse.operators.joins import lookup, with_known_key
-from tillhouse.operators.merge import compare, differs_from_stored, is_new, sharing_keys, with_stored
+from tillhouse.operators.key_filter import sieved
+from tillhouse.operators.merge import compare, differs_from_stored, is_new, stored, with_stored
 from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
 from tillhouse.plans.dimensions import Type1Dimension
 from tillhouse.plans.lineage import record_lineage
@@ -58,12 +59,10 @@ def build_fact(
     A key is null if its dimension has no match. A product's key is its id, which all its versions share;
     only the open version is joined, so versions never multiply orders.
     """
-    measures = [name for name in orders.columns if name != ORDERS.key and name not in _NOT_IN_FACT]
-    customer_id, product_id = REFERENCES[CUSTOMER_KEY], REFERENCES[PRODUCT_KEY]
+    measures = _measures(orders)
     fact = current_orders(orders, *REFERENCES.values(), *measures)
-    fact = lookup(fact, customers.select(customer_id, CUSTOMER_KEY), [customer_id], estimate_from=orders)
-    fact = with_known_key(fact, products.where("is_current"), product_id, PRODUCT_KEY, scratch, source=orders)
-    return with_category_key(fact, categories).select(ORDERS.key, *REFERENCES, *measures)
+    fact = _with_product_and_category_keys(fact, products, categories, orders, scratch)
+    return _with_customer_key(fact, customers, orders).select(ORDERS.key, *REFERENCES, *measures)
 
 
 def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadReport:
@@ -87,13 +86,13 @@ def load_fact_increment(warehouse: Warehouse) -> LoadReport:
     fact, orders = fact_table(warehouse), warehouse.read_by_name(warehouse.silver("orders"))
     if not fact.exists():
         return load_fact(warehouse, orders)
-    dimensions = _dimensions(warehouse, orders)
+    (customers, products, categories), measures = _dimensions(warehouse, orders), _measures(orders)
     with temporary_scratch(warehouse.spark) as scratch:
-        due = build_fact(orders.select(ORDERS.key, *ORDERS.order, *REFERENCES.values()), *dimensions, scratch)
-        compared = with_stored(due, fact.read().select(*due.columns), [ORDERS.key])
-        outdated = scratch.store(compared.where(is_new() | differs_from_stored(due.columns)).select(ORDERS.key))
-        changed = scratch.store(sharing_keys(orders, outdated, [ORDERS.key], scratch))
-        fact.upsert(build_fact(changed, *dimensions, scratch), [ORDERS.key])
+        outdated = scratch.store(_outdated(fact.read(), orders, customers, products, categories, scratch))
+        suspects = current_orders(sieved(orders, outdated.select(ORDERS.key)), *REFERENCES.values(), *measures)
+        changed = suspects.join(outdated.hint("merge"), ORDERS.key)
+        changed = _with_product_and_category_keys(changed, products, categories, orders, scratch)
+        fact.upsert(changed.select(ORDERS.key, *REFERENCES, *measures), [ORDERS.key], keys_from=outdated)
     return _report(warehouse, orders, "load_fact_increment")
 
 
@@ -147,6 +146,43 @@ def version_diff(fact: VersionedTable, old_version: int, new_version: int) -> Da
     )
 
 
+def _outdated(
+    fact: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    scratch: Scratch,
+) -> DataFrame:
+    """The id and the due customer key of each order that the fact lacks, or holds with other stamps or keys.
+
+    The fact is met in the shuffle that finds each order's last state. Only the verdict goes on to the customers.
+    """
+    states = current_orders(orders, *ORDERS.order, *REFERENCES.values())
+    compared = with_stored(states, fact.select(ORDERS.key, *ORDERS.order, *REFERENCES), [ORDERS.key])
+    differs = is_new() | differs_from_stored([*ORDERS.order, PRODUCT_KEY, CATEGORY_KEY])
+    verdicts = _with_product_and_category_keys(compared, products, categories, orders, scratch).select(
+        ORDERS.key, CUSTOMERS.key, stored(CUSTOMER_KEY).alias("stored_key"), differs.alias("differs")
+    )
+    keyed = _with_customer_key(verdicts, customers, orders)
+    return keyed.where(F.col("differs") | ~F.equal_null(CUSTOMER_KEY, "stored_key")).select(ORDERS.key, CUSTOMER_KEY)
+
+
+def _measures(orders: DataFrame) -> list[str]:
+    return [name for name in orders.columns if name != ORDERS.key and name not in _NOT_IN_FACT]
+
+
+def _with_customer_key(rows: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(rows, customers.select(CUSTOMERS.key, CUSTOMER_KEY), [CUSTOMERS.key], estimate_from=orders)
+
+
+def _with_product_and_category_keys(
+    rows: DataFrame, products: DataFrame, categories: DataFrame, orders: DataFrame, scratch: Scratch
+) -> DataFrame:
+    rows = with_known_key(rows, products.where("is_current"), PRODUCTS.key, PRODUCT_KEY, scratch, source=orders)
+    return with_category_key(rows, categories)
+
+
 def _dimensions(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The customers, the products, and the categories with those of the orders added."""
 

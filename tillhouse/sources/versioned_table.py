@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tillhouse.operators.joins import join_on
+from tillhouse.operators.key_filter import sieved, sieved_out
 from tillhouse.operators.sizes import is_small_load
 from tillhouse.sources.catalog import point_to_folders, register_folder
 from tillhouse.sources.files import Journal, escape_glob, names_in
@@ -154,13 +155,24 @@ class VersionedTable:
         self.replace(Match(self.version(), rows.limit(0)), rows, batch=batch, notes=notes)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        nulls_match: bool = False,
+        batch: Batch | None = None,
+        keys_from: DataFrame | None = None,
     ) -> None:
-        """Store ``rows``, one per key, in place of the stored rows with those keys. They are computed once."""
+        """Store ``rows``, one per key, in place of the stored rows with those keys. They are computed once.
+
+        That takes a scratch copy of them, unless ``keys_from`` names stored rows that hold exactly their keys, each
+        any number of times.
+        """
         with temporary_scratch(self.spark) as scratch:
-            if self.exists():
+            if keys_from is None and self.exists():
                 rows = scratch.store(rows)
-            with self.matching(rows, keys, nulls_match) as match:
+            load = rows if keys_from is None else keys_from.select(*keys).distinct()
+            with self.matching(load, keys, nulls_match) as match:
                 self.replace(match, rows, batch=batch)
 
     @contextmanager
@@ -175,7 +187,7 @@ class VersionedTable:
 
         Only key columns are compared, and only within the load's range of keys. Most keys of a large load are
         new, so the few that do match are stored. Spark can then broadcast those, and the stored rows are
-        rewritten without a shuffle.
+        rewritten without a shuffle. If they are too many for that, only the rows that pass their sieve are shuffled.
         """
         base = self.version()
         searched = self._folders_for(load, base) if same_part else base.folders
@@ -194,13 +206,17 @@ class VersionedTable:
                 wanted = hits.select(*keys)
             going = self._rows_per_folder(hits, base)
             folders = mixed = list(going)
-            if folders and not is_small_load(wanted):
-                # The rows that stay must be shuffled after all, so leave out the folders in which none does.
+            if many := bool(folders) and not is_small_load(wanted):
+                # Matched rows must be shuffled after all, so leave out the folders in which no row stays.
                 sizes = self._rows_per_folder(self._scan_with_folders(folders, []), base)
                 mixed = [folder for folder in folders if going[folder] < sizes[folder]]
 
             def select(among: Sequence[str], how: str) -> DataFrame:
-                return align(join_on(self._scan(among, base.schema), wanted, keys, how, nulls_match), base.schema)
+                stored, sieve = self._scan(among, base.schema), wanted.select(keys[0])
+                if not (many and among):
+                    return align(join_on(stored, wanted, keys, how, nulls_match), base.schema)
+                found = join_on(sieved(stored, sieve), wanted, keys, how, nulls_match)
+                return align(found.unionByName(sieved_out(stored, sieve)) if how == "anti" else found, base.schema)
 
             yield Match(base, select(folders, "semi"), folders, select(mixed, "anti"))
 
