@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import day, plan_of, rows_of, session_with
 from tillhouse.plans import facts
 from tillhouse.plans.customers import customer_dimension, load_customer_dimension
+from tillhouse.retail import current_orders
+from tillhouse.sources.scratch import Scratch
 
 ORDER_COUNT = 3000
 
@@ -90,3 +92,13 @@ def test_an_increment_shuffles_only_sieved_orders_and_equals_a_full_load(large,
     assert by_order and all("_bits" in plan for plan in by_order)
     facts.load_fact(large)
     assert rows_of(fact.read(2)) == rows_of(fact.read(3))
+
+
+def test_only_orders_with_several_states_leave_their_task(strained):
+    scratch = Scratch(strained)
+    corrections = orders(strained).where("order_id < 100").withColumn("record_id", F.col("record_id") + ORDER_COUNT)
+    states = scratch.store(orders(strained).union(corrections).union(corrections).coalesce(1))
+    latest = current_orders(states, "record_id", scratch=scratch)
+    assert rows_of(latest) == rows_of(current_orders(states, "record_id"))
+    tasks = [task for (task,) in latest.select(F.spark_partition_id()).collect()]
+    assert tasks.count(0) == ORDER_COUNT - 100

@@ -5,18 +5,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.key_filter import sieved, sieved_out
+from tillhouse.operators.sizes import is_small_load
 from tillhouse.operators.slices import plan_slices
 from tillhouse.operators.windows import OrderedRows, ordered
 from tillhouse.sources.schemas import quoted
+from tillhouse.sources.scratch import Scratch
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """Per key, the row with the greatest ``order`` values. The other columns break ties, so runs repeat.
 
     This is an aggregate rather than a window: each task keeps one row per key before the shuffle, so a key
     with a third of all rows costs no more than any other. Select the needed columns first.
+
+    Give a ``scratch`` for stored rows that are much wider than their key. The values of the first key that repeat
+    are then found from that column alone, and the rows that their sieve rules out are not shuffled at all.
     """
-    return _one_per_key(rows, keys, order, F.max)
+    if scratch is None or is_small_load(rows):
+        return _one_per_key(rows, keys, order, F.max)
+    repeated = scratch.store(rows.groupBy(keys[0]).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
+    return sieved_out(rows, repeated).unionByName(_one_per_key(sieved(rows, repeated), keys, order, F.max))
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -60,7 +60,7 @@ def build_fact(
     only the open version is joined, so versions never multiply orders.
     """
     measures = _measures(orders)
-    fact = current_orders(orders, *REFERENCES.values(), *measures)
+    fact = current_orders(orders, *REFERENCES.values(), *measures, scratch=scratch)
     fact = _with_product_and_category_keys(fact, products, categories, orders, scratch)
     return _with_customer_key(fact, customers, orders).select(ORDERS.key, *REFERENCES, *measures)
 

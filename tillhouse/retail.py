@@ -17,6 +17,7 @@ from tillhouse.operators.columns import having
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.history import History
 from tillhouse.operators.rules import passing
+from tillhouse.sources.scratch import Scratch
 
 BY_ARRIVAL = ("landed_at", "record_id")
 BY_SAVE = ("updated_at", "record_id")
@@ -36,11 +37,11 @@ class Dataset:
         """The columns that tell its delivered states apart."""
         return tuple(dict.fromkeys([*self.order, *BY_ARRIVAL]))
 
-    def latest(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Per non-null key, the key and ``columns`` of its last state."""
+    def latest(self, rows: DataFrame, *columns: str, scratch: Scratch | None = None) -> DataFrame:
+        """Per non-null key, the key and ``columns`` of its last state. ``scratch`` is as in ``latest_per_key``."""
         wanted = list(dict.fromkeys([self.key, *columns]))
         states = having(rows, self.key).select(*dict.fromkeys([*wanted, *self.order]))
-        return latest_per_key(states, [self.key], self.order).select(*wanted)
+        return latest_per_key(states, [self.key], self.order, scratch).select(*wanted)
 
 
 ORDERS = Dataset(
@@ -74,9 +75,9 @@ PRODUCT_HISTORY = History(PRODUCTS.key, PRODUCTS.values)
 CUSTOMER_HISTORY = History(CUSTOMERS.key, CUSTOMERS.values)
 
 
-def current_orders(orders: DataFrame, *columns: str) -> DataFrame:
+def current_orders(orders: DataFrame, *columns: str, scratch: Scratch | None = None) -> DataFrame:
     """Each order as last delivered."""
-    return ORDERS.latest(orders, *columns)
+    return ORDERS.latest(orders, *columns, scratch=scratch)
 
 
 def current_sales(orders: DataFrame, *columns: str) -> DataFrame:
