@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import day, plan_of, rows_of, session_with
+from tillhouse.operators.merge import is_new, stored, with_stored
 from tillhouse.plans import facts
 from tillhouse.plans.customers import customer_dimension, load_customer_dimension
 from tillhouse.retail import current_orders
@@ -102,3 +103,12 @@ def test_only_orders_with_several_states_leave_their_task(strained):
     assert rows_of(latest) == rows_of(current_orders(states, "record_id"))
     tasks = [task for (task,) in latest.select(F.spark_partition_id()).collect()]
     assert tasks.count(0) == ORDER_COUNT - 100
+
+
+def test_a_merge_moves_neither_unread_stored_values_nor_updated_members_again(large, writes):
+    table, ids = customer_dimension(large).table, large.spark.range(4000, 6000).toDF("customer_id")
+    matched = with_stored(ids, table.read(), ["customer_id"]).select(is_new(), stored("dim_customer_key"))
+    assert not shuffles_of(matched, "email")
+    assert rows_of(matched) == [(False, key) for key in range(4001, 5001)] + [(True, None)] * 1000
+    load_customer_dimension(large, day(2), customers=customers(large.spark, 5500))
+    assert "REBALANCE" not in plan_of(last_write(writes, table)) and table.row_count() == 5500

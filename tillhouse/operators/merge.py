@@ -10,7 +10,7 @@ from tillhouse.operators.sizes import is_small_load
 from tillhouse.sources.schemas import quoted
 from tillhouse.sources.scratch import Scratch
 
-_STORED = "_stored"
+_STORED, _PRESENT = "_stored", "_present"
 
 
 def sharing_keys(target: DataFrame, load: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
@@ -24,9 +24,10 @@ def sharing_keys(target: DataFrame, load: DataFrame, keys: Sequence[str], scratc
 def with_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each incoming row with the target's row of the same key, to be read through ``stored``.
 
-    Both sides have one row per key.
+    Both sides have one row per key. Only the stored columns that are read take part in the join.
     """
-    candidates = _candidates(target, incoming, keys).select(*keys, F.struct("*").alias(_STORED))
+    row = F.struct("*", F.lit(True).alias(_PRESENT))
+    candidates = _candidates(target, incoming, keys).select(*keys, row.alias(_STORED))
     return incoming.join(candidates, list(keys), "left")
 
 
@@ -36,7 +37,8 @@ def stored(name: str) -> Column:
 
 
 def is_new() -> Column:
-    return F.col(_STORED).isNull()
+    # Testing the whole struct for null would keep Spark from pruning its fields.
+    return stored(_PRESENT).isNull()
 
 
 def differs_from_stored(columns: Sequence[str]) -> Column:

@@ -10,6 +10,7 @@ from tillhouse.operators.history import VALIDITY, History
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.merge import is_new, stored, unseen, with_stored
+from tillhouse.operators.sizes import is_small_load
 from tillhouse.sources.backlog import Backlog, backlog
 from tillhouse.sources.schemas import align, quoted, widen
 from tillhouse.sources.scratch import temporary_scratch
@@ -94,8 +95,9 @@ class Type1Dimension:
             if replace:
                 self.table.overwrite(rows, replace_schema=True, notes=notes)
             else:
+                # A large load is read in large splits and numbered in ranges of keys, so its files are large as it is.
                 with self.table.matching(updates, [self.natural_key], same_part=True) as outdated:
-                    self.table.replace(outdated, rows, batch=batch, notes=notes)
+                    self.table.replace(outdated, rows, batch=batch, notes=notes, regroup=is_small_load(changes))
 
     def _with_new_keys(self, newcomers: DataFrame) -> tuple[DataFrame, Notes]:
         """The rows with the next keys, and the note of the last one to commit with them."""

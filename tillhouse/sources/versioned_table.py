@@ -220,9 +220,18 @@ class VersionedTable:
 
             yield Match(base, select(folders, "semi"), folders, select(mixed, "anti"))
 
-    def replace(self, match: Match, rows: DataFrame, *, batch: Batch | None = None, notes: Notes | None = None) -> None:
+    def replace(
+        self,
+        match: Match,
+        rows: DataFrame,
+        *,
+        batch: Batch | None = None,
+        notes: Notes | None = None,
+        regroup: bool = True,
+    ) -> None:
         """Remove the matched rows and add ``rows`` in one commit.
 
+        Without ``regroup`` the rows are written where they lie, as suits tasks that are large or hold few partitions.
         Added columns rewrite a table with a name once, because its view needs them in every file.
         """
         base = match.version
@@ -235,7 +244,7 @@ class VersionedTable:
         if untouched and (self.external or base.division != self._division or self.name and schema != base.schema):
             carried.append(self._scan(untouched, base.schema))
             untouched = []
-        self._publish(base, schema, untouched + self._write(schema, rows, carried), batch, notes)
+        self._publish(base, schema, untouched + self._write(schema, rows, carried, regroup), batch, notes)
 
     def compact(self) -> None:
         """Rewrite the table with one folder per partition, after many small loads. Rows keep their partitions."""
@@ -273,14 +282,16 @@ class VersionedTable:
         counts = located.groupBy(_WRITE, _PART).count().collect()
         return {folders[f"{_WRITE}={write}/{_PART}={part or _NULL_PART}"]: count for write, part, count in counts}
 
-    def _write(self, schema: StructType, rows: DataFrame, carried: Sequence[DataFrame] = ()) -> list[str]:
+    def _write(
+        self, schema: StructType, rows: DataFrame, carried: Sequence[DataFrame] = (), regroup: bool = True
+    ) -> list[str]:
         """Write new rows and stored ones to new folders, one per partition that has any, and return their names."""
 
         def placed(part: DataFrame) -> DataFrame:
             return align(part, schema).withColumn(_PART, F.lit(0) if self.partition_by is None else self.partition_by)
 
         # Each task writes a file per partition, so new rows are regrouped. Rebalancing splits a busy partition.
-        rows = placed(rows) if self.partition_by is None else placed(rows).hint("rebalance", _PART)
+        rows = placed(rows).hint("rebalance", _PART) if regroup and self.partition_by is not None else placed(rows)
         for stored in carried:
             rows = rows.unionByName(placed(stored))
         return self._write_placed(rows)
