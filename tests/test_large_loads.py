@@ -112,3 +112,16 @@ def test_a_merge_moves_neither_unread_stored_values_nor_updated_members_again(la
     assert rows_of(matched) == [(False, key) for key in range(4001, 5001)] + [(True, None)] * 1000
     load_customer_dimension(large, day(2), customers=customers(large.spark, 5500))
     assert "REBALANCE" not in plan_of(last_write(writes, table)) and table.row_count() == 5500
+
+
+@pytest.mark.parametrize("loaded", ["order_id >= 0", "order_id >= 10"])
+def test_a_fact_upsert_writes_its_rows_once_and_keeps_the_orders_it_lacks(large, writes, loaded):
+    everything, fact = large.silver("orders").read(), facts.fact_table(large)
+    first, second = everything.where("order_id < 2000"), everything.where(loaded).withColumn("quantity", F.lit(9))
+    facts.load_fact(large, first)
+    writes.clear()
+    facts.load_fact(large, second)
+    wide = [path for path, rows in writes if rows.sparkSession is large.spark and "quantity" in rows.columns]
+    assert len(wide) == 1
+    expected = second.union(first.where(f"NOT ({loaded})"))
+    assert rows_of(fact.read(), "order_id", "quantity") == rows_of(expected, "order_id", "quantity")

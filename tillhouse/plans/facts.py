@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, moment
+from tillhouse.operators.columns import having
 from tillhouse.operators.joins import lookup, with_known_key
 from tillhouse.operators.key_filter import sieved
 from tillhouse.operators.merge import compare, differs_from_stored, is_new, stored, with_stored
@@ -73,7 +74,8 @@ def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadRepo
     if orders is None:
         orders = warehouse.read_by_name(warehouse.silver("orders"))
     with temporary_scratch(warehouse.spark) as scratch:
-        fact_table(warehouse).upsert(build_fact(orders, *_dimensions(warehouse, orders), scratch), [ORDERS.key])
+        rows = build_fact(orders, *_dimensions(warehouse, orders), scratch)
+        fact_table(warehouse).upsert(rows, [ORDERS.key], keys_from=having(orders, ORDERS.key))
     return _report(warehouse, orders, "load_fact")
 
 

@@ -166,8 +166,11 @@ class VersionedTable:
         """Store ``rows``, one per key, in place of the stored rows with those keys. They are computed once.
 
         That takes a scratch copy of them, unless ``keys_from`` names stored rows that hold exactly their keys, each
-        any number of times.
+        any number of times. If those include every stored key, no stored row has to be located either.
         """
+        if keys_from is not None and (everything := self._covered_by(keys_from, keys, nulls_match)):
+            self.replace(everything, rows, batch=batch)
+            return
         with temporary_scratch(self.spark) as scratch:
             if keys_from is None and self.exists():
                 rows = scratch.store(rows)
@@ -270,6 +273,16 @@ class VersionedTable:
         place = [StructField(name, StringType()) for name in (_WRITE, _PART)]
         return self._scan(folders, StructType([*fields, *place]), basePath=self.path)
 
+    def _covered_by(self, load: DataFrame, keys: Sequence[str], nulls_match: bool) -> Match | None:
+        """The whole table as a match, if a large load holds each of its keys."""
+        base = self.version()
+        if not base.folders or is_small_load(load):
+            return None
+        stored, wanted = self._scan(base.folders, base.schema), load.select(*keys).distinct().hint("merge")
+        if load.count() < stored.count() or join_on(stored, wanted, keys, "anti", nulls_match).count():
+            return None
+        return Match(base, stored, base.folders)
+
     def _folders_for(self, rows: DataFrame, version: Version) -> Sequence[str]:
         parts = {folder: unquote(folder.rpartition(f"{_PART}=")[2]) for folder in version.folders}
         if version.division != self._division or len(set(parts.values())) < 2:
