@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import day, plan_of, rows_of, session_with
+from tillhouse.operators.joins import lookup_by_part
 from tillhouse.operators.merge import is_new, stored, with_stored
 from tillhouse.plans import facts
 from tillhouse.plans.customers import customer_dimension, load_customer_dimension
@@ -125,3 +126,17 @@ def test_a_fact_upsert_writes_its_rows_once_and_keeps_the_orders_it_lacks(large,
     assert len(wide) == 1
     expected = second.union(first.where(f"NOT ({loaded})"))
     assert rows_of(fact.read(), "order_id", "quantity") == rows_of(expected, "order_id", "quantity")
+
+
+def test_one_shuffle_serves_the_customer_lookup_and_the_periods(large, writes):
+    facts.load_fact(large)
+    shuffles = shuffles_of(last_write(writes, facts.fact_table(large)), "dim_category_key")
+    assert len(shuffles) == 1 and "REBALANCE" not in shuffles[0]
+
+
+def test_a_lookup_by_part_equals_a_left_join_and_spreads_a_hot_key(strained):
+    rows = strained.range(3000).selectExpr("id", "if(id % 2 = 0, 1, nullif(id % 400, 7)) AS key")
+    names = strained.range(300).selectExpr("int(id) AS key", "-id AS name")
+    found = lookup_by_part(rows, names, ["key"], F.lit("one part"), rows)
+    assert rows_of(found) == rows_of(rows.join(names, "key", "left"))
+    assert len({task for key, *_, task in found.select("*", F.spark_partition_id()).collect() if key == 1}) > 1

@@ -1,16 +1,20 @@
 """Equi-joins on shared column names, including a lookup that stays balanced under hot keys."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import is_broadcast_sized
+from tillhouse.operators.sizes import is_broadcast_sized, is_small_load, tasks_for
 from tillhouse.operators.slices import plan_slices
 from tillhouse.sources.schemas import quoted
 from tillhouse.sources.scratch import Scratch
 
-_HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
+_HASH, _WAYS, _SALT, _GROUP, _TASK = "_key_hash", "_ways", "_salt", "_part_group", "_task"
+_PART_GROUPS = 4
+_BYTES_PER_TASK = 16 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
@@ -41,20 +45,37 @@ def lookup(
     """
     if is_broadcast_sized(dimension):
         return join_on(facts, dimension, keys, "left", nulls_match)
-    # Both sides hash their keys in the type that the join compares, as an int and a bigint hash differently.
-    compared = facts.select(*keys).union(dimension.select(*keys)).schema
-    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in compared])
-    slices = plan_slices((facts if estimate_from is None else estimate_from).withColumn(_HASH, key_hash), [_HASH])
-    if not slices.has_hot_keys:
-        return join_on(facts, dimension, keys, "left", nulls_match)
+    sample = facts if estimate_from is None else estimate_from
+    return join_on(*_balanced(facts, dimension, keys, sample), "left", nulls_match).drop(_SALT)
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return slices.counted(rows.withColumn(_HASH, key_hash), _WAYS).withColumn(_SALT, salt).drop(_HASH, _WAYS)
 
-    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
-    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *hashable), _WAYS))
-    copied = salted(dimension, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1)))
-    return join_on(spread, copied, [*keys, _SALT], "left", nulls_match).drop(_SALT)
+def lookup_by_part(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], part: Column, source: DataFrame
+) -> DataFrame:
+    """A ``lookup`` whose rows can be written by ``part`` as they lie. The facts are shuffled once at most.
+
+    ``source`` names the stored rows that the facts are read from. With a dimension that is broadcast, a large
+    source stays in its splits, which are large enough for a file per part, and a small one is regrouped.
+    Otherwise the parts are dealt into a few groups. Each group gets tasks by its share of the rows, and a copy of
+    the dimension spread over them.
+    """
+    if is_broadcast_sized(dimension):
+        found = lookup(facts, dimension, keys)
+        return found.withColumn(_GROUP, part).hint("rebalance", _GROUP).drop(_GROUP) if is_small_load(source) else found
+    group = F.pmod(F.hash(part), F.lit(_PART_GROUPS))
+    counts = dict(source.groupBy(group).count().collect())
+    sizes = [counts.get(number, 1) for number in range(_PART_GROUPS)]
+    tasks = max(tasks_for(source, _BYTES_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
+    widths = [math.ceil(tasks * size / sum(sizes)) for size in sizes]
+    facts, dimension, keys = _balanced(facts, dimension, keys, source)
+    first, width = (F.lit(values)[F.col(_GROUP)] for values in ([0, *accumulate(widths)], widths))
+    task = (first + F.pmod(_key_hash(facts, dimension, keys), width)).cast("int")
+
+    def dealt(rows: DataFrame, groups: Column) -> DataFrame:
+        return rows.withColumn(_GROUP, groups).withColumn(_TASK, task).drop(_GROUP).repartitionById(sum(widths), _TASK)
+
+    copies = dealt(dimension, F.explode(F.lit(list(range(_PART_GROUPS)))))
+    return dealt(facts, group).join(copies.hint("merge"), [*keys, _TASK], "left").drop(_SALT, _TASK)
 
 
 def with_known_key(
@@ -73,3 +94,27 @@ def with_known_key(
     strangers = scratch.store(used.join(members, key, "anti")).withColumn(name, F.col(key))
     marked = lookup(facts, strangers, [key], estimate_from=source)
     return marked.withColumn(name, F.when(F.isnull(name), F.col(key)))
+
+
+def _balanced(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], sample: DataFrame
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """The two sides and the keys to join them on, with a salt among those if the sample has hot keys."""
+    key_hash = _key_hash(facts, dimension, keys)
+    slices = plan_slices(sample.withColumn(_HASH, key_hash), [_HASH])
+    if not slices.has_hot_keys:
+        return facts, dimension, keys
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return slices.counted(rows.withColumn(_HASH, key_hash), _WAYS).withColumn(_SALT, salt).drop(_HASH, _WAYS)
+
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *hashable), _WAYS))
+    copied = salted(dimension, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1)))
+    return spread, copied, [*keys, _SALT]
+
+
+def _key_hash(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides hash their keys in the type that the join compares, as an int and a bigint hash differently."""
+    compared = facts.select(*keys).union(dimension.select(*keys)).schema
+    return F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in compared])

@@ -1,10 +1,14 @@
 """What Spark's planner knows about the size of rows before it reads them."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+# The planner rates rows of unknown size at the greatest bigint.
+_UNKNOWN_BYTES = (1 << 63) - 1
+_MOST_TASKS = 100_000
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -23,9 +27,18 @@ def is_small_load(rows: DataFrame) -> bool:
     Ask this before broadcasting a load's keys. The planner takes all columns to compress equally well, so
     it rates the unique ids of a wide table far too small.
     """
+    return sum(_input_sizes(rows)) <= _broadcast_limit(rows.sparkSession)
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks it takes for each to get so many bytes of the files behind the rows; at least one."""
+    known = sum(size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES)
+    return min(max(1, math.ceil(known / bytes_per_task)), _MOST_TASKS)
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
-    return sum(sizes) <= _broadcast_limit(rows.sparkSession)
+    return [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, moment
 from tillhouse.operators.columns import having
-from tillhouse.operators.joins import lookup, with_known_key
+from tillhouse.operators.joins import lookup, lookup_by_part, with_known_key
 from tillhouse.operators.key_filter import sieved
 from tillhouse.operators.merge import compare, differs_from_stored, is_new, stored, with_stored
 from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
@@ -53,17 +53,23 @@ def with_category_key(orders: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def build_fact(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame, scratch: Scratch
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    scratch: Scratch,
+    period: Column | None = None,
 ) -> DataFrame:
     """One row per silver order as last delivered, with dimension keys in place of ids and labels.
 
     A key is null if its dimension has no match. A product's key is its id, which all its versions share;
-    only the open version is joined, so versions never multiply orders.
+    only the open version is joined, so versions never multiply orders. With a ``period``, the rows come
+    grouped for a write that is partitioned by it.
     """
     measures = _measures(orders)
     fact = current_orders(orders, *REFERENCES.values(), *measures, scratch=scratch)
     fact = _with_product_and_category_keys(fact, products, categories, orders, scratch)
-    return _with_customer_key(fact, customers, orders).select(ORDERS.key, *REFERENCES, *measures)
+    return _with_customer_key(fact, customers, orders, period).select(ORDERS.key, *REFERENCES, *measures)
 
 
 def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadReport:
@@ -74,8 +80,8 @@ def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadRepo
     if orders is None:
         orders = warehouse.read_by_name(warehouse.silver("orders"))
     with temporary_scratch(warehouse.spark) as scratch:
-        rows = build_fact(orders, *_dimensions(warehouse, orders), scratch)
-        fact_table(warehouse).upsert(rows, [ORDERS.key], keys_from=having(orders, ORDERS.key))
+        rows = build_fact(orders, *_dimensions(warehouse, orders), scratch, warehouse.by_period())
+        fact_table(warehouse).upsert(rows, [ORDERS.key], keys_from=having(orders, ORDERS.key), regroup=False)
     return _report(warehouse, orders, "load_fact")
 
 
@@ -174,8 +180,13 @@ def _measures(orders: DataFrame) -> list[str]:
     return [name for name in orders.columns if name != ORDERS.key and name not in _NOT_IN_FACT]
 
 
-def _with_customer_key(rows: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup(rows, customers.select(CUSTOMERS.key, CUSTOMER_KEY), [CUSTOMERS.key], estimate_from=orders)
+def _with_customer_key(
+    rows: DataFrame, customers: DataFrame, orders: DataFrame, period: Column | None = None
+) -> DataFrame:
+    members = customers.select(CUSTOMERS.key, CUSTOMER_KEY)
+    if period is None:
+        return lookup(rows, members, [CUSTOMERS.key], estimate_from=orders)
+    return lookup_by_part(rows, members, [CUSTOMERS.key], period, orders)
 
 
 def _with_product_and_category_keys(

@@ -162,21 +162,23 @@ class VersionedTable:
         nulls_match: bool = False,
         batch: Batch | None = None,
         keys_from: DataFrame | None = None,
+        regroup: bool = True,
     ) -> None:
         """Store ``rows``, one per key, in place of the stored rows with those keys. They are computed once.
 
         That takes a scratch copy of them, unless ``keys_from`` names stored rows that hold exactly their keys, each
         any number of times. If those include every stored key, no stored row has to be located either.
+        ``regroup`` is as in ``replace``.
         """
         if keys_from is not None and (everything := self._covered_by(keys_from, keys, nulls_match)):
-            self.replace(everything, rows, batch=batch)
+            self.replace(everything, rows, batch=batch, regroup=regroup)
             return
         with temporary_scratch(self.spark) as scratch:
             if keys_from is None and self.exists():
                 rows = scratch.store(rows)
             load = rows if keys_from is None else keys_from.select(*keys).distinct()
             with self.matching(load, keys, nulls_match) as match:
-                self.replace(match, rows, batch=batch)
+                self.replace(match, rows, batch=batch, regroup=regroup)
 
     @contextmanager
     def matching(
