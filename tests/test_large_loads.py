@@ -13,6 +13,7 @@ from tillhouse.operators.joins import lookup_by_part
 from tillhouse.operators.merge import is_new, stored, with_stored
 from tillhouse.plans import facts
 from tillhouse.plans.customers import customer_dimension, load_customer_dimension
+from tillhouse.reports import audits
 from tillhouse.retail import current_orders
 from tillhouse.sources.scratch import Scratch
 
@@ -140,3 +141,16 @@ def test_a_lookup_by_part_equals_a_left_join_and_spreads_a_hot_key(strained):
     found = lookup_by_part(rows, names, ["key"], F.lit("one part"), rows)
     assert rows_of(found) == rows_of(rows.join(names, "key", "left"))
     assert len({task for key, *_, task in found.select("*", F.spark_partition_id()).collect() if key == 1}) > 1
+
+
+def tasks_by_key(spark, report, megabytes):
+    """The number of tasks of each shuffle by an id, when the orders are rated at so many MB."""
+    rows = orders(spark).withColumn("region_id", F.lit(1)).withColumn("order_id", F.expr("record_id div 2"))
+    with patch("tillhouse.operators.sizes._input_sizes", return_value=[megabytes << 20]):
+        plan = plan_of(report(Scratch(spark).store(rows)))
+    return sorted((key, int(tasks)) for key, tasks in re.findall(r"hashpartitioning\((\w+_id)#.*?, (\d+)\)", plan))
+
+
+@pytest.mark.parametrize(("megabytes", "tasks"), [(400, 100), (4000, 1000)])
+def test_the_tasks_of_the_order_lineage_grow_with_the_orders(spark, megabytes, tasks):
+    assert tasks_by_key(spark, audits.order_lineage, megabytes) == [("order_id", tasks)]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.operators.sizes import planned_bytes
+from tillhouse.operators.sizes import planned_bytes, tasks_for
 from tillhouse.session import min_slice_rows, shuffle_partitions
 from tillhouse.sources.schemas import small_table
 
@@ -26,6 +26,7 @@ _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 7
 # Files with less than this for each row of the smallest slice are not even worth the job that counts them.
 _BYTES_PER_ROW = 8
+_BYTES_PER_TASK = 4 << 20
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -86,9 +87,17 @@ class Slices:
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Shuffle by key once if no key is hot, so that all later groupings within a key need no shuffle.
 
-        With a hot key the rows stay where they are, and each grouping pre-aggregates and shuffles by itself.
+        Those groupings hold a task's rows in memory, at a hundred times their size in files or more, so the number
+        of tasks grows with the files. With a hot key the rows stay where they are, and each grouping pre-aggregates
+        and shuffles by itself.
         """
-        return rows if self.has_hot_keys else rows.repartition(*self.keys)
+        if self.has_hot_keys:
+            return rows
+        spark = rows.sparkSession
+        tasks = tasks_for(rows, _BYTES_PER_TASK)
+        if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+            return rows.repartition(*self.keys)
+        return rows.repartition(tasks, *self.keys)
 
     @property
     def _cuts_per_key(self) -> Counter:
