@@ -154,3 +154,8 @@ def tasks_by_key(spark, report, megabytes):
 @pytest.mark.parametrize(("megabytes", "tasks"), [(400, 100), (4000, 1000)])
 def test_the_tasks_of_the_order_lineage_grow_with_the_orders(spark, megabytes, tasks):
     assert tasks_by_key(spark, audits.order_lineage, megabytes) == [("order_id", tasks)]
+
+
+@pytest.mark.parametrize(("megabytes", "tasks"), [(400, 100), (4000, 1000)])
+def test_the_tasks_of_the_reconciliation_grow_with_the_orders(spark, megabytes, tasks):
+    assert tasks_by_key(spark, audits.reconcile_orders, megabytes) == [("order_id", tasks), ("record_id", tasks)]

@@ -15,6 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import repeated_keys
 from tillhouse.operators.rescue import RESCUE_COLUMN
 from tillhouse.operators.segments import BAND_SHARES, EXPENSIVE_SHARE, band
+from tillhouse.operators.slices import plan_slices
 from tillhouse.operators.windows import following, previous
 from tillhouse.retail import (
     BY_ARRIVAL,
@@ -74,12 +75,14 @@ def reconcile_orders(orders: DataFrame) -> DataFrame:
     rows = orders.withColumns(
         {"month_start": month_start(F.col("order_date")), "cents": to_cents(F.col("total_amount"))}
     )
-    records = having(rows, ORDERS.key).select("record_id", "month_start").distinct()
+    identified = having(rows, ORDERS.key)
+    by_record, by_order = (plan_slices(identified, [key]).colocate(identified) for key in ("record_id", ORDERS.key))
+    records = by_record.select("record_id", "month_start").distinct()
     # Each step keeps a part of the one before, so what a step removed is a difference of their totals.
     steps = {
         "bronze": rows.withColumn("null_id", F.isnull(ORDERS.key)),
         "distinct": records.withColumns({"cents": F.lit(None), "null_id": F.lit(False)}),
-        "fact": current_orders(rows, "month_start", "cents").withColumn("null_id", F.lit(False)),
+        "fact": current_orders(by_order, "month_start", "cents").withColumn("null_id", F.lit(False)),
     }
 
     def total(step: str, value: Column) -> Column:
