@@ -13,6 +13,7 @@ from tillhouse.operators.joins import lookup_by_part
 from tillhouse.operators.merge import is_new, stored, with_stored
 from tillhouse.plans import facts
 from tillhouse.plans.customers import customer_dimension, load_customer_dimension
+from tillhouse.plans.star import read_star
 from tillhouse.reports import audits
 from tillhouse.retail import current_orders
 from tillhouse.sources.scratch import Scratch
@@ -159,3 +160,12 @@ def test_the_tasks_of_the_order_lineage_grow_with_the_orders(spark, megabytes, t
 @pytest.mark.parametrize(("megabytes", "tasks"), [(400, 100), (4000, 1000)])
 def test_the_tasks_of_the_reconciliation_grow_with_the_orders(spark, megabytes, tasks):
     assert tasks_by_key(spark, audits.reconcile_orders, megabytes) == [("order_id", tasks), ("record_id", tasks)]
+
+
+def test_reading_the_star_shuffles_no_email_once_per_order(large):
+    products = large.spark.range(5000).selectExpr("id AS product_id", "md5(string(id)) AS product_name")
+    large.gold("dim_products").create(products.withColumn("is_current", F.lit(True)))
+    facts.load_fact(large)
+    star = read_star(large, "order_id", "email", "product_name")
+    assert len(shuffles_of(star, "order_id")) == 2 and len(shuffles_of(star, "email")) == 1
+    assert rows_of(star.agg(*map(F.count, star.columns))) == [(ORDER_COUNT, 2500, ORDER_COUNT)]

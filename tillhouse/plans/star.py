@@ -62,13 +62,17 @@ def check_star(warehouse: Warehouse, orders: DataFrame | None = None) -> DataFra
 
 
 def _loaded_dimensions(warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
-    """The rows of each dimension that exists, under the name of the key that the fact has for it."""
+    """The rows of each dimension that exists, under the name of the key that the fact has for it.
+
+    They come in the order in which to join them. Of the two that may need a shuffle, customers have the longer
+    texts and come last, so that no shuffle carries those once per order.
+    """
     customers, products = customer_dimension(warehouse).table, product_dimension(warehouse).table
     regions = warehouse.silver("regions").read_or_empty("record_id bigint")
-    if customers.exists():
-        yield CUSTOMER_KEY, customers.read()
     if products.exists():
         yield PRODUCT_KEY, products.read().withColumn(PRODUCT_KEY, F.col(PRODUCTS.key))
+    if customers.exists():
+        yield CUSTOMER_KEY, customers.read()
     yield CATEGORY_KEY, category_dimension(warehouse).table.read()
     if REGIONS.key in regions.columns:
         yield REGIONS.key, REGIONS.latest(regions, *regions.columns)
