@@ -169,3 +169,11 @@ def test_reading_the_star_shuffles_no_email_once_per_order(large):
     star = read_star(large, "order_id", "email", "product_name")
     assert len(shuffles_of(star, "order_id")) == 2 and len(shuffles_of(star, "email")) == 1
     assert rows_of(star.agg(*map(F.count, star.columns))) == [(ORDER_COUNT, 2500, ORDER_COUNT)]
+
+
+def codecs(rows):
+    return {file.split(".")[-2] for file in rows.inputFiles()}
+
+
+def test_versioned_tables_are_stored_compactly(large):
+    assert codecs(large.silver("orders").read()) == codecs(customer_dimension(large).table.read()) == {"zstd"}

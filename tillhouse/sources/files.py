@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Every load writes its rows to several layers, and this codec takes about a quarter less room than Spark's default.
+TABLE_CODEC = "zstd"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for ``path``, with the session's credentials."""

@@ -21,7 +21,7 @@ from tillhouse.operators.joins import join_on
 from tillhouse.operators.key_filter import sieved, sieved_out
 from tillhouse.operators.sizes import is_small_load
 from tillhouse.sources.catalog import point_to_folders, register_folder
-from tillhouse.sources.files import Journal, escape_glob, names_in
+from tillhouse.sources.files import TABLE_CODEC, Journal, escape_glob, names_in
 from tillhouse.sources.schemas import align, no_rows, widen
 from tillhouse.sources.scratch import temporary_scratch
 
@@ -313,7 +313,7 @@ class VersionedTable:
 
     def _write_placed(self, rows: DataFrame) -> list[str]:
         write = f"{_WRITE}=w{secrets.token_hex(8)}"
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(_PART).parquet(f"{self.path}/{write}", compression=TABLE_CODEC)
         return [f"{write}/{name}" for name in names_in(self.spark, f"{self.path}/{write}", f"{_PART}=*")]
 
     def _publish(
