@@ -16,6 +16,7 @@ from tillhouse.plans.customers import customer_dimension, load_customer_dimensio
 from tillhouse.plans.star import read_star
 from tillhouse.reports import audits
 from tillhouse.retail import current_orders
+from tillhouse.sources.exports import land
 from tillhouse.sources.scratch import Scratch
 
 ORDER_COUNT = 3000
@@ -177,3 +178,10 @@ def codecs(rows):
 
 def test_versioned_tables_are_stored_compactly(large):
     assert codecs(large.silver("orders").read()) == codecs(customer_dimension(large).table.read()) == {"zstd"}
+
+
+def test_deliveries_and_logs_are_stored_compactly(spark, warehouse):
+    log, source = warehouse.silver_log("feed"), warehouse.source("orders")
+    log.append(orders(spark))
+    land(orders(spark), source)
+    assert codecs(log.read()) == codecs(spark.read.parquet(source)) == {"zstd"}

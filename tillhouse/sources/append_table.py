@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.catalog import register_folder
-from tillhouse.sources.files import escape_glob
+from tillhouse.sources.files import TABLE_CODEC, escape_glob
 from tillhouse.sources.schemas import SchemaStore, align, no_rows
 
 
@@ -37,7 +37,7 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored files. New columns widen the table and are null in old rows."""
         schema = self._schemas.widen(rows.schema)
-        align(rows, schema).write.mode("append").parquet(self.path)
+        align(rows, schema).write.mode("append").parquet(self.path, compression=TABLE_CODEC)
         self.register()
 
     def register(self) -> None:

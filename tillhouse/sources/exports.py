@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.session import for_each
+from tillhouse.sources.files import TABLE_CODEC
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -30,7 +31,7 @@ def read_raws(spark: SparkSession, folder: str, datasets: Iterable[str]) -> dict
 
 def land(rows: DataFrame, source_folder: str) -> None:
     """Deliver rows to a source folder as new Parquet files."""
-    rows.write.mode("append").parquet(source_folder)
+    rows.write.mode("append").parquet(source_folder, compression=TABLE_CODEC)
 
 
 @dataclass(frozen=True)
