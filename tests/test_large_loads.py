@@ -185,3 +185,13 @@ def test_deliveries_and_logs_are_stored_compactly(spark, warehouse):
     log.append(orders(spark))
     land(orders(spark), source)
     assert codecs(log.read()) == codecs(spark.read.parquet(source)) == {"zstd"}
+
+
+def test_the_fact_shuffle_carries_a_unit_price_only_where_it_cannot_be_computed(large, writes):
+    odd_prices = F.expr("CASE order_id WHEN 1 THEN 99D WHEN 2 THEN NULL ELSE unit_price END")
+    given, fact = large.silver("orders").read().withColumn("unit_price", odd_prices), facts.fact_table(large)
+    facts.load_fact(large, given)
+    (shuffle,) = shuffles_of(last_write(writes, fact), "dim_category_key")
+    assert "struct(unit_price" in shuffle.partition("Union")[0]
+    columns = ("order_id", "unit_price", "month_name")
+    assert rows_of(fact.read(), *columns) == rows_of(given, *columns)

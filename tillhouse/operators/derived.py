@@ -19,3 +19,23 @@ def derive(rows: DataFrame, columns: Mapping[str, Derived]) -> DataFrame:
 
 def inputs_of(columns: Mapping[str, Derived]) -> dict[str, Sequence[str]]:
     return {name: column.inputs for name, column in columns.items()}
+
+
+def without_carrying(
+    rows: DataFrame, columns: Mapping[str, Derived], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of a ``step`` that shuffles rows, with the derived ``columns`` computed anew instead of carried.
+
+    A value that is not what its inputs give is carried all the same, so none changes. The step must pass the
+    columns and their inputs on without reading the former or changing the latter.
+    """
+    kinds = dict(rows.dtypes)
+    present = {name: column for name, column in columns.items() if {name, *column.inputs} <= kinds.keys()}
+    values = {
+        name: present[name].compute(*map(F.col, present[name].inputs))
+        for name, kind in derive(rows, present).dtypes
+        if name in present and kind == kinds[name]
+    }
+    exceptions = {name: F.when(~F.equal_null(name, value), F.struct(name)) for name, value in values.items()}
+    restored = {name: F.when(F.isnull(name), value).otherwise(F.col(name)[name]) for name, value in values.items()}
+    return step(rows.withColumns(exceptions)).withColumns(restored)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, moment
 from tillhouse.operators.columns import having
+from tillhouse.operators.derived import without_carrying
 from tillhouse.operators.joins import lookup, lookup_by_part, with_known_key
 from tillhouse.operators.key_filter import sieved
 from tillhouse.operators.merge import compare, differs_from_stored, is_new, stored, with_stored
@@ -14,6 +15,7 @@ from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
 from tillhouse.plans.dimensions import Type1Dimension
 from tillhouse.plans.lineage import record_lineage
 from tillhouse.plans.products import product_dimension
+from tillhouse.plans.silver import ORDER_COLUMNS
 from tillhouse.plans.warehouse import LoadReport, RuleCount, Warehouse, report_load
 from tillhouse.retail import CUSTOMERS, ORDERS, PRODUCTS, current_orders
 from tillhouse.sources.schemas import no_rows
@@ -69,7 +71,8 @@ def build_fact(
     measures = _measures(orders)
     fact = current_orders(orders, *REFERENCES.values(), *measures, scratch=scratch)
     fact = _with_product_and_category_keys(fact, products, categories, orders, scratch)
-    return _with_customer_key(fact, customers, orders, period).select(ORDERS.key, *REFERENCES, *measures)
+    fact = without_carrying(fact, ORDER_COLUMNS, lambda rows: _with_customer_key(rows, customers, orders, period))
+    return fact.select(ORDERS.key, *REFERENCES, *measures)
 
 
 def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadReport:

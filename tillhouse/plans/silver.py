@@ -41,7 +41,7 @@ _CUSTOMER_COLUMNS = {
     "full_name": Derived(full_name, "first_name", "last_name"),
     "domains": Derived(email_domain, "email"),
 }
-_ORDER_COLUMNS = {
+ORDER_COLUMNS = {
     "unit_price": Derived(unit_price, "total_amount", "quantity"),
     **{name: Derived(partial(_calendar_part, name), "order_date") for name in CALENDAR_PARTS},
 }
@@ -81,7 +81,7 @@ def refine_orders(bronze: DataFrame, scratch: Scratch | None = None) -> DataFram
     sorted, and not even shuffled while the ranks fit a broadcast.
     """
     scratch = scratch or Scratch(bronze.sparkSession)
-    orders = derive(without_rescued(bronze), _ORDER_COLUMNS)
+    orders = derive(without_rescued(bronze), ORDER_COLUMNS)
     amounts = Distribution.of(orders, _AMOUNT, by=[_RANK_GROUP], scratch=scratch)
     limits, ranks = concurrently(
         bronze.sparkSession,
@@ -148,7 +148,7 @@ def load_orders(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
             table.overwrite(refine_orders(bronze, scratch))
 
     seen, _ = concurrently(warehouse.spark, lambda: profile(bronze, ["quantity", _AMOUNT]), write)
-    derived = inputs_of(_ORDER_COLUMNS | _order_labels()) | {_RANK: (_RANK_GROUP, _AMOUNT)}
+    derived = inputs_of(ORDER_COLUMNS | _order_labels()) | {_RANK: (_RANK_GROUP, _AMOUNT)}
     record_lineage(warehouse, "silver.orders", "load_orders", "bronze.orders", derived)
     return report_load("silver_orders", table, seen)
 
