@@ -1,6 +1,8 @@
 """The chosen-path join against the comparison of all pairs."""
 
+import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tillhouse.llm.links import least_reachable
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_both_texts, without_ids
 from tillhouse.llm.shingles import MINWISE_TOKENS, TOKEN_TYPE, similarity_ceilings, sketch
 from tillhouse.sources.schemas import small_table
+from tillhouse.sources.scratch import Scratch
 
 
 def shingles(text, width):
@@ -49,6 +52,22 @@ def test_groups_equal_those_of_all_pairs(strained, width, leaf_size):
     assert rows_of(groups) == groups_by_all_pairs(texts, width)
 
 
+def test_the_places_in_the_trees_are_labelled_by_one_join_that_no_table_repeats(strained):
+    store, joins = Scratch.store, []
+
+    def count_and_store(scratch, rows):
+        if rows.sparkSession is strained and "node" in rows.columns:
+            found = re.findall(r"Join \[doc_id#\w+\], \[doc_id#\w+\], LeftOuter", plan_of(rows))
+            joins.append(("size" in rows.columns, len(found)))
+        return store(scratch, rows)
+
+    texts = [edited(prose(1, 120), seed, 1 + seed % 8) for seed in range(40)]
+    with patch.object(Scratch, "store", count_and_store):
+        groups = near_duplicate_groups(documents(strained, enumerate(texts)), 2)
+    assert rows_of(groups) == groups_by_all_pairs(texts, 2)
+    assert {(has_sizes, count) for has_sizes, count in joins if count} == {(False, 1)}
+
+
 def test_short_empty_and_long_texts_and_the_exact_threshold(spark):
     long = prose(1, 100_000)
     texts = [None, "", " \t\n", "", "One", " one\x0b", "É", "é", "a b c d e", "A b\rc d e f", "p q r s", "p q r s t"]

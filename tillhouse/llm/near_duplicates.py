@@ -135,12 +135,12 @@ class _Search:
             unfinished = pairs.where("has_more AND place = 1").select("doc_id", "has_more")
             if unfinished.isEmpty() and members.where(deferred).isEmpty():
                 break
-            waiting = members.join(unfinished, "doc_id", "left").withColumn("open", deferred | F.isnotnull("has_more"))
-            members = store(self._open_members(waiting, labels))
+            progress = store(_progress(labels, unfinished))
+            members = store(self._open_members(members.withColumn("open", deferred), progress))
             if steps < self.forest.steps and not members.where(crowded).isEmpty():
                 children = self.forest.grow(members.where(crowded), self.sets)
-                places = members.where(~crowded).select(children.columns).union(children)
-                members = store(self._open_members(places.withColumn("open", F.lit(True)), labels))
+                grown = self._open_members(children.withColumn("open", F.lit(True)), progress)
+                members = store(members.where(~crowded).unionByName(grown))
                 steps += 1
             quota *= _QUOTA_GROWTH
         return labels
@@ -155,11 +155,15 @@ class _Search:
         unlinked = {"label": F.col("doc_id"), "major": F.lit(None).cast("bigint"), "outsiders": F.col("size")}
         return sieved(places, shared.select("node")).join(shared, "node").withColumns(unlinked)
 
-    def _open_members(self, places: DataFrame, labels: DataFrame) -> DataFrame:
-        """The members of the nodes that have an ``open`` place and still span several groups."""
+    def _open_members(self, places: DataFrame, progress: DataFrame) -> DataFrame:
+        """The members of the nodes that have an ``open`` place or an unfinished set, and still span several groups.
+
+        A near copy has a place in almost every tree, so the places are joined only once, and then stored.
+        """
         label = F.coalesce("label", "doc_id").alias("label")
-        labelled = places.select("node", "doc_id", "open").join(labels, "doc_id", "left")
-        labelled = labelled.select("node", "doc_id", "open", label)
+        is_open = (F.col("open") | F.isnotnull("has_more")).alias("open")
+        labelled = places.select("node", "doc_id", "open").join(progress, "doc_id", "left")
+        labelled = self.scratch.store(labelled.select("node", "doc_id", is_open, label))
         groups = labelled.groupBy("node", "label").agg(F.count("*").alias("sets"), F.bool_or("open").alias("open"))
         nodes = groups.groupBy("node").agg(
             F.sum("sets").alias("size"),
@@ -229,6 +233,12 @@ class _Search:
         return with_both_texts(pairs, texts).mapInArrow(confirm, "doc_id bigint, partner bigint")
 
 
+def _progress(labels: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """One row per set that has a ``label`` or ``has_more`` candidates; what it does not have is null."""
+    both = labels.unionByName(unfinished, allowMissingColumns=True)
+    return both.groupBy("doc_id").agg(F.min("label").alias("label"), F.bool_or("has_more").alias("has_more"))
+
+
 def with_both_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Each pair of ``doc_id`` and ``partner`` with the bytes of its ``text`` and its ``partner_text``.
 
