@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillhouse.sources.files import Journal
 from tillhouse.sources.schemas import small_table
@@ -98,6 +99,25 @@ def checked_writes() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def scans_of(table: VersionedTable) -> Iterator[list[str]]:
+    """The scans of a table's files in the plans of all that the block collects, counts and writes."""
+    scans = []
+
+    def noting(owner: type, action: str):
+        act = getattr(owner, action)
+
+        def note_and_act(subject, *arguments, **options):
+            plan = plan_of(subject._df if owner is DataFrameWriter else subject)
+            scans.extend(line for line in plan.splitlines() if "FileScan" in line and f"{table.path}/" in line)
+            return act(subject, *arguments, **options)
+
+        return patch.object(owner, action, note_and_act)
+
+    with noting(ClassicDataFrame, "collect"), noting(ClassicDataFrame, "count"), noting(DataFrameWriter, "parquet"):
+        yield scans
+
+
 @contextmanager
 def failing_commit(table: VersionedTable) -> Iterator[None]:
     """Expect the block to fail, because the job is lost just before a write to the table takes effect."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import day, plan_of, rows_of, session_with
+from tests.support import day, plan_of, rows_of, scans_of, session_with
 from tillhouse.operators.joins import lookup_by_part
 from tillhouse.operators.merge import is_new, stored, with_stored
 from tillhouse.plans import facts
@@ -16,6 +16,7 @@ from tillhouse.plans.customers import customer_dimension, load_customer_dimensio
 from tillhouse.plans.star import read_star
 from tillhouse.reports import audits
 from tillhouse.retail import current_orders
+from tillhouse.session import MIN_SLICE_ROWS
 from tillhouse.sources.exports import land
 from tillhouse.sources.scratch import Scratch
 
@@ -131,6 +132,53 @@ def test_a_fact_upsert_writes_its_rows_once_and_keeps_the_orders_it_lacks(large,
     assert rows_of(fact.read(), "order_id", "quantity") == rows_of(expected, "order_id", "quantity")
 
 
+def test_a_fact_load_counts_its_orders_and_shuffles_their_ids_once(large):
+    large.spark.conf.set(MIN_SLICE_ROWS, "20")
+    facts.load_fact(large)
+    with scans_of(large.silver("orders")) as silver, scans_of(facts.fact_table(large)) as fact:
+        facts.load_fact(large)
+    # Silver: counts, ids, hot customers, and the orders with one state and with several. Fact: ids and row count.
+    assert (len(silver), len(fact)) == (5, 2)
+
+
+def test_a_reload_takes_copies_nulls_and_no_orders_and_keeps_what_only_the_fact_holds(large):
+    fact, given = facts.fact_table(large), orders(large.spark)
+
+    def reload(rows):
+        store_silver(large, rows)
+        report = facts.load_fact(large)
+        return report.row_count, report.rules[0].checked_count, report.rules[0].failed_count
+
+    assert reload(given.where("order_id < 2000")) == (2000, 2000, 0)
+    blanked = dict.fromkeys(["customer_id", "order_date", "quantity"], F.lit(None))
+    corrections = given.where("order_id < 100").withColumns(blanked | {"record_id": F.col("record_id") + ORDER_COUNT})
+    without_id = given.where("order_id < 7").withColumn("order_id", F.lit(None))
+    assert reload(given.union(corrections).union(corrections).union(without_id)) == (3000, 3207, 7)
+    assert rows_of(fact.read().where("quantity IS NULL"), "order_id") == list(zip(range(100)))
+    assert reload(given.union(given).where("order_id >= 10")) == (3000, 5980, 0)
+    assert rows_of(fact.read().where("quantity IS NULL"), "order_id") == list(zip(range(10)))
+    fact.append(large.spark.sql("SELECT bigint(NULL) AS order_id"))
+    assert reload(given.union(without_id)) == (3001, 3007, 7)
+    assert reload(given.limit(0)) == (3001, 0, 0)
+
+
+def test_categories_come_from_all_rows_and_a_missing_one_is_the_unknown_member(large):
+    label = F.expr("CASE record_id WHEN 0 THEN 'High' WHEN 1 THEN NULL ELSE 'Low' END")
+    rows = large.silver("orders").read().withColumns({"order_category": label, "order_id": F.nullifzero("order_id")})
+    facts.load_fact(large, rows)
+    assert rows_of(facts.category_dimension(large).table.read()) == [(1, "0"), (2, "High"), (3, "Low")]
+    assert rows_of(facts.fact_table(large).read().groupBy("dim_category_key").count()) == [(1, 1), (3, 2998)]
+
+
+def test_an_upsert_keeps_rows_written_after_the_version_that_it_covers(large):
+    table, load = large.state("orders"), large.silver("orders").read()
+    table.create(load)
+    covered = table.version()
+    table.append(large.spark.sql("SELECT -1L AS order_id"))
+    table.upsert(load, ["order_id"], keys_from=load, covered=covered)
+    assert table.row_count() == ORDER_COUNT + 1
+
+
 def test_one_shuffle_serves_the_customer_lookup_and_the_periods(large, writes):
     facts.load_fact(large)
     shuffles = shuffles_of(last_write(writes, facts.fact_table(large)), "dim_category_key")

@@ -14,7 +14,11 @@ from tillhouse.sources.scratch import Scratch
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scratch: Scratch | None = None,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Per key, the row with the greatest ``order`` values. The other columns break ties, so runs repeat.
 
@@ -23,13 +27,23 @@ def latest_per_key(
 
     Give a ``scratch`` for stored rows that are much wider than their key. The values of the first key that repeat
     are then found from that column alone, and the rows that their sieve rules out are not shuffled at all.
+    A caller that has already stored all those values passes them as ``repeated``.
     """
     if scratch is None or is_small_load(rows):
         return _one_per_key(rows, keys, order, F.max)
-    repeated = scratch.store(rows.groupBy(keys[0]).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
+    if repeated is None:
+        repeated = scratch.store(irregular_keys(rows, keys[0]).select(keys[0]))
     return sieved_out(rows, repeated).unionByName(_one_per_key(sieved(rows, repeated), keys, order, F.max))
 
 
+def irregular_keys(rows: DataFrame, key: str, expected: DataFrame | None = None) -> DataFrame:
+    """The keys that several rows have, and those of ``expected`` that none has, with their ``occurrences``."""
+    votes = rows.select(key, F.lit(1).alias("occurrences"))
+    if expected is not None:
+        votes = votes.union(expected.select(key, F.lit(0)))
+    return votes.groupBy(key).agg(F.sum("occurrences").alias("occurrences")).where("occurrences <> 1")
+
+
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the least ``order`` values."""
     return _one_per_key(rows, keys, order, F.min)

@@ -1,7 +1,7 @@
 """Equi-joins on shared column names, including a lookup that stays balanced under hot keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -49,25 +49,35 @@ def lookup(
     return join_on(*_balanced(facts, dimension, keys, sample), "left", nulls_match).drop(_SALT)
 
 
+def part_group(part: Column) -> Column:
+    """Which of its few groups ``lookup_by_part`` deals a part into."""
+    return F.pmod(F.hash(part), F.lit(_PART_GROUPS))
+
+
 def lookup_by_part(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], part: Column, source: DataFrame
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    part: Column,
+    source: DataFrame,
+    group_sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """A ``lookup`` whose rows can be written by ``part`` as they lie. The facts are shuffled once at most.
 
     ``source`` names the stored rows that the facts are read from. With a dimension that is broadcast, a large
     source stays in its splits, which are large enough for a file per part, and a small one is regrouped.
     Otherwise the parts are dealt into a few groups. Each group gets tasks by its share of the rows, and a copy of
-    the dimension spread over them.
+    the dimension spread over them. ``group_sizes`` are the source's rows per ``part_group``, if already counted.
     """
     if is_broadcast_sized(dimension):
         found = lookup(facts, dimension, keys)
         return found.withColumn(_GROUP, part).hint("rebalance", _GROUP).drop(_GROUP) if is_small_load(source) else found
-    group = F.pmod(F.hash(part), F.lit(_PART_GROUPS))
-    counts = dict(source.groupBy(group).count().collect())
+    group = part_group(part)
+    counts = dict(source.groupBy(group).count().collect()) if group_sizes is None else group_sizes
     sizes = [counts.get(number, 1) for number in range(_PART_GROUPS)]
     tasks = max(tasks_for(source, _BYTES_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
     widths = [math.ceil(tasks * size / sum(sizes)) for size in sizes]
-    facts, dimension, keys = _balanced(facts, dimension, keys, source)
+    facts, dimension, keys = _balanced(facts, dimension, keys, source, total=sum(counts.values()))
     first, width = (F.lit(values)[F.col(_GROUP)] for values in ([0, *accumulate(widths)], widths))
     task = (first + F.pmod(_key_hash(facts, dimension, keys), width)).cast("int")
 
@@ -97,11 +107,11 @@ def with_known_key(
 
 
 def _balanced(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], sample: DataFrame
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], sample: DataFrame, *, total: int | None = None
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """The two sides and the keys to join them on, with a salt among those if the sample has hot keys."""
     key_hash = _key_hash(facts, dimension, keys)
-    slices = plan_slices(sample.withColumn(_HASH, key_hash), [_HASH])
+    slices = plan_slices(sample.withColumn(_HASH, key_hash), [_HASH], total=total)
     if not slices.has_hot_keys:
         return facts, dimension, keys
 

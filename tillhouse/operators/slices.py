@@ -104,15 +104,17 @@ class Slices:
         return Counter(cut.key_hash for cut in self.cuts)
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
+def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), *, total: int | None = None) -> Slices:
     """Plan slices from a count and a sample of the key and order columns. No keys mean one global order.
 
     The plan also fits rows derived from these, so plan on a plain table scan where there is one.
+    A caller that knows the ``total`` number of rows spares the count.
     """
     spark = rows.sparkSession
     if planned_bytes(rows.select(*keys, *order)) <= _BYTES_PER_ROW * min_slice_rows(spark):
         return Slices(keys, order)
-    total = rows.count()
+    if total is None:
+        total = rows.count()
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
     slice_rows = max(min_slice_rows(spark), math.ceil(total / slices))
     if total <= slice_rows:

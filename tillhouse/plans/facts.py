@@ -1,16 +1,21 @@
 """Gold: the order fact and the small dimension of order categories."""
 
+from collections import Counter
+from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, moment
 from tillhouse.operators.columns import having
+from tillhouse.operators.dedup import irregular_keys
 from tillhouse.operators.derived import without_carrying
-from tillhouse.operators.joins import lookup, lookup_by_part, with_known_key
+from tillhouse.operators.joins import lookup, lookup_by_part, part_group, with_known_key
 from tillhouse.operators.key_filter import sieved
 from tillhouse.operators.merge import compare, differs_from_stored, is_new, stored, with_stored
+from tillhouse.operators.sizes import is_small_load
 from tillhouse.plans.customers import CUSTOMER_KEY, customer_dimension
 from tillhouse.plans.dimensions import Type1Dimension
 from tillhouse.plans.lineage import record_lineage
@@ -18,9 +23,9 @@ from tillhouse.plans.products import product_dimension
 from tillhouse.plans.silver import ORDER_COLUMNS
 from tillhouse.plans.warehouse import LoadReport, RuleCount, Warehouse, report_load
 from tillhouse.retail import CUSTOMERS, ORDERS, PRODUCTS, current_orders
-from tillhouse.sources.schemas import no_rows
+from tillhouse.sources.schemas import no_rows, small_table
 from tillhouse.sources.scratch import Scratch, temporary_scratch
-from tillhouse.sources.versioned_table import VersionedTable
+from tillhouse.sources.versioned_table import Version, VersionedTable
 
 PRODUCT_KEY = "dim_product_key"
 CATEGORY_KEY = "dim_category_key"
@@ -32,6 +37,14 @@ REFERENCES = {CUSTOMER_KEY: CUSTOMERS.key, PRODUCT_KEY: PRODUCTS.key, CATEGORY_K
 _NOT_IN_FACT = (*REFERENCES.values(), "order_value_rank_year", "year", "quarter", "month")
 
 
+class _Tally(NamedTuple):
+    """What a load counts in its orders: their distinct categories, their rows per group of periods, missing ids."""
+
+    categories: DataFrame
+    group_sizes: Mapping[int, int]
+    id_rule: RuleCount
+
+
 def fact_table(warehouse: Warehouse) -> VersionedTable:
     """Its catalog name also shows ``order_period``, the first day of the period, by which SQL prunes files."""
     return warehouse.gold("fact_orders", warehouse.by_period(), "order_period")
@@ -61,17 +74,22 @@ def build_fact(
     categories: DataFrame,
     scratch: Scratch,
     period: Column | None = None,
+    group_sizes: Mapping[int, int] | None = None,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """One row per silver order as last delivered, with dimension keys in place of ids and labels.
 
     A key is null if its dimension has no match. A product's key is its id, which all its versions share;
     only the open version is joined, so versions never multiply orders. With a ``period``, the rows come
-    grouped for a write that is partitioned by it.
+    grouped for a write that is partitioned by it. ``group_sizes`` (see ``lookup_by_part``) and the ``repeated``
+    order ids (see ``latest_per_key``) each spare a pass over the orders.
     """
     measures = _measures(orders)
-    fact = current_orders(orders, *REFERENCES.values(), *measures, scratch=scratch)
+    fact = current_orders(orders, *REFERENCES.values(), *measures, scratch=scratch, repeated=repeated)
     fact = _with_product_and_category_keys(fact, products, categories, orders, scratch)
-    fact = without_carrying(fact, ORDER_COLUMNS, lambda rows: _with_customer_key(rows, customers, orders, period))
+    fact = without_carrying(
+        fact, ORDER_COLUMNS, lambda rows: _with_customer_key(rows, customers, orders, period, group_sizes)
+    )
     return fact.select(ORDERS.key, *REFERENCES, *measures)
 
 
@@ -80,12 +98,18 @@ def load_fact(warehouse: Warehouse, orders: DataFrame | None = None) -> LoadRepo
 
     Run it after the dimensions. A dimension that has never been loaded matches nothing.
     """
-    if orders is None:
+    fact, all_orders = fact_table(warehouse), orders is None
+    if all_orders:
         orders = warehouse.read_by_name(warehouse.silver("orders"))
+    tally, identified = _tally(warehouse, orders), having(orders, ORDERS.key)
+    dimensions = _dimensions(warehouse, orders, tally.categories)
     with temporary_scratch(warehouse.spark) as scratch:
-        rows = build_fact(orders, *_dimensions(warehouse, orders), scratch, warehouse.by_period())
-        fact_table(warehouse).upsert(rows, [ORDERS.key], keys_from=having(orders, ORDERS.key), regroup=False)
-    return _report(warehouse, orders, "load_fact")
+        repeated = covered = None
+        if all_orders and fact.exists() and not is_small_load(orders):
+            repeated, covered = _compare_ids(identified, fact, scratch)
+        rows = build_fact(orders, *dimensions, scratch, warehouse.by_period(), tally.group_sizes, repeated)
+        fact.upsert(rows, [ORDERS.key], keys_from=identified, covered=covered, regroup=False)
+    return _report(warehouse, tally.id_rule, "load_fact")
 
 
 def load_fact_increment(warehouse: Warehouse) -> LoadReport:
@@ -97,14 +121,15 @@ def load_fact_increment(warehouse: Warehouse) -> LoadReport:
     fact, orders = fact_table(warehouse), warehouse.read_by_name(warehouse.silver("orders"))
     if not fact.exists():
         return load_fact(warehouse, orders)
-    (customers, products, categories), measures = _dimensions(warehouse, orders), _measures(orders)
+    tally, measures = _tally(warehouse, orders), _measures(orders)
+    customers, products, categories = _dimensions(warehouse, orders, tally.categories)
     with temporary_scratch(warehouse.spark) as scratch:
         outdated = scratch.store(_outdated(fact.read(), orders, customers, products, categories, scratch))
         suspects = current_orders(sieved(orders, outdated.select(ORDERS.key)), *REFERENCES.values(), *measures)
         changed = suspects.join(outdated.hint("merge"), ORDERS.key)
         changed = _with_product_and_category_keys(changed, products, categories, orders, scratch)
         fact.upsert(changed.select(ORDERS.key, *REFERENCES, *measures), [ORDERS.key], keys_from=outdated)
-    return _report(warehouse, orders, "load_fact_increment")
+    return _report(warehouse, tally.id_rule, "load_fact_increment")
 
 
 def read_year(fact: VersionedTable, year: int) -> DataFrame:
@@ -157,6 +182,26 @@ def version_diff(fact: VersionedTable, old_version: int, new_version: int) -> Da
     )
 
 
+def _tally(warehouse: Warehouse, orders: DataFrame) -> _Tally:
+    """One pass, which returns a few rows per category however many orders there are."""
+    counted = orders.groupBy("order_category", part_group(warehouse.by_period()))
+    labels, sizes, without_id = set(), Counter(), 0
+    for label, group, rows, with_id in counted.agg(F.count("*"), F.count(ORDERS.key)).collect():
+        labels.add(label)
+        sizes[group] += rows
+        without_id += rows - with_id
+    categories = small_table(warehouse.spark, [[label] for label in labels], "order_category string")
+    return _Tally(categories, sizes, RuleCount(ORDERS.name, ORDERS.key, sizes.total(), without_id))
+
+
+def _compare_ids(orders: DataFrame, fact: VersionedTable, scratch: Scratch) -> tuple[DataFrame, Version | None]:
+    """From one shuffle of the ids: those that repeat in the orders, and the fact's version if they cover it."""
+    version = fact.version()
+    irregular = scratch.store(irregular_keys(orders, ORDERS.key, expected=fact.read(version.number)))
+    only_in_fact = irregular.where("occurrences = 0").count()
+    return irregular.where("occurrences > 1").select(ORDERS.key), None if only_in_fact else version
+
+
 def _outdated(
     fact: DataFrame,
     orders: DataFrame,
@@ -184,12 +229,16 @@ def _measures(orders: DataFrame) -> list[str]:
 
 
 def _with_customer_key(
-    rows: DataFrame, customers: DataFrame, orders: DataFrame, period: Column | None = None
+    rows: DataFrame,
+    customers: DataFrame,
+    orders: DataFrame,
+    period: Column | None = None,
+    group_sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     members = customers.select(CUSTOMERS.key, CUSTOMER_KEY)
     if period is None:
         return lookup(rows, members, [CUSTOMERS.key], estimate_from=orders)
-    return lookup_by_part(rows, members, [CUSTOMERS.key], period, orders)
+    return lookup_by_part(rows, members, [CUSTOMERS.key], period, orders, group_sizes)
 
 
 def _with_product_and_category_keys(
@@ -199,8 +248,8 @@ def _with_product_and_category_keys(
     return with_category_key(rows, categories)
 
 
-def _dimensions(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The customers, the products, and the categories with those of the orders added."""
+def _dimensions(warehouse: Warehouse, orders: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The customers, the products, and the categories with the orders' ``labels`` added."""
 
     def members(table: VersionedTable, key: str, other_column: str) -> DataFrame:
         if table.exists():
@@ -209,18 +258,16 @@ def _dimensions(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, Dat
 
     customers = members(customer_dimension(warehouse).table, "customer_id", f"{CUSTOMER_KEY} bigint")
     products = members(product_dimension(warehouse).table, "product_id", "is_current boolean")
-    return customers, products, load_categories(warehouse, orders)
+    return customers, products, load_categories(warehouse, labels)
 
 
-def _report(warehouse: Warehouse, orders: DataFrame, job: str) -> LoadReport:
+def _report(warehouse: Warehouse, id_rule: RuleCount, job: str) -> LoadReport:
     derived = {key: [column] for key, column in REFERENCES.items()}
     for key, dataset in ((CUSTOMER_KEY, CUSTOMERS), (PRODUCT_KEY, PRODUCTS)):
         if warehouse.gold(f"dim_{dataset.name}").exists():
             derived[key].append(f"silver.{dataset.name}.{dataset.key}")
     record_lineage(warehouse, "gold.fact_orders", job, "silver.orders", derived)
-    checked, failed = orders.agg(F.count("*"), F.count_if(F.isnull(ORDERS.key))).first()
-    rules = [RuleCount(ORDERS.name, ORDERS.key, checked, failed)]
-    return report_load("fact_orders", fact_table(warehouse), rules=rules)
+    return report_load("fact_orders", fact_table(warehouse), rules=[id_rule])
 
 
 def _with_known_category(orders: DataFrame) -> DataFrame:

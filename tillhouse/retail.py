@@ -37,11 +37,13 @@ class Dataset:
         """The columns that tell its delivered states apart."""
         return tuple(dict.fromkeys([*self.order, *BY_ARRIVAL]))
 
-    def latest(self, rows: DataFrame, *columns: str, scratch: Scratch | None = None) -> DataFrame:
-        """Per non-null key, the key and ``columns`` of its last state. ``scratch`` is as in ``latest_per_key``."""
+    def latest(
+        self, rows: DataFrame, *columns: str, scratch: Scratch | None = None, repeated: DataFrame | None = None
+    ) -> DataFrame:
+        """Per non-null key, the key and ``columns`` of its last state. The options are as in ``latest_per_key``."""
         wanted = list(dict.fromkeys([self.key, *columns]))
         states = having(rows, self.key).select(*dict.fromkeys([*wanted, *self.order]))
-        return latest_per_key(states, [self.key], self.order, scratch).select(*wanted)
+        return latest_per_key(states, [self.key], self.order, scratch, repeated).select(*wanted)
 
 
 ORDERS = Dataset(
@@ -75,9 +77,11 @@ PRODUCT_HISTORY = History(PRODUCTS.key, PRODUCTS.values)
 CUSTOMER_HISTORY = History(CUSTOMERS.key, CUSTOMERS.values)
 
 
-def current_orders(orders: DataFrame, *columns: str, scratch: Scratch | None = None) -> DataFrame:
+def current_orders(
+    orders: DataFrame, *columns: str, scratch: Scratch | None = None, repeated: DataFrame | None = None
+) -> DataFrame:
     """Each order as last delivered."""
-    return ORDERS.latest(orders, *columns, scratch=scratch)
+    return ORDERS.latest(orders, *columns, scratch=scratch, repeated=repeated)
 
 
 def current_sales(orders: DataFrame, *columns: str) -> DataFrame:

@@ -162,15 +162,16 @@ class VersionedTable:
         nulls_match: bool = False,
         batch: Batch | None = None,
         keys_from: DataFrame | None = None,
+        covered: Version | None = None,
         regroup: bool = True,
     ) -> None:
         """Store ``rows``, one per key, in place of the stored rows with those keys. They are computed once.
 
         That takes a scratch copy of them, unless ``keys_from`` names stored rows that hold exactly their keys, each
         any number of times. If those include every stored key, no stored row has to be located either.
-        ``regroup`` is as in ``replace``.
+        That is not checked again for a version that the caller has found ``covered``. ``regroup`` is as in ``replace``.
         """
-        if keys_from is not None and (everything := self._covered_by(keys_from, keys, nulls_match)):
+        if keys_from is not None and (everything := self._covered_by(keys_from, keys, nulls_match, covered)):
             self.replace(everything, rows, batch=batch, regroup=regroup)
             return
         with temporary_scratch(self.spark) as scratch:
@@ -275,13 +276,17 @@ class VersionedTable:
         place = [StructField(name, StringType()) for name in (_WRITE, _PART)]
         return self._scan(folders, StructType([*fields, *place]), basePath=self.path)
 
-    def _covered_by(self, load: DataFrame, keys: Sequence[str], nulls_match: bool) -> Match | None:
+    def _covered_by(
+        self, load: DataFrame, keys: Sequence[str], nulls_match: bool, covered: Version | None
+    ) -> Match | None:
         """The whole table as a match, if a large load holds each of its keys."""
         base = self.version()
         if not base.folders or is_small_load(load):
             return None
         stored, wanted = self._scan(base.folders, base.schema), load.select(*keys).distinct().hint("merge")
-        if load.count() < stored.count() or join_on(stored, wanted, keys, "anti", nulls_match).count():
+        if base != covered and (
+            load.count() < stored.count() or join_on(stored, wanted, keys, "anti", nulls_match).count()
+        ):
             return None
         return Match(base, stored, base.folders)
 
