@@ -1,10 +1,14 @@
 """The silver jobs on hand-made rows. All people and addresses are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, day, delivered, plan_of, rows_of
+from tests.support import at, day, delivered, plan_of, rows_of, scans_of, session_with
 from tillhouse.plans import silver
 from tillhouse.reports.sales import calendar_rollup
+from tillhouse.sources.scratch import Scratch
 
 
 def test_customers_are_cleaned_and_an_older_valid_state_never_stands_in(spark, warehouse):
@@ -28,6 +32,50 @@ def test_customers_are_cleaned_and_an_older_valid_state_never_stands_in(spark, w
     assert (report.row_count, report.input_profile.non_null_counts["customer_id"]) == (2, 5)
 
 
+@pytest.mark.parametrize(
+    ("rows", "id_counts", "email_counts"),
+    [
+        ([(1, "a@b.example"), (1, "a@b.example"), (2, "a@"), (2, ""), (3, None), (None, "a@")], (6, 1), (3, 2)),
+        ([(1, None)], (1, 0), (1, 1)),
+        ([(None, "a@"), (None, None)], (2, 2), (0, 0)),
+        ([], (0, 0), (0, 0)),
+    ],
+)
+def test_the_email_rule_is_counted_by_the_write_that_applies_it(spark, warehouse, rows, id_counts, email_counts):
+    bronze = warehouse.state("delivered")
+    bronze.create(delivered(spark, "customers", "customer_id email", *rows))
+    with scans_of(bronze) as scans:
+        report = silver.load_customers(warehouse, bronze.read())
+    assert report.rules == [("customers", "customer_id", *id_counts), ("customers", "email", *email_counts)]
+    assert len(scans) == (2 if rows else 0)
+
+
+def skewed_orders(spark):
+    """Half of the orders have the same amount, and some lack a date or an amount."""
+    return spark.range(0, 3000, numPartitions=4).selectExpr(
+        "id AS record_id",
+        "nullif(id % 2000, 7) AS order_id",
+        "if(id % 11 = 0, NULL, timestamp_ntz'2024-06-01') AS order_date",
+        "1 AS quantity",
+        "double(if(id % 2 = 0, 10, nullif(id % 401, 3))) AS total_amount",
+    )
+
+
+def test_a_hot_amount_is_spread_over_tasks_without_reading_the_orders_again(spark, strain, warehouse):
+    session = session_with(spark, strain | {"spark.sql.adaptive.enabled": "false"})
+    bronze = replace(warehouse, spark=session).state("delivered")
+    bronze.create(skewed_orders(session))
+    with scans_of(bronze) as scans:
+        refined = silver.refine_orders(bronze.read())
+    assert len(scans) == 1
+    placed = Scratch(session).store(refined.withColumn("task", F.spark_partition_id()))
+    assert placed.where("total_amount = 10 AND year = 2024").select("task").distinct().count() >= 3
+    rank = "dense_rank() OVER (PARTITION BY year(order_date) ORDER BY total_amount DESC)"
+    expected = bronze.read().selectExpr("record_id", rank)
+    assert rows_of(placed, "record_id", "order_value_rank_year") == rows_of(expected)
+    assert rows_of(silver.refine_orders(bronze.read().where("record_id < 0"))) == []
+
+
 def test_orders_are_labelled_against_all_rows_and_ranked_within_their_year(spark):
     years = [at("2023-06-01")] * 4 + [at("2024-06-01"), None]
     rows = zip(years, [2, 0, 1, 1, 3, 1], [10.0, 30.0, 30.0, None, 20.0, 5.0], strict=True)

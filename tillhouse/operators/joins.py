@@ -33,6 +33,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     estimate_from: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Left-join ``facts`` to a ``dimension`` that has one row per key.
 
@@ -41,12 +42,13 @@ def lookup(
     them. The salt hashes the fact's values with the number of its partition, which spreads exact copies
     too, while a retried task still sends each row the same way.
 
-    ``estimate_from`` names rows with about the same keys as ``facts`` that are cheaper to sample.
+    ``estimate_from`` names rows with about the same keys as ``facts`` that are cheaper to sample. If they are
+    counts per key, ``weight`` names the column that holds the count.
     """
     if is_broadcast_sized(dimension):
         return join_on(facts, dimension, keys, "left", nulls_match)
     sample = facts if estimate_from is None else estimate_from
-    return join_on(*_balanced(facts, dimension, keys, sample), "left", nulls_match).drop(_SALT)
+    return join_on(*_balanced(facts, dimension, keys, sample, weight=weight), "left", nulls_match).drop(_SALT)
 
 
 def part_group(part: Column) -> Column:
@@ -107,11 +109,17 @@ def with_known_key(
 
 
 def _balanced(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], sample: DataFrame, *, total: int | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    sample: DataFrame,
+    *,
+    total: int | None = None,
+    weight: str | None = None,
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """The two sides and the keys to join them on, with a salt among those if the sample has hot keys."""
     key_hash = _key_hash(facts, dimension, keys)
-    slices = plan_slices(sample.withColumn(_HASH, key_hash), [_HASH], total=total)
+    slices = plan_slices(sample.withColumn(_HASH, key_hash), [_HASH], total=total, weight=weight)
     if not slices.has_hot_keys:
         return facts, dimension, keys
 

@@ -104,31 +104,44 @@ class Slices:
         return Counter(cut.key_hash for cut in self.cuts)
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), *, total: int | None = None) -> Slices:
+def plan_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    *,
+    total: int | None = None,
+    weight: str | None = None,
+) -> Slices:
     """Plan slices from a count and a sample of the key and order columns. No keys mean one global order.
 
     The plan also fits rows derived from these, so plan on a plain table scan where there is one.
-    A caller that knows the ``total`` number of rows spares the count.
+    A caller that knows the ``total`` number of rows spares the count. With a ``weight`` column, each row stands
+    for that many, so a table of counts gives a plan for the rows that were counted.
     """
     spark = rows.sparkSession
-    if planned_bytes(rows.select(*keys, *order)) <= _BYTES_PER_ROW * min_slice_rows(spark):
+    if weight is None and planned_bytes(rows.select(*keys, *order)) <= _BYTES_PER_ROW * min_slice_rows(spark):
         return Slices(keys, order)
     if total is None:
-        total = rows.count()
+        total = rows.count() if weight is None else (rows.agg(F.sum(weight)).first()[0] or 0)
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
     slice_rows = max(min_slice_rows(spark), math.ceil(total / slices))
     if total <= slice_rows:
         return Slices(keys, order)
-    return Slices(keys, order, _pick_cuts(rows.select(_position(keys, order).alias(_POSITION)), slice_rows))
+    return Slices(keys, order, _pick_cuts(rows, _position(keys, order), slice_rows, weight))
 
 
-def _pick_cuts(positions: DataFrame, slice_rows: int) -> list[Cut]:
+def _pick_cuts(rows: DataFrame, position: Column, slice_rows: int, weight: str | None) -> list[Cut]:
     """Every so many sampled rows of a key make a cut; an ordinary key has too few to get one."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    fraction = stride / slice_rows
+    if weight is None:
+        sample = rows.select(position.alias(_POSITION)).sample(fraction=fraction, seed=_SAMPLE_SEED)
+    else:
+        draws = F.floor(F.col(weight) * fraction + F.rand(_SAMPLE_SEED)).cast("int")
+        sample = rows.select(F.explode(F.array_repeat(position, draws)).alias(_POSITION))
     key_hash = F.col(_POSITION)["key_hash"]
     picked = (
-        positions.sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
-        .withColumn("place", F.row_number().over(Window.partitionBy(key_hash).orderBy(_POSITION)))
+        sample.withColumn("place", F.row_number().over(Window.partitionBy(key_hash).orderBy(_POSITION)))
         .where(F.col("place") % stride == 0)
         .select(key_hash, "place", F.to_json(_POSITION, _EXACT_TIMES))
     )

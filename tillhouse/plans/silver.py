@@ -6,7 +6,7 @@ given, stores their refinement, registers the table and reports its row count an
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR_PARTS, calendar_columns
@@ -66,9 +66,12 @@ def without_rescued(bronze: DataFrame) -> DataFrame:
     return bronze.drop(RESCUE_COLUMN, RESCUED_NAMES)
 
 
-def refine_customers(bronze: DataFrame) -> DataFrame:
-    """One row per customer with a valid email, in standard casing, with full name and email domain."""
-    customers = standard_casing(current_customers(without_rescued(bronze), *CUSTOMERS.values))
+def refine_customers(bronze: DataFrame, emails: Observation | None = None) -> DataFrame:
+    """One row per customer with a valid email, in standard casing, with full name and email domain.
+
+    ``emails`` is as in ``current_customers``.
+    """
+    customers = standard_casing(current_customers(without_rescued(bronze), *CUSTOMERS.values, emails=emails))
     return derive(customers, _CUSTOMER_COLUMNS).select(
         "customer_id", "first_name", "last_name", "full_name", "email", "domains", "city", "state"
     )
@@ -77,8 +80,8 @@ def refine_customers(bronze: DataFrame) -> DataFrame:
 def refine_orders(bronze: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Every bronze row with its unit price, calendar columns, value segment and rank within its year.
 
-    Segments and ranks both come from one small table of amounts per year. The orders themselves are never
-    sorted, and not even shuffled while the ranks fit a broadcast.
+    Segments, ranks and the hot keys of the rank lookup all come from one small table of amounts per year. The
+    orders themselves are never sorted, and not even shuffled while the ranks fit a broadcast.
     """
     scratch = scratch or Scratch(bronze.sparkSession)
     orders = derive(without_rescued(bronze), ORDER_COLUMNS)
@@ -89,7 +92,10 @@ def refine_orders(bronze: DataFrame, scratch: Scratch | None = None) -> DataFram
         lambda: scratch.store(amounts.descending_ranks(_RANK)),
     )
     labelled = derive(orders, _order_labels(*limits))
-    return lookup(labelled, ranks, [_RANK_GROUP, _AMOUNT], nulls_match=True).select(*labelled.columns, _RANK)
+    ranked = lookup(
+        labelled, ranks, [_RANK_GROUP, _AMOUNT], nulls_match=True, estimate_from=amounts.counts, weight="row_count"
+    )
+    return ranked.select(*labelled.columns, _RANK)
 
 
 def refine_products(bronze: DataFrame, rank_error: float = 0.0) -> DataFrame:
@@ -127,14 +133,15 @@ def append_changed_products(table: AppendTable, products: DataFrame) -> None:
 def load_customers(warehouse: Warehouse, bronze: DataFrame) -> LoadReport:
     """Overwrites the table. Every row is checked for an id, and each id's last state for an email address."""
     table = warehouse.silver("customers")
-    seen, ids, _ = concurrently(
+    # The last states are counted in the stage that writes them, where Spark counts a retried task only once.
+    emails = Observation()
+    seen, _ = concurrently(
         warehouse.spark,
         lambda: profile(bronze),
-        lambda: bronze.agg(F.count_distinct(CUSTOMERS.key)).first()[0],
-        lambda: table.overwrite(refine_customers(bronze)),
+        lambda: table.overwrite(refine_customers(bronze, emails)),
     )
     record_lineage(warehouse, "silver.customers", "load_customers", "bronze.customers", inputs_of(_CUSTOMER_COLUMNS))
-    kept = table.row_count()
+    ids, kept = emails.get["checked_count"], table.row_count()
     rules = [_id_rule(CUSTOMERS, CUSTOMERS.key, seen), RuleCount(CUSTOMERS.name, "email", ids, ids - kept)]
     return LoadReport("silver_customers", kept, seen, rules).logged()
 

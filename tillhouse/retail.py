@@ -8,7 +8,7 @@ rows and the columns wanted, and shuffles only those.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_cents
@@ -89,9 +89,14 @@ def current_sales(orders: DataFrame, *columns: str) -> DataFrame:
     return current_orders(orders.withColumn("cents", to_cents(F.col("total_amount"))), *columns, "cents")
 
 
-def current_customers(customers: DataFrame, *columns: str) -> DataFrame:
-    """Each customer's last saved state, if its email is valid. An older valid state never stands in."""
+def current_customers(customers: DataFrame, *columns: str, emails: Observation | None = None) -> DataFrame:
+    """Each customer's last saved state, if its email is valid. An older valid state never stands in.
+
+    ``emails`` observes the ``checked_count`` of last states, valid or not, while the result is computed.
+    """
     latest = CUSTOMERS.latest(customers.withColumn("_valid", is_email(F.col("email"))), *columns, "_valid")
+    if emails is not None:
+        latest = latest.observe(emails, F.count("*").alias("checked_count"))
     return latest.where("_valid").drop("_valid")
 
 
