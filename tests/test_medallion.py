@@ -13,7 +13,7 @@ from tillhouse.cli import main
 from tillhouse.plans.customers import CustomerLoad, customer_dimension, customer_history
 from tillhouse.plans.facts import fact_table, load_fact
 from tillhouse.plans.lineage import column_lineage
-from tillhouse.plans.medallion import LoadOptions, read_rule_log, read_run_log, run_medallion
+from tillhouse.plans.medallion import LoadOptions, Step, read_rule_log, read_run_log, run_medallion
 from tillhouse.plans.star import read_star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.queries.directory import all_queries
@@ -79,6 +79,46 @@ def test_a_run_that_failed_before_the_fact_is_completed_by_the_next(warehouse, i
     assert rows_of(read_rule_log(warehouse).where("rule_name = 'rule2'"), "run_no", "checked_count") == [(1, 1), (2, 1)]
 
 
+def test_a_restart_keeps_and_reports_what_the_run_had_stored_and_the_next_run_loads_anew(warehouse):
+    order, customer = FIRST_FILES["orders"][0], FIRST_FILES["customers"][0]
+    files = {
+        "orders": [order, order, (None, *order[1:]), ("O2", None, None, None, None, None)],
+        "customers": [customer, customer, (None, *customer[1:]), ("C2", "", None, None, None, None)],
+    }
+    tables = [warehouse.silver("orders"), warehouse.silver("customers"), customer_dimension(warehouse).table]
+    drop_files(warehouse, "first", files)
+    stopped = run_medallion(warehouse, files, load_time=day(1), steps=set(Step) - {Step.FACT})
+    warehouse.spark.sql(f"DROP TABLE {tables[1].name}")
+
+    assert run_medallion(warehouse, files, load_time=day(1))[:-1] == stopped
+    assert [table.version().number for table in tables] == [1, 1, 1]
+    assert rows_of(warehouse.spark.table(tables[1].name), "customer_id") == [("C1",)]
+    assert rows_of(fact_table(warehouse).read(), "order_id", "dim_customer_key") == [("O1", 1), ("O2", None)]
+    rules = rows_of(read_rule_log(warehouse), "rule_name", "checked_count", "failed_count")
+    assert rules == [("customer_id", 4, 1), ("email", 2, 1), ("order_id", 4, 1)]
+
+    run_medallion(warehouse, files, load_time=day(1), steps=set(Step) - {Step.FACT})
+    assert [table.version().number for table in tables] == [2, 2, 2]
+
+
+def test_a_restart_repeats_the_jobs_whose_files_tables_or_settings_have_changed(warehouse):
+    silver, dimension = warehouse.silver("customers"), customer_dimension(warehouse).table
+
+    def restart(load_day):
+        run_medallion(warehouse, ["customers"], load_time=day(load_day), steps=set(Step) - {Step.FACT})
+        return silver.version().number, rows_of(dimension.read(), "customer_id", "update_date")
+
+    drop_files(warehouse, "first", FIRST_FILES)
+    with failing_commit(dimension):
+        restart(1)
+    assert restart(1) == (1, [("C1", day(1))])
+    assert restart(2) == (1, [("C1", day(2))])
+    drop_files(warehouse, "second", SECOND_FILES)
+    assert restart(2) == (2, [("C0", day(2)), ("C1", day(2))])
+    silver.overwrite(silver.read().limit(0))
+    assert restart(2) == (4, [("C0", day(2)), ("C1", day(2))]) and silver.row_count() == 2
+
+
 def test_the_incremental_fact_equals_the_full_one_whatever_changes(warehouse):
     fact, options = fact_table(warehouse), LoadOptions(CustomerLoad.REFRESH, incremental_fact=True)
 

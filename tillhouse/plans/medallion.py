medallion_resume_after_stop: keep finished tables on a restart

Symptom: A run that stopped before the fact did all its silver and dimension work again when restarted.
Evidence: With no new files, the restart profiled bronze, rewrote silver orders and customers and merged the customer dimension a second time. On 3.2M order rows the silver orders alone shuffled 154 MB again.
Fix: A run records each of these jobs with the table versions and settings it used. A restart of that run returns the recorded report if they are unchanged, and runs the job otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1675 -> 1326 s, shuffle 2.38 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 8.29 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 636 -> 636 MB; at 6 GB of input CPU 7844 -> 6196 s, shuffle 34.18 -> 28.44 GB, spill 3.45 -> 1.03 GB, read 63.21 -> 51.15 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1242 -> 1040 MB; with hot keys, at 1 GB of input CPU 1538 -> 1432 s, shuffle 2.33 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 8.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 636 -> 636 MB.

@@ -1,7 +1,8 @@
 """The whole load: source files through bronze and silver to the gold star.
 
 Every step can be repeated without harm, and every table changes in one commit or by appending what it
-lacks. A run that stopped anywhere is therefore resumed by simply starting it again.
+lacks. A run that stopped anywhere is therefore resumed by simply starting it again. The restart keeps the
+overwritten silver tables and the customer dimension that the run has stored, as long as their inputs are the same.
 """
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import silver
 from tillhouse.plans.bronze import land_delivery
-from tillhouse.plans.customers import CustomerLoad, load_customer_dimension, load_customer_history
+from tillhouse.plans.customers import CustomerLoad, customer_dimension, load_customer_dimension, load_customer_history
 from tillhouse.plans.facts import load_fact, load_fact_increment
 from tillhouse.plans.products import load_product_dimension
+from tillhouse.plans.progress import Run
 from tillhouse.plans.warehouse import LoadReport, Warehouse, report_load
 from tillhouse.retail import DATASETS
 from tillhouse.session import for_each
@@ -144,8 +146,16 @@ def _load_silver(warehouse: Warehouse, dataset: str, run_no: int, options: LoadO
         "products": partial(silver.load_products, run_no=run_no, track_changes=options.track_product_changes),
         "regions": silver.load_regions,
     }
-    if dataset in jobs:
-        yield jobs[dataset](warehouse, warehouse.bronze(dataset).read())
+    bronze = warehouse.bronze(dataset)
+
+    def job() -> LoadReport:
+        return jobs[dataset](warehouse, bronze.read())
+
+    if dataset == "products":
+        # This table is appended to and has no versions, so the job itself finds out what it lacks.
+        yield job()
+    elif dataset in jobs:
+        yield Run(warehouse, run_no).once(job, bronze.table, warehouse.silver(dataset), [bronze.schemas.current()])
 
 
 def _load_dimensions(
@@ -153,7 +163,12 @@ def _load_dimensions(
 ) -> Iterator[LoadReport]:
     match dataset:
         case "customers":
-            yield load_customer_dimension(warehouse, load_time, options.customer_load)
+            yield Run(warehouse, run_no).once(
+                partial(load_customer_dimension, warehouse, load_time, options.customer_load),
+                source=warehouse.silver(dataset),
+                target=customer_dimension(warehouse).table,
+                settings=[load_time, options.customer_load, warehouse.layout],
+            )
             if options.customer_history:
                 yield load_customer_history(warehouse)
         case "products":
